@@ -1,0 +1,56 @@
+"""Indented layout of JSON text, for logs that people read."""
+
+import json
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickpane.session import ship_by_value
+
+ship_by_value(__name__)
+
+_INDENT = "    "
+_scalar_text = json.JSONEncoder().encode
+
+
+class _Verbatim(str):
+    """Text that goes to the output as it stands: punctuation, or a number as it was written."""
+
+
+def _lay_out(document: object) -> str:
+    """Like ``json.dumps(indent=4)``, but 1e999 stays a number and any depth of nesting works."""
+    pieces = []
+    pending = [("", document, "\n")]
+    while pending:
+        lead, value, margin = pending.pop()
+        if isinstance(value, _Verbatim):
+            pieces += lead, value
+        elif value and isinstance(value, dict | list):
+            if isinstance(value, dict):
+                brackets = "{}"
+                members = [(f"{_scalar_text(key)}: ", item) for key, item in value.items()]
+            else:
+                brackets = "[]"
+                members = [("", item) for item in value]
+            inner = margin + _INDENT
+            pieces += lead, brackets[0]
+            pending.append((margin, _Verbatim(brackets[1]), margin))
+            pending += [(f",{inner}{label}", item, inner) for label, item in members[:0:-1]]
+            pending.append((inner + members[0][0], members[0][1], inner))
+        else:
+            pieces += lead, _scalar_text(value)
+    return "".join(pieces)
+
+
+def _lay_out_all(texts: pd.Series) -> pd.Series:
+    read = json.JSONDecoder(parse_float=_Verbatim, parse_int=_Verbatim).decode
+    return texts.map(lambda text: _lay_out(read(text)), na_action="ignore")
+
+
+def indented(valid_json: Column) -> Column:
+    """Valid JSON text with one member per line and four spaces per level; null for null.
+
+    A repeated key appears once, in its first place and with its last value.
+    """
+    return F.pandas_udf(_lay_out_all, "string")(valid_json)

@@ -1,0 +1,150 @@
+"""Watching the topic for what does not come: sequence numbers, and whole markets."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tickpane.functions.numbers import WIDE_INTEGER, floor_to
+from tickpane.functions.times import MICROS, MINUTE, from_micros, to_micros
+from tickpane.functions.trades import INSTRUMENT, is_trade
+from tickpane.operators.decode import decode
+from tickpane.operators.screening import instrument_trades
+from tickpane.operators.sequences import merge_edges, run_edges, short_runs
+from tickpane.sinks.table import KeyedTable, VersionedTable
+from tickpane.sources.tables import TOPIC_RECORDS
+from tickpane.storage import scratch_folder
+from tickpane.streaming.job import StreamJob, cached
+
+_INSTRUMENT_SCHEMA = "market string, fsym string, tsym string"
+
+
+class SequenceJob(StreamJob):
+    """Tracks which sequence numbers each instrument still lacks.
+
+    The job remembers only the edges of the unbroken runs seen so far. Its memory grows with the
+    open gaps, not with the trades, and shrinks again when a late trade fills one.
+    """
+
+    name = "sequence-completeness"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.edges = VersionedTable(spark, f"{folder}/edges", f"{_INSTRUMENT_SCHEMA}, edge bigint, step int")
+        self._status = VersionedTable(
+            spark,
+            f"{folder}/status",
+            f"{_INSTRUMENT_SCHEMA}, first_seq bigint, last_seq bigint, complete_through bigint, "
+            "missing bigint, open_gaps bigint, repeats bigint, trades bigint",
+        )
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The status table."""
+        trades = instrument_trades(decode(stream, *INSTRUMENT, "ccseq")).where(F.col("ccseq") >= 0)
+        return {"status": trades.select(*INSTRUMENT, "ccseq").writeStream.foreachBatch(self._update)}
+
+    def status(self) -> DataFrame:
+        """Per instrument: its range of numbers, how far it is unbroken, gaps and repeats."""
+        return self._status.read().drop("trades")
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as trades:
+            new_edges = run_edges(short_runs(trades, INSTRUMENT, "ccseq"), INSTRUMENT)
+            edges = self.edges.read(before=batch_id).union(new_edges)
+            self.edges.replace(merge_edges(edges, INSTRUMENT), batch_id)
+            counts = (
+                self._status.read(before=batch_id)
+                .select(*INSTRUMENT, "trades")
+                .union(trades.select(*INSTRUMENT, F.lit(1)))
+            )
+            self._status.replace(_sequence_status(self.edges.read(), counts), batch_id)
+
+
+def _sequence_status(edges: DataFrame, counts: DataFrame) -> DataFrame:
+    edge, step = F.col("edge"), F.col("step")
+    numbers = -F.sum(edge.cast(WIDE_INTEGER) * step)
+    span = F.max(edge).cast(WIDE_INTEGER) - F.min(edge)
+    return (
+        edges.unionByName(counts, allowMissingColumns=True)
+        .groupBy(*INSTRUMENT)
+        .agg(
+            (F.min(edge) + 1).alias("first_seq"),
+            F.max(edge).alias("last_seq"),
+            F.min(F.when(step < 0, edge)).alias("complete_through"),
+            (span - numbers).alias("missing"),
+            (F.count_if(step < 0) - 1).alias("open_gaps"),
+            (F.sum("trades") - numbers).alias("repeats"),
+            F.sum("trades").alias("trades"),
+        )
+    )
+
+
+class SilenceJob(StreamJob):
+    """Raises an alert when a market has sent no trade for over ``silent_after_s``.
+
+    Time is told by the newest record of any kind, so an alert opens while the market is still
+    silent, grows with every batch and closes on its next trade. Batches must come in arrival order.
+    """
+
+    name = "market-silence"
+
+    def __init__(self, spark: SparkSession, folder: str, silent_after_s: int = 2 * MINUTE):
+        super().__init__(spark, folder)
+        if silent_after_s < 1:
+            raise ValueError(f"silent_after_s must be at least 1, got {silent_after_s}")
+        self._limit = silent_after_s * MICROS
+        self._last_heard = VersionedTable(spark, f"{folder}/last_heard", "market string, at bigint")
+        self.alerts = KeyedTable(
+            spark,
+            f"{folder}/alerts",
+            "market string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_s double",
+            key=["market", "silent_from"],
+            rank=["resumed_at", "silent_s"],
+        )
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The alert table. Records that are no market's trade go along under market null."""
+        heard = decode(stream, "market").select(
+            F.when(is_trade(), F.col("market")).alias("market"),
+            to_micros(F.col("arrived_at")).alias("at"),
+        )
+        return {"alerts": heard.writeStream.foreachBatch(self._update)}
+
+    def _update(self, heard: DataFrame, batch_id: int) -> None:
+        # No silence fits inside a period of the limit's length, so its two ends say enough.
+        periods = (
+            heard.union(self._last_heard.read(before=batch_id))
+            .groupBy("market", floor_to(F.col("at"), self._limit).alias("period"))
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        )
+        with cached(periods):
+            resumed = F.lead("first").over(Window.partitionBy("market").orderBy("period"))
+            now = periods.select(F.max("last")).scalar()
+            silences = (
+                periods.where(F.col("market").isNotNull())
+                .withColumn("resumed", resumed)
+                .withColumn("length", F.coalesce("resumed", now) - F.col("last"))
+                .where(F.col("length") > self._limit)
+            )
+            self.alerts.upsert(
+                silences.select(
+                    "market",
+                    from_micros(F.col("last")).alias("silent_from"),
+                    from_micros(F.col("resumed")).alias("resumed_at"),
+                    (F.col("length") / MICROS).alias("silent_s"),
+                )
+            )
+            self._last_heard.replace(periods.groupBy("market").agg(F.max("last").alias("at")), batch_id)
+
+
+def sequence_completeness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a table of each instrument's missing sequence numbers."""
+    job = SequenceJob(spark, scratch_folder(spark, SequenceJob.name))
+    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    return job.status()
+
+
+def market_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic and list every time a market fell silent for over two minutes."""
+    job = SilenceJob(spark, scratch_folder(spark, SilenceJob.name))
+    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    return job.alerts.read()

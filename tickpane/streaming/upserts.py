@@ -1,0 +1,167 @@
+"""Live tables that hold one row per key: stored metrics, last prices and connection health."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tickpane.functions.payloads import payload_bytes
+from tickpane.functions.times import from_micros, instant_micros, is_plausible, nanos_or_zero
+from tickpane.functions.trades import INSTRUMENT, is_sane, is_trade
+from tickpane.operators.decode import decode
+from tickpane.operators.screening import instrument_trades
+from tickpane.operators.windows import Measure, count_of, max_of, min_of, sum_of
+from tickpane.sinks.store import MetricStore, TableStore
+from tickpane.sinks.table import KeyedTable
+from tickpane.sources.tables import FEED_FRAMES, METRIC_STORE, STORE_WRITES, TOPIC_RECORDS
+from tickpane.storage import scratch_folder
+from tickpane.streaming.job import StreamJob, cached
+
+
+class StoreWritesJob(StreamJob):
+    """Applies a stream of window results from other deployments to a store."""
+
+    name = "store-writes"
+
+    def __init__(self, spark: SparkSession, folder: str, store: MetricStore | None = None):
+        super().__init__(spark, folder)
+        self.store = store or TableStore(spark, f"{folder}/store")
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The store, which itself refuses stale and repeated values."""
+        return {"store": stream.writeStream.foreachBatch(lambda batch, _: self.store.upsert(batch))}
+
+
+class LatestPriceJob(StreamJob):
+    """Keeps every instrument's last price by trade time, which a late trade cannot roll back."""
+
+    name = "latest-price"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = (
+            "market string, fsym string, tsym string, record_id bigint, last_price double, "
+            "traded_at timestamp_ntz, trades bigint"
+        )
+        self.prices = KeyedTable(spark, f"{folder}/prices", schema, key=INSTRUMENT, rank=["trades"])
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The price table, which each batch updates for the instruments that traded."""
+        trades = instrument_trades(decode(stream, *INSTRUMENT, "price", "ts", "tsns")).where(
+            is_sane(F.col("price")) & is_plausible(F.col("ts"))
+        )
+        in_order = F.struct("ts", nanos_or_zero(F.col("tsns")).alias("tsns"), "record_id", "price")
+        latest = (
+            trades.groupBy(*INSTRUMENT)
+            .agg(F.max(in_order).alias("last"), F.count("*").alias("trades"))
+            .select(
+                *INSTRUMENT,
+                "last.record_id",
+                F.col("last.price").alias("last_price"),
+                from_micros(instant_micros(F.col("last.ts"), F.col("last.tsns"))).alias("traded_at"),
+                "trades",
+            )
+        )
+        updates = latest.writeStream.outputMode("update")
+        return {"prices": updates.foreachBatch(lambda batch, _: self.prices.upsert(batch))}
+
+
+def _session_measures() -> list[Measure]:
+    received_at = F.col("received_at")
+    return [
+        min_of("first_frame_at", received_at),
+        max_of("last_frame_at", received_at),
+        count_of("frames"),
+        sum_of("byte_count", F.col("bytes")),
+        count_of("invalid_frames", ~F.col("is_json")),
+        count_of("trade_frames", F.col("is_trade")),
+        max_of("last_trade_at", F.when(F.col("is_trade"), received_at)),
+    ]
+
+
+class SessionHealthJob(StreamJob):
+    """Keeps the span, traffic, trades and unreadable frames of every feed connection.
+
+    A frame counts once however late it lands again, so a few bytes per frame stay in the state.
+    """
+
+    name = "session-health"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = (
+            "session_id bigint, first_frame_at timestamp_ntz, last_frame_at timestamp_ntz, "
+            "frames bigint, byte_count bigint, invalid_frames bigint, trade_frames bigint, "
+            "last_trade_at timestamp_ntz, batch_id bigint"
+        )
+        self._table = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"], ["batch_id"])
+
+    def query_settings(self) -> dict[str, str]:
+        """State that grows with the stream belongs on disk, not on the heap."""
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        return {
+            "spark.sql.streaming.stateStore.providerClass": provider,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        }
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The session table, to which each batch adds the frames it sees for the first time.
+
+        Repeats are found by an aggregation because, unlike ``dropDuplicates`` on a stream, it
+        merges the copies of a frame before the shuffle.
+        """
+        frames = decode(stream).select(
+            "frame_id",
+            "session_id",
+            "received_at",
+            payload_bytes().alias("bytes"),
+            "is_json",
+            is_trade().alias("is_trade"),
+        )
+        new_frames = (
+            frames.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*frames.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
+        return {"sessions": new_frames.writeStream.outputMode("update").foreachBatch(self._add)}
+
+    def sessions(self) -> DataFrame:
+        """The current record of every session."""
+        return self._table.read().drop("batch_id")
+
+    def _add(self, frames: DataFrame, batch_id: int) -> None:
+        """A session's row names the last batch in it, so a replayed batch is not added again."""
+        measures = _session_measures()
+        with cached(frames.groupBy("session_id").agg(*(m.partial() for m in measures))) as added:
+            stored = self._table.read().join(added, "session_id", "left_semi")
+            totals = (
+                added.unionByName(stored, allowMissingColumns=True)
+                .groupBy("session_id")
+                .agg(*(measure.merged() for measure in measures), F.max("batch_id").alias("batch_id"))
+            )
+            pending = totals.where(~F.col("batch_id").eqNullSafe(batch_id))
+            self._table.upsert(pending.withColumn("batch_id", F.lit(batch_id)))
+
+
+def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the recorded writes into the existing store, and return the store."""
+    folder = scratch_folder(spark, StoreWritesJob.name)
+    store = TableStore(spark, f"{folder}/store")
+    store.upsert(METRIC_STORE.read(spark, data_dir))
+    StoreWritesJob(spark, folder, store).finish(STORE_WRITES.replay(spark, data_dir))
+    return store.read()
+
+
+def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a table of last prices."""
+    job = LatestPriceJob(spark, scratch_folder(spark, LatestPriceJob.name))
+    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    return job.prices.read()
+
+
+def feed_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed frames into a health record per connection."""
+    job = SessionHealthJob(spark, scratch_folder(spark, SessionHealthJob.name))
+    job.finish(FEED_FRAMES.replay_spread(spark, data_dir))
+    return job.sessions()
