@@ -12,15 +12,14 @@ string                 ``"`` followed by the unescaped content
 number, boolean, null  the text as written
 array, object          some text that starts with ``[`` or ``{``
 =====================  =========================================
+
+They take and return Spark SQL expressions as text. A decoder is made of hundreds of small
+expressions, and building each through the ``Column`` API would delay every job by a second.
 """
 
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ABSENT = ""
 NUMBER_PATTERN = r"-?(?:[1-9]\d*|0)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -32,110 +31,98 @@ _NEXT_SCALAR_MEMBER = (
     rf'(?:({NUMBER_PATTERN}|true|false|null)|"({_STRING_BODY})")'
 )
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-    "maxNumLen": str(2**31 - 1),
-}
+_STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'maxNumLen', '2147483647',
+    'columnNameOfCorruptRecord', 'error')"""
 # Random, so that no payload can imitate the wrapper that it is parsed in.
 _FENCE = "fence_" + secrets.token_hex(8)
 
 
-def _only_value(text: Column, data_type: str) -> Column:
-    """A one-element array with the value of ``text``; empty unless it is exactly one such value.
+def _only_value(text: str, data_type: str) -> str:
+    """A one-element array with the parse of ``text``; empty unless it is exactly one such value.
 
     The text is parsed as the first of two array elements. The parser reaches the second one
     only if nothing but white space follows the value.
     """
-    fenced = F.concat(F.lit(f'{{"{_FENCE}":['), text, F.lit(f',{{"{_FENCE}":"{_FENCE}"}}]}}'))
-    parsed = F.from_json(fenced, f"{_FENCE} array<{data_type}>, error string", _STRICT)
-
-    def reached_fence(result: Column) -> Column:
-        elements = result[_FENCE]
-        fence_seen = F.get(elements, 1).cast("string").contains(_FENCE)
-        return result["error"].isNull() & (F.size(elements) == 2) & fence_seen
-
-    return F.transform(F.filter(F.array(parsed), reached_fence), lambda result: result[_FENCE][0])
+    fenced = f"""concat('{{"{_FENCE}":[', {text}, ',{{"{_FENCE}":"{_FENCE}"}}]}}')"""
+    parsed = f"from_json({fenced}, '{_FENCE} array<{data_type}>, error string', {_STRICT_OPTIONS})"
+    return f"""filter(array({parsed}), parsed ->
+        parsed.error IS NULL
+        AND size(parsed.{_FENCE}) = 2
+        AND contains(string(parsed.{_FENCE}[1]), '{_FENCE}'))"""
 
 
-def _only_object(text: Column, data_type: str) -> Column:
-    """Like :func:`_only_value`, after making ``:7`` the string ``7"`` and ``:"x"`` ``"x``."""
-    marked = F.regexp_replace(text, _NEXT_SCALAR_MEMBER, r'$1"$2\\"$3"')
-    return F.array_compact(_only_value(marked, data_type))
+def _only_object(text: str, data_type: str) -> str:
+    """A one-element array with the members of an object; empty for any other text.
 
-
-def _token(marked: Column) -> Column:
-    bare = F.coalesce(F.substring_index(marked, '"', 1), F.lit(ABSENT))
-    return F.when(is_string(marked), marked).otherwise(bare)
+    Scalar members are first made strings that show their kind: ``7`` is read as ``7"``, and
+    ``"x"`` as ``"x``.
+    """
+    marked = rf"""regexp_replace({text}, r'{_NEXT_SCALAR_MEMBER}', r'$1"$2\\"$3"')"""
+    return f"array_compact(transform({_only_value(marked, data_type)}, one -> one.{_FENCE}[0]))"
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether the text is exactly one RFC 8259 value. False for null."""
-    return F.size(_only_value(text, "string")) == 1
+    return f"(size({_only_value(text, 'string')}) = 1)"
 
 
-def member_tokens(text: Column, keys: Sequence[str]) -> Column:
+def member_tokens(text: str, keys: Sequence[str]) -> str:
     """A one-element array with the tokens of the given keys; empty unless the text is an object.
 
     Only top-level keys count, and of a repeated key the last value.
     """
     fields = ", ".join(f"`{key}`: string" for key in [*keys, _FENCE])
-    return F.transform(
-        _only_object(text, f"struct<{fields}>"),
-        lambda members: F.transform(F.array(*(members[key] for key in keys)), _token),
-    )
+    marked = ", ".join(f"members.`{key}`" for key in keys)
+    token = f"""if({is_string("mark")}, mark, coalesce(substring_index(mark, '"', 1), ''))"""
+    return f"""transform({_only_object(text, f"struct<{fields}>")},
+        members -> transform(array({marked}), mark -> {token}))"""
 
 
-def member_types(text: Column) -> Column:
+def member_types(text: str) -> str:
     """``(key, json_type)`` of every top-level member of an object, in order and with repeats."""
-    return F.transform(
-        F.map_entries(F.get(_only_object(text, "map<string, string>"), 0)),
-        lambda member: F.struct(
-            member["key"].alias("key"), json_type(member["value"]).alias("json_type")
-        ),
-    )
+    return f"""transform(map_entries(get({_only_object(text, "map<string, string>")}, 0)),
+        entry -> named_struct('key', entry.key, 'json_type', {json_type("entry.value")}))"""
 
 
-def is_present(token: Column) -> Column:
+def is_present(token: str) -> str:
     """Whether the key exists, even if it holds null."""
-    return token != ABSENT
+    return f"({token} != '')"
 
 
-def is_string(token: Column) -> Column:
+def is_string(token: str) -> str:
     """Whether the token stands for a JSON string."""
-    return token.startswith('"')
+    return f"""startswith({token}, '"')"""
 
 
-def is_bare_number(token: Column) -> Column:
+def is_bare_number(token: str) -> str:
     """Whether the token stands for a JSON number, which starts with a minus sign or a digit."""
-    return (token >= "-") & (token < ":")
+    return f"({token} >= '-' AND {token} < ':')"
 
 
-def json_type(token: Column) -> Column:
+def json_type(token: str) -> str:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null if absent."""
-    return (
-        F.when(is_string(token), "string")
-        .when(is_bare_number(token), "number")
-        .when(token.startswith("null"), "null")
-        .when(token.startswith("["), "array")
-        .when(token.startswith("{"), "object")
-        .when(is_present(token), "boolean")
-    )
-
-
-def _string_content(token: Column) -> Column:
-    return F.substr(token, F.lit(2))
+    return f"""CASE
+        WHEN {is_string(token)} THEN 'string'
+        WHEN {is_bare_number(token)} THEN 'number'
+        WHEN startswith({token}, 'null') THEN 'null'
+        WHEN startswith({token}, '[') THEN 'array'
+        WHEN startswith({token}, '{{') THEN 'object'
+        WHEN {is_present(token)} THEN 'boolean' END"""
 
 
-def scalar_text(token: Column) -> Column:
+def scalar_text(token: str) -> str:
     """A string's content, or a number or boolean as written; otherwise null."""
-    return F.when(is_string(token), _string_content(token)).when(
-        is_bare_number(token) | token.isin("true", "false"), token
-    )
+    return f"""CASE
+        WHEN {is_string(token)} THEN substr({token}, 2)
+        WHEN {is_bare_number(token)} OR {token} IN ('true', 'false') THEN {token} END"""
 
 
-def number_text(token: Column) -> Column:
+def number_text(token: str) -> str:
     """The digits of a bare number or of a string that is exactly one; otherwise null."""
-    is_quoted_number = is_string(token) & token.rlike(rf'\A"{NUMBER_PATTERN}\z')
-    return F.when(is_bare_number(token), token).when(is_quoted_number, _string_content(token))
+    return rf"""CASE
+        WHEN {is_bare_number(token)} THEN {token}
+        WHEN {is_string(token)} AND {token} RLIKE r'\A"{NUMBER_PATTERN}\z'
+        THEN substr({token}, 2) END"""

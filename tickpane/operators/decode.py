@@ -1,6 +1,6 @@
 """Decoding of loosely typed JSON messages into the columns of the trade archive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ class Field:
     """How a column is made from a message key: ``read`` its token, then ``parse`` the result."""
 
     key: str
-    read: Callable[[Column], Column] = scalar_text
+    read: Callable[[str], str] = scalar_text
     parse: Callable[[Column], Column] | None = None
 
 
@@ -47,23 +47,29 @@ DOCUMENTED_KEYS = tuple(field.key for field in FIELDS.values())
 AMOUNT_COLUMNS = {field.key: name for name, field in FIELDS.items() if field.parse is parse_finite}
 
 # Characters that stand for themselves in a JSON string: no quote, backslash or control code.
-_PLAIN_TEXT = r"[#-\[\]-퟿]*"
+_PLAIN_TEXT = r"[#-\[\]-\x{D7FF}]*"
 
 
-def _regular_pattern(captured: Sequence[str] = ()) -> str:
-    """Matches a message exactly as documented: keys in order, no white space, no escapes."""
+def _regular_pattern(required: Collection[str] = (), captured: Collection[str] = ()) -> str:
+    """Matches a message exactly as documented: keys in order, no white space, no escapes.
+
+    The groups are the tokens of the ``captured`` keys.
+    """
     members = []
     for field in FIELDS.values():
         group = "(" if field.key in captured else "(?:"
         value = f"{group}{NUMBER_PATTERN})" if field.parse else f'{group}"{_PLAIN_TEXT})"'
-        members.append(f'"{field.key}":{value}')
-    return rf"\A\{{{members[0]}" + "".join(f"(?:,{member})?+" for member in members[1:]) + r"\}\z"
+        member = f'"{field.key}":{value}'
+        if members:
+            member = f",{member}" if field.key in required else f"(?:,{member})?+"
+        members.append(member)
+    return rf"\A\{{{''.join(members)}\}}\z"
 
 
-def _regular_tokens(payload: Column, keys: Sequence[str]) -> Column:
-    """The tokens of a regular message. For any other text all of them are empty."""
-    groups = "\t".join(f"${number}" for number in range(1, len(keys) + 1))
-    return F.split(F.regexp_replace(payload, rf"{_regular_pattern(keys)}|\A(?s:.*)", groups), "\t")
+def is_regular(*columns: str) -> Column:
+    """Whether the payload is laid out as documented and has these fields; cheaper than decoding."""
+    pattern = _regular_pattern(required=[FIELDS[name].key for name in columns])
+    return F.expr(f"payload IS NOT NULL AND payload RLIKE r'{pattern}'")
 
 
 def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
@@ -78,23 +84,27 @@ def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
     """
     fields = {name: FIELDS[name] for name in ("msg_type", *columns)} | fields
     keys = sorted({field.key for field in fields.values()}, key=DOCUMENTED_KEYS.index)
-    payload, regular = F.col("payload"), F.col("_regular")
-
-    def read_fields(tokens: Column) -> Column:
-        return F.struct(
-            F.lit(True).alias("is_object"),
-            *(field.read(tokens[keys.index(field.key)]).alias(name) for name, field in fields.items()),
-        )
-
-    message = F.when(is_present(regular[0]), F.array(read_fields(regular))).otherwise(
-        F.transform(member_tokens(payload, keys), read_fields)
+    readings = ", ".join(
+        f"'{name}', {field.read(f'_tokens[{keys.index(field.key)}]')}"
+        for name, field in fields.items()
     )
+    message = f"named_struct('is_object', true, {readings})"
+    found = f"""if({is_present("_tokens[0]")},
+        array({message}),
+        transform({member_tokens("payload", keys)}, _tokens -> {message}))"""
+
+    # Irregular text matches the second alternative, which leaves all groups empty.
+    pattern = rf"{_regular_pattern(captured=keys)}|\A(?s:.*)"
+    groups = "\t".join(f"${number}" for number in range(1, len(keys) + 1))
     read = (
-        rows.withColumn("_regular", _regular_tokens(payload, keys))
-        .select(*rows.columns, message.alias("_message"))
+        rows.withColumn("_tokens", F.split(F.regexp_replace("payload", pattern, groups), "\t"))
+        .withColumn("_found", F.expr(found))
         # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-        .select(*rows.columns, F.inline_outer("_message"))
+        .selectExpr("* EXCEPT (_tokens, _found)", "inline_outer(_found)")
     )
-    is_object = F.col("is_object").isNotNull()
-    parsed = {name: field.parse(F.col(name)) for name, field in fields.items() if field.parse}
-    return read.withColumns(parsed | {"is_object": is_object, "is_json": is_object | is_json(payload)})
+    parsed = {name: field.parse(read[name]) for name, field in fields.items() if field.parse}
+    validity = {
+        "is_object": F.expr("is_object IS NOT NULL"),
+        "is_json": F.expr(f"is_object IS NOT NULL OR {is_json('payload')}"),
+    }
+    return read.withColumns(parsed | validity)

@@ -16,7 +16,7 @@ from tickpane.functions.trades import (
     is_sane,
     is_trade,
 )
-from tickpane.operators.decode import FIELDS, Field, decode
+from tickpane.operators.decode import FIELDS, Field, decode, is_regular
 
 QUARANTINE_COLUMNS = ("record_id", "partition_no", "offset_no", "reason", "payload")
 QUARANTINE_SCHEMA = (
@@ -57,6 +57,12 @@ def screen(
     return decoded.withColumn("reason", reason).drop(*needed)
 
 
+def bad_records(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame:
+    """The records that :func:`screen` has a reason against. Plainly good ones are not decoded."""
+    doubtful = records.where(~is_regular(*RULE_COLUMNS))
+    return screen(doubtful, rule=rule).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+
 def is_accepted(reason: Column, policy: BadRecordPolicy) -> Column:
     """Whether a topic record has no ``reason`` against it. Under ``FAIL`` one that has raises."""
     if BadRecordPolicy(policy) is not BadRecordPolicy.FAIL:

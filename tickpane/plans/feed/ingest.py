@@ -8,7 +8,13 @@ from tickpane.functions.times import from_micros, instant_micros
 from tickpane.functions.trades import BTC_USD_BUYS, INSTRUMENT, TradeRule, is_trade
 from tickpane.operators.decode import FIELDS, decode
 from tickpane.operators.joins import lookup_join
-from tickpane.operators.screening import QUARANTINE_COLUMNS, BadRecordPolicy, is_accepted, screen
+from tickpane.operators.screening import (
+    QUARANTINE_COLUMNS,
+    BadRecordPolicy,
+    bad_records,
+    is_accepted,
+    screen,
+)
 from tickpane.sources.tables import FEED_FRAMES, TOPIC_RECORDS
 from tickpane.storage import materialize, scratch_folder, write_new
 
@@ -70,8 +76,7 @@ def gate_report(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame
     Payloads are parsed once. The second pass over the topic reads only the addresses.
     """
     stops = (
-        screen(records, rule=rule)
-        .where(F.col("reason").isNotNull())
+        bad_records(records, rule)
         .groupBy("partition_no")
         .agg(F.count("*").alias("bad_records"), F.min("offset_no").alias("first_bad_offset"))
     )

@@ -27,31 +27,24 @@ def type_mix(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_beyond_int64(number: Column) -> Column:
-    """Whether the text of a number has magnitude 2^63 or more. Doubles blur that very limit."""
-    magnitude = F.abs(number.cast("double"))
-    exact_magnitude = F.abs(number.try_cast("decimal(38,18)"))
-    return F.when(
-        magnitude == float(_INT64_LIMIT),
-        exact_magnitude >= F.lit(str(_INT64_LIMIT)).cast("decimal(38,18)"),
-    ).otherwise(magnitude > float(_INT64_LIMIT))
-
-
-def _written_as(token: Column) -> Column:
+def _written_as(token: str) -> str:
     number = json_tokens.number_text(token)
-    return (
-        F.when(~json_tokens.is_present(token), "absent")
-        .when(token == "null", "null")
-        .when(number.isNull(), "unusable")
-        .when(_is_beyond_int64(number), "too_large")
-        .when(json_tokens.is_string(token), "quoted")
-        .otherwise("number")
-    )
-
-
-def _is_negative(token: Column) -> Column:
+    # A double cannot tell the limit from the integers next to it.
+    is_too_large = f"""if(abs(double({number})) = {_INT64_LIMIT}D,
+        abs(try_cast({number} AS decimal(38,18))) >= {_INT64_LIMIT}BD,
+        abs(double({number})) > {_INT64_LIMIT}D)"""
+    return f"""CASE
+        WHEN NOT {json_tokens.is_present(token)} THEN 'absent'
+        WHEN {token} = 'null' THEN 'null'
+        WHEN {number} IS NULL THEN 'unusable'
+        WHEN {is_too_large} THEN 'too_large'
+        WHEN {json_tokens.is_string(token)} THEN 'quoted'
+        ELSE 'number' END"""
+
+
+def _is_negative(token: str) -> str:
     number = json_tokens.number_text(token)
-    return number.startswith("-") & number.rlike(r"\A-[0.]*[1-9]")
+    return f"(startswith({number}, '-') AND {number} RLIKE '^-[0.]*[1-9]')"
 
 
 def amount_forms(records: DataFrame) -> DataFrame:
@@ -105,7 +98,7 @@ def field_census(records: DataFrame) -> DataFrame:
         decode(records, "market")
         .where(is_trade())
         .withColumns({"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at")})
-        .groupBy("market", json_tokens.member_types(F.col("payload")).alias("members"))
+        .groupBy("market", F.expr(json_tokens.member_types("payload")).alias("members"))
         .agg(F.count("*").alias("trades"), *seen)
     )
     fields = (

@@ -14,9 +14,9 @@ def result_line(key: Column, value_text: Column) -> Column:
 
 
 def print_results(results: DataFrame, printer: Printer) -> None:
-    """Pass the ``line`` of every result to the printer, oldest window first.
+    """Pass the ``line`` of every result to the printer, in the order of the rows.
 
     There is one line per metric and slide, so the output grows with time but not with traffic.
     """
-    for row in results.orderBy("window_end", "metric_key").select("line").toLocalIterator():
+    for row in results.select("line").toLocalIterator():
         printer(row.line)

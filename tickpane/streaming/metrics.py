@@ -21,6 +21,7 @@ from tickpane.operators.screening import (
     QUARANTINE_COLUMNS,
     QUARANTINE_SCHEMA,
     BadRecordPolicy,
+    bad_records,
     is_accepted,
     screen,
     syntax_defect,
@@ -103,12 +104,15 @@ class MetricsJob(WindowedJob):
         outputs = {"metrics": self._results(kept).writeStream.foreachBatch(self._publish)}
 
         quarantines = settings.bad_records == BadRecordPolicy.QUARANTINE
-        if quarantines or settings.time_basis == TimeBasis.TRADE:
+        if settings.time_basis == TimeBasis.TRADE:
             reason = F.coalesce("reason", "mistimed") if quarantines else F.col("mistimed")
-            aside = messages.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            writer = aside.select(*QUARANTINE_COLUMNS).writeStream.format("parquet")
-            outputs["quarantine"] = writer.option("path", self._quarantine_path)
-        return outputs
+            aside = messages.withColumn("reason", reason).where("reason IS NOT NULL")
+        elif quarantines:
+            aside = bad_records(stream, settings.metrics.rule)
+        else:
+            return outputs
+        writer = aside.select(*QUARANTINE_COLUMNS).writeStream.format("parquet")
+        return outputs | {"quarantine": writer.option("path", self._quarantine_path)}
 
     def start(self, stream: DataFrame, every_s: float | None = 1) -> RunningJob:
         """Start the queries. By the clock a batch has one time, so it must not exceed a slide."""
@@ -160,8 +164,12 @@ class MetricsJob(WindowedJob):
         )
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        """The results table is written last and marks the batch as done."""
-        with cached(batch) as closed:
+        """Store, print and log the closed windows. The log comes last and marks the batch as done.
+
+        A batch has one row per metric and slide at any traffic, so one partition holds it.
+        """
+        in_order = batch.coalesce(1).sortWithinPartitions("window_end", "metric_key")
+        with cached(in_order) as closed:
             # Counting runs the batch, which commits its state even if nothing is left to publish.
             if closed.count() == 0 or self.results.has_version(batch_id):
                 return

@@ -12,8 +12,8 @@ from tickpane.sources.ticks import EndOfInput
 from tickpane.streaming.job import StreamJob
 
 # Tasks reduce their rows to a few panes before the shuffle, so the state is a few rows per slide
-# at any traffic. More partitions would only add state files to every batch.
-_STATE_PARTITIONS = 2
+# at any traffic. A partition per core would only add state files to every batch.
+_CORES_PER_STATE_PARTITION = 32
 
 
 def closed_windows(
@@ -71,7 +71,8 @@ class WindowedJob(StreamJob):
 
     def query_settings(self) -> dict[str, str]:
         """Few state partitions; reading and decoding keep the parallelism of the source."""
-        return {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.shuffle.partitions": str(max(2, cores // _CORES_PER_STATE_PARTITION))}
 
     def finish(self, stream: DataFrame, single_batch: bool = False) -> None:
         """Process the last of the input and close all windows, for good.
