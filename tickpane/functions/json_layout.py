@@ -54,3 +54,12 @@ def indented(valid_json: Column) -> Column:
     A repeated key appears once, in its first place and with its last value.
     """
     return F.pandas_udf(_lay_out_all, "string")(valid_json)
+
+
+def indented_flat(flat_object: Column) -> Column:
+    """:func:`indented` without Python, for a compact object that has no nesting and no escapes.
+
+    Its keys must be distinct words, and there must be at least one.
+    """
+    members = F.regexp_replace(flat_object, r'([{,])("\w+":)', f"$1\n{_INDENT}$2 ")
+    return F.concat(F.rtrim(members, F.lit("}")), F.lit("\n}"))

@@ -70,20 +70,21 @@ def is_json(text: str) -> str:
 
 
 def member_tokens(text: str, keys: Sequence[str]) -> str:
-    """A one-element array with the tokens of the given keys; empty unless the text is an object.
+    """An array with the tokens of the given keys; null unless the text is a JSON object.
 
     Only top-level keys count, and of a repeated key the last value.
     """
     fields = ", ".join(f"`{key}`: string" for key in [*keys, _FENCE])
-    marked = ", ".join(f"members.`{key}`" for key in keys)
+    parsed = _only_object(text, f"struct<{fields}>")
+    marks = ", ".join(f"members.`{key}`" for key in keys)
     token = f"""if({is_string("mark")}, mark, coalesce(substring_index(mark, '"', 1), ''))"""
-    return f"""transform({_only_object(text, f"struct<{fields}>")},
-        members -> transform(array({marked}), mark -> {token}))"""
+    return f"get(transform({parsed}, members -> transform(array({marks}), mark -> {token})), 0)"
 
 
 def member_types(text: str) -> str:
     """``(key, json_type)`` of every top-level member of an object, in order and with repeats."""
-    return f"""transform(map_entries(get({_only_object(text, "map<string, string>")}, 0)),
+    parsed = _only_object(text, "map<string, string>")
+    return f"""transform(map_entries(get({parsed}, 0)),
         entry -> named_struct('key', entry.key, 'json_type', {json_type("entry.value")}))"""
 
 

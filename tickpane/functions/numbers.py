@@ -49,8 +49,8 @@ def parse_finite(number: Column) -> Column:
 
 def parse_whole_amount(number: Column) -> Column:
     """:func:`whole_amount` of the text of a JSON number, exact even for integers beyond 2^53."""
-    is_long_integer = (F.octet_length(number) > _EXACT_DOUBLE_DIGITS) & ~number.contains(".")
-    exact = F.when(is_long_integer & number.rlike(r"\A-?\d+\z"), F.zeroifnull(parse_integer(number)))
+    is_long = (F.octet_length(number) > _EXACT_DOUBLE_DIGITS) & ~number.contains(".")
+    exact = F.when(is_long & number.rlike(r"\A-?\d+\z"), F.zeroifnull(parse_integer(number)))
     return exact.otherwise(whole_amount(number.cast("double")))
 
 

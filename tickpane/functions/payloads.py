@@ -1,14 +1,21 @@
-"""Properties of a raw payload that need no parsing."""
+"""Properties of the raw text in column ``payload``, taken as a whole."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickpane.functions.json_tokens import is_json
+
 
 def payload_bytes() -> Column:
     """The UTF-8 length of the payload; 0 for null."""
     return F.zeroifnull(F.octet_length("payload"))
 
 
+def payload_is_json() -> Column:
+    """Whether the payload is exactly one RFC 8259 value; false for null."""
+    return F.expr(is_json("payload"))
+
+
 def payload_digest() -> Column:
     """32 bytes that stand for the payload's exact text in shuffles and state; null for null."""
     return F.unhex(F.sha2("payload", 256))

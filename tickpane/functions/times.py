@@ -36,6 +36,11 @@ def to_micros(timestamp: Column) -> Column:
     return int_div(timestamp - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
+def to_instant(timestamp: Column) -> Column:
+    """A timestamp as Spark's zoned type, which watermarks require."""
+    return F.timestamp_micros(to_micros(timestamp))
+
+
 def to_seconds(timestamp: Column) -> Column:
     """The epoch second in which a timestamp lies."""
     return int_div(floor_to(to_micros(timestamp), MICROS), MICROS)

@@ -9,8 +9,11 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickpane.functions.times import instant_micros
+
 PAIR = ("fsym", "tsym")
 INSTRUMENT = ("market", *PAIR)
+INSTRUMENT_SCHEMA = "market string, fsym string, tsym string"
 TRADE_IDENTITY = (*INSTRUMENT, "trade_id")
 RULE_COLUMNS = ("msg_type", *PAIR, "flags")
 
@@ -38,6 +41,12 @@ def is_sane(amount: Column) -> Column:
     return amount.between(*_SANE_AMOUNTS)
 
 
+def lag_micros() -> Column:
+    """The time from trade to receipt; negative if the market's clock runs ahead."""
+    received = instant_micros(F.col("rts"), F.col("rtsns"))
+    return received - instant_micros(F.col("ts"), F.col("tsns"))
+
+
 def is_pair(base: str, quote: str) -> Column:
     """Whether the message is recorded on exactly this pair."""
     return (F.col("fsym") == base) & (F.col("tsym") == quote)

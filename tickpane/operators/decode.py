@@ -1,6 +1,6 @@
 """Decoding of loosely typed JSON messages into the columns of the trade archive."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickpane.functions.json_tokens import (
     NUMBER_PATTERN,
-    is_json,
     is_present,
     member_tokens,
     number_text,
@@ -51,32 +50,39 @@ _PLAIN_TEXT = r"[#-\[\]-\x{D7FF}]*"
 
 
 def _regular_pattern(required: Collection[str] = (), captured: Collection[str] = ()) -> str:
-    """Matches a message exactly as documented: keys in order, no white space, no escapes.
+    """Matches a message as the feed lays it out: known keys in order, no spaces, no escapes.
 
-    The groups are the tokens of the ``captured`` keys.
+    Each ``captured`` key has two groups, of which one is its token and the other is empty.
     """
     members = []
-    for field in FIELDS.values():
-        group = "(" if field.key in captured else "(?:"
-        value = f"{group}{NUMBER_PATTERN})" if field.parse else f'{group}"{_PLAIN_TEXT})"'
-        member = f'"{field.key}":{value}'
+    for key in DOCUMENTED_KEYS:
+        group = "(" if key in captured else "(?:"
+        member = f'"{key}":(?:{group}"{_PLAIN_TEXT})"|{group}{NUMBER_PATTERN}))'
         if members:
-            member = f",{member}" if field.key in required else f"(?:,{member})?+"
+            member = f",{member}" if key in required else f"(?:,{member})?+"
         members.append(member)
-    return rf"\A\{{{''.join(members)}\}}\z"
+    return r"\A\{" + "".join(members) + r"\}\z"
 
 
 def is_regular(*columns: str) -> Column:
-    """Whether the payload is laid out as documented and has these fields; cheaper than decoding."""
+    """Whether the payload has the feed's usual layout and these fields; cheaper than decoding."""
     pattern = _regular_pattern(required=[FIELDS[name].key for name in columns])
-    return F.expr(f"payload IS NOT NULL AND payload RLIKE r'{pattern}'")
+    return F.col("payload").isNotNull() & F.col("payload").rlike(pattern)
+
+
+def _regular_tokens(keys: Sequence[str]) -> Column:
+    """The tokens of the keys, which are all empty unless the payload is regular."""
+    anything = r"\A(?s:.*)"
+    template = "\t".join(f"${2 * index + 1}${2 * index + 2}" for index in range(len(keys)))
+    joined = F.regexp_replace("payload", f"{_regular_pattern(captured=keys)}|{anything}", template)
+    return F.split(joined, "\t")
 
 
 def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
     """Add typed fields of the JSON text in column ``payload``, in batch or on a stream.
 
     ``columns`` names entries of ``FIELDS``, and ``fields`` defines other readings of documented
-    keys. ``msg_type``, ``is_json`` and ``is_object`` are always added. No payload raises an
+    keys. ``msg_type``, ``is_object`` and ``is_regular`` are always added. No payload raises an
     error: a field that is absent or unusable is null.
 
     Most messages are regular and are taken apart by one pattern match, which costs less than a
@@ -84,27 +90,18 @@ def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
     """
     fields = {name: FIELDS[name] for name in ("msg_type", *columns)} | fields
     keys = sorted({field.key for field in fields.values()}, key=DOCUMENTED_KEYS.index)
-    readings = ", ".join(
-        f"'{name}', {field.read(f'_tokens[{keys.index(field.key)}]')}"
-        for name, field in fields.items()
-    )
-    message = f"named_struct('is_object', true, {readings})"
-    found = f"""if({is_present("_tokens[0]")},
-        array({message}),
-        transform({member_tokens("payload", keys)}, _tokens -> {message}))"""
-
-    # Irregular text matches the second alternative, which leaves all groups empty.
-    pattern = rf"{_regular_pattern(captured=keys)}|\A(?s:.*)"
-    groups = "\t".join(f"${number}" for number in range(1, len(keys) + 1))
+    matched = is_present("_matched[0]")
+    readings = {
+        "is_regular": f"{matched} IS TRUE",
+        "is_object": "_tokens IS NOT NULL",
+        **{name: field.read(f"_tokens[{keys.index(field.key)}]") for name, field in fields.items()},
+    }
+    message = ", ".join(f"'{name}', {reading}" for name, reading in readings.items())
     read = (
-        rows.withColumn("_tokens", F.split(F.regexp_replace("payload", pattern, groups), "\t"))
-        .withColumn("_found", F.expr(found))
+        rows.withColumn("_matched", _regular_tokens(keys))
+        .selectExpr("*", f"if({matched}, _matched, {member_tokens('payload', keys)}) AS _tokens")
         # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-        .selectExpr("* EXCEPT (_tokens, _found)", "inline_outer(_found)")
+        .selectExpr("* EXCEPT (_matched, _tokens)", f"inline(array(named_struct({message})))")
     )
     parsed = {name: field.parse(read[name]) for name, field in fields.items() if field.parse}
-    validity = {
-        "is_object": F.expr("is_object IS NOT NULL"),
-        "is_json": F.expr(f"is_object IS NOT NULL OR {is_json('payload')}"),
-    }
-    return read.withColumns(parsed | validity)
+    return read.withColumns(parsed) if parsed else read

@@ -10,7 +10,7 @@ from tickpane.operators.running import running_sum, with_preceding
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, size: str) -> DataFrame:
-    """Per key, its ``size`` and the ``median`` of ``value``: for an even size, the middle two's mean.
+    """Per key, its ``size`` and the ``median`` of ``value``, which may lie between two values.
 
     Column ``size`` holds the number of rows of each row's key. The built-in median gathers a
     group's values in one task's memory; this one ranks the distinct values across tasks.

@@ -41,7 +41,9 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def cut_into_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def cut_into_parts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Partition rows by range of key and order, and number the parts in column ``PART``.
 
     The cuts differ from one evaluation to the next: materialize whatever is read twice.
@@ -70,6 +72,7 @@ def with_preceding(
     before = (Window.unboundedPreceding, -1)
 
     across = Window.partitionBy(*keys).orderBy(PART)
+    earlier_parts = across.rowsBetween(*before)
     totals = parts.groupBy(PART, *keys).agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
@@ -78,7 +81,7 @@ def with_preceding(
         *keys,
         F.row_number().over(across).alias("_nth_part"),
         *(
-            column.aggregate(F.col(name)).over(across.rowsBetween(*before)).alias(f"_carried_{name}")
+            column.aggregate(F.col(name)).over(earlier_parts).alias(f"_carried_{name}")
             for name, column in columns.items()
         ),
     ).where(F.col("_nth_part") > 1)

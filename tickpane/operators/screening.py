@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.json_tokens import is_present
+from tickpane.functions.payloads import payload_is_json
 from tickpane.functions.times import is_plausible
 from tickpane.functions.trades import (
     BTC_USD_BUYS,
@@ -35,7 +36,8 @@ class BadRecordPolicy(StrEnum):
 
 def syntax_defect() -> Column:
     """``not_json`` or ``not_object`` for a decoded row; null if its payload is a JSON object."""
-    return F.when(~F.col("is_json"), "not_json").when(~F.col("is_object"), "not_object")
+    kind = F.when(payload_is_json(), "not_object").otherwise("not_json")
+    return F.when(~F.col("is_object"), kind)
 
 
 def screen(

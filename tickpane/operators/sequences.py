@@ -19,12 +19,12 @@ BLOCK_SHIFTS = (21, 42, 63)
 def presence_words(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The distinct numbers of each key as bit sets: bit i of ``bits`` stands for ``base + i``.
 
-    Dense sequences shrink up to 64 times before the shuffle, and repeats vanish.
+    Dense sequences shrink up to 64 times before the shuffle. ``rows`` counts repeats as well.
     """
     position = F.col(number).bitwiseAND(_WORD_BITS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
     base = (F.col(number) - position).alias("base")
-    return rows.groupBy(*keys, base).agg(F.bit_or(bit).alias("bits"))
+    return rows.groupBy(*keys, base).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("rows"))
 
 
 def _set_positions(bits: Column) -> Column:
@@ -32,8 +32,8 @@ def _set_positions(bits: Column) -> Column:
     return F.filter(positions, lambda position: F.getbit(bits, position) == 1)
 
 
-def short_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The distinct numbers of each key as disjoint runs ``low..high``, cut at multiples of 64."""
+def short_runs(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The numbers in :func:`presence_words` as runs ``low..high``, cut at multiples of 64."""
     bits = F.col("bits")
     starts = _set_positions(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
     ends = _set_positions(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
@@ -44,12 +44,12 @@ def short_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
             (F.col("base") + start).alias("low"), (F.col("base") + end).alias("high")
         ),
     )
-    return presence_words(rows, keys, number).select(*keys, F.inline(runs))
+    return words.select(*keys, F.inline(runs))
 
 
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The ranges ``first_missing..last_missing`` between a key's non-negative numbers."""
-    spans = short_runs(rows, keys, number)
+    spans = short_runs(presence_words(rows, keys, number), keys)
     gaps = []
     for shift in BLOCK_SHIFTS:
         spans = spans.withColumn("_block", F.shiftright("low", shift))

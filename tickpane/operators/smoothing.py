@@ -43,11 +43,12 @@ def _smooth_part(
     previous = {}
     for batch in filter(len, batches):
         continues = np.full(len(batch), True)
-        continues[0] = bool(previous) and all(batch[key][0].as_py() == previous[key] for key in keys)
+        continues[0] = all(batch[key][0].as_py() == previous.get(key) for key in keys)
         for key in keys:
             continues[1:] &= np.asarray(pc.equal(batch[key][1:], batch[key][:-1]))
         values = batch[value].to_numpy()
-        nth = _recurrence(continues.astype(np.int64), np.ones(len(batch), np.int64), previous.get(_NTH, 0))
+        ones = np.ones(len(batch), np.int64)
+        nth = _recurrence(continues * ones, ones, previous.get(_NTH, 0))
         batch = batch.append_column(_NTH, pa.array(nth))
         for name, weight in weights.items():
             fresh = np.where(continues, weight * values, values)
@@ -97,8 +98,8 @@ def exponential_averages(
         .applyInPandas(lambda key_parts: _offsets(key_parts, weights), summaries.schema)
         .select(PART, *keys, *(F.col(name).alias(f"_offset_{name}") for name in weights))
     )
-    corrected = [
-        (F.col(name) + F.zeroifnull(F.col(f"_offset_{name}") * F.pow(1.0 - weight, _NTH))).alias(name)
+    corrected = {
+        name: F.col(name) + F.zeroifnull(F.col(f"_offset_{name}") * F.pow(1.0 - weight, _NTH))
         for name, weight in weights.items()
-    ]
-    return join_carried(local, offsets, keys).select(*rows.columns, *corrected)
+    }
+    return join_carried(local, offsets, keys).withColumns(corrected).select(*rows.columns, *weights)

@@ -30,6 +30,10 @@ class Sliding:
         """The length of the longest epoch-aligned periods that no window boundary cuts."""
         return math.gcd(self.size, self.slide)
 
+    def last_end(self, second: int) -> int:
+        """The end of the last window that starts at or before an epoch second."""
+        return second - second % self.slide + self.size
+
 
 @dataclass(frozen=True, eq=False)
 class Measure:

@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.numbers import floor_to
-from tickpane.functions.times import HOUR, MICROS, from_seconds, instant_micros, is_plausible
-from tickpane.functions.trades import all_present, is_trade
+from tickpane.functions.times import HOUR, MICROS, from_seconds, is_plausible
+from tickpane.functions.trades import all_present, is_trade, lag_micros
 from tickpane.sources.tables import TRADE_HISTORY
 
 _PERCENTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
 
 def with_lag(history: DataFrame) -> DataFrame:
-    """The trades with a market and both times, and ``lag_us`` from trade to receipt.
-
-    The lag is negative where a market's clock runs ahead.
-    """
+    """The trades with a market and both times, and ``lag_us`` from trade to receipt."""
     ts, rts = F.col("ts"), F.col("rts")
     timed = history.where(is_trade() & all_present("market") & is_plausible(ts) & is_plausible(rts))
-    lag = instant_micros(rts, F.col("rtsns")) - instant_micros(ts, F.col("tsns"))
-    return timed.withColumn("lag_us", lag)
+    return timed.withColumn("lag_us", lag_micros())
 
 
 def hourly_lag(history: DataFrame, late_after_s: int = 10) -> DataFrame:

@@ -84,15 +84,15 @@ def write_deduplicated(history: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def trade_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_history_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build a trade table from the archive, then bring it up to date from the topic."""
-    table = TradeTable(spark, scratch_folder(spark, "trade-table"))
+    table = TradeTable(spark, folder or scratch_folder(spark))
     table.merge_history(TRADE_HISTORY.read(spark, data_dir))
     table.merge_records(TOPIC_RECORDS.read_spread(spark, data_dir))
     return table.read()
 
 
-def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive with each trade once."""
-    kept = write_deduplicated(TRADE_HISTORY.read(spark, data_dir), scratch_folder(spark, "trades"))
+def dedup_trades(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rewrite the archive with each trade once, in the copy that was received first."""
+    kept = write_deduplicated(TRADE_HISTORY.read(spark, data_dir), folder or scratch_folder(spark))
     return kept.select("row_id", *TRADE_IDENTITY, "ts", "qty", "price", "copies")

@@ -17,8 +17,8 @@ _COUNT_ERROR = 3.5 / _TRACKED_INSTRUMENTS
 
 
 def _by_received_date(history: DataFrame) -> DataFrame:
-    rts = F.col("rts")
-    return instrument_trades(history).where(is_plausible(rts)).withColumn("received_date", utc_date(rts))
+    received = instrument_trades(history).where(is_plausible(F.col("rts")))
+    return received.withColumn("received_date", utc_date(F.col("rts")))
 
 
 def identity_sketches(history: DataFrame) -> DataFrame:
@@ -72,10 +72,12 @@ def daily_heavy_hitters(history: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
-def distinct_trades_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_trades_estimate(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store a sketch per market and day, and estimate distinct trades at every level from them."""
     sketches = identity_sketches(TRADE_HISTORY.read(spark, data_dir))
-    return distinct_trade_totals(write_new(sketches, scratch_folder(spark, "trade-sketches")))
+    return distinct_trade_totals(write_new(sketches, folder or scratch_folder(spark)))
 
 
 def heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,21 +50,19 @@ def _cells_and_commits(positions: DataFrame, records: DataFrame) -> DataFrame:
 
     A rank is the number of commits that come earlier: by falling offset, and by rising time.
     """
+    arrivals = records.select("partition_no", "offset_no", "arrived_at")
     events = (
         positions.withColumn("is_commit", F.lit(True))
-        .unionByName(
-            records.select("partition_no", "offset_no", "arrived_at", F.lit(False).alias("is_commit")),
-            allowMissingColumns=True,
-        )
+        .unionByName(arrivals.withColumn("is_commit", F.lit(False)), allowMissingColumns=True)
         .withColumn("offset_no", F.coalesce("offset_no", "next_offset"))
         .withColumn("at", F.coalesce("arrived_at", "committed_at"))
     )
     earlier_commits = running_sum(F.col("is_commit").cast("int"))
     by_offset = with_preceding(
         events, ["partition_no"], [F.desc("offset_no"), "is_commit"], offset_rank=earlier_commits
-    )
+    ).drop("offset_no")
     ranked = with_preceding(
-        by_offset.drop("offset_no"), ["partition_no"], ["at", "is_commit"], time_rank=earlier_commits
+        by_offset, ["partition_no"], ["at", "is_commit"], time_rank=earlier_commits
     )
     return ranked.groupBy(*_COMMIT, "is_commit", "offset_rank", "time_rank").agg(
         F.count("arrived_at").alias("records"), F.min("arrived_at").alias("arrived_at")
@@ -83,9 +81,11 @@ def _into_blocks(ranked: DataFrame, most_commits: int) -> DataFrame:
     blocks = F.when(~F.col("is_commit"), F.array(leading_digits(F.col("offset_rank")))).when(
         start < end, F.sequence(start, end - 1)
     )
-    return ranked.withColumn("shift", F.explode(F.lit(shifts))).withColumn("block", F.explode(blocks))
+    per_digit = ranked.withColumn("shift", F.explode(F.lit(shifts)))
+    return per_digit.withColumn("block", F.explode(blocks))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the backlog of every consumer group through its saved positions."""
-    return backlog_at_commits(GROUP_COMMITS.read(spark, data_dir), TOPIC_RECORDS.read(spark, data_dir))
+    commits = GROUP_COMMITS.read(spark, data_dir)
+    return backlog_at_commits(commits, TOPIC_RECORDS.read(spark, data_dir))

@@ -45,7 +45,8 @@ def reconcile(frames: DataFrame, records: DataFrame) -> DataFrame:
 
 def partition_load(records: DataFrame, burst_s: int = 5) -> DataFrame:
     """Per partition: size, offset range and holes, worst burst, and load relative to the mean."""
-    bursts = records.groupBy("partition_no", floor_to(to_seconds(F.col("arrived_at")), burst_s)).agg(
+    period = floor_to(to_seconds(F.col("arrived_at")), burst_s)
+    bursts = records.groupBy("partition_no", period).agg(
         F.count("*").alias("records"),
         F.sum(payload_bytes()).alias("bytes"),
         F.min("offset_no").alias("low"),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.functions.json_layout import indented
+from tickpane.functions.json_layout import indented, indented_flat
+from tickpane.functions.payloads import payload_is_json
 from tickpane.functions.times import from_micros, instant_micros
 from tickpane.functions.trades import BTC_USD_BUYS, INSTRUMENT, TradeRule, is_trade
-from tickpane.operators.decode import FIELDS, decode
+from tickpane.operators.decode import FIELDS, decode, is_regular
 from tickpane.operators.joins import lookup_join
 from tickpane.operators.screening import (
     QUARANTINE_COLUMNS,
@@ -61,9 +62,8 @@ def admit_records(
     if policy != BadRecordPolicy.QUARANTINE:
         screened = screened.where(is_accepted(reason, policy))
     verdict = F.when(reason.isNull(), "accepted").otherwise("quarantined")
-    stored = write_new(
-        screened.select(*records.columns, reason, verdict.alias("verdict")), path, "verdict", "reason"
-    )
+    judged = screened.select(*records.columns, reason, verdict.alias("verdict"))
+    stored = write_new(judged, path, "verdict", "reason")
     return (
         stored.where(F.col("verdict") == "accepted").select(*records.columns),
         stored.where(F.col("verdict") == "quarantined").select(*QUARANTINE_COLUMNS),
@@ -96,24 +96,40 @@ def gate_report(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame
 
 
 def echo_log(frames: DataFrame) -> DataFrame:
-    """Each frame once for reading: valid JSON with indentation, other text as it came."""
-    distinct = decode(frames.select("frame_id", "payload").distinct())
-    echo = F.coalesce(indented(F.when(F.col("is_json"), F.col("payload"))), "payload")
-    return distinct.select("frame_id", "is_json", echo.alias("echo")).withColumn(
-        "line_count", F.size(F.split("echo", "\n")).cast("bigint")
+    """Each frame once for reading: valid JSON with indentation, other text as it came.
+
+    Only valid JSON that departs from the feed's usual layout is sent to Python.
+    """
+    payload, regular = F.col("payload"), F.col("is_regular")
+    echo = F.coalesce(
+        F.when(regular, indented_flat(payload)),
+        indented(F.when(F.col("is_json") & ~regular, payload)),
+        payload,
+    )
+    return (
+        frames.select("frame_id", payload)
+        .distinct()
+        .withColumn("is_regular", is_regular())
+        .withColumn("is_json", regular | payload_is_json())
+        .select("frame_id", "is_json", echo.alias("echo"))
+        .withColumn("line_count", F.size(F.split("echo", "\n")).cast("bigint"))
     )
 
 
-def decode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the topic's trades to a typed table."""
+def decode_trade_messages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write the topic's trades to a typed table with microsecond trade and receive times."""
     trades = typed_trades(TOPIC_RECORDS.read_spread(spark, data_dir))
-    return write_new(trades, scratch_folder(spark, "typed-trades"))
+    return write_new(trades, folder or scratch_folder(spark))
 
 
-def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_record_quarantine(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Set aside the records that the metrics cannot interpret, with address and reason."""
     records = TOPIC_RECORDS.read_spread(spark, data_dir)
-    _, quarantined = admit_records(records, scratch_folder(spark, "screened-records"))
+    _, quarantined = admit_records(records, folder or scratch_folder(spark))
     return quarantined
 
 
@@ -134,7 +150,9 @@ def bad_record_gate(
     return report
 
 
-def payload_validate_echo(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_validate_echo(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write a readable log of the landed frames, valid and invalid ones to separate folders."""
     log = echo_log(FEED_FRAMES.read(spark, data_dir))
-    return write_new(log, scratch_folder(spark, "echo-log"), "is_json")
+    return write_new(log, folder or scratch_folder(spark), "is_json")

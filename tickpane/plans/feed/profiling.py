@@ -87,24 +87,45 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last_ones)
 
 
-def field_census(records: DataFrame) -> DataFrame:
-    """Per market, every top-level key and JSON type in its trades, how common and since when.
+def _layouts(records: DataFrame) -> DataFrame:
+    """Trades counted by market and ``members``, the array of their keys with JSON types.
 
-    Trades are first counted by their whole layout, of which a market has few, so only layouts
-    are split into fields.
+    Decoding already yields the types of a regular message; only the others are parsed in full.
     """
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    layouts = (
-        decode(records, "market")
+    types = {f"type_of_{key}": Field(key, json_tokens.json_type) for key in DOCUMENTED_KEYS}
+    irregular = F.when(~F.col("is_regular"), F.expr(json_tokens.member_types("payload")))
+    documented = [
+        F.struct(F.lit(field.key).alias("key"), F.col(name).alias("json_type"))
+        for name, field in types.items()
+    ]
+    return (
+        decode(records, "market", **types)
         .where(is_trade())
-        .withColumns({"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at")})
-        .groupBy("market", F.expr(json_tokens.member_types("payload")).alias("members"))
-        .agg(F.count("*").alias("trades"), *seen)
+        .groupBy("market", *types, irregular.alias("members"))
+        .agg(
+            F.count("*").alias("trades"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+        .withColumn("members", F.coalesce("members", F.array(*documented)))
     )
+
+
+def field_census(records: DataFrame) -> DataFrame:
+    """Per market, every top-level key and JSON type in its trades, how common and since when.
+
+    A market has few layouts, so layouts rather than trades are split into fields.
+    """
     fields = (
-        layouts.select("*", F.inline(_last_of_each_key(F.col("members"))))
+        _layouts(records)
+        .select("*", F.inline(_last_of_each_key(F.col("members"))))
+        .where(F.col("json_type").isNotNull())
         .groupBy("market", F.col("key").alias("field_name"), "json_type")
-        .agg(F.sum("trades").alias("trades"), *seen)
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
     # Every trade has the type key exactly once, so its rows add up to the market's trades.
     typed_trades = F.when(F.col("field_name") == "TYPE", F.col("trades"))

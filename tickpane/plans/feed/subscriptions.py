@@ -23,9 +23,10 @@ CHANNEL_SEPARATOR = "~"
 CHANNEL_PARTS = ("msg_type", *INSTRUMENT)
 
 
-def channel_of_message() -> Column:
-    """The channel that a decoded message belongs to; null if it lacks one of the parts."""
-    return F.when(all_present(*CHANNEL_PARTS), F.concat_ws(CHANNEL_SEPARATOR, *CHANNEL_PARTS))
+def with_channel(messages: DataFrame) -> DataFrame:
+    """The decoded messages that have all parts of a channel, with that ``channel``."""
+    channel = F.concat_ws(CHANNEL_SEPARATOR, *CHANNEL_PARTS)
+    return messages.where(all_present(*CHANNEL_PARTS)).withColumn("channel", channel)
 
 
 def is_well_formed(channel: Column) -> Column:
@@ -46,8 +47,7 @@ def subscriptions(requests: DataFrame) -> DataFrame:
 
 
 def _only_subscribed(messages: DataFrame, subscribed: DataFrame) -> DataFrame:
-    carried = messages.withColumn("channel", channel_of_message()).where(all_present(*CHANNEL_PARTS))
-    return lookup_join(carried, subscribed, ["session_id", "channel"]).where(
+    return lookup_join(with_channel(messages), subscribed, ["session_id", "channel"]).where(
         F.col("subscribed_at") <= F.col("received_at")
     )
 
@@ -66,10 +66,12 @@ def channel_coverage(frames: DataFrame, requests: DataFrame) -> DataFrame:
     """Every channel requested or carried: ``malformed``, ``unrequested``, ``idle`` or ``live``."""
     requested = subscriptions(requests).groupBy("channel").agg(F.count("*").alias("sessions"))
     carried = (
-        decode(frames, *INSTRUMENT)
-        .where(all_present(*CHANNEL_PARTS))
-        .groupBy(channel_of_message().alias("channel"))
-        .agg(F.count_distinct("frame_id").alias("frames"), F.max("received_at").alias("last_frame_at"))
+        with_channel(decode(frames, *INSTRUMENT))
+        .groupBy("channel")
+        .agg(
+            F.count_distinct("frame_id").alias("frames"),
+            F.max("received_at").alias("last_frame_at"),
+        )
     )
     status = (
         F.when(~is_well_formed(F.col("channel")), "malformed")

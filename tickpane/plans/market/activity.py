@@ -26,22 +26,27 @@ def _buy_share(bought: Column, sold: Column) -> Column:
 
 def order_flow(history: DataFrame, period_s: int = 5 * MINUTE) -> DataFrame:
     """Quantity by side per pair and period, with the buyers' share then and since midnight."""
-    side = F.col("side")
-    sides = {"buy_qty": side == "BUY", "sell_qty": side == "SELL", "other_qty": side == "UNKNOWN"}
+    sides = {"buy_qty": "BUY", "sell_qty": "SELL", "other_qty": "UNKNOWN"}
+    quantities = [
+        F.sum(F.when(F.col("side") == side, F.col("qty")).otherwise(0.0)).alias(name)
+        for name, side in sides.items()
+    ]
     periods = (
         priced_trades(history)
         .withColumn("side", F.coalesce(stated_side(), F.lit("UNKNOWN")))
         .groupBy(*PAIR, floor_to(F.col("ts"), period_s).alias("start"))
-        .agg(*(F.sum(F.when(on_side, F.col("qty")).otherwise(0.0)).alias(name) for name, on_side in sides.items()))
+        .agg(*quantities)
+        .withColumn("day", floor_to(F.col("start"), DAY))
     )
-    day_so_far = Window.partitionBy(*PAIR, floor_to(F.col("start"), DAY)).orderBy("start")
+    day_so_far = Window.partitionBy("day", *PAIR).orderBy("start")
     bought, sold = F.col("buy_qty"), F.col("sell_qty")
+    day_bought, day_sold = F.sum(bought).over(day_so_far), F.sum(sold).over(day_so_far)
     return periods.select(
         *PAIR,
         from_seconds(F.col("start")).alias("period_start"),
         *sides,
         _buy_share(bought, sold).alias("buy_share"),
-        _buy_share(F.sum(bought).over(day_so_far), F.sum(sold).over(day_so_far)).alias("day_buy_share"),
+        _buy_share(day_bought, day_sold).alias("day_buy_share"),
     )
 
 
@@ -65,8 +70,9 @@ def busiest_pairs(
     counts = merge_windows(trades, F.col("ts"), windows, [count_of("trades")], PAIR)
     totals = counts.groupBy("window_end").agg(F.sum("trades").alias("all_trades"))
     leaders = top_per_key(counts, ["window_end"], [F.desc("trades"), *PAIR], places)
+    share = F.col("trades") / F.col("all_trades")
     return lookup_join(leaders, totals, ["window_end"]).select(
-        "window_end", "place", *PAIR, "trades", (F.col("trades") / F.col("all_trades")).alias("trade_share")
+        "window_end", "place", *PAIR, "trades", share.alias("trade_share")
     )
 
 
@@ -79,8 +85,9 @@ def daily_largest(history: DataFrame, places: int = 10) -> DataFrame:
     )
     totals = trades.groupBy(*pair_day).agg(F.sum(volume).alias("day_volume"))
     largest = top_per_key(trades, pair_day, [volume.desc(), "row_id"], places)
+    share = volume / F.col("day_volume")
     return lookup_join(largest, totals, pair_day).select(
-        *pair_day, "place", "row_id", "market", volume, (volume / F.col("day_volume")).alias("volume_share")
+        *pair_day, "place", "row_id", "market", volume, share.alias("volume_share")
     )
 
 
@@ -94,7 +101,8 @@ def volume_quantiles(history: DataFrame, windows: Sliding = QUARTER_HOURLY_WINDO
         F.kll_sketch_agg_double(F.col("qty") * F.col("price"), _SKETCH_SIZE),
         lambda sketches: F.kll_merge_agg_double(sketches, _SKETCH_SIZE),
     )
-    merged = merge_windows(priced_trades(history), F.col("ts"), windows, [count_of("trades"), sketch], PAIR)
+    measures = [count_of("trades"), sketch]
+    merged = merge_windows(priced_trades(history), F.col("ts"), windows, measures, PAIR)
     estimates = [
         F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
         for name, share in _VOLUME_QUANTILES.items()

@@ -1,10 +1,10 @@
-"""The price of one pair across markets: average, spread, consensus and outliers."""
+"""The price of one pair across markets: its average, its spread and its outliers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.numbers import floor_to
-from tickpane.functions.times import HOUR, MINUTE, from_seconds
+from tickpane.functions.times import MINUTE
 from tickpane.functions.trades import INSTRUMENT, PAIR
 from tickpane.operators.joins import lookup_join
 from tickpane.operators.medians import exact_medians
@@ -78,63 +78,6 @@ def spreads(history: DataFrame, quotes: Sliding = MINUTELY_WINDOWS) -> DataFrame
     )
 
 
-def _consensus_state(quotes: Column, first_dropped: Column, settled: bool) -> Column:
-    mean = F.aggregate(quotes["price"], F.lit(0.0), lambda total, price: total + price) / F.size(quotes)
-    return F.struct(
-        quotes.alias("kept"),
-        mean.alias("consensus"),
-        first_dropped.alias("first_dropped"),
-        F.lit(settled).alias("settled"),
-    )
-
-
-def _drop_furthest(state: Column, tolerance: float) -> Column:
-    """One step: drop the market furthest from the consensus, or mark the state as settled."""
-    kept, consensus = state["kept"], state["consensus"]
-    by_distance = F.transform(
-        kept,
-        lambda quote: F.struct(
-            (-F.abs(quote["price"] - consensus)).alias("nearness"), quote["market"].alias("market")
-        ),
-    )
-
-    def decide(furthest: Column) -> Column:
-        others = F.filter(kept, lambda quote: quote["market"] != furthest["market"])
-        without = _consensus_state(others, F.coalesce(state["first_dropped"], furthest["market"]), False)
-        strays = (F.size(kept) > 2) & (-furthest["nearness"] > tolerance * consensus)
-        return F.when(strays, without).otherwise(state.withField("settled", F.lit(True)))
-
-    decided = F.transform(F.array(F.array_min(by_distance)), decide)[0]
-    return F.when(state["settled"], state).otherwise(decided)
-
-
-def hourly_consensus(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per pair and hour, the mean of the markets' average prices after dropping the strays.
-
-    While over two markets remain, the one furthest from the mean is dropped if it differs by more
-    than ``tolerance``. The loop runs inside one row, which holds one price per market.
-    """
-    qty = F.col("qty")
-    hours = (
-        priced_trades(history)
-        .groupBy(*INSTRUMENT, floor_to(F.col("ts"), HOUR).alias("hour"))
-        .agg((F.sum(qty * F.col("price")) / F.sum(qty)).alias("price"))
-        .groupBy(*PAIR, "hour")
-        .agg(F.sort_array(F.collect_list(F.struct("market", "price"))).alias("quotes"))
-    )
-    start = _consensus_state(F.col("quotes"), F.lit(None).cast("string"), False)
-    outcome = F.aggregate("quotes", start, lambda state, _: _drop_furthest(state, tolerance))
-    kept = F.size("outcome.kept").cast("bigint")
-    return hours.withColumn("outcome", outcome).select(
-        *PAIR,
-        from_seconds(F.col("hour")).alias("hour_start"),
-        F.col("outcome.consensus").alias("consensus_price"),
-        kept.alias("markets_kept"),
-        (F.size("quotes") - kept).alias("markets_dropped"),
-        "outcome.first_dropped",
-    )
-
-
 def outliers(
     history: DataFrame,
     period_s: int = 5 * MINUTE,
@@ -184,11 +127,6 @@ def cross_market_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return spreads(TRADE_HISTORY.read(spark, data_dir))
 
 
-def consensus_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive an hourly price per pair that a stray market cannot pull."""
-    return hourly_consensus(TRADE_HISTORY.read(spark, data_dir))
-
-
 def price_outlier_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trades over 5% off their pair's five-minute median, which would distort a maximum."""
     return outliers(TRADE_HISTORY.read(spark, data_dir))

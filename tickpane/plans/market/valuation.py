@@ -81,7 +81,7 @@ def routes_to_usd(history: DataFrame) -> DataFrame:
     shared folder, so plans stay short however long the chains are.
     """
     spark = history.sparkSession
-    folder = scratch_folder(spark, "routes")
+    folder = scratch_folder(spark)
     links = write_new(asset_links(history), f"{folder}/links")
     assets = links.select("asset").distinct()
     usd = spark.range(1, numPartitions=1).select(

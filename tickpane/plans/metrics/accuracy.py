@@ -88,8 +88,8 @@ def polled_values(writes: DataFrame, poll_s: int = MINUTE, fresh_s: int = 30 * M
     spans = changes.withColumns(
         {"until": visible_until, "newest_window": F.max("newest_window").over(in_order)}
     )
-    first_poll, until = F.col("first_poll"), F.col("until")
-    polls = F.when(first_poll < until, F.sequence(first_poll, until - 1, F.lit(poll).cast("bigint")))
+    first_poll, until, step = F.col("first_poll"), F.col("until"), F.lit(poll).cast("bigint")
+    polls = F.when(first_poll < until, F.sequence(first_poll, until - 1, step))
     is_regressed = F.coalesce(F.col("newest_window") > F.col("shown.window_end"), F.lit(False))
     return spans.withColumn("poll", F.explode(polls)).select(
         "metric_key",

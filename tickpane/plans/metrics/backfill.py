@@ -15,7 +15,9 @@ from tickpane.sinks.table import KeyedTable, VersionedTable
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import materialize, scratch_folder
 
-_RESULT_SCHEMA = "metric_key string, window_end timestamp_ntz, metric_value double, window_date date"
+_RESULT_SCHEMA = (
+    "metric_key string, window_end timestamp_ntz, metric_value double, window_date date"
+)
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class DateRange:
 
 
 class Backfill:
-    """A results table partitioned by the date of each window's end, and the records it skipped."""
+    """A results table partitioned by the date of each window's end, and the skipped records."""
 
     def __init__(self, spark: SparkSession, path: str, settings: MetricSettings = MetricSettings()):
         self._settings = settings
@@ -81,8 +83,14 @@ class Backfill:
         self.results.replace(reduce(DataFrame.union, per_metric).where(in_range), where=in_range)
 
 
-def trade_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill both metrics for all dates of the topic."""
-    backfill = Backfill(spark, scratch_folder(spark, "backfill"))
-    backfill.run(TOPIC_RECORDS.read_spread(spark, data_dir))
+def trade_metrics_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: MetricSettings = MetricSettings(),
+    dates: DateRange = DateRange(),
+) -> DataFrame:
+    """Recompute both metrics by trade time from the stored topic, into a table by date."""
+    backfill = Backfill(spark, folder or scratch_folder(spark), settings)
+    backfill.run(TOPIC_RECORDS.read_spread(spark, data_dir), dates)
     return backfill.results.read().drop("window_date")

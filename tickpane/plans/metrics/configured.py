@@ -79,18 +79,22 @@ def _occupied_windows(received: DataFrame, specs: DataFrame) -> DataFrame:
     return _into_windows(panes).select(*_SHAPE, "window_end").distinct()
 
 
+def _selector(*settings: str) -> Column:
+    """The settings of a spec that a trade's ``_SELECTOR`` columns must equal."""
+    pairs = zip(settings, _SELECTOR, strict=True)
+    return F.struct(*(F.col(setting).alias(name) for setting, name in pairs))
+
+
 def _matched_values(received: DataFrame, specs: DataFrame) -> DataFrame:
     """The value of each spec in the windows that hold one of its trades."""
-    direct = F.struct("fsym", "tsym", F.col("direct_flag").alias("flags"))
-    swapped = F.struct(
-        F.col("tsym").alias("fsym"), F.col("fsym").alias("tsym"), F.col("reversed_flag").alias("flags")
-    )
+    direct = _selector("fsym", "tsym", "direct_flag")
+    swapped = _selector("tsym", "fsym", "reversed_flag")
     settings = ("spec_id", "stat_name", *_SHAPE)
     selectors = specs.select(
         *settings, "amount_field", F.inline(F.array_distinct(F.array(direct, swapped)))
     )
-    chosen = (F.when(F.col("amount_field") == key, F.col(name)) for key, name in AMOUNT_COLUMNS.items())
-    amount = F.col("amount")
+    amount, field = F.col("amount"), F.col("amount_field")
+    chosen = (F.when(field == key, F.col(name)) for key, name in AMOUNT_COLUMNS.items())
     panes = (
         received.where(is_trade())
         .join(selectors, list(_SELECTOR))
@@ -134,12 +138,10 @@ def metrics_by_spec(history: DataFrame, specs: DataFrame) -> tuple[DataFrame, Da
     return values, resolved.where(F.col("reason").isNotNull())
 
 
-def configured_metrics(
-    spark: SparkSession, data_dir: str, skipped_path: str | None = None
-) -> DataFrame:
+def configured_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the metrics of the settings table, and write the specs that cannot run to a report."""
     values, skipped = metrics_by_spec(
         TRADE_HISTORY.read(spark, data_dir), METRIC_SPECS.read(spark, data_dir)
     )
-    write_new(skipped, skipped_path or scratch_folder(spark, "skipped-specs"))
+    write_new(skipped, folder or scratch_folder(spark))
     return values

@@ -50,9 +50,8 @@ class RestatedWindows:
     def publish(self, history: DataFrame) -> None:
         """Write the windows of the buys in ``history`` that came on time."""
         windows = self._summed(self._buys(history, ~self._is_late()), "first")
-        self._table.upsert(
-            windows.withColumns({"final_buys": F.col("first_buys"), "final_sum": F.col("first_sum")})
-        )
+        unchanged = {"final_buys": F.col("first_buys"), "final_sum": F.col("first_sum")}
+        self._table.upsert(windows.withColumns(unchanged))
 
     def restate(self, history: DataFrame) -> None:
         """Merge in the late buys of ``history``, writing only the windows that they change."""
@@ -92,14 +91,19 @@ class RestatedWindows:
         return buys.select("row_id", "ts", archive_volume().alias("volume"))
 
     def _summed(self, buys: DataFrame, prefix: str) -> DataFrame:
-        measures = [count_of(f"{prefix}_buys"), volume_sum(f"{prefix}_sum", F.lit(True), F.col("volume"))]
+        measures = [
+            count_of(f"{prefix}_buys"),
+            volume_sum(f"{prefix}_sum", F.lit(True), F.col("volume")),
+        ]
         return merge_windows(buys, F.col("ts"), self._windows, measures)
 
 
-def late_trade_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_trade_restatement(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Publish five-minute averages, correct them for late buys, and list the corrected windows."""
     history = TRADE_HISTORY.read(spark, data_dir)
-    windows = RestatedWindows(spark, scratch_folder(spark, "restatement"))
+    windows = RestatedWindows(spark, folder or scratch_folder(spark))
     windows.publish(history)
     windows.restate(history)
     return windows.read().where(F.col("final_buys") > F.col("first_buys"))

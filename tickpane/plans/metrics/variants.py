@@ -31,8 +31,8 @@ CHART_GRAINS_S = (5, MINUTE, 5 * MINUTE, HOUR, DAY)
 def _volume_and_price(
     rows: DataFrame, counted: Column, windows: Sliding, keys: Sequence[str] = ()
 ) -> DataFrame:
-    ts = F.col("ts")
-    summaries = merge_windows(rows.where(is_plausible(ts)), ts, windows, archive_summary(counted), keys)
+    timed = rows.where(is_plausible(F.col("ts")))
+    summaries = merge_windows(timed, F.col("ts"), windows, archive_summary(counted), keys)
     return summaries.select(
         *keys,
         "window_end",
@@ -65,7 +65,8 @@ def pair_side_windows(history: DataFrame, windows: Sliding = MINUTELY_WINDOWS) -
     trades = history.where(is_trade() & all_present(*PAIR)).select(
         *unreversed_pair(), stated_side().alias("side"), "ts", "total", "price"
     )
-    return _volume_and_price(trades.where(all_present("side")), F.lit(True), windows, [*PAIR, "side"])
+    sided = trades.where(all_present("side"))
+    return _volume_and_price(sided, F.lit(True), windows, [*PAIR, "side"])
 
 
 def trade_size_windows(
@@ -136,7 +137,9 @@ def avg_trade_size_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_size_windows(TRADE_HISTORY.read(spark, data_dir))
 
 
-def window_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_summary_rollup(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store BTC-USD buy summaries by grain, from five seconds to a day, for zoomable charts."""
     summaries = period_summaries(TRADE_HISTORY.read(spark, data_dir))
-    return write_new(summaries, scratch_folder(spark, "summaries"), "grain_s")
+    return write_new(summaries, folder or scratch_folder(spark), "grain_s")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpane.functions.numbers import floor_to
-from tickpane.functions.times import DAY, MICROS, MINUTE, from_seconds, instant_micros, is_plausible
-from tickpane.functions.trades import INSTRUMENT, is_sane
+from tickpane.functions.times import DAY, MICROS, MINUTE, from_seconds, is_plausible
+from tickpane.functions.trades import INSTRUMENT, is_sane, lag_micros
 from tickpane.operators.joins import lookup_join
 from tickpane.operators.screening import instrument_trades
 from tickpane.sources.tables import TRADE_HISTORY
@@ -28,7 +28,7 @@ def feed_windows(history: DataFrame, period_s: int = 5 * MINUTE) -> DataFrame:
     Silent periods between two trades are included, up to a day of them, so that outages show.
     """
     rts, price = F.col("rts"), F.when(is_sane(F.col("price")), F.col("price"))
-    lag_s = (instant_micros(rts, F.col("rtsns")) - instant_micros(F.col("ts"), F.col("tsns"))) / MICROS
+    lag_s = lag_micros() / MICROS
     active = (
         instrument_trades(history)
         .where(is_plausible(rts))
@@ -47,8 +47,9 @@ def feed_windows(history: DataFrame, period_s: int = 5 * MINUTE) -> DataFrame:
         )
     )
     start = F.col("start")
-    next_active = F.coalesce(F.lead(start).over(Window.partitionBy("market").orderBy(start)), start + 1)
-    covered = F.sequence(start, F.least(next_active, start + DAY) - 1, F.lit(period_s).cast("bigint"))
+    next_active = F.lead(start).over(Window.partitionBy("market").orderBy(start))
+    until = F.least(F.coalesce(next_active, start + 1), start + DAY)
+    covered = F.sequence(start, until - 1, F.lit(period_s).cast("bigint"))
     is_active = F.col("period") == start
     return (
         active.withColumn("covered", covered)
@@ -91,9 +92,11 @@ def score_windows(windows: DataFrame, baselines: DataFrame) -> DataFrame:
         low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
         spread = F.greatest((high - low) / _INTERQUARTILE_SIGMAS, F.lit(_LEAST_SPREAD[name]))
         deviations[f"{name}_z"] = F.zeroifnull((signal - median) / spread)
-    worst = F.greatest(
-        *(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("signal")) for name in _LEAST_SPREAD)
-    )
+    sizes = [
+        F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("signal"))
+        for name in _signals()
+    ]
+    worst = F.greatest(*sizes)
     return (
         lookup_join(windows, baselines, ["market"], "left")
         .withColumns(deviations)

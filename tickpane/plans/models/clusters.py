@@ -17,7 +17,7 @@ _SEEDS = range(5)
 
 
 def instrument_profiles(history: DataFrame, min_trades: int = 10, slow_s: int = 2) -> DataFrame:
-    """Per instrument: its traffic, trades per busy second, and shares of slow and sideless trades."""
+    """Per instrument: traffic, trades per busy second, and shares of slow and sideless trades."""
     ts, rts = F.col("ts"), F.col("rts")
     trades = F.sum("trades")
     return (
@@ -59,7 +59,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     )
     points = standardize.fit(profiles).transform(profiles)
     for seed in _SEEDS:
-        model = KMeans(k=possible, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points)
+        k_means = KMeans(k=possible, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no")
+        model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points).select(*profiles.columns, "cluster_no")

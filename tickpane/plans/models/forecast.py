@@ -33,7 +33,8 @@ def _hourly_series(hourly: DataFrame, test_hours: list[int], min_hours: int) ->
     of_pair = Window.partitionBy(*PAIR)
     next_traded = F.lead(hour).over(of_pair.orderBy(hour))
     until = F.least(next_traded, hour + _HOURS_PER_DAY, F.lit(first_test))
-    tested = F.when(next_traded.isNull(), F.lit(test_hours).cast("array<bigint>")).otherwise(F.array())
+    all_tested = F.lit(test_hours).cast("array<bigint>")
+    tested = F.when(next_traded.isNull(), all_tested).otherwise(F.array())
     return (
         hourly.where(hour < first_test)
         .select(
@@ -54,13 +55,14 @@ def _hourly_series(hourly: DataFrame, test_hours: list[int], min_hours: int) ->
 def _with_features(series: DataFrame) -> DataFrame:
     """Add ``_FEATURES``, each made only of earlier hours and of training averages."""
     of_pair = Window.partitionBy(*PAIR)
-    before = of_pair.orderBy("hour")
+    last_hour = of_pair.orderBy("hour").rangeBetween(-1, -1)
+    recent_hours = of_pair.orderBy("hour").rangeBetween(-_RECENT_HOURS, -1)
     series = materialize(
         series.withColumns(
             {
                 "usual": F.avg("trained_level").over(of_pair),
-                "last_hour": F.zeroifnull(F.sum("level").over(before.rangeBetween(-1, -1))),
-                "recent_hours": F.zeroifnull(F.sum("level").over(before.rangeBetween(-_RECENT_HOURS, -1))),
+                "last_hour": F.zeroifnull(F.sum("level").over(last_hour)),
+                "recent_hours": F.zeroifnull(F.sum("level").over(recent_hours)),
                 "time_of_day": F.col("hour") % _HOURS_PER_DAY,
             }
         )
@@ -94,13 +96,15 @@ def hourly_forecasts(history: DataFrame, tested: int = 12, min_hours: int = 24)
     )
     latest = hourly.select("hour").distinct().orderBy(F.desc("hour")).head(tested)
     examples = _with_features(_hourly_series(hourly, [row.hour for row in latest], min_hours))
-    examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(materialize(examples))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    examples = assembler.transform(materialize(examples))
     is_training = F.col("trained_level").isNotNull()
     if examples.isEmpty():
         predicted = examples.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(labelCol="level", regParam=_RIDGE, solver="normal")
-        predicted = regression.fit(examples.where(is_training)).transform(examples.where(~is_training))
+        model = regression.fit(examples.where(is_training))
+        predicted = model.transform(examples.where(~is_training))
     return predicted.select(
         *PAIR,
         from_seconds(F.col("hour") * HOUR).alias("hour_start"),

@@ -41,8 +41,9 @@ def _pause(neighbour: str) -> Column:
 
 
 def trade_signs(history: DataFrame) -> DataFrame:
-    """Each priced trade with its ``SIGNS``, which use prices and times only, and its ``side``."""
-    trades = priced_trades(history).select(*INSTRUMENT, *TRADE_ORDER, "price", stated_side().alias("side"))
+    """Each priced trade with its ``side`` and its ``SIGNS``, which use only prices and times."""
+    side = stated_side().alias("side")
+    trades = priced_trades(history).select(*INSTRUMENT, *TRADE_ORDER, "price", side)
     surrounded = with_neighbours(
         trades, INSTRUMENT, TRADE_ORDER, F.struct("price", "ts"), second_last=-2, last=-1, next=1
     )
@@ -80,6 +81,7 @@ def inferred_sides(history: DataFrame) -> DataFrame:
     is_held_out = int_div(F.col("ts"), HOUR) % _HOLD_OUT_EVERY_HOURS == 0
     model = fit_side_model(trades, ~is_held_out)
     side = F.col("side")
+    predicted = F.when(F.col("buy_probability") >= 0.5, "BUY").otherwise("SELL")
     return (
         trades.where((side == "UNKNOWN") | (side.isNotNull() & is_held_out))
         .join(F.broadcast(model), SIGNS)
@@ -87,7 +89,7 @@ def inferred_sides(history: DataFrame) -> DataFrame:
             "row_id",
             F.nullif(side, F.lit("UNKNOWN")).alias("known_side"),
             "buy_probability",
-            F.when(F.col("buy_probability") >= 0.5, "BUY").otherwise("SELL").alias("predicted_side"),
+            predicted.alias("predicted_side"),
         )
     )
 

@@ -20,9 +20,8 @@ _DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. The cluster supplies master and sizes."""
-    return (
-        SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    return builder.getOrCreate()
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Printing results as they close."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -7,16 +8,21 @@ from pyspark.sql import functions as F
 
 Printer = Callable[[str], None]
 
+_LINES_PER_FETCH = 200_000
+
 
 def result_line(key: Column, value_text: Column) -> Column:
     """The printed form of a result: ``(key,value)``."""
     return F.format_string("(%s,%s)", key, value_text)
 
 
-def print_results(results: DataFrame, printer: Printer) -> None:
-    """Pass the ``line`` of every result to the printer, in the order of the rows.
+def print_results(results: DataFrame, count: int, printer: Printer) -> None:
+    """Pass the ``line`` of each of ``count`` results to the printer, oldest window first.
 
     There is one line per metric and slide, so the output grows with time but not with traffic.
+    After a long catch-up the lines are fetched in portions of bounded size.
     """
-    for row in results.select("line").toLocalIterator():
+    portions = results.repartitionByRange(math.ceil(count / _LINES_PER_FETCH), "window_end")
+    lines = portions.sortWithinPartitions("window_end", "metric_key").select("line")
+    for row in lines.toLocalIterator():
         printer(row.line)

@@ -30,14 +30,20 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in a folder. Appends are exactly once: readers follow the file sink's manifest."""
+    """A topic in a folder. Appends are exactly once: readers follow the file sink's manifest.
+
+    Turn ``rebalance`` off if every batch brings enough files to occupy the cluster.
+    """
 
     path: str
     files_per_batch: int | None = None
+    rebalance: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all present and future files."""
-        return TOPIC_RECORDS.stream(spark, self.path, self.files_per_batch)
+        records = TOPIC_RECORDS.stream(spark, self.path, self.files_per_batch)
+        cores = spark.sparkContext.defaultParallelism
+        return records.repartition(cores) if self.rebalance else records
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that adds Parquet files."""

@@ -80,10 +80,10 @@ def shared_root(spark: SparkSession) -> str:
     return _local_root()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """A new path below the shared root, which is removed when this process ends."""
     root = Folder(spark, shared_root(spark))
-    name = f"tickpane-{label}-{uuid.uuid4().hex}"
+    name = f"tickpane-{uuid.uuid4().hex}"
     atexit.register(_remove_scratch, root, name)
     return f"{root.path}/{name}"
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickpane.functions.numbers import floor_to
 from tickpane.functions.times import MICROS, MINUTE, from_micros, to_micros
-from tickpane.functions.trades import TRADE_IDENTITY
+from tickpane.functions.trades import INSTRUMENT_SCHEMA, TRADE_IDENTITY
 from tickpane.operators.decode import decode
 from tickpane.operators.ranking import aggregate_ranked
 from tickpane.operators.screening import instrument_trades
@@ -20,7 +20,8 @@ from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import scratch_folder
 from tickpane.streaming.job import StreamJob, cached
 
-_IDENTITY_SCHEMA = "market string, fsym string, tsym string, trade_id string"
+_PASSED_SCHEMA = f"record_id bigint, {INSTRUMENT_SCHEMA}, trade_id string, arrived_at timestamp_ntz"
+_REMEMBERED_SCHEMA = f"{INSTRUMENT_SCHEMA}, trade_id string, last_seen bigint"
 
 
 class DedupJob(StreamJob):
@@ -37,12 +38,8 @@ class DedupJob(StreamJob):
         if memory_s < 1:
             raise ValueError(f"memory_s must be at least 1, got {memory_s}")
         self._memory = memory_s * MICROS
-        self.passed = VersionedTable(
-            spark, f"{folder}/passed", f"record_id bigint, {_IDENTITY_SCHEMA}, arrived_at timestamp_ntz"
-        )
-        self.remembered = VersionedTable(
-            spark, f"{folder}/remembered", f"{_IDENTITY_SCHEMA}, last_seen bigint"
-        )
+        self.passed = VersionedTable(spark, f"{folder}/passed", _PASSED_SCHEMA)
+        self.remembered = VersionedTable(spark, f"{folder}/remembered", _REMEMBERED_SCHEMA)
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The table of passed trades."""
@@ -53,11 +50,12 @@ class DedupJob(StreamJob):
 
     def _pass_on(self, trades: DataFrame, batch_id: int) -> None:
         last_seen = F.col("last_seen")
+        arrived_at = from_micros(F.col("first.at")).alias("arrived_at")
         with cached(self._sightings(trades, self.remembered.read(before=batch_id))) as sightings:
-            passed = sightings.where("passes").select(
-                "first.record_id", *TRADE_IDENTITY, from_micros(F.col("first.at")).alias("arrived_at")
+            passed = sightings.where("passes")
+            self.passed.append(
+                passed.select("first.record_id", *TRADE_IDENTITY, arrived_at), batch_id
             )
-            self.passed.append(passed, batch_id)
             forget_before = sightings.select(F.max(last_seen) - self._memory).scalar()
             recent = sightings.where(F.col("trade_id").isNotNull() & (last_seen >= forget_before))
             self.remembered.replace(recent.where("is_latest"), batch_id)
@@ -93,8 +91,8 @@ class DedupJob(StreamJob):
         )
 
 
-def dedup_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_trades_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the topic's trades without those resent within five minutes."""
-    job = DedupJob(spark, scratch_folder(spark, DedupJob.name))
+    job = DedupJob(spark, folder or scratch_folder(spark))
     job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
     return job.passed.read()

@@ -64,7 +64,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every_s: float | None = 1) -> RunningJob:
         """Process a batch every so many seconds, or with ``None`` only what is there now."""
-        trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
+        if every_s is None:
+            trigger = {"availableNow": True}
+        else:
+            trigger = {"processingTime": f"{every_s} seconds"}
         running = RunningJob()
         outputs = self.outputs(stream)
         try:

@@ -1,7 +1,7 @@
 """Measuring how long frames take to reach the topic, and which never do.
 
 A stream-stream join would pair every frame with every equal record of the following minute, and
-heartbeats are all equal. Instead both streams are merged in time order, where each frame needs
+heartbeats may all be equal. Instead both streams are merged in time order, where each frame needs
 only the next record with its payload.
 """
 
@@ -18,19 +18,17 @@ from tickpane.storage import scratch_folder
 from tickpane.streaming.job import StreamJob, cached
 
 _OUTCOME_SCHEMA = "frame_id bigint, session_id bigint, record_id bigint, delay_us bigint"
-_EVENT_COLUMNS = ("digest", "at", "frame_id", "session_id", "record_id")
+_HELD_SCHEMA = f"digest binary, at bigint, {_OUTCOME_SCHEMA}"
 _NEVER = -(2**62)
 
 
 def relay_events(frames: DataFrame, records: DataFrame) -> DataFrame:
-    """Both streams as one input for :class:`LatencyJob`, with digests in place of payloads."""
-    landed = frames.select(
-        payload_digest().alias("digest"), to_micros(F.col("received_at")).alias("at"), "frame_id", "session_id"
+    """Landed frames and topic records as the one input of :class:`LatencyJob`."""
+    landed = frames.withColumn("at", to_micros(F.col("received_at")))
+    arrived = records.withColumn("at", to_micros(F.col("arrived_at")))
+    return landed.select("payload", "at", "frame_id", "session_id").unionByName(
+        arrived.select("payload", "at", "record_id"), allowMissingColumns=True
     )
-    arrived = records.select(
-        payload_digest().alias("digest"), to_micros(F.col("arrived_at")).alias("at"), "record_id"
-    )
-    return landed.unionByName(arrived, allowMissingColumns=True)
 
 
 def _is_frame() -> Column:
@@ -41,7 +39,8 @@ class LatencyJob(StreamJob):
     """Appends each frame to :attr:`outcomes` with its first record within ``deadline_s``, if any.
 
     Each stream must come in arrival order, but either may run ahead of the other. :attr:`held`
-    keeps the frames that are not settled yet and the records that a frame could still match.
+    keeps the frames that are not settled yet and the records that a frame could still match, with
+    digests in place of their payloads.
     """
 
     name = "relay-latency"
@@ -50,60 +49,67 @@ class LatencyJob(StreamJob):
         super().__init__(spark, folder)
         self._deadline = deadline_s * MICROS
         self.outcomes = VersionedTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
-        self.held = VersionedTable(spark, f"{folder}/held", f"digest binary, at bigint, {_OUTCOME_SCHEMA}")
+        self.held = VersionedTable(spark, f"{folder}/held", _HELD_SCHEMA)
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The outcome table, from a stream made by :func:`relay_events`."""
         return {"outcomes": stream.writeStream.foreachBatch(self._settle)}
 
     def finish(self, stream: DataFrame) -> None:
-        """Process the last of the input, and settle the frames still held with what has come."""
+        """Process the last of the input, and settle the frames still held, for good."""
         self.drain(stream)
         after_last_batch = max(self.held.versions(), default=0) + 1
         self.outcomes.append(self.held.read().where(_is_frame()), after_last_batch)
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
         at, is_frame = F.col("at"), _is_frame()
-        held = self.held.read(before=batch_id).withColumn("record_id", F.when(~is_frame, F.col("record_id")))
-        events = (
-            batch.unionByName(held.select(*_EVENT_COLUMNS))
-            .groupBy("digest", "at", "frame_id", "session_id")
-            .agg(F.min("record_id").alias("record_id"))
+        events = batch.withColumn("digest", payload_digest()).unionByName(
+            self.held.read(before=batch_id), allowMissingColumns=True
         )
-        with cached(events):
-            frame_clock, record_clock = events.agg(
-                *(F.coalesce(F.max(F.when(side, at)), F.lit(_NEVER)) for side in (is_frame, ~is_frame))
-            ).first()
-            matched = self._with_first_record(events)
+        frame_time, record_time = F.when(is_frame, at), F.when(~is_frame, at)
+        extremes = (F.min(frame_time), F.max(frame_time), F.max(record_time))
+        first_frame, frame_clock, record_clock = events.agg(
+            *(F.coalesce(extreme, F.lit(_NEVER)) for extreme in extremes)
+        ).first()
+        matched = self._with_first_record(events.where(at >= first_frame))
 
         # A frame is settled once no better record and no further copy of itself can come.
-        is_settled = (at < frame_clock) & (at + F.coalesce("delay_us", F.lit(self._deadline)) < record_clock)
+        decided_at = at + F.coalesce("delay_us", F.lit(self._deadline))
+        is_settled = is_frame & (at < frame_clock) & (decided_at < record_clock)
         can_match = at >= min(frame_clock, record_clock - self._deadline)
         with cached(matched.where(is_frame | can_match)) as live:
-            self.outcomes.append(live.where(is_frame & is_settled), batch_id)
-            self.held.replace(live.where(~(is_frame & is_settled)), batch_id)
+            self.outcomes.append(live.where(is_settled), batch_id)
+            self.held.replace(live.where(~is_settled), batch_id)
 
     def _with_first_record(self, events: DataFrame) -> DataFrame:
-        """Fill in the frames' ``record_id`` and ``delay_us``; records pass unchanged."""
-        is_frame = _is_frame()
+        """Distinct events, the frames among them with their ``record_id`` and ``delay_us``."""
+        is_frame, record_id = _is_frame(), F.col("record_id")
+        distinct = (
+            events.where(F.col("payload").isNotNull() | F.col("digest").isNotNull())
+            .groupBy("digest", "at", "frame_id", "session_id")
+            .agg(F.min(F.when(~is_frame, record_id)).alias("record_id"))
+        )
         scanned = with_preceding(
-            events.where(F.col("digest").isNotNull()),
+            distinct,
             ["digest"],
             [F.desc("at"), F.asc_nulls_first("frame_id")],
-            next=running_min(F.when(~is_frame, F.struct("at", "record_id"))),
+            next=running_min(F.when(~is_frame, F.struct("at", record_id))),
         )
         delay = F.col("next.at") - F.col("at")
         in_time = is_frame & (delay <= self._deadline)
         return scanned.withColumns(
             {
-                "record_id": F.when(in_time, F.col("next.record_id")).otherwise(F.col("record_id")),
+                "record_id": F.when(in_time, F.col("next.record_id")).otherwise(record_id),
                 "delay_us": F.when(in_time, delay),
             }
         ).drop("next")
 
 
-def relay_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_latency_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream frames and topic together, and report each frame's delay, or that it was lost."""
-    job = LatencyJob(spark, scratch_folder(spark, LatencyJob.name))
-    job.finish(relay_events(FEED_FRAMES.replay(spark, data_dir), TOPIC_RECORDS.replay(spark, data_dir)))
+    frames, records = FEED_FRAMES.replay(spark, data_dir), TOPIC_RECORDS.replay(spark, data_dir)
+    job = LatencyJob(spark, folder or scratch_folder(spark))
+    job.finish(relay_events(frames, records))
     return job.outcomes.read()

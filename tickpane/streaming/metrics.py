@@ -1,7 +1,7 @@
 """The live metrics job: from the topic to average volume and maximum price in the store."""
 
 import time
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
@@ -9,14 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import MICROS, to_micros
-from tickpane.operators.metrics import (
-    Metric,
-    MetricSettings,
-    Statistic,
-    message_volume,
-    summary,
-)
+from tickpane.functions.times import MICROS, to_instant, to_micros
+from tickpane.operators.metrics import Metric, MetricSettings, message_volume, summary
 from tickpane.operators.screening import (
     QUARANTINE_COLUMNS,
     QUARANTINE_SCHEMA,
@@ -29,9 +23,7 @@ from tickpane.operators.screening import (
 from tickpane.sinks.console import Printer, print_results, result_line
 from tickpane.sinks.store import MetricStore, TableStore
 from tickpane.sinks.table import VersionedTable
-from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.sources.ticks import heartbeat, is_heartbeat
-from tickpane.storage import scratch_folder
 from tickpane.streaming.job import RunningJob, cached
 from tickpane.streaming.windows import WindowedJob, closed_windows
 
@@ -70,12 +62,21 @@ class JobSettings:
         if self.wait_s < 0:
             raise ValueError(f"wait_s must not be negative, got {self.wait_s}")
 
+    @property
+    def watermark_delay_s(self) -> int:
+        """How far the closing of windows trails the newest message."""
+        if self.time_basis == TimeBasis.TRADE:
+            # One kept trade may be dated wait_s ahead of its arrival and the next wait_s behind.
+            return 2 * self.wait_s
+        return 0 if self.time_basis == TimeBasis.CLOCK else self.wait_s
+
 
 class MetricsJob(WindowedJob):
     """Computes the window metrics of a topic, and prints, stores and logs each closed window.
 
-    Both metrics come from one query, ``<job name>.metrics``, so they decode the topic once and
-    never drift apart. ``<job name>.quarantine`` keeps the records that they leave out.
+    The outputs ``volume`` and ``price`` come from one query, ``<job name>.metrics``, so they
+    decode the topic once and never drift apart. ``<job name>.quarantine`` keeps the records that
+    they leave out.
     """
 
     def __init__(
@@ -98,15 +99,14 @@ class MetricsJob(WindowedJob):
         """The metrics, and the quarantine if the policy or the time basis sets records aside."""
         settings = self.settings
         messages = self._timed_messages(stream)
-        kept = messages.where(is_accepted(F.col("reason"), settings.bad_records)).where(
-            F.col("mistimed").isNull()
-        )
-        outputs = {"metrics": self._results(kept).writeStream.foreachBatch(self._publish)}
+        accepted = messages.where(is_accepted(F.col("reason"), settings.bad_records))
+        results = self._results(accepted.where(F.col("mistimed").isNull()))
+        outputs = {"metrics": results.writeStream.foreachBatch(self._publish)}
 
         quarantines = settings.bad_records == BadRecordPolicy.QUARANTINE
         if settings.time_basis == TimeBasis.TRADE:
             reason = F.coalesce("reason", "mistimed") if quarantines else F.col("mistimed")
-            aside = messages.withColumn("reason", reason).where("reason IS NOT NULL")
+            aside = messages.withColumn("reason", reason).where(F.col("reason").isNotNull())
         elif quarantines:
             aside = bad_records(stream, settings.metrics.rule)
         else:
@@ -118,16 +118,16 @@ class MetricsJob(WindowedJob):
         """Start the queries. By the clock a batch has one time, so it must not exceed a slide."""
         slide = self.settings.metrics.slide
         if self.settings.time_basis == TimeBasis.CLOCK and (every_s or 0) > slide:
-            raise ValueError(f"batches every {every_s} s cannot fill windows that slide by {slide} s")
+            raise ValueError(f"a batch every {every_s} s is too seldom for a slide of {slide} s")
         return super().start(stream, every_s)
 
     def finish(self, stream: DataFrame, single_batch: bool = False) -> None:
         """Process the last of the input and close all windows; by the clock, wait for them."""
-        if self.settings.time_basis != TimeBasis.CLOCK:
+        if self.settings.time_basis == TimeBasis.CLOCK:
+            running = self.start(stream)
+            running.wait(until=_WindowsClosed(running, self.settings.metrics.metrics()))
+        else:
             super().finish(stream, single_batch)
-            return
-        running = self.start(stream)
-        running.wait(until=_WindowsClosed(running, self.settings.metrics.metrics()))
 
     def quarantine(self) -> DataFrame:
         """The records that were set aside, with address and reason."""
@@ -141,7 +141,7 @@ class MetricsJob(WindowedJob):
             messages = screen(records, "price", "ts", rule=metrics.rule, volume=volume)
             return _by_trade_time(messages, self.settings.wait_s)
         by_clock = self.settings.time_basis == TimeBasis.CLOCK
-        at = F.current_timestamp() if by_clock else F.timestamp_micros(to_micros(F.col("arrived_at")))
+        at = F.current_timestamp() if by_clock else to_instant(F.col("arrived_at"))
         messages = screen(records, "price", rule=metrics.rule, volume=volume)
         return messages.withColumns({"at": at, "mistimed": F.lit(None).cast("string")})
 
@@ -149,12 +149,12 @@ class MetricsJob(WindowedJob):
         settings = self.settings
         metrics = settings.metrics.metrics()
         by_clock = settings.time_basis == TimeBasis.CLOCK
-        # One kept trade may be dated wait_s ahead of its arrival and the next wait_s behind.
-        waits = {TimeBasis.CLOCK: 0, TimeBasis.ARRIVAL: 1, TimeBasis.TRADE: 2}[settings.time_basis]
+        counted = settings.metrics.rule.matches()
+        amounts = [F.when(counted, F.col(name)).alias(name) for name in ("volume", "price")]
         windows = closed_windows(
-            messages.select("at", settings.metrics.rule.matches().alias("counted"), "volume", "price"),
+            messages.select("at", counted.alias("counted"), *amounts),
             heartbeat(self.spark) if by_clock else self.end_of_input.ticks(),
-            waits * settings.wait_s,
+            settings.watermark_delay_s,
             {metric.statistic.value: metric.windows for metric in metrics},
             summary(F.col("counted"), F.col("volume"), F.col("price")),
         )
@@ -164,20 +164,17 @@ class MetricsJob(WindowedJob):
         )
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Store, print and log the closed windows. The log comes last and marks the batch as done.
-
-        A batch has one row per metric and slide at any traffic, so one partition holds it.
-        """
-        in_order = batch.coalesce(1).sortWithinPartitions("window_end", "metric_key")
-        with cached(in_order) as closed:
+        """Store, print and log closed windows. The log comes last and marks the batch as done."""
+        with cached(batch) as closed:
             # Counting runs the batch, which commits its state even if nothing is left to publish.
-            if closed.count() == 0 or self.results.has_version(batch_id):
+            count = closed.count()
+            if count == 0 or self.results.has_version(batch_id):
                 return
             self.store.upsert(
                 closed.select("metric_key", F.col("value_text").alias("metric_value"), "window_end")
             )
             if self._printer:
-                print_results(closed, self._printer)
+                print_results(closed, count, self._printer)
             self.results.append(closed, batch_id)
 
 
@@ -218,18 +215,19 @@ class _WindowsClosed:
     def __init__(self, running: RunningJob, metrics: list[Metric]):
         self._running = running
         self._windows = [metric.windows for metric in metrics]
+        # An earlier run may have left open windows, but none with a message from after this.
         self._last_message = time.time()
 
     def __call__(self) -> bool:
         query = self._running.queries["metrics"]
         watermark = 0.0
         for batch in query.recentProgress:
+            times = {name: _epoch_seconds(text) for name, text in batch.eventTime.items()}
             if any(source.numInputRows for source in batch.sources if not is_heartbeat(source)):
-                self._last_message = max(self._last_message, _epoch_seconds(batch.timestamp))
-            if "watermark" in batch.eventTime and "addBatch" in batch.durationMs:
-                watermark = _epoch_seconds(batch.eventTime["watermark"])
-        last_end = max(self._last_message // kind.slide * kind.slide + kind.size for kind in self._windows)
-        if watermark < last_end:
+                self._last_message = max(self._last_message, times.get("max", 0.0))
+            if "addBatch" in batch.durationMs:
+                watermark = times.get("watermark", watermark)
+        if watermark < max(kind.last_end(int(self._last_message)) for kind in self._windows):
             return False
         for other in self._running.queries.values():
             if other is not query:
@@ -239,61 +237,3 @@ class _WindowsClosed:
 
 def _epoch_seconds(iso_time: str) -> float:
     return datetime.fromisoformat(iso_time).timestamp()
-
-
-REPLAY = JobSettings(time_basis=TimeBasis.ARRIVAL)
-
-
-def replay_topic(spark: SparkSession, data_dir: str, settings: JobSettings = REPLAY) -> DataFrame:
-    """Run the job over a stored topic until all windows are closed, and return its results."""
-    job = MetricsJob(spark, scratch_folder(spark, "metrics"), settings)
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir), single_batch=True)
-    return job.results.read()
-
-
-def _only(statistic: Statistic, metrics: MetricSettings) -> JobSettings:
-    return replace(REPLAY, metrics=replace(metrics, statistics=(statistic,)))
-
-
-def trade_metrics_job(spark: SparkSession, data_dir: str, settings: JobSettings = REPLAY) -> DataFrame:
-    """Stream the topic by arrival time into both metrics."""
-    return replay_topic(spark, data_dir, settings).select("metric_key", "window_end", "metric_value")
-
-
-def avg_volume_stream(
-    spark: SparkSession, data_dir: str, metrics: MetricSettings = MetricSettings()
-) -> DataFrame:
-    """Stream the average volume alone, with its counts and printed line."""
-    results = replay_topic(spark, data_dir, _only(Statistic.VOLUME, metrics))
-    avg_volume = F.col("value_text").cast("bigint").alias("avg_volume")
-    return results.select("window_end", "messages", "buys", avg_volume, "line")
-
-
-def max_price_stream(
-    spark: SparkSession, data_dir: str, metrics: MetricSettings = MetricSettings()
-) -> DataFrame:
-    """Stream the maximum price alone, with the text that is stored and printed."""
-    results = replay_topic(spark, data_dir, _only(Statistic.PRICE, metrics))
-    return results.select("window_end", F.col("metric_value").alias("max_price"), "value_text")
-
-
-def event_time_metrics_stream(spark: SparkSession, data_dir: str, wait_s: int = 10) -> DataFrame:
-    """Stream both metrics by trade time, setting late and future-dated messages aside."""
-    return trade_metrics_job(spark, data_dir, JobSettings(time_basis=TimeBasis.TRADE, wait_s=wait_s))
-
-
-def wall_clock_metrics_stream(spark: SparkSession, data_dir: str, window_long: int = 20) -> DataFrame:
-    """Stream both metrics by the clock, and total their windows to account for every message.
-
-    The run lasts until the last window has closed in real time, hence the shorter long window.
-    """
-    settings = JobSettings(MetricSettings(window_long=window_long), TimeBasis.CLOCK)
-    return (
-        replay_topic(spark, data_dir, settings)
-        .groupBy("metric_key")
-        .agg(
-            F.count("*").alias("window_count"),
-            F.sum("messages").alias("messages"),
-            F.sum("buys").alias("buys"),
-        )
-    )

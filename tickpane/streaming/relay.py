@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.operators.decode import decode
+from tickpane.functions.payloads import payload_is_json
+from tickpane.operators.decode import is_regular
 from tickpane.sinks.store import TableStore
 from tickpane.sources.tables import FEED_FRAMES, spread
 from tickpane.sources.topics import FolderTopic, Topic
 from tickpane.storage import scratch_folder
 from tickpane.streaming.job import StreamJob
-from tickpane.streaming.metrics import REPLAY, MetricsJob
+from tickpane.streaming.metric_replays import BY_ARRIVAL
+from tickpane.streaming.metrics import MetricsJob
 
 
 class RelayJob(StreamJob):
@@ -39,32 +41,32 @@ class RelayJob(StreamJob):
 
 
 def _relay_landed_frames(spark: SparkSession, data_dir: str, folder: str) -> FolderTopic:
-    topic = FolderTopic(f"{folder}/topic")
+    topic = FolderTopic(f"{folder}/topic", rebalance=False)
     RelayJob(spark, f"{folder}/relay", topic).finish(FEED_FRAMES.replay(spark, data_dir))
     return topic
 
 
-def feed_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_relay_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Relay the landed frames, then read the topic back and say which records are valid JSON."""
-    topic = _relay_landed_frames(spark, data_dir, scratch_folder(spark, RelayJob.name))
+    topic = _relay_landed_frames(spark, data_dir, folder or scratch_folder(spark))
     relayed = spark.read.schema("record_id bigint, payload binary").parquet(topic.path)
     texts = spread(relayed, topic.path).select(
         F.col("record_id").alias("frame_id"),
         F.col("payload").cast("string"),
         F.octet_length("payload").cast("bigint").alias("byte_count"),
     )
-    return decode(texts).select(*texts.columns, "is_json")
+    return texts.withColumn("is_json", is_regular() | payload_is_json())
 
 
-def feed_to_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_store_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run relay and metrics in a chain, and return the store with a summary of what it was sent.
 
     The two jobs share nothing but the topic, so either can be stopped and restarted alone.
     """
-    folder = scratch_folder(spark, "feed-to-store")
+    folder = folder or scratch_folder(spark)
     topic = _relay_landed_frames(spark, data_dir, folder)
     store = TableStore(spark, f"{folder}/store")
-    metrics = MetricsJob(spark, f"{folder}/metrics", REPLAY, store)
+    metrics = MetricsJob(spark, f"{folder}/metrics", BY_ARRIVAL, store)
     metrics.finish(spread(topic.read(spark), topic.path), single_batch=True)
     emitted = (
         metrics.results.read()

@@ -76,10 +76,10 @@ class ResumeJob(StreamJob):
 
 
 def topic_resume_stream(
-    spark: SparkSession, data_dir: str, group: str = KafkaTopic.group_id
+    spark: SparkSession, data_dir: str, folder: str | None = None, group: str = KafkaTopic.group_id
 ) -> DataFrame:
     """Resume a consumer group from its commits, and return the records it had not read."""
-    job = ResumeJob(spark, scratch_folder(spark, ResumeJob.name), group)
+    job = ResumeJob(spark, folder or scratch_folder(spark), group)
     job.seek(GROUP_COMMITS.read(spark, data_dir), TOPIC_RECORDS.read(spark, data_dir))
     job.finish(TOPIC_RECORDS.replay(spark, data_dir))
     return job.delivered.read().drop("arrived_at")

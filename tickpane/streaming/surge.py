@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import to_micros
+from tickpane.functions.times import to_instant
 from tickpane.functions.trades import BTC_USD_BUYS, RULE_COLUMNS, TradeRule
 from tickpane.operators.decode import decode
 from tickpane.operators.metrics import LONG_WINDOWS, SHORT_WINDOWS, volume_sum
@@ -15,7 +15,9 @@ from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import scratch_folder
 from tickpane.streaming.windows import WindowedJob, closed_windows
 
-_ALERT_SCHEMA = "window_end timestamp_ntz, short_volume bigint, long_volume bigint, long_buys bigint"
+_ALERT_SCHEMA = (
+    "window_end timestamp_ntz, short_volume bigint, long_volume bigint, long_buys bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,11 @@ class SurgeJob(WindowedJob):
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The alerts. All records move the watermark, so they do not wait for the next buy."""
         settings, total, counted = self.settings, F.col("total"), F.col("counted")
+        has_volume = settings.rule.matches() & total.between(0, settings.max_total)
         messages = decode(stream, *RULE_COLUMNS, "total").select(
-            F.timestamp_micros(to_micros(F.col("arrived_at"))).alias("at"),
+            to_instant(F.col("arrived_at")).alias("at"),
             settings.rule.matches().alias("counted"),
-            F.when(total.between(0, settings.max_total), total.cast("bigint")).otherwise(0).alias("volume"),
+            F.when(has_volume, total.cast("bigint")).otherwise(0).alias("volume"),
         )
         windows = closed_windows(
             messages,
@@ -61,7 +64,8 @@ class SurgeJob(WindowedJob):
             [count_of("buys", counted), volume_sum("volume", counted, F.col("volume"))],
         )
         short_volume, long_volume = F.col("short.volume"), F.col("long.volume")
-        is_faster = short_volume * settings.long.size > long_volume * settings.factor * settings.short.size
+        short_s, long_s = settings.short.size, settings.long.size
+        is_faster = short_volume * long_s > settings.factor * long_volume * short_s
         alerts = windows.where(is_faster & (F.col("long.buys") >= settings.min_buys)).select(
             "window_end",
             short_volume.cast("bigint").alias("short_volume"),
@@ -75,8 +79,8 @@ class SurgeJob(WindowedJob):
         return self.spark.read.schema(_ALERT_SCHEMA).parquet(self._alerts_path)
 
 
-def volume_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_surge_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the topic and alert when ten seconds of BTC-USD buying triple the five-minute pace."""
-    job = SurgeJob(spark, scratch_folder(spark, SurgeJob.name))
+    job = SurgeJob(spark, folder or scratch_folder(spark))
     job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir), single_batch=True)
     return job.alerts()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.times import from_seconds
-from tickpane.operators.windows import Measure, Sliding
+from tickpane.operators.windows import Measure, Sliding, window_ends
 from tickpane.sources.ticks import EndOfInput
 from tickpane.streaming.job import StreamJob
 
@@ -29,39 +29,44 @@ def closed_windows(
     struct is null if no such window ends there or it holds no row. ``ticks`` only move the
     watermark, which trails the newest time by ``delay_s``.
 
-    A first aggregation sums rows into panes. A second one slides the longest window over the
-    panes, and shorter windows take the newest of them.
+    A first aggregation sums the rows into panes, and a second one the panes into windows.
     """
+    timed = (
+        rows.withColumn("is_row", F.lit(True))
+        .unionByName(ticks.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+        .withWatermark("at", f"{delay_s} seconds")
+    )
     pane_s = math.gcd(*(kind.pane for kind in windows.values()))
-    longest_s = max(kind.size for kind in windows.values())
-    is_row = F.col("_is_row")
     panes = (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(ticks.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-        .withWatermark("at", f"{delay_s} seconds")
-        .groupBy(F.window("at", f"{pane_s} seconds").alias("pane"), is_row)
-        .agg(*(measure.partial() for measure in measures))
+        timed.groupBy(F.window("at", f"{pane_s} seconds").alias("pane"), "is_row")
+        .agg(F.bool_or("is_row").alias("has_rows"), *(measure.partial() for measure in measures))
+        # A filter on is_row itself would be pushed down and remove the ticks before the watermark.
+        .where("has_rows")
     )
-    span = F.window(F.window_time("pane"), f"{longest_s} seconds", f"{pane_s} seconds")
-    end = F.unix_seconds("span.end")
-
-    def totals(kind: Sliding) -> Column:
-        inside = is_row & (F.unix_seconds("pane.start") >= end - kind.size)
-        merged = [
-            measure.merge(F.when(inside, F.col(measure.name))).alias(measure.name)
-            for measure in measures
-        ]
-        ends_here = F.pmod(end - kind.size, F.lit(kind.slide)) == 0
-        return F.when(ends_here & F.bool_or(inside), F.struct(*merged))
 
+    # A sliding F.window would add size / slide projections to the plan of every batch. The ends
+    # are listed as data instead, and inherit the watermark from the time column's metadata.
+    kinds = [F.struct(*map(F.lit, (name, kind.size, kind.slide))) for name, kind in windows.items()]
+    ends = window_ends(F.unix_seconds("pane.start"), F.col("size"), F.col("slide"))
     return (
-        panes.withColumn("span", span)
-        .groupBy("span")
-        .agg(*(totals(kind).alias(name) for name, kind in windows.items()))
-        .select(from_seconds(end).alias("window_end"), *windows)
+        panes.select("*", F.inline(F.array(*kinds)).alias("kind", "size", "slide"))
+        .withColumn("end", F.explode(ends))
+        .select("*", F.timestamp_seconds("end").alias("at", metadata=timed.schema["at"].metadata))
+        .groupBy("at")
+        .agg(*(_totals_of_kind(name, measures) for name in windows))
+        .select(from_seconds(F.unix_seconds("at")).alias("window_end"), *windows)
     )
 
 
+def _totals_of_kind(name: str, measures: Sequence[Measure]) -> Column:
+    of_kind = F.col("kind") == name
+    merged = [
+        measure.merge(F.when(of_kind, F.col(measure.name))).alias(measure.name)
+        for measure in measures
+    ]
+    return F.when(F.bool_or(of_kind), F.struct(*merged)).alias(name)
+
+
 class WindowedJob(StreamJob):
     """A job built on :func:`closed_windows`, whose last windows close when the input ends."""
 
