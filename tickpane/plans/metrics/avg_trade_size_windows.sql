@@ -1,5 +1,5 @@
 WITH timed AS (
-    SELECT rts, flags, CASE WHEN is_buy AND qty BETWEEN 1e-15 AND 1e15 THEN qty END AS size
+    SELECT rts, flags, CASE WHEN is_buy AND has_qty THEN qty END AS size
     FROM archive
     WHERE has_rts
 )

@@ -10,6 +10,6 @@ SELECT date_trunc('hour', make_timestamp(ts * 1000000)) AS hour_start,
        (sum(volume) // count(*))::BIGINT AS published_avg,
        avg(if(is_zeroed, 0, total)) AS plain_avg,
        avg(if(flags = '10', qty, qty * price))
-           FILTER (price BETWEEN 1e-15 AND 1e15 AND qty BETWEEN 1e-15 AND 1e15) AS usd_avg
+           FILTER (has_price AND has_qty) AS usd_avg
 FROM buys
 GROUP BY ALL

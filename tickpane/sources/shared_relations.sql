@@ -82,7 +82,10 @@ archive AS (
                OR fsym = 'USD' AND tsym = 'BTC' AND flags = '10'), false) AS is_buy,
            coalesce(TRY_CAST(trunc(total) AS BIGINT), 0) AS volume,
            ts BETWEEN 1 AND 4000000000 AS has_ts,
-           rts BETWEEN 1 AND 4000000000 AS has_rts
+           rts BETWEEN 1 AND 4000000000 AS has_rts,
+           -- Parquet statistics leave NaN out, so DuckDB may skip a range check that NaN fails.
+           isfinite(qty) AND qty BETWEEN 1e-15 AND 1e15 AS has_qty,
+           isfinite(price) AND price BETWEEN 1e-15 AND 1e15 AS has_price
     FROM trade_history
 ),
 instrument_trades AS (
@@ -92,7 +95,7 @@ instrument_trades AS (
 priced_trades AS (
     SELECT *, row_number() OVER (ORDER BY ts, coalesce(tsns, 0), row_id) AS trade_order
     FROM instrument_trades
-    WHERE has_ts AND price BETWEEN 1e-15 AND 1e15 AND qty BETWEEN 1e-15 AND 1e15
+    WHERE has_ts AND has_price AND has_qty
 ),
 -- A message in the five seconds from t counts in the windows that end at t + reach.
 metric_reaches AS (
