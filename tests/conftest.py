@@ -7,7 +7,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.rows import write_table
-from tickpane.session import build_session
+from tickpane.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Treat few rows as if they were many: cut them into several tasks and Arrow batches."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several sizes."""

@@ -57,9 +57,9 @@ def indented(valid_json: Column) -> Column:
 
 
 def indented_flat(flat_object: Column) -> Column:
-    """:func:`indented` without Python, for a compact object that has no nesting and no escapes.
-
-    Its keys must be distinct words, and there must be at least one.
-    """
-    members = F.regexp_replace(flat_object, r'([{,])("\w+":)', f"$1\n{_INDENT}$2 ")
-    return F.concat(F.rtrim(members, F.lit("}")), F.lit("\n}"))
+    """:func:`indented` without Python, for a flat object; null if it repeats a key."""
+    members = F.split(F.replace(F.btrim(flat_object, F.lit("{}")), F.lit(":"), F.lit(": ")), ",")
+    keys = F.regexp_extract_all(flat_object, F.lit(r'[{,]"(\w+)'))
+    lines = F.array_join(members, f",\n{_INDENT}")
+    text = F.concat(F.lit(f"{{\n{_INDENT}"), lines, F.lit("\n}"))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(members), text)

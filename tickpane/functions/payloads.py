@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickpane.functions.json_tokens import is_json
+from tickpane.functions.json_tokens import is_flat, is_json
 
 
 def payload_bytes() -> Column:
@@ -16,6 +16,12 @@ def payload_is_json() -> Column:
     return F.expr(is_json("payload"))
 
 
+def payload_is_flat(*keys: str) -> Column:
+    """Whether the payload is a flat JSON object that has these keys; cheaper than decoding."""
+    has_keys = (f"""contains(payload, '"{key}":')""" for key in keys)
+    return F.expr(" AND ".join([is_flat("payload"), *has_keys]))
+
+
 def payload_digest() -> Column:
     """32 bytes that stand for the payload's exact text in shuffles and state; null for null."""
     return F.unhex(F.sha2("payload", 256))

@@ -1,18 +1,11 @@
 """Decoding of loosely typed JSON messages into the columns of the trade archive."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tickpane.functions.json_tokens import (
-    NUMBER_PATTERN,
-    is_present,
-    member_tokens,
-    number_text,
-    scalar_text,
-)
+from tickpane.functions.json_tokens import member_tokens, number_text, scalar_text
 from tickpane.functions.numbers import parse_finite, parse_integer
 
 
@@ -45,63 +38,26 @@ FIELDS = {
 DOCUMENTED_KEYS = tuple(field.key for field in FIELDS.values())
 AMOUNT_COLUMNS = {field.key: name for name, field in FIELDS.items() if field.parse is parse_finite}
 
-# Characters that stand for themselves in a JSON string: no quote, backslash or control code.
-_PLAIN_TEXT = r"[#-\[\]-\x{D7FF}]*"
-
-
-def _regular_pattern(required: Collection[str] = (), captured: Collection[str] = ()) -> str:
-    """Matches a message as the feed lays it out: known keys in order, no spaces, no escapes.
-
-    Each ``captured`` key has two groups, of which one is its token and the other is empty.
-    """
-    members = []
-    for key in DOCUMENTED_KEYS:
-        group = "(" if key in captured else "(?:"
-        member = f'"{key}":(?:{group}"{_PLAIN_TEXT})"|{group}{NUMBER_PATTERN}))'
-        if members:
-            member = f",{member}" if key in required else f"(?:,{member})?+"
-        members.append(member)
-    return r"\A\{" + "".join(members) + r"\}\z"
-
-
-def is_regular(*columns: str) -> Column:
-    """Whether the payload has the feed's usual layout and these fields; cheaper than decoding."""
-    pattern = _regular_pattern(required=[FIELDS[name].key for name in columns])
-    return F.col("payload").isNotNull() & F.col("payload").rlike(pattern)
-
-
-def _regular_tokens(keys: Sequence[str]) -> Column:
-    """The tokens of the keys, which are all empty unless the payload is regular."""
-    anything = r"\A(?s:.*)"
-    template = "\t".join(f"${2 * index + 1}${2 * index + 2}" for index in range(len(keys)))
-    joined = F.regexp_replace("payload", f"{_regular_pattern(captured=keys)}|{anything}", template)
-    return F.split(joined, "\t")
-
 
 def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
     """Add typed fields of the JSON text in column ``payload``, in batch or on a stream.
 
-    ``columns`` names entries of ``FIELDS``, and ``fields`` defines other readings of documented
-    keys. ``msg_type``, ``is_object`` and ``is_regular`` are always added. No payload raises an
-    error: a field that is absent or unusable is null.
-
-    Most messages are regular and are taken apart by one pattern match, which costs less than a
-    JSON parser. The others go through the strict parser, which yields the same tokens.
+    ``columns`` names entries of ``FIELDS``, and ``fields`` defines other readings of any keys.
+    ``msg_type`` and ``is_object`` are always added. No payload raises an error: a field that is
+    absent or unusable is null.
     """
     fields = {name: FIELDS[name] for name in ("msg_type", *columns)} | fields
-    keys = sorted({field.key for field in fields.values()}, key=DOCUMENTED_KEYS.index)
-    matched = is_present("_matched[0]")
-    readings = {
-        "is_regular": f"{matched} IS TRUE",
-        "is_object": "_tokens IS NOT NULL",
-        **{name: field.read(f"_tokens[{keys.index(field.key)}]") for name, field in fields.items()},
-    }
-    message = ", ".join(f"'{name}', {reading}" for name, reading in readings.items())
+    tokens = {field.key: f"_token_{field.key}" for field in fields.values()}
+    token_columns = ", ".join(tokens.values())
     read = (
-        rows.withColumn("_matched", _regular_tokens(keys))
-        .selectExpr("*", f"if({matched}, _matched, {member_tokens('payload', keys)}) AS _tokens")
+        rows.selectExpr("*", f"{member_tokens('payload', list(tokens))} AS _members")
         # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-        .selectExpr("* EXCEPT (_matched, _tokens)", f"inline(array(named_struct({message})))")
+        .selectExpr("* EXCEPT (_members)", f"inline_outer(_members) AS ({token_columns})")
+        .selectExpr(
+            f"* EXCEPT ({token_columns})",
+            f"{tokens['TYPE']} IS NOT NULL AS is_object",
+            *(f"{field.read(tokens[field.key])} AS {name}" for name, field in fields.items()),
+        )
     )
     parsed = {name: field.parse(read[name]) for name, field in fields.items() if field.parse}
     return read.withColumns(parsed) if parsed else read

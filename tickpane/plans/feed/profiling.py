@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions import json_tokens
-from tickpane.functions.payloads import payload_bytes
+from tickpane.functions.payloads import payload_bytes, payload_is_flat
 from tickpane.functions.times import MINUTE, period_start, to_seconds
 from tickpane.functions.trades import is_trade
 from tickpane.operators.decode import AMOUNT_COLUMNS, DOCUMENTED_KEYS, Field, decode
@@ -90,24 +90,19 @@ def _last_of_each_key(members: Column) -> Column:
 def _layouts(records: DataFrame) -> DataFrame:
     """Trades counted by market and ``members``, the array of their keys with JSON types.
 
-    Decoding already yields the types of a regular message; only the others are parsed in full.
+    Flat messages that differ only in their values are merged before any is parsed in full.
     """
-    types = {f"type_of_{key}": Field(key, json_tokens.json_type) for key in DOCUMENTED_KEYS}
-    irregular = F.when(~F.col("is_regular"), F.expr(json_tokens.member_types("payload")))
-    documented = [
-        F.struct(F.lit(field.key).alias("key"), F.col(name).alias("json_type"))
-        for name, field in types.items()
-    ]
+    layout = F.when(payload_is_flat(), F.expr(json_tokens.blanked("payload")))
     return (
-        decode(records, "market", **types)
+        decode(records, "market")
         .where(is_trade())
-        .groupBy("market", *types, irregular.alias("members"))
+        .groupBy("market", layout.otherwise(F.col("payload")).alias("layout"))
         .agg(
             F.count("*").alias("trades"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
-        .withColumn("members", F.coalesce("members", F.array(*documented)))
+        .withColumn("members", F.expr(json_tokens.member_types("layout")))
     )
 
 
@@ -119,7 +114,6 @@ def field_census(records: DataFrame) -> DataFrame:
     fields = (
         _layouts(records)
         .select("*", F.inline(_last_of_each_key(F.col("members"))))
-        .where(F.col("json_type").isNotNull())
         .groupBy("market", F.col("key").alias("field_name"), "json_type")
         .agg(
             F.sum("trades").alias("trades"),

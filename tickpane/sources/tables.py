@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickpane.storage import Folder
 
-_TASK_BYTES = 128 * 2**20
+# About the least that a scan gives a task of its own, and the least that is worth one.
+_SCAN_TASK_BYTES = 8 * 2**20
 _WORTHWHILE_TASK_BYTES = 256 * 2**10
 
 
@@ -55,7 +56,7 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files, size = Folder(rows.sparkSession, path).size()
-    scan_tasks = max(1, files, size // _TASK_BYTES)
+    scan_tasks = max(1, files, size // _SCAN_TASK_BYTES)
     useful_tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
     return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: named queries that start, stop and fail together."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickpane.session import session_settings
 
 _POLL_S = 0.25
+_STOP_POLL_S = 0.01
 
 
 class RunningJob:
@@ -35,12 +37,26 @@ class RunningJob:
         finally:
             self.stop()
 
-    def stop(self) -> None:
-        """Stop all queries. A later start on the same folder continues where they left off."""
+    def stop(self, patience_s: float = 10) -> None:
+        """Stop all queries. A later start on the same folder continues where they left off.
+
+        A running batch may end first; if it takes longer than ``patience_s`` it is abandoned.
+        """
+        deadline = time.monotonic() + patience_s
         for query in self.queries.values():
+            last_batch = _last_batch(query)
+            while query.isActive and query.status["isTriggerActive"]:
+                if _last_batch(query) != last_batch or time.monotonic() > deadline:
+                    break
+                time.sleep(_STOP_POLL_S)
             query.stop()
 
 
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return None if progress is None else progress.batchId
+
+
 class StreamJob(ABC):
     """A streaming job whose checkpoints and tables live under ``folder``.
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickpane.functions.payloads import payload_is_json
-from tickpane.operators.decode import is_regular
 from tickpane.sinks.store import TableStore
 from tickpane.sources.tables import FEED_FRAMES, spread
 from tickpane.sources.topics import FolderTopic, Topic
@@ -55,7 +54,7 @@ def feed_relay_job(spark: SparkSession, data_dir: str, folder: str | None = None
         F.col("payload").cast("string"),
         F.octet_length("payload").cast("bigint").alias("byte_count"),
     )
-    return texts.withColumn("is_json", is_regular() | payload_is_json())
+    return texts.withColumn("is_json", payload_is_json())
 
 
 def feed_to_store_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
