@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.rows import write_table
+from tests.rows import Landing, write_table
 from tickpane.session import build_session, session_settings
 
 
@@ -39,6 +39,18 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def job_folder(tmp_path):
+    """A path that a job can use for its tables and checkpoints."""
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    """An empty topic in a folder."""
+    return Landing(spark, tmp_path / "records")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several sizes."""
