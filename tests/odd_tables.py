@@ -47,7 +47,7 @@ _ODD_VALUES = {
     "price": _ODD_AMOUNTS,
     "total": _ODD_AMOUNTS,
     "rts": _ODD_TIMES,
-    "ccseq": [None, -1, 0, 2**21 - 1, 2**21, 2**42 + 1, _INT64_MAX],
+    "ccseq": [None, -1, 0, 2**16 - 1, 2**16, 2**32, 2**48 + 1, _INT64_MAX],
     "tsns": [None, -1, 1_000_000_000],
     "rtsns": [None, -1, 2_500_000_000],
 }

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from itertools import product
 from random import Random
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.rows import ABSENT, T0, at, buy, frame, records
-from tickpane.functions.payloads import payload_is_json
-from tickpane.operators.decode import decode
+from tickpane.functions.payloads import payload_is_json, payload_is_regular
+from tickpane.operators.decode import FIELDS, decode
 from tickpane.operators.metrics import message_volume
 from tickpane.operators.screening import bad_records, screen
 from tickpane.plans.feed.ingest import echo_log, typed_trades
@@ -21,6 +22,7 @@ from tickpane.sources.tables import FEED_FRAMES
 
 NOT_JSON = object()
 NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+REGULAR = {"ID": "7", "TS": T0, "Q": 0.5, "P": 1.25e-7, "TOTAL": 6.5, "RTS": T0}
 TRICKY_TEXTS = [
     '{"TYPE":0,"M":1.50,"P":"1e2"}',
     '{"TYPE":0.0,"M":true,"P":-0}',
@@ -86,8 +88,9 @@ def assert_decoded_strictly(spark, texts):
 
 def corrupted_texts(count):
     random = Random(7)
+    sound = [buy(**REGULAR), buy(**REGULAR, TSNS=1, RTSNS=2), buy(P="7", M="Zéta")]
     texts = []
-    for text in random.choices([buy(P=12.5), buy(P="7", M="Zéta"), *TRICKY_TEXTS], k=count):
+    for text in random.choices(10 * sound + TRICKY_TEXTS, k=count):
         for _ in range(random.randint(1, 2)):
             cut = random.randrange(len(text) + 1)
             inserted = random.choice(["", *'{}[]",:\\ \n0-.ePM'])
@@ -125,6 +128,17 @@ def test_generated_objects(spark, texts):
     assert_decoded_strictly(spark, texts)
 
 
+def test_regular_flat_and_spaced_messages_decode_alike(spark):
+    texts, expected = [], []
+    for ccseq, tsns, rtsns in product([None, 5], [None, 6], [None, 7]):
+        regular = buy(**REGULAR, CCSEQ=ccseq or ABSENT, TSNS=tsns or ABSENT, RTSNS=rtsns or ABSENT)
+        texts += regular, regular.replace("{", '{"extra":1,'), regular.replace(",", ", ")
+        expected += 3 * [("0", "Alpha", "BTC", "USD", "2", *REGULAR.values(), ccseq, tsns, rtsns)]
+    messages = records(spark, texts)
+    assert messages.where(payload_is_regular()).count() == 8
+    assert_rows(decode(messages, *FIELDS).select(*FIELDS), expected)
+
+
 def test_long_payloads_are_read_to_their_end(spark):
     many_keys = {f"key{number}": number for number in range(20_000)}
     texts = [

@@ -134,7 +134,7 @@ def test_as_of_join_takes_the_latest_quote_within_the_tolerance(spark, rows, ser
 
 
 def test_missing_ranges_cross_words_and_blocks(spark):
-    near_edges = [edge + step for edge in (64, 128, 2**21, 2**42) for step in (-3, -1, 0, 2)]
+    near_edges = [edge + step for edge in (64, 128, 2**16, 2**32, 2**48) for step in (-3, -1, 0, 2)]
     numbers = sorted({0, *range(200, 400), *near_edges, 2**63 - 1})
     rows = frame(spark, "key string, n bigint", [("k", n) for n in 2 * numbers] + [("lone", 9)])
     expected = [("k", low + 1, high - 1) for low, high in pairwise(numbers) if high - low > 1]

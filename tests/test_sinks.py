@@ -59,8 +59,8 @@ def test_only_what_this_run_wrote_and_replaced_twice_is_removed(spark, tmp_path,
     assert_rows(table.read(before=3), [("a", 2)])
 
 
-def test_the_greatest_rank_wins_before_and_after_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], rank=["n"], fold_after=2)
+def test_the_greatest_rank_wins_before_and_after_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], rank=["n"], compact_after=2)
     table.upsert(frame(spark, SCHEMA, [("a", 5), ("a", 4), (None, 1)]))
     assert_rows(table.read(), [("a", 5), (None, 1)])
     table.upsert(frame(spark, SCHEMA, [("a", 3), ("b", None), (None, 2)]))

@@ -2,10 +2,25 @@
 
 from datetime import UTC
 
+from pyspark.sql import functions as F
+
 from tests.comparison import assert_rows
-from tests.rows import at, frame
+from tests.rows import Landing, at, frame
 from tickpane.sources.tables import TOPIC_RECORDS
-from tickpane.sources.topics import KafkaTopic, from_kafka_rows
+from tickpane.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows
+
+
+def rows_per_task(stream, checkpoint):
+    """For each batch of the stream, how many rows each of its tasks gets."""
+    batches = []
+
+    def note(batch, _):
+        tasks = batch.groupBy(F.spark_partition_id()).count().collect()
+        batches.append([task["count"] for task in tasks])
+
+    writer = stream.writeStream.foreachBatch(note).trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    return batches
 
 
 def test_kafka_is_read_on_all_cores_and_options_override_defaults():
@@ -36,6 +51,20 @@ def test_kafka_rows_become_topic_records(spark):
     assert_rows(records, [(7, 0, 7, at(9000.5), "é"), (2**48 + 7, 1, 7, at(9000.5), None)])
 
 
+def test_one_file_of_a_folder_topic_occupies_all_cores(spark, topic, job_folder):
+    cores = spark.sparkContext.defaultParallelism
+    topic.arrive(*((second, "text") for second in range(3 * cores)))
+    assert rows_per_task(FolderTopic(str(topic.path)).read(spark), job_folder) == [cores * [3]]
+
+
+def test_a_table_of_several_files_is_replayed_as_one_batch(spark, tmp_path, job_folder):
+    table = Landing(spark, tmp_path / "topic_records.parquet")
+    table.arrive((9, "later"))
+    table.arrive((0, "earlier"))
+    batches = rows_per_task(TOPIC_RECORDS.replay(spark, str(tmp_path)), job_folder)
+    assert [sum(batch) for batch in batches] == [2]
+
+
 def test_a_single_file_is_dealt_out_only_if_that_pays(spark, data_root, small_dir):
     assert TOPIC_RECORDS.read_spread(spark, small_dir).rdd.getNumPartitions() == 1
     tasks = TOPIC_RECORDS.read_spread(spark, str(data_root / "sf0.1")).rdd.getNumPartitions()

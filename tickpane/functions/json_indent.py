@@ -57,9 +57,8 @@ def indented(valid_json: Column) -> Column:
 
 
 def indented_flat(flat_object: Column) -> Column:
-    """:func:`indented` without Python, for a flat object; null if it repeats a key."""
-    members = F.split(F.replace(F.btrim(flat_object, F.lit("{}")), F.lit(":"), F.lit(": ")), ",")
-    keys = F.regexp_extract_all(flat_object, F.lit(r'[{,]"(\w+)'))
-    lines = F.array_join(members, f",\n{_INDENT}")
-    text = F.concat(F.lit(f"{{\n{_INDENT}"), lines, F.lit("\n}"))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(members), text)
+    """:func:`indented` without Python, for a flat object that repeats no key."""
+    spaced = {"{": f"{{\n{_INDENT}", ":": ": ", ",": f",\n{_INDENT}", "}": "\n}"}
+    for mark, with_space in spaced.items():
+        flat_object = F.array_join(F.split(flat_object, f"\\{mark}"), with_space)
+    return flat_object

@@ -1,8 +1,4 @@
-"""Strict JSON reading that keeps how each value was written, from built-in functions only.
-
-``from_json`` alone is too forgiving for a feed audit. It ignores text after the first value,
-respells numbers (``1.50`` as ``1.5``) and cannot tell a null from an absent key or ``"7"`` from
-``7``. The functions here therefore read each member of an object as a *token*:
+"""Tokens: the members of a JSON object as text that still shows how each was written.
 
 =====================  =========================================
 member                 token
@@ -13,120 +9,11 @@ number, boolean, null  the text as written
 array, object          some text that starts with ``[`` or ``{``
 =====================  =========================================
 
-Nearly every message is *flat*: an object without nesting, white space between its parts or
-punctuation within its strings. Its tokens are cut straight out of the text, which costs less than
-any parser. Only the other messages go through ``from_json``.
-
 The functions take and return Spark SQL expressions as text. A decoder is made of hundreds of small
 expressions, and building each through the ``Column`` API would delay every job by a second.
 """
 
-import secrets
-from collections.abc import Callable, Sequence
-
-_NUMBER = r"-?(?:[1-9]\d*|0)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_FLAT_MEMBER = rf'"\w+":(?:"[^"\\,:{{}}\x00-\x1F]+"|{_NUMBER}|true|false|null)'
-_FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*+\}}\z"
-
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_SPACE = r"[ \t\r\n]*+"
-# Group 1 runs up to the colon of the next scalar member; its value is group 2 or group 3.
-# Anchoring each match at the end of the previous one keeps the scan out of string contents.
-_NEXT_SCALAR_MEMBER = (
-    rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?={_SPACE}[\[{{]))*+:){_SPACE}'
-    rf'(?:({_NUMBER}|true|false|null)|"({_STRING_BODY})")'
-)
-
-_STRICT_OPTIONS = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'maxNumLen', '2147483647',
-    'columnNameOfCorruptRecord', 'error')"""
-# Random, so that no payload can imitate the wrapper that it is parsed in.
-_FENCE = "fence_" + secrets.token_hex(8)
-
-
-def _only_value(text: str, data_type: str) -> str:
-    """A one-element array with the parse of ``text``; empty unless it is exactly one such value.
-
-    The text is parsed as the first of two array elements. The parser reaches the second one
-    only if nothing but white space follows the value.
-    """
-    fenced = f"""concat('{{"{_FENCE}":[', {text}, ',{{"{_FENCE}":"{_FENCE}"}}]}}')"""
-    parsed = f"from_json({fenced}, '{_FENCE} array<{data_type}>, error string', {_STRICT_OPTIONS})"
-    return f"""filter(array({parsed}), parsed ->
-        parsed.error IS NULL
-        AND size(parsed.{_FENCE}) = 2
-        AND contains(string(parsed.{_FENCE}[1]), '{_FENCE}'))"""
-
-
-def _only_object(text: str, data_type: str) -> str:
-    """A one-element array with the members of an object; empty for any other text.
-
-    Scalar members are first made strings that show their kind: ``7`` is read as ``7"``, and
-    ``"x"`` as ``"x``. Text without a closing brace is spared the parser, whose errors are slow.
-    """
-    closed = f"if(contains({text}, '}}'), {text}, NULL)"
-    marked = rf"""regexp_replace({closed}, r'{_NEXT_SCALAR_MEMBER}', r'$1"$2\\"$3"')"""
-    return f"array_compact(transform({_only_value(marked, data_type)}, one -> one.{_FENCE}[0]))"
-
-
-def _per_key(keys: Sequence[str], value: Callable[[str], str]) -> str:
-    return "named_struct({})".format(", ".join(f"'{key}', {value(key)}" for key in keys))
-
-
-def _flat_tokens(text: str, keys: Sequence[str]) -> str:
-    """Each token lies between its key's last mention and the next comma.
-
-    Where the key is absent, the cut starts at the comma put in front and so is empty.
-    """
-
-    def token(key: str) -> str:
-        rest = f"""substring_index(concat(',', {text}), '"{key}":', -1)"""
-        return f"""trim(TRAILING '"}}' FROM substring_index({rest}, ',', 1))"""
-
-    return f"array({_per_key(keys, token)})"
-
-
-def _parsed_tokens(text: str, keys: Sequence[str]) -> str:
-    def token(key: str) -> str:
-        mark = f"members.`{key}`"
-        return f"""if({is_string(mark)}, {mark}, coalesce(substring_index({mark}, '"', 1), ''))"""
-
-    fields = ", ".join(f"`{key}`: string" for key in [*keys, _FENCE])
-    parsed = _only_object(text, f"struct<{fields}>")
-    return f"transform({parsed}, members -> {_per_key(keys, token)})"
-
-
-def is_flat(text: str) -> str:
-    """Whether the text is a flat JSON object with at least one member. False for null."""
-    return f"({text} IS NOT NULL AND {text} RLIKE r'{_FLAT_OBJECT}')"
-
-
-def is_json(text: str) -> str:
-    """Whether the text is exactly one RFC 8259 value. False for null."""
-    return f"if({is_flat(text)}, true, size({_only_value(text, 'string')}) = 1)"
-
-
-def member_tokens(text: str, keys: Sequence[str]) -> str:
-    """A one-element array with a struct of the keys' tokens; empty unless the text is an object.
-
-    Only top-level keys count, and of a repeated key the last value.
-    """
-    return f"if({is_flat(text)}, {_flat_tokens(text, keys)}, {_parsed_tokens(text, keys)})"
-
-
-def member_types(text: str) -> str:
-    """``(key, json_type)`` of every top-level member of an object, in order and with repeats."""
-    parsed = _only_object(text, "map<string, string>")
-    return f"""transform(map_entries(get({parsed}, 0)),
-        entry -> named_struct('key', entry.key, 'json_type', {json_type("entry.value")}))"""
-
-
-def blanked(flat_text: str) -> str:
-    """A flat object with the same keys and JSON types, but all strings and numbers made alike."""
-    without_strings = f"""regexp_replace({flat_text}, ':"[^"]+', ':"')"""
-    return f"regexp_replace({without_strings}, ':[-0-9][^,}}]*', ':0')"
+NUMBER = r"-?(?:[1-9]\d*|0)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def is_present(token: str) -> str:
@@ -166,5 +53,5 @@ def number_text(token: str) -> str:
     """The digits of a bare number or of a string that is exactly one; otherwise null."""
     return rf"""CASE
         WHEN {is_bare_number(token)} THEN {token}
-        WHEN {is_string(token)} AND {token} RLIKE r'\A"{_NUMBER}\z'
+        WHEN {is_string(token)} AND {token} RLIKE r'\A"{NUMBER}\z'
         THEN substr({token}, 2) END"""

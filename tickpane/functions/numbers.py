@@ -44,7 +44,8 @@ def parse_integer(number: Column) -> Column:
 
 def parse_finite(number: Column) -> Column:
     """The text of a JSON number as a double; null if it is too large for one."""
-    return F.nullif(F.nullif(number.cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+    amount = number.cast("double")
+    return F.when(is_finite(amount), amount)
 
 
 def parse_whole_amount(number: Column) -> Column:

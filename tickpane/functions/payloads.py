@@ -3,7 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickpane.functions.json_tokens import is_flat, is_json
+from tickpane.functions.json_objects import Layout, is_json
+
+# The keys of a trade message as the feed writes it.
+TRADE_LAYOUT = Layout(
+    strings=("TYPE", "M", "FSYM", "TSYM", "F", "ID"),
+    numbers=("TS", "Q", "P", "TOTAL", "RTS"),
+    optional_numbers=("CCSEQ", "TSNS", "RTSNS"),
+)
 
 
 def payload_bytes() -> Column:
@@ -16,10 +23,9 @@ def payload_is_json() -> Column:
     return F.expr(is_json("payload"))
 
 
-def payload_is_flat(*keys: str) -> Column:
-    """Whether the payload is a flat JSON object that has these keys; cheaper than decoding."""
-    has_keys = (f"""contains(payload, '"{key}":')""" for key in keys)
-    return F.expr(" AND ".join([is_flat("payload"), *has_keys]))
+def payload_is_regular() -> Column:
+    """Whether the payload is in ``TRADE_LAYOUT``, which is cheaper to tell than to decode it."""
+    return F.expr(TRADE_LAYOUT.matches("payload"))
 
 
 def payload_digest() -> Column:

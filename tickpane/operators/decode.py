@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from tickpane.functions.json_tokens import member_tokens, number_text, scalar_text
+from tickpane.functions.json_objects import member_tokens
+from tickpane.functions.json_tokens import number_text, scalar_text
 from tickpane.functions.numbers import parse_finite, parse_integer
+from tickpane.functions.payloads import TRADE_LAYOUT
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,7 @@ class Field:
     parse: Callable[[Column], Column] | None = None
 
 
-# The documented keys of a trade message, in the order in which the feed writes them.
+# The columns of the archive, each with the key of a trade message that it comes from.
 FIELDS = {
     "msg_type": Field("TYPE"),
     "market": Field("M"),
@@ -47,17 +49,14 @@ def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
     absent or unusable is null.
     """
     fields = {name: FIELDS[name] for name in ("msg_type", *columns)} | fields
-    tokens = {field.key: f"_token_{field.key}" for field in fields.values()}
-    token_columns = ", ".join(tokens.values())
-    read = (
-        rows.selectExpr("*", f"{member_tokens('payload', list(tokens))} AS _members")
-        # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-        .selectExpr("* EXCEPT (_members)", f"inline_outer(_members) AS ({token_columns})")
-        .selectExpr(
-            f"* EXCEPT ({token_columns})",
-            f"{tokens['TYPE']} IS NOT NULL AS is_object",
-            *(f"{field.read(tokens[field.key])} AS {name}" for name, field in fields.items()),
-        )
+    keys = list(dict.fromkeys(field.key for field in fields.values()))
+    readings = [f"{field.read(f'tokens.{field.key}')} AS {name}" for name, field in fields.items()]
+    message = f"""transform(
+        {member_tokens("payload", keys, TRADE_LAYOUT)},
+        tokens -> struct(true AS is_object, {", ".join(readings)}))"""
+    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
+    read = rows.selectExpr("*", f"{message} AS _message").selectExpr(
+        "* EXCEPT (_message)", "inline_outer(_message)"
     )
     parsed = {name: field.parse(read[name]) for name, field in fields.items() if field.parse}
-    return read.withColumns(parsed) if parsed else read
+    return read.withColumns({"is_object": read["is_object"].isNotNull(), **parsed})

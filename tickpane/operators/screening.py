@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.json_tokens import is_present
-from tickpane.functions.payloads import payload_is_flat, payload_is_json
+from tickpane.functions.payloads import payload_is_json, payload_is_regular
 from tickpane.functions.times import is_plausible
 from tickpane.functions.trades import (
     BTC_USD_BUYS,
@@ -61,7 +61,7 @@ def screen(
 
 def bad_records(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame:
     """The records that :func:`screen` has a reason against. Plainly good ones are not decoded."""
-    doubtful = records.where(~payload_is_flat(*(FIELDS[name].key for name in RULE_COLUMNS)))
+    doubtful = records.where(~payload_is_regular())
     return screen(doubtful, rule=rule).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 

@@ -12,8 +12,8 @@ _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
 
 # Non-negative numbers are compared within nested blocks, found by dropping this many low bits.
-# A block then holds at most 2^21 numbers or smaller blocks, however busy its key is.
-BLOCK_SHIFTS = (21, 42, 63)
+# A block then holds at most 2^16 numbers or smaller blocks, however busy its key is.
+BLOCK_SHIFTS = (16, 32, 48, 63)
 
 
 def presence_words(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:

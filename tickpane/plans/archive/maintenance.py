@@ -89,6 +89,7 @@ def trade_history_merge(spark: SparkSession, data_dir: str, folder: str | None =
     table = TradeTable(spark, folder or scratch_folder(spark))
     table.merge_history(TRADE_HISTORY.read(spark, data_dir))
     table.merge_records(TOPIC_RECORDS.read_spread(spark, data_dir))
+    table.trades.compact()
     return table.read()
 
 

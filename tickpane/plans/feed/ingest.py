@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.functions.json_layout import indented, indented_flat
-from tickpane.functions.payloads import payload_is_flat, payload_is_json
+from tickpane.functions.json_indent import indented, indented_flat
+from tickpane.functions.payloads import payload_is_json, payload_is_regular
 from tickpane.functions.times import from_micros, instant_micros
 from tickpane.functions.trades import BTC_USD_BUYS, INSTRUMENT, TradeRule, is_trade
 from tickpane.operators.decode import FIELDS, decode
@@ -98,16 +98,20 @@ def gate_report(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame
 def echo_log(frames: DataFrame) -> DataFrame:
     """Each frame once for reading: valid JSON with indentation, other text as it came.
 
-    Flat objects are laid out by built-in functions; only other valid JSON is sent to Python.
+    Only valid JSON that departs from the feed's usual layout is sent to Python.
     """
-    payload, flat_echo = F.col("payload"), F.col("flat_echo")
-    other_echo = indented(F.when(F.col("is_json") & flat_echo.isNull(), payload))
+    payload, regular = F.col("payload"), F.col("is_regular")
+    echo = F.coalesce(
+        F.when(regular, indented_flat(payload)),
+        indented(F.when(F.col("is_json") & ~regular, payload)),
+        payload,
+    )
     return (
         frames.select("frame_id", payload)
         .distinct()
-        .withColumn("flat_echo", F.when(payload_is_flat(), indented_flat(payload)))
-        .withColumn("is_json", flat_echo.isNotNull() | payload_is_json())
-        .select("frame_id", "is_json", F.coalesce(flat_echo, other_echo, payload).alias("echo"))
+        .withColumn("is_regular", payload_is_regular())
+        .withColumn("is_json", regular | payload_is_json())
+        .select("frame_id", "is_json", echo.alias("echo"))
         .withColumn("line_count", F.size(F.split("echo", "\n")).cast("bigint"))
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions import json_tokens
-from tickpane.functions.payloads import payload_bytes, payload_is_flat
+from tickpane.functions.json_objects import member_types
+from tickpane.functions.payloads import TRADE_LAYOUT, payload_bytes, payload_is_regular
 from tickpane.functions.times import MINUTE, period_start, to_seconds
 from tickpane.functions.trades import is_trade
 from tickpane.operators.decode import AMOUNT_COLUMNS, DOCUMENTED_KEYS, Field, decode
@@ -87,22 +88,34 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last_ones)
 
 
+def _member(key: str, json_type: Column) -> Column:
+    return F.struct(F.lit(key).alias("key"), json_type.alias("json_type"))
+
+
 def _layouts(records: DataFrame) -> DataFrame:
     """Trades counted by market and ``members``, the array of their keys with JSON types.
 
-    Flat messages that differ only in their values are merged before any is parsed in full.
+    Regular messages differ only in their optional keys, so only the others are parsed in full.
     """
-    layout = F.when(payload_is_flat(), F.expr(json_tokens.blanked("payload")))
+    optional = {
+        f"type_of_{key}": Field(key, json_tokens.json_type) for key in TRADE_LAYOUT.optional_numbers
+    }
+    regular = F.array(
+        *(_member(key, F.lit("string")) for key in TRADE_LAYOUT.strings),
+        *(_member(key, F.lit("number")) for key in TRADE_LAYOUT.numbers),
+        *(_member(field.key, F.col(name)) for name, field in optional.items()),
+    )
+    irregular = F.when(~payload_is_regular(), F.expr(member_types("payload")))
     return (
-        decode(records, "market")
+        decode(records, "market", **optional)
         .where(is_trade())
-        .groupBy("market", layout.otherwise(F.col("payload")).alias("layout"))
+        .groupBy("market", *optional, irregular.alias("members"))
         .agg(
             F.count("*").alias("trades"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
-        .withColumn("members", F.expr(json_tokens.member_types("layout")))
+        .withColumn("members", F.coalesce("members", regular))
     )
 
 
@@ -114,6 +127,7 @@ def field_census(records: DataFrame) -> DataFrame:
     fields = (
         _layouts(records)
         .select("*", F.inline(_last_of_each_key(F.col("members"))))
+        .where(F.col("json_type").isNotNull())
         .groupBy("market", F.col("key").alias("field_name"), "json_type")
         .agg(
             F.sum("trades").alias("trades"),

@@ -33,12 +33,12 @@ class MetricStore(Protocol):
         """
 
 
-def _ranked(values: DataFrame) -> DataFrame:
+def _newest(values: DataFrame) -> DataFrame:
     tie_breakers = [
         F.col(name) if name in values.columns else F.lit(None).cast(data_type).alias(name)
         for name, data_type in _TIE_BREAKERS.items()
     ]
-    return values.select(*_VALUE_COLUMNS, *tie_breakers)
+    return greatest_per_key(values.select(*_VALUE_COLUMNS, *tie_breakers), ["metric_key"], _RANK)
 
 
 class TableStore:
@@ -53,7 +53,7 @@ class TableStore:
 
     def upsert(self, values: DataFrame) -> None:
         """Keep each key's value with the greatest window end; a missing end is the oldest."""
-        self._table.upsert(_ranked(values))
+        self._table.upsert(_newest(values))
 
     def read(self) -> DataFrame:
         """The current value of every key, with its window and the write that set it, if known."""
@@ -90,9 +90,9 @@ class RedisStore:
 
     def upsert(self, values: DataFrame) -> None:
         """Send each key's newest value from the executors. Retried tasks do no harm."""
-        newest = greatest_per_key(_ranked(values), ["metric_key"], _RANK)
         window_end = F.zeroifnull(to_micros(F.col("window_end")))
-        newest.select("metric_key", "metric_value", window_end).foreachPartition(self._send)
+        writes = _newest(values).select("metric_key", "metric_value", window_end)
+        writes.foreachPartition(self._send)
 
     def _send(self, rows: Iterator[Row]) -> None:
         with self.connect(self.host, self.port) as client:

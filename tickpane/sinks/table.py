@@ -88,9 +88,9 @@ class VersionedTable:
         """The rows that one write brought."""
         return self._scan([f"{self._data.path}/{self._logged_write(version).folder}"])
 
-    def live_write_count(self) -> int:
-        """How many writes a reader has to open."""
-        return len(self._live_writes())
+    def append_count(self) -> int:
+        """How many appends there have been since the table was last replaced in full."""
+        return sum(write.replaces == _NO_ROWS for write in self._live_writes())
 
     def _logged_write(self, version: int) -> _Write:
         return _Write(**json.loads(self._log.read_text(_version_file(version))))
@@ -142,8 +142,8 @@ class KeyedTable:
     """A table with one row per key, in which the row that is greatest by ``rank`` wins.
 
     The outcome depends neither on the order of upserts nor on repeats, so late and replayed
-    batches are harmless. An upsert writes only its own rows and readers pick the winners; every
-    ``fold_after`` upserts the table is rewritten so that reads stay cheap.
+    batches are harmless. An upsert writes only its own rows, without a shuffle, and readers pick
+    the winners. Every ``compact_after`` upserts the table is compacted so that reads stay cheap.
     """
 
     def __init__(
@@ -153,25 +153,26 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         rank: Sequence[str],
-        fold_after: int = 16,
+        compact_after: int = 16,
     ):
         self._table = VersionedTable(spark, path, schema)
         self._key = key
         self._rank = rank
-        self._fold_after = fold_after
+        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys, and update those for which ``rows`` holds a greater rank."""
-        if self._table.live_write_count() < self._fold_after:
-            self._table.append(self._winners(rows))
-        else:
-            stored = self._table.read()
-            self._table.replace(self._winners(rows.select(*stored.columns).union(stored)))
+        self._table.append(rows)
+        if self._table.append_count() >= self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table with only its winners. Until the next upsert, reads are plain scans."""
+        self._table.replace(self.read())
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
         stored = self._table.read()
-        return self._winners(stored) if len(self._table.versions()) > 1 else stored
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self._key, self._rank)
+        if self._table.append_count() == 0:
+            return stored
+        return greatest_per_key(stored, self._key, self._rank)
