@@ -82,9 +82,15 @@ def test_strict_admission_names_the_bad_record(spark, job_folder):
         admit_records(records(spark, [buy(), "{}"]), job_folder, BadRecordPolicy.FAIL)
 
 
+def test_the_gate_quarantines_the_records_that_it_counts(spark, odd_dir, job_folder):
+    report = bad_record_gate(spark, odd_dir, job_folder)
+    quarantined = spark.read.parquet(job_folder).groupBy("partition_no").count().collect()
+    assert_rows(report.where("NOT passed").select("partition_no", "bad_records"), quarantined)
+
+
 def test_the_strict_gate_refuses_a_topic_and_still_reports(spark, odd_dir):
     with pytest.raises(TopicRefused) as refusal:
-        bad_record_gate(spark, odd_dir, BadRecordPolicy.FAIL)
+        bad_record_gate(spark, odd_dir, policy=BadRecordPolicy.FAIL)
     first = refusal.value.report.orderBy("partition_no").first()
     assert str(refusal.value).endswith(f"partition 0, offset {first.first_bad_offset}")
 
@@ -96,7 +102,7 @@ def test_specs_that_cannot_run_are_reported(spark):
         "window_below_one_second": {"stat_name": "max", "window_s": 0},
         "slide_below_one_second": {"stat_name": "max", "slide_s": -5},
     }
-    specs = [{"metric_key": reason} | settings for reason, settings in faults.items()]
-    values, skipped = metrics_by_spec(history(spark, [{}]), frame(spark, METRIC_SPECS.schema, specs))
+    rows = [{"metric_key": reason} | settings for reason, settings in faults.items()]
+    values, skipped = metrics_by_spec(history(spark, [{}]), frame(spark, METRIC_SPECS.schema, rows))
     assert values.isEmpty()
     assert_rows(skipped.select("metric_key", "reason"), [(reason, reason) for reason in faults])

@@ -165,9 +165,9 @@ def test_volume_is_the_whole_part_of_any_usable_total(spark):
 
 
 def test_trade_times_are_utc_microseconds(spark):
-    in_skipped_local_hour = 2 * 3600 + 1800
+    in_skipped_hour = 2 * 3600 + 1800
     times = [
-        ({"TS": T0 + in_skipped_local_hour, "TSNS": 487_000_999}, at(in_skipped_local_hour + 0.487)),
+        ({"TS": T0 + in_skipped_hour, "TSNS": 487_000_999}, at(in_skipped_hour + 0.487)),
         ({"TS": str(T0), "TSNS": 1_000_000_000}, at(0)),
         *(({"TS": unusable}, None) for unusable in (0, T0 * 1000, float(T0), None)),
     ]

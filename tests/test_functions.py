@@ -39,8 +39,8 @@ def test_times_ignore_the_zone_of_the_session(spark):
         (at(-0.000001), T0 - 1, at(-0.000001), at(-3600), at(-1).date()),
         (at(-T0 - 0.5), -1, at(-T0 - 0.5), at(-T0 - 3600), at(-T0 - 1).date()),
     ]
-    second = to_seconds(F.col("x"))
-    results = second, from_micros(to_micros(F.col("x"))), period_start(second, 3600), utc_date(second)
+    second, round_trip = to_seconds(F.col("x")), from_micros(to_micros(F.col("x")))
+    results = second, round_trip, period_start(second, 3600), utc_date(second)
     assert_cases(spark, "x timestamp_ntz", cases, *results)
 
 

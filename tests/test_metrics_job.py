@@ -27,8 +27,8 @@ def printed():
 
 @pytest.fixture
 def make_job(spark, job_folder, printed):
-    def make(**settings):
-        return MetricsJob(spark, job_folder, replace(BY_ARRIVAL, **settings), printer=printed.append)
+    def make(**changes):
+        return MetricsJob(spark, job_folder, replace(BY_ARRIVAL, **changes), printer=printed.append)
 
     return make
 
@@ -49,6 +49,16 @@ def test_only_closed_windows_are_printed_and_stored(make_job, topic, printed):
     assert_rows(stored(job), [(VOLUME, "8", at(305)), (PRICE, "2.5E7", at(15))])
 
 
+def test_a_finished_job_can_be_run_again_but_refuses_new_input(make_job, topic, printed):
+    topic.arrive((0, buy()))
+    for _ in range(2):
+        make_job().finish(topic.stream(), single_batch=True)
+    assert len(printed) == 60 + 2
+    topic.arrive((1000, buy()))
+    with pytest.raises(StreamingQueryException, match="new input needs a new folder"):
+        make_job().drain(topic.stream())
+
+
 def test_other_messages_give_zero_and_bad_records_give_nothing(make_job, topic):
     job = make_job(metrics=MetricSettings(statistics=(Statistic.PRICE,)))
     topic.arrive((0, HEARTBEAT), (100, "{cut off"), (200, buy(F=ABSENT)))
@@ -60,8 +70,8 @@ def test_other_messages_give_zero_and_bad_records_give_nothing(make_job, topic):
 
 def test_rule_amount_key_and_windows_can_be_chosen(make_job, topic):
     rule = TradeRule("AAA", "USD", direct_flag="1", reversed_flag="9")
-    metrics = MetricSettings(7, 2, 5, volume_key="size", price_key="top", volume_field="Q", rule=rule)
-    job = make_job(metrics=metrics)
+    names = {"volume_key": "size", "price_key": "top", "volume_field": "Q"}
+    job = make_job(metrics=MetricSettings(window_long=7, window_short=2, rule=rule, **names))
     sell = {"FSYM": "AAA", "F": "1"}
     topic.arrive((1, buy(**sell, Q=4, P=2)), (3, buy(**sell, Q=8, P=3)), (4, buy(Q=99, P=99)))
     job.finish(topic.stream(), single_batch=True)

@@ -1,5 +1,7 @@
 """What the live monitors show between batches, and what they forget. All messages are made up."""
 
+import time
+
 from tests.comparison import assert_rows
 from tests.rows import T0, Landing, at, buy, frame, record_rows
 from tickpane.sources.tables import FEED_FRAMES, GROUP_COMMITS, TOPIC_RECORDS
@@ -31,6 +33,13 @@ def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, job_folder
     assert_rows(job.alerts.read(), [("Alpha", at(0), at(150), 150.0)])
 
 
+def test_by_the_clock_an_alert_opens_although_nothing_arrives(spark, job_folder, topic):
+    topic.arrive((0, buy()))
+    job, give_up = SilenceJob(spark, job_folder, read_within_s=30), time.monotonic() + 120
+    job.start(topic.stream()).wait(lambda: job.alerts.read().head() or time.monotonic() > give_up)
+    assert_rows(job.alerts.read().drop("silent_s"), [("Alpha", at(0), None)])
+
+
 def test_a_late_trade_fills_its_gap(spark, job_folder, topic):
     job = SequenceJob(spark, job_folder)
     progress = ["complete_through", "missing", "open_gaps", "repeats"]

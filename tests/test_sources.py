@@ -2,6 +2,7 @@
 
 from datetime import UTC
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
@@ -65,6 +66,11 @@ def test_a_table_of_several_files_is_replayed_as_one_batch(spark, tmp_path, job_
     assert [sum(batch) for batch in batches] == [2]
 
 
+def test_a_missing_table_is_not_replayed_as_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="topic_records.parquet"):
+        TOPIC_RECORDS.replay(spark, str(tmp_path))
+
+
 def test_a_single_file_is_dealt_out_only_if_that_pays(spark, data_root, small_dir):
     assert TOPIC_RECORDS.read_spread(spark, small_dir).rdd.getNumPartitions() == 1
     tasks = TOPIC_RECORDS.read_spread(spark, str(data_root / "sf0.1")).rdd.getNumPartitions()

@@ -3,6 +3,7 @@
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,40 @@ from tickpane.sources.tables import FEED_FRAMES
 from tickpane.storage import shared_root
 from tickpane.streaming.dedup import DedupJob
 from tickpane.streaming.job import StreamJob
+from tickpane.streaming.latency import LatencyJob, relay_events
 from tickpane.streaming.metrics import MetricsJob
 from tickpane.streaming.prices import LatestPriceJob
 from tickpane.streaming.relay import RelayJob
 from tickpane.streaming.sequences import SequenceJob
+from tickpane.streaming.sessions import SessionHealthJob
 from tickpane.streaming.silence import SilenceJob
 from tickpane.streaming.surge import SurgeJob
 
-_MONITORS = {job.name: job for job in (DedupJob, LatestPriceJob, SequenceJob, SilenceJob, SurgeJob)}
+
+def _records(spark: SparkSession, options: Namespace) -> DataFrame:
+    return cli.topic(options).read(spark)
+
+
+def _frames(spark: SparkSession, options: Namespace) -> DataFrame:
+    if not options.landing_folder:
+        raise SystemExit("this monitor reads frames; name their folder with --landing_folder")
+    return FEED_FRAMES.stream(spark, options.landing_folder)
+
+
+def _frames_and_records(spark: SparkSession, options: Namespace) -> DataFrame:
+    return relay_events(_frames(spark, options), _records(spark, options))
+
+
+# Each monitor with the stream that it watches.
+_MONITORS = {
+    DedupJob.name: (DedupJob, _records),
+    LatestPriceJob.name: (LatestPriceJob, _records),
+    SequenceJob.name: (SequenceJob, _records),
+    SilenceJob.name: (partial(SilenceJob, read_within_s=30), _records),
+    SurgeJob.name: (SurgeJob, _records),
+    SessionHealthJob.name: (SessionHealthJob, _frames),
+    LatencyJob.name: (LatencyJob, _frames_and_records),
+}
 
 
 def _folder(spark: SparkSession, options: Namespace, job_name: str) -> str:
@@ -43,14 +70,14 @@ def metrics(options: Namespace) -> None:
     spark = build_session(settings.job_name)
     folder = _folder(spark, options, settings.job_name)
     job = MetricsJob(spark, folder, settings, cli.store(spark, options))
-    _run_stream(job, cli.topic(options).read(spark), options)
+    _run_stream(job, _records(spark, options), options)
 
 
 def relay(options: Namespace) -> None:
     """Relay the frames that land in a folder to the topic, unchanged."""
     spark = build_session(RelayJob.name)
     job = RelayJob(spark, _folder(spark, options, RelayJob.name), cli.topic(options))
-    _run_stream(job, FEED_FRAMES.stream(spark, options.landing_folder), options)
+    _run_stream(job, _frames(spark, options), options)
 
 
 def _add_relay_options(parser: ArgumentParser) -> None:
@@ -58,14 +85,16 @@ def _add_relay_options(parser: ArgumentParser) -> None:
 
 
 def watch(options: Namespace) -> None:
-    """Run one of the live monitors on the topic."""
+    """Run one of the live monitors on the topic or the landed frames."""
+    make_job, read = _MONITORS[options.monitor]
     spark = build_session(options.monitor)
-    job = _MONITORS[options.monitor](spark, _folder(spark, options, options.monitor))
-    _run_stream(job, cli.topic(options).read(spark), options)
+    job = make_job(spark, _folder(spark, options, options.monitor))
+    _run_stream(job, read(spark, options), options)
 
 
 def _add_watch_options(parser: ArgumentParser) -> None:
     parser.add_argument("monitor", choices=list(_MONITORS))
+    parser.add_argument("--landing_folder", help="where frames land, for monitors that read them")
 
 
 def backfill(options: Namespace) -> None:

@@ -70,15 +70,13 @@ def admit_records(
     )
 
 
-def gate_report(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame:
-    """Per partition, where a consumer that fails on bad records would stop, and what it misses.
+def gate_report(records: DataFrame, bad: DataFrame) -> DataFrame:
+    """Per partition, where a consumer that fails on the ``bad`` records stops, and what it misses.
 
-    Payloads are parsed once. The second pass over the topic reads only the addresses.
+    Of all the records only the addresses are read.
     """
-    stops = (
-        bad_records(records, rule)
-        .groupBy("partition_no")
-        .agg(F.count("*").alias("bad_records"), F.min("offset_no").alias("first_bad_offset"))
+    stops = bad.groupBy("partition_no").agg(
+        F.count("*").alias("bad_records"), F.min("offset_no").alias("first_bad_offset")
     )
     addresses = records.select("partition_no", "offset_no")
     blocked = F.count_if(F.col("offset_no") >= F.col("first_bad_offset"))
@@ -134,15 +132,23 @@ def bad_record_quarantine(
 
 
 def bad_record_gate(
-    spark: SparkSession, data_dir: str, policy: BadRecordPolicy = BadRecordPolicy.IGNORE
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    policy: BadRecordPolicy = BadRecordPolicy.QUARANTINE,
 ) -> DataFrame:
     """Report which partitions are free of bad records, and how far the others can be read.
 
-    Under ``FAIL`` the topic is refused unless all partitions pass: :class:`TopicRefused` names a
-    bad record and carries the report. The other policies let every topic through.
+    ``QUARANTINE`` also writes the bad records to the folder, and ``IGNORE`` only counts them.
+    ``FAIL`` refuses the topic unless all partitions pass: :class:`TopicRefused` names a bad record
+    and carries the report.
     """
-    report = gate_report(TOPIC_RECORDS.read_spread(spark, data_dir))
-    if BadRecordPolicy(policy) is BadRecordPolicy.FAIL:
+    policy = BadRecordPolicy(policy)
+    bad = bad_records(TOPIC_RECORDS.read_spread(spark, data_dir))
+    if policy is BadRecordPolicy.QUARANTINE:
+        bad = write_new(bad, folder or scratch_folder(spark))
+    report = gate_report(TOPIC_RECORDS.read(spark, data_dir), bad)
+    if policy is BadRecordPolicy.FAIL:
         report = materialize(report)
         stop = report.where(~F.col("passed")).orderBy("partition_no").first()
         if stop:

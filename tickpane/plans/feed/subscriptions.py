@@ -55,11 +55,8 @@ def _only_subscribed(messages: DataFrame, subscribed: DataFrame) -> DataFrame:
 def subscribed_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct frames on a well-formed channel that their session had requested by then."""
     subscribed = subscriptions(requests).where(is_well_formed(F.col("channel")))
-    return (
-        _only_subscribed(decode(frames, *INSTRUMENT), subscribed)
-        .select("frame_id", "session_id", "channel", "subscribed_at", "payload")
-        .distinct()
-    )
+    kept = _only_subscribed(decode(frames.distinct(), *INSTRUMENT), subscribed)
+    return kept.select("frame_id", "session_id", "channel", "subscribed_at", "payload")
 
 
 def channel_coverage(frames: DataFrame, requests: DataFrame) -> DataFrame:
@@ -120,7 +117,7 @@ def _frames_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the landed frames that their connection had asked for."""
-    return subscribed_frames(*_frames_and_requests(spark, data_dir))
+    return subscribed_frames(FEED_FRAMES.read(spark, data_dir), FEED_REQUESTS.read(spark, data_dir))
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,8 @@ class SourceTable:
 
     def replay(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table as a stream of one batch, so the order of its files does not matter."""
+        if not Folder(spark, data_dir).has(f"{self.name}.parquet"):
+            raise FileNotFoundError(f"there is no table at {self.path(data_dir)}")
         # File streams refuse the path of a single file, but accept a pattern that matches it.
         return self.stream(spark, f"{data_dir}/{{{self.name}.parquet}}")
 

@@ -35,11 +35,7 @@ class EndOfInput:
         markers = self._spark.readStream.text(self._folder.path)
         return markers.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("at"))
 
-    def is_declared(self) -> bool:
-        """Whether the input has been declared complete."""
-        return self._folder.has(_MARKER)
-
     def declare(self) -> None:
         """Emit the tick. Every window closes after the batch that reads it."""
-        if not self.is_declared():
+        if not self._folder.has(_MARKER):
             self._folder.publish_text(_MARKER, str(_END_OF_TIME_S))

@@ -6,12 +6,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickpane.session import session_settings
+from tickpane.storage import Folder
 
 _POLL_S = 0.25
 _STOP_POLL_S = 0.01
+_SEAL = "sealed"
+# Lets a small batch be cached, and so written, in few parts rather than one per shuffle partition.
+_SHARED_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class RunningJob:
@@ -84,10 +89,13 @@ class StreamJob(ABC):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{every_s} seconds"}
+        if Folder(self.spark, self.folder).has(_SEAL):
+            refusal = f"the job in {self.folder} has finished; new input needs a new folder"
+            stream = stream.where(F.raise_error(refusal).isNull())
         running = RunningJob()
         outputs = self.outputs(stream)
         try:
-            with session_settings(self.spark, self.query_settings()):
+            with session_settings(self.spark, _SHARED_SETTINGS | self.query_settings()):
                 for output, writer in outputs.items():
                     running.queries[output] = (
                         writer.queryName(f"{self.name}.{output}")
@@ -108,6 +116,12 @@ class StreamJob(ABC):
         """Process the last of the input, and emit everything that was waiting for more."""
         self.drain(stream)
 
+    def _seal(self) -> None:
+        """Make later runs fail on any new row, because what it belongs to is closed for good."""
+        folder = Folder(self.spark, self.folder)
+        if not folder.has(_SEAL):
+            folder.publish_text(_SEAL, "")
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:

@@ -60,6 +60,7 @@ class LatencyJob(StreamJob):
         self.drain(stream)
         after_last_batch = max(self.held.versions(), default=0) + 1
         self.outcomes.append(self.held.read().where(_is_frame()), after_last_batch)
+        self._seal()
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
         at, is_frame = F.col("at"), _is_frame()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickpane.functions.times import MICROS, to_instant, to_micros
+from tickpane.functions.trades import RULE_COLUMNS
+from tickpane.operators.decode import decode
 from tickpane.operators.metrics import Metric, MetricSettings, message_volume, summary
 from tickpane.operators.screening import (
     QUARANTINE_COLUMNS,
@@ -97,22 +99,12 @@ class MetricsJob(WindowedJob):
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The metrics, and the quarantine if the policy or the time basis sets records aside."""
-        settings = self.settings
-        messages = self._timed_messages(stream)
-        accepted = messages.where(is_accepted(F.col("reason"), settings.bad_records))
-        results = self._results(accepted.where(F.col("mistimed").isNull()))
+        results = self._results(self._kept(stream))
         outputs = {"metrics": results.writeStream.foreachBatch(self._publish)}
-
-        quarantines = settings.bad_records == BadRecordPolicy.QUARANTINE
-        if settings.time_basis == TimeBasis.TRADE:
-            reason = F.coalesce("reason", "mistimed") if quarantines else F.col("mistimed")
-            aside = messages.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        elif quarantines:
-            aside = bad_records(stream, settings.metrics.rule)
-        else:
-            return outputs
-        writer = aside.select(*QUARANTINE_COLUMNS).writeStream.format("parquet")
-        return outputs | {"quarantine": writer.option("path", self._quarantine_path)}
+        if (aside := self._set_aside(stream)) is not None:
+            writer = aside.select(*QUARANTINE_COLUMNS).writeStream.format("parquet")
+            outputs["quarantine"] = writer.option("path", self._quarantine_path)
+        return outputs
 
     def start(self, stream: DataFrame, every_s: float | None = 1) -> RunningJob:
         """Start the queries. By the clock a batch has one time, so it must not exceed a slide."""
@@ -133,17 +125,35 @@ class MetricsJob(WindowedJob):
         """The records that were set aside, with address and reason."""
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine_path)
 
-    def _timed_messages(self, records: DataFrame) -> DataFrame:
-        """Decoded records with their time ``at``, and ``reason`` or ``mistimed`` against them."""
-        metrics = self.settings.metrics
-        volume = message_volume(metrics.volume_field)
-        if self.settings.time_basis == TimeBasis.TRADE:
-            messages = screen(records, "price", "ts", rule=metrics.rule, volume=volume)
-            return _by_trade_time(messages, self.settings.wait_s)
-        by_clock = self.settings.time_basis == TimeBasis.CLOCK
+    def _kept(self, records: DataFrame) -> DataFrame:
+        """The messages that enter the windows, decoded and with their time ``at``."""
+        settings = self.settings
+        volume = message_volume(settings.metrics.volume_field)
+        if settings.time_basis == TimeBasis.TRADE:
+            # Any timely object counts as a sign of life, even if it lacks a key of the rule.
+            return (
+                decode(records, *RULE_COLUMNS, "price", "ts", volume=volume)
+                .where(is_accepted(syntax_defect(), settings.bad_records))
+                .where(_timing_defect(settings.wait_s).isNull())
+                .withColumn("at", F.timestamp_seconds("ts"))
+            )
+        by_clock = settings.time_basis == TimeBasis.CLOCK
         at = F.current_timestamp() if by_clock else to_instant(F.col("arrived_at"))
-        messages = screen(records, "price", rule=metrics.rule, volume=volume)
-        return messages.withColumns({"at": at, "mistimed": F.lit(None).cast("string")})
+        return (
+            screen(records, "price", rule=settings.metrics.rule, volume=volume)
+            .where(is_accepted(F.col("reason"), settings.bad_records))
+            .withColumn("at", at)
+        )
+
+    def _set_aside(self, records: DataFrame) -> DataFrame | None:
+        """The records for the quarantine, with a ``reason``; ``None`` if there can be none."""
+        settings = self.settings
+        keeps_bad = settings.bad_records == BadRecordPolicy.QUARANTINE
+        if settings.time_basis != TimeBasis.TRADE:
+            return bad_records(records, settings.metrics.rule) if keeps_bad else None
+        mistimed = _timing_defect(settings.wait_s)
+        reason = F.coalesce(syntax_defect(), mistimed) if keeps_bad else mistimed
+        return decode(records, "ts").withColumn("reason", reason).where("reason IS NOT NULL")
 
     def _results(self, messages: DataFrame) -> DataFrame:
         settings = self.settings
@@ -178,22 +188,19 @@ class MetricsJob(WindowedJob):
             self.results.append(closed, batch_id)
 
 
-def _by_trade_time(messages: DataFrame, wait_s: int) -> DataFrame:
-    """Time messages by their own second, if that is within ``wait_s`` of their arrival.
+def _timing_defect(wait_s: int) -> Column:
+    """``late``, ``future`` or ``untimed`` for an object not dated within ``wait_s`` of its arrival.
 
     Lateness is judged by each record's own arrival, not by the watermark, so the outcome does not
-    depend on how the stream is cut into batches. Any timely object counts as a sign of life.
+    depend on how the stream is cut into batches.
     """
     age = F.try_subtract(to_micros(F.col("arrived_at")), F.try_multiply("ts", F.lit(MICROS)))
-    mistimed = (
+    return (
         F.when(~F.col("is_object") | age.between(-wait_s * MICROS, wait_s * MICROS), None)
         .when(age > 0, "late")
         .when(age < 0, "future")
         .otherwise("untimed")
     )
-    return messages.withColumns({"reason": syntax_defect(), "mistimed": mistimed}).withColumn(
-        "at", F.timestamp_seconds(F.when(F.col("mistimed").isNull(), F.col("ts")))
-    )
 
 
 def _result_of(metric: Metric) -> Column:

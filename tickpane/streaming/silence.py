@@ -10,6 +10,7 @@ from tickpane.functions.trades import is_trade
 from tickpane.operators.decode import decode
 from tickpane.sinks.table import KeyedTable, VersionedTable
 from tickpane.sources.tables import TOPIC_RECORDS
+from tickpane.sources.ticks import heartbeat
 from tickpane.storage import scratch_folder
 from tickpane.streaming.job import StreamJob, cached
 
@@ -23,16 +24,24 @@ class SilenceJob(StreamJob):
 
     Time is told by the newest record of any kind, so an alert opens while the market is still
     silent, grows with every batch and closes on its next trade. Batches must come in arrival
-    order.
+    order. To notice that the whole feed is dead, set ``read_within_s`` to the longest that a
+    record may take from its arrival to this job; time then also follows the clock, that far behind.
     """
 
     name = "market-silence"
 
-    def __init__(self, spark: SparkSession, folder: str, silent_after_s: int = 2 * MINUTE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        silent_after_s: int = 2 * MINUTE,
+        read_within_s: int | None = None,
+    ):
         super().__init__(spark, folder)
         if silent_after_s < 1:
             raise ValueError(f"silent_after_s must be at least 1, got {silent_after_s}")
         self._limit = silent_after_s * MICROS
+        self._read_within_s = read_within_s
         self._last_heard = VersionedTable(spark, f"{folder}/last_heard", "market string, at bigint")
         self.alerts = KeyedTable(
             spark,
@@ -48,6 +57,10 @@ class SilenceJob(StreamJob):
             F.when(is_trade(), F.col("market")).alias("market"),
             to_micros(F.col("arrived_at")).alias("at"),
         )
+        if self._read_within_s is not None:
+            read_until = F.unix_micros("at") - self._read_within_s * MICROS
+            ticks = heartbeat(self.spark).select(read_until.alias("at"))
+            heard = heard.unionByName(ticks, allowMissingColumns=True)
         return {"alerts": heard.writeStream.foreachBatch(self._update)}
 
     def _update(self, heard: DataFrame, batch_id: int) -> None:

@@ -88,3 +88,4 @@ class WindowedJob(StreamJob):
             self.drain(stream)
         self.end_of_input.declare()
         self.drain(stream)
+        self._seal()
