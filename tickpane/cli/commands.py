@@ -136,8 +136,7 @@ def _add_run_options(parser: ArgumentParser) -> None:
 
 def jobs(_: Namespace) -> None:
     """List the jobs that 'run' knows."""
-    for name, job in catalog.jobs().items():
-        print(f"{name:30}{catalog.purpose(job)}")
+    print("\n".join(f"{name:30}{catalog.purpose(job)}" for name, job in catalog.jobs().items()))
 
 
 _STREAM_OPTIONS = (cli.add_topic_options, cli.add_stream_options)

@@ -11,6 +11,11 @@ Printer = Callable[[str], None]
 _LINES_PER_FETCH = 200_000
 
 
+def print_at_once(line: str) -> None:
+    """Print to standard output without buffering, so that a pipe gets results as they close."""
+    print(line, flush=True)
+
+
 def result_line(key: Column, value_text: Column) -> Column:
     """The printed form of a result: ``(key,value)``."""
     return F.format_string("(%s,%s)", key, value_text)

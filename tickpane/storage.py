@@ -9,8 +9,13 @@ from functools import cache
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from tickpane.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# With a file open for each of a few partitions, a task need not sort its rows to write them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -103,5 +108,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and return them as stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with session_settings(rows.sparkSession, _UNSORTED_WRITES):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

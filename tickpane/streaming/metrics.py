@@ -22,7 +22,7 @@ from tickpane.operators.screening import (
     screen,
     syntax_defect,
 )
-from tickpane.sinks.console import Printer, print_results, result_line
+from tickpane.sinks.console import Printer, print_at_once, print_results, result_line
 from tickpane.sinks.store import MetricStore, TableStore
 from tickpane.sinks.table import VersionedTable
 from tickpane.sources.ticks import heartbeat, is_heartbeat
@@ -87,7 +87,7 @@ class MetricsJob(WindowedJob):
         folder: str,
         settings: JobSettings = JobSettings(),
         store: MetricStore | None = None,
-        printer: Printer | None = print,
+        printer: Printer | None = print_at_once,
     ):
         super().__init__(spark, folder)
         self.name = settings.job_name
