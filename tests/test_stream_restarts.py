@@ -20,6 +20,7 @@ from tickpane.sources.topics import FolderTopic
 from tickpane.streaming.dedup import DedupJob
 from tickpane.streaming.latency import LatencyJob, relay_events
 from tickpane.streaming.metrics import JobSettings, MetricsJob, TimeBasis
+from tickpane.streaming.pairs import PairMetricsJob
 from tickpane.streaming.prices import LatestPriceJob
 from tickpane.streaming.relay import RelayJob
 from tickpane.streaming.resume import ResumeJob
@@ -69,6 +70,10 @@ def test_metrics(run_with_crash, odd_dir, odd_rows, time_basis, name):
     assert in_two_windows_each / 2 + job.quarantine().count() == len(odd_rows[TOPIC_RECORDS])
 
 
+def test_pair_metrics(run_with_crash, odd_dir):
+    assert_matches_sql(run_with_crash(PairMetricsJob).results(), "pair_metrics_stream", odd_dir)
+
+
 def test_relay(spark, run_with_crash, tmp_path, odd_rows):
     topic = FolderTopic(str(tmp_path / "topic"))
     run_with_crash(partial(RelayJob, topic=topic), FEED_FRAMES)

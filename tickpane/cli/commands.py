@@ -17,6 +17,7 @@ from tickpane.streaming.dedup import DedupJob
 from tickpane.streaming.job import StreamJob
 from tickpane.streaming.latency import LatencyJob, relay_events
 from tickpane.streaming.metrics import MetricsJob
+from tickpane.streaming.pairs import PairMetricsJob
 from tickpane.streaming.prices import LatestPriceJob
 from tickpane.streaming.relay import RelayJob
 from tickpane.streaming.sequences import SequenceJob
@@ -43,6 +44,7 @@ def _frames_and_records(spark: SparkSession, options: Namespace) -> DataFrame:
 _MONITORS = {
     DedupJob.name: (DedupJob, _records),
     LatestPriceJob.name: (LatestPriceJob, _records),
+    PairMetricsJob.name: (PairMetricsJob, _records),
     SequenceJob.name: (SequenceJob, _records),
     SilenceJob.name: (partial(SilenceJob, read_within_s=30), _records),
     SurgeJob.name: (SurgeJob, _records),

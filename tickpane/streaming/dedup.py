@@ -22,6 +22,8 @@ from tickpane.streaming.job import StreamJob, cached
 
 _PASSED_SCHEMA = f"record_id bigint, {INSTRUMENT_SCHEMA}, trade_id string, arrived_at timestamp_ntz"
 _REMEMBERED_SCHEMA = f"{INSTRUMENT_SCHEMA}, trade_id string, last_seen bigint"
+_GROUP = (*TRADE_IDENTITY, "anonymous")
+_BATCHES_PER_COMPACTION = 16
 
 
 class DedupJob(StreamJob):
@@ -49,47 +51,51 @@ class DedupJob(StreamJob):
         return {"passed": trades.writeStream.foreachBatch(self._pass_on)}
 
     def _pass_on(self, trades: DataFrame, batch_id: int) -> None:
-        last_seen = F.col("last_seen")
-        arrived_at = from_micros(F.col("first.at")).alias("arrived_at")
-        with cached(self._sightings(trades, self.remembered.read(before=batch_id))) as sightings:
-            passed = sightings.where("passes")
-            self.passed.append(
-                passed.select("first.record_id", *TRADE_IDENTITY, arrived_at), batch_id
-            )
-            forget_before = sightings.select(F.max(last_seen) - self._memory).scalar()
-            recent = sightings.where(F.col("trade_id").isNotNull() & (last_seen >= forget_before))
-            self.remembered.replace(recent.where("is_latest"), batch_id)
-
-    def _sightings(self, trades: DataFrame, remembered: DataFrame) -> DataFrame:
-        """Each id's first and last arrival per period of the memory's length, judged in order.
+        with cached(self._sightings(trades)) as sightings:
+            now = sightings.agg(F.max("last_seen")).first()[0]
+            if now is not None:
+                known = self.remembered.read(before=batch_id)
+                self.passed.append(self._passing(sightings, known), batch_id)
+                self._remember(sightings, known, now, batch_id)
+
+    def _sightings(self, trades: DataFrame) -> DataFrame:
+        """Each id's first and last arrival per period of the memory's length.
 
         Only the first copy in such a period can pass, so a flood of copies collapses before the
         shuffle. A trade without an id is a group of its own.
         """
         at = F.col("at")
-        key = [*TRADE_IDENTITY, "anonymous"]
         keyed = trades.withColumns(
             {
                 "anonymous": F.when(F.col("trade_id").isNull(), F.col("record_id")),
                 "period": floor_to(at, self._memory),
             }
         )
-        periods = aggregate_ranked(
-            keyed,
-            [*key, "period"],
-            F.min(F.struct(at, "record_id")).alias("first"),
-            F.max(at).alias("last_seen"),
-        )
-        in_order = Window.partitionBy(F.xxhash64(*key), *key).orderBy("last_seen", "period")
-        pause = F.col("first.at") - F.lag("last_seen").over(in_order)
-        return periods.unionByName(remembered, allowMissingColumns=True).select(
-            *TRADE_IDENTITY,
-            "first",
-            "last_seen",
-            F.coalesce(pause > self._memory, F.col("first").isNotNull()).alias("passes"),
-            F.lead("last_seen").over(in_order).isNull().alias("is_latest"),
+        first = F.min(F.struct(at, "record_id")).alias("first")
+        return aggregate_ranked(keyed, [*_GROUP, "period"], first, F.max(at).alias("last_seen"))
+
+    def _passing(self, sightings: DataFrame, known: DataFrame) -> DataFrame:
+        """The trades that are new, or that come after a pause longer than the memory."""
+        seen_again = known.join(sightings.select(*TRADE_IDENTITY), [*TRADE_IDENTITY], "left_semi")
+        in_order = Window.partitionBy(F.xxhash64(*_GROUP), *_GROUP).orderBy("period", "last_seen")
+        arrived_at = from_micros(F.col("first.at")).alias("arrived_at")
+        return (
+            sightings.unionByName(seen_again, allowMissingColumns=True)
+            .withColumn("pause", F.col("first.at") - F.lag("last_seen").over(in_order))
+            .where(F.col("first").isNotNull())
+            .where(F.col("pause").isNull() | (F.col("pause") > self._memory))
+            .select("first.record_id", *TRADE_IDENTITY, arrived_at)
         )
 
+    def _remember(self, sightings: DataFrame, known: DataFrame, now: int, batch_id: int) -> None:
+        """Write the batch's ids in place of the expired ones; now and then rewrite them all."""
+        expired = f"last_seen < {now - self._memory}"
+        ids = sightings.where(F.col("trade_id").isNotNull()).select(*known.columns)
+        if batch_id % _BATCHES_PER_COMPACTION:
+            self.remembered.replace(ids.where(f"NOT {expired}"), batch_id, where=expired)
+        else:
+            self.remembered.replace(ids.union(known).where(f"NOT {expired}"), batch_id)
+
 
 def dedup_trades_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the topic's trades without those resent within five minutes."""

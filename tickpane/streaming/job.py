@@ -12,6 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickpane.session import session_settings
 from tickpane.storage import Folder
 
+# Query settings for state that grows with the stream, and so does not belong on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_S = 0.25
 _STOP_POLL_S = 0.01
 _SEAL = "sealed"

@@ -77,7 +77,7 @@ class LatencyJob(StreamJob):
         # A frame is settled once no better record and no further copy of itself can come.
         decided_at = at + F.coalesce("delay_us", F.lit(self._deadline))
         is_settled = is_frame & (at < frame_clock) & (decided_at < record_clock)
-        can_match = at >= min(frame_clock, record_clock - self._deadline)
+        can_match = at >= min(frame_clock, record_clock)
         with cached(matched.where(is_frame | can_match)) as live:
             self.outcomes.append(live.where(is_settled), batch_id)
             self.held.replace(live.where(~is_settled), batch_id)

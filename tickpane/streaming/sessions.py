@@ -11,7 +11,7 @@ from tickpane.operators.windows import Measure, count_of, max_of, min_of, sum_of
 from tickpane.sinks.table import KeyedTable
 from tickpane.sources.tables import FEED_FRAMES
 from tickpane.storage import scratch_folder
-from tickpane.streaming.job import StreamJob, cached
+from tickpane.streaming.job import STATE_ON_DISK, StreamJob, cached
 
 _SESSION_SCHEMA = (
     "session_id bigint, first_frame_at timestamp_ntz, last_frame_at timestamp_ntz, "
@@ -48,13 +48,8 @@ class SessionHealthJob(StreamJob):
         )
 
     def query_settings(self) -> dict[str, str]:
-        """State that grows with the stream belongs on disk, not on the heap."""
-        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        return {
-            "spark.sql.streaming.stateStore.providerClass": provider,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
+        """The state has a row per frame."""
+        return STATE_ON_DISK
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The session table, to which each batch adds the frames it sees for the first time.

@@ -22,11 +22,12 @@ def closed_windows(
     delay_s: int,
     windows: Mapping[str, Sliding],
     measures: Sequence[Measure],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Measures over several kinds of window at once, timed by column ``at`` of both streams.
 
-    There is one row per ``window_end``, with one struct of measures per entry of ``windows``. The
-    struct is null if no such window ends there or it holds no row. ``ticks`` only move the
+    There is one row per key and ``window_end``, with a struct of measures per entry of ``windows``.
+    The struct is null if no such window ends there or it holds no row. ``ticks`` only move the
     watermark, which trails the newest time by ``delay_s``.
 
     A first aggregation sums the rows into panes, and a second one the panes into windows.
@@ -38,7 +39,7 @@ def closed_windows(
     )
     pane_s = math.gcd(*(kind.pane for kind in windows.values()))
     panes = (
-        timed.groupBy(F.window("at", f"{pane_s} seconds").alias("pane"), "is_row")
+        timed.groupBy(F.window("at", f"{pane_s} seconds").alias("pane"), "is_row", *keys)
         .agg(F.bool_or("is_row").alias("has_rows"), *(measure.partial() for measure in measures))
         # A filter on is_row itself would be pushed down and remove the ticks before the watermark.
         .where("has_rows")
@@ -52,9 +53,9 @@ def closed_windows(
         panes.select("*", F.inline(F.array(*kinds)).alias("kind", "size", "slide"))
         .withColumn("end", F.explode(ends))
         .select("*", F.timestamp_seconds("end").alias("at", metadata=timed.schema["at"].metadata))
-        .groupBy("at")
+        .groupBy("at", *keys)
         .agg(*(_totals_of_kind(name, measures) for name in windows))
-        .select(from_seconds(F.unix_seconds("at")).alias("window_end"), *windows)
+        .select(*keys, from_seconds(F.unix_seconds("at")).alias("window_end"), *windows)
     )
 
 
