@@ -14,7 +14,8 @@ from tickpane.session import build_session, session_settings
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on."""
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, as it would if its executor were lost.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "3g",
         # Tests run many plans on few rows, which the optimizing compiler would only slow down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",

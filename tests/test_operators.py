@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
@@ -95,6 +96,19 @@ def test_exponential_averages_run_through_tasks_and_batches(rows, series):
     assert_rows(smoothed, expected)
 
 
+def test_retried_tasks_do_not_change_running_aggregates(spark):
+    def fail_once(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        yield from batches
+
+    hot = spark.range(200, numPartitions=2).select(F.lit("hot").alias("key"), "id")
+    shaky = hot.mapInArrow(fail_once, hot.schema)
+    summed = with_preceding(shaky, ["key"], ["id"], total=running_sum(F.col("id")))
+    expected = [("hot", number, sum(range(number))) for number in range(200)]
+    assert_rows(summed.mapInArrow(fail_once, summed.schema), expected)
+
+
 def test_no_task_scans_most_of_a_hot_key(spark):
     hot = spark.range(40_000).select(F.lit("hot").alias("key"), "id")
     ranked = with_preceding(hot, ["key"], ["id"], total=running_sum(F.col("id")))

@@ -44,11 +44,12 @@ def running_max(value: Column) -> Running:
 def cut_into_parts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Partition rows by range of key and order, and number the parts in column ``PART``.
+    """Sort rows into parts by range of key and order, and number the parts in column ``PART``.
 
     The cuts differ from one evaluation to the next: materialize whatever is read twice.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn(PART, F.spark_partition_id())
+    parts = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return parts.withColumn(PART, F.spark_partition_id())
 
 
 def join_carried(parts: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -78,7 +78,7 @@ def exponential_averages(
     null, and ``order`` must be unique within a key.
     """
     added = [StructField(_NTH, LongType()), *(StructField(name, DoubleType()) for name in weights)]
-    parts = cut_into_parts(rows, keys, order).sortWithinPartitions(*keys, *order)
+    parts = cut_into_parts(rows, keys, order)
     local = materialize(
         parts.mapInArrow(
             lambda batches: _smooth_part(batches, keys, value, weights),

@@ -22,7 +22,8 @@ def _replay(
 
 
 def _only(statistic: Statistic, metrics: MetricSettings) -> JobSettings:
-    return replace(BY_ARRIVAL, metrics=replace(metrics, statistics=(statistic,)))
+    alone = replace(metrics, statistics=(statistic,))
+    return replace(BY_ARRIVAL, metrics=alone, job_name=f"trade-{statistic}")
 
 
 def trade_metrics_job(
@@ -63,7 +64,7 @@ def event_time_metrics_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, wait_s: int = 10
 ) -> DataFrame:
     """Stream both metrics by trade time, setting late and future-dated messages aside."""
-    settings = JobSettings(time_basis=TimeBasis.TRADE, wait_s=wait_s)
+    settings = JobSettings(time_basis=TimeBasis.TRADE, wait_s=wait_s, job_name="by-trade-time")
     return trade_metrics_job(spark, data_dir, folder, settings)
 
 
@@ -74,7 +75,8 @@ def wall_clock_metrics_stream(
 
     The run lasts until the last window has closed in real time, hence the shorter long window.
     """
-    settings = JobSettings(MetricSettings(window_long=window_long), TimeBasis.CLOCK)
+    metrics = MetricSettings(window_long=window_long)
+    settings = JobSettings(metrics, TimeBasis.CLOCK, job_name="by-the-clock")
     return (
         _replay(spark, data_dir, folder, settings)
         .groupBy("metric_key")
