@@ -58,6 +58,7 @@ class JobSettings:
     time_basis: TimeBasis = TimeBasis.CLOCK
     wait_s: int = 10
     bad_records: BadRecordPolicy = BadRecordPolicy.QUARANTINE
+    # The name under which existing monitoring knows the job.
     job_name: str = "crypto-trade"
 
     def __post_init__(self) -> None:
