@@ -44,7 +44,7 @@ AMOUNT_COLUMNS = {field.key: name for name, field in FIELDS.items() if field.par
 def decode(rows: DataFrame, *columns: str, **fields: Field) -> DataFrame:
     """Add typed fields of the JSON text in column ``payload``, in batch or on a stream.
 
-    ``columns`` names entries of ``FIELDS``, and ``fields`` defines other readings of any keys.
+    ``columns`` names entries of ``FIELDS``, and ``fields`` defines other readings of their keys.
     ``msg_type`` and ``is_object`` are always added. No payload raises an error: a field that is
     absent or unusable is null.
     """

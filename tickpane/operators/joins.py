@@ -58,7 +58,7 @@ def as_of_join(
     )
     wanted = facts.select(*keys, second).distinct().withColumn("_block", floor_to(at, block))
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_block", *keys)
         .orderBy(second, F.col("_quote").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -53,12 +53,12 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFra
     gaps = []
     for shift in BLOCK_SHIFTS:
         spans = spans.withColumn("_block", F.shiftright("low", shift))
-        previous = F.lag("high").over(Window.partitionBy(*keys, "_block").orderBy("low"))
+        previous = F.lag("high").over(Window.partitionBy("_block", *keys).orderBy("low"))
         between = spans.select(
             *keys, (previous + 1).alias("first_missing"), (F.col("low") - 1).alias("last_missing")
         )
         gaps.append(between.where(F.col("first_missing") <= F.col("last_missing")))
-        spans = spans.groupBy(*keys, "_block").agg(
+        spans = spans.groupBy("_block", *keys).agg(
             F.min("low").alias("low"), F.max("high").alias("high")
         )
     return reduce(DataFrame.union, gaps)

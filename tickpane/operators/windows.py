@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tickpane.functions.numbers import floor_to
 from tickpane.functions.times import from_seconds
 
+_WINDOW_LENGTHS_PER_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -91,13 +93,7 @@ def aggregate_windows(
     Every row is copied into each of its windows. Prefer :func:`merge_windows` where the
     aggregates can be merged.
     """
-    end = F.explode(window_ends(second, windows.size, windows.slide))
-    return (
-        rows.withColumn("window_end", end)
-        .groupBy(*keys, "window_end")
-        .agg(*aggregates)
-        .withColumn("window_end", from_seconds(F.col("window_end")))
-    )
+    return _per_window(_into_windows(rows, second, windows), aggregates, keys)
 
 
 def merge_windows(
@@ -112,8 +108,45 @@ def merge_windows(
     Each row is aggregated once, into its pane, and only the panes are copied into the windows
     that overlap them (Li et al., "No pane, no gain", SIGMOD Record 2005).
     """
-    panes = rows.groupBy(*keys, floor_to(second, windows.pane).alias("_pane")).agg(
-        *(measure.partial() for measure in measures)
-    )
-    merged = [measure.merged() for measure in measures]
-    return aggregate_windows(panes, F.col("_pane"), windows, merged, keys)
+    panes = into_panes(rows, second, windows, measures, keys)
+    return aggregate_panes(panes, windows, [measure.merged() for measure in measures], keys)
+
+
+def into_panes(
+    rows: DataFrame,
+    second: Column,
+    windows: Sliding,
+    measures: Sequence[Measure],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Measures per key and ``pane``, the first second of a period that no window cuts."""
+    pane = floor_to(second, windows.pane).alias("pane")
+    return rows.groupBy(*keys, pane).agg(*(measure.partial() for measure in measures))
+
+
+def aggregate_panes(
+    panes: DataFrame, windows: Sliding, aggregates: Sequence[Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Any aggregates per key and ``window_end``, over rows that are unique by key and ``pane``.
+
+    Panes are sent to the one or two blocks of time in which their windows end, and only there
+    copied into the windows. The copies are never shuffled, and a block has a fixed number of panes.
+    """
+    pane, block_s = F.col("pane"), _WINDOW_LENGTHS_PER_BLOCK * windows.size
+    blocks = F.array(floor_to(pane, block_s), floor_to(pane + windows.size, block_s))
+    # Left to itself, Spark would merge partitions by their size before the copying.
+    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = panes.withColumn("_block", F.explode(F.array_distinct(blocks)))
+    copies = _into_windows(placed.repartition(partitions, "_block", *keys), pane, windows)
+    own = copies.where(floor_to(F.col("window_end"), block_s) == F.col("_block"))
+    return _per_window(own, aggregates, ["_block", *keys]).drop("_block")
+
+
+def _into_windows(rows: DataFrame, second: Column, windows: Sliding) -> DataFrame:
+    ends = window_ends(second, windows.size, windows.slide)
+    return rows.withColumn("window_end", F.explode(ends))
+
+
+def _per_window(copies: DataFrame, aggregates: Sequence[Column], keys: Sequence[str]) -> DataFrame:
+    windows = copies.groupBy(*keys, "window_end").agg(*aggregates)
+    return windows.withColumn("window_end", from_seconds(F.col("window_end")))

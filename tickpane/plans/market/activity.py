@@ -10,7 +10,15 @@ from tickpane.operators.joins import lookup_join
 from tickpane.operators.metrics import MINUTELY_WINDOWS
 from tickpane.operators.ranking import top_per_key
 from tickpane.operators.screening import priced_trades
-from tickpane.operators.windows import Measure, Sliding, count_of, merge_windows
+from tickpane.operators.windows import (
+    Measure,
+    Sliding,
+    aggregate_panes,
+    count_of,
+    into_panes,
+    merge_windows,
+    sum_of,
+)
 from tickpane.sources.tables import TRADE_HISTORY
 
 QUARTER_HOURLY_WINDOWS = Sliding(size=HOUR, slide=15 * MINUTE)
@@ -67,8 +75,9 @@ def busiest_pairs(
 ) -> DataFrame:
     """The pairs with the most trades in each window, and their share of all its trades."""
     trades = history.where(is_trade() & all_present(*PAIR) & is_plausible(F.col("ts")))
-    counts = merge_windows(trades, F.col("ts"), windows, [count_of("trades")], PAIR)
-    totals = counts.groupBy("window_end").agg(F.sum("trades").alias("all_trades"))
+    panes = into_panes(trades, F.col("ts"), windows, [count_of("trades")], PAIR)
+    counts = aggregate_panes(panes, windows, [F.sum("trades").alias("trades")], PAIR)
+    totals = merge_windows(panes, F.col("pane"), windows, [sum_of("all_trades", F.col("trades"))])
     leaders = top_per_key(counts, ["window_end"], [F.desc("trades"), *PAIR], places)
     share = F.col("trades") / F.col("all_trades")
     return lookup_join(leaders, totals, ["window_end"]).select(

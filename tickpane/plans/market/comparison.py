@@ -14,7 +14,7 @@ from tickpane.operators.screening import TRADE_ORDER, priced_trades
 from tickpane.operators.windows import (
     Measure,
     Sliding,
-    aggregate_windows,
+    aggregate_panes,
     count_of,
     max_of,
     merge_windows,
@@ -28,7 +28,10 @@ from tickpane.storage import materialize
 def pair_windows(
     history: DataFrame, *measures: Measure, windows: Sliding = MINUTELY_WINDOWS
 ) -> DataFrame:
-    """The caller's own measures of priced trades, per pair and window of trade time."""
+    """The caller's own measures of priced trades, per pair and window of trade time.
+
+    For aggregates that cannot be merged, use :func:`tickpane.operators.windows.aggregate_windows`.
+    """
     return merge_windows(priced_trades(history), F.col("ts"), windows, measures, PAIR)
 
 
@@ -63,7 +66,7 @@ def spreads(history: DataFrame, quotes: Sliding = MINUTELY_WINDOWS) -> DataFrame
     )
     last_price = F.max_by("price", "pane").alias("price")
     extremes = aggregate_ranked(
-        aggregate_windows(closes, F.col("pane"), quotes, [last_price], INSTRUMENT),
+        aggregate_panes(closes, quotes, [last_price], INSTRUMENT),
         [*PAIR, "window_end"],
         F.count("*").alias("markets"),
         F.min_by("market", F.struct("price", "market")).alias("low_market"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickpane.functions.times import is_plausible
 from tickpane.operators.metrics import MetricSettings, message_volume, summary
 from tickpane.operators.screening import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, screen
-from tickpane.operators.windows import aggregate_windows
+from tickpane.operators.windows import aggregate_panes
 from tickpane.sinks.table import KeyedTable, VersionedTable
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import materialize, scratch_folder
@@ -62,16 +62,16 @@ class Backfill:
         measures = summary(settings.rule.matches(), F.col("volume"), F.col("price"))
         reduced = materialize(
             screened.groupBy(
-                F.when(is_kept, F.col("ts")).alias("second"),
+                F.when(is_kept, F.col("ts")).alias("pane"),
                 F.when(~is_kept, F.struct(*QUARANTINE_COLUMNS)).alias("skipped"),
             ).agg(*(measure.partial() for measure in measures))
         )
-        self.skipped.upsert(reduced.where(F.col("second").isNull()).select("skipped.*"))
+        self.skipped.upsert(reduced.where(F.col("pane").isNull()).select("skipped.*"))
 
-        seconds = reduced.where(F.col("second").isNotNull())
+        seconds = reduced.where(F.col("pane").isNotNull())
         merged = [F.struct(*(measure.merged() for measure in measures)).alias("summary")]
         per_metric = [
-            aggregate_windows(seconds, F.col("second"), metric.windows, merged).select(
+            aggregate_panes(seconds, metric.windows, merged).select(
                 F.lit(metric.key).alias("metric_key"),
                 "window_end",
                 metric.value(F.col("summary")).alias("metric_value"),

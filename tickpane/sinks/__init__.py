@@ -1 +1 @@
-"""Where results go: tables, the key/value store, topics and standard output."""
+"""Where results go: tables, the key/value store and standard output."""
