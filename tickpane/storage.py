@@ -28,6 +28,10 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which needs no default file system or working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._fs.mkdirs(self._hadoop_path(self.path))
