@@ -27,7 +27,7 @@ from tickpane.llm.support.staging import Staging
 from tickpane.llm.support.words import Words, estimate_words
 from tickpane.storage import Folder, scratch_folder
 
-_END_HASH = hash_rows([np.zeros(1)])[0]
+_END_HASH = 0
 # Word ids of the padding before a text and of unseen words; those of the vocabulary follow.
 _UNSEEN, _BEGIN, _FIRST_WORD = range(3)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
