@@ -79,7 +79,8 @@ class NoticeScanner:
             cuts = np.linspace(0, len(phrase), notice.max_edits + 2).astype(int).tolist()
             for start, end in zip(cuts, cuts[1:]):
                 seeds[phrase[start:end]].append((number, end))
-            fuzzy = f"(?:{regex.escape(phrase)}){{e<={notice.max_edits}}}"
+            # With the spaces, beginning or ending inside a word costs an edit.
+            fuzzy = f"(?: {regex.escape(phrase)} ){{e<={notice.max_edits}}}"
             self._patterns.append(regex.compile(fuzzy, regex.BESTMATCH))
         self._seeds = ahocorasick.Automaton()
         for seed, places in seeds.items():
@@ -121,17 +122,17 @@ class NoticeScanner:
         """Edits, start, end and notice of the match that a seed suggests at about ``start``."""
         phrase, allowed = self._phrases[number], self._notices[number].max_edits
         string, (low, high) = plain.string, plain.bounds[text : text + 2].tolist()
-        edits, end = 0, start + len(phrase)
-        if start < low or not string.startswith(phrase, start, high):
-            window = max(start - allowed, low), min(end + allowed, high - 1)
-            if not (match := self._patterns[number].search(string, *window)):
-                return None
-            edits, (start, end) = sum(match.fuzzy_counts), match.span()
-        # Beginning or ending inside a word costs the insertion of a space.
-        for edge in (start, end):
-            edits += " " not in (string[edge - 1], string[edge])
-        start, end = start + (string[start] == " "), end - (string[end - 1] == " ")
-        return (edits, start, end, number) if edits <= allowed and start < end else None
+        # The space before a text is not part of it, and the first text has none.
+        origin = max(start - allowed - 1, low - 1)
+        end = min(start + len(phrase) + allowed + 1, high)
+        window = " " * (origin < low) + string[max(origin, low) : end]
+        if start >= low and window.startswith(f" {phrase} ", start - 1 - origin):
+            return 0, start, start + len(phrase), number
+        match = self._patterns[number].search(window)
+        if not match or not (found := match[0].strip(" ")):
+            return None
+        start = origin + window.index(found, match.start())
+        return sum(match.fuzzy_counts), start, start + len(found), number
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
