@@ -35,12 +35,14 @@ class LeakSearch:
     """What counts as a leak, and how hard to look.
 
     ``target_recall`` is for passages with all the edits allowed, at random places; those with
-    fewer are found more often, and unedited ones always. ``block_bytes`` is about the most
+    fewer are found more often, and unedited ones always. With fewer ``sampled_steps`` in a key,
+    fewer repetitions reach it, but more collisions are false. ``block_bytes`` is about the most
     benchmark text that one scan of the corpus looks for.
     """
 
     max_edit_share: float = 0.1
     target_recall: float = 0.95
+    sampled_steps: int = 24
     max_repetitions: int = 64
     block_bytes: int = 2**21
     seed: int = 0
@@ -94,13 +96,13 @@ class ItemIndex:
         found = np.zeros(len(items), bool)
         groups = np.split(found, np.cumsum([len(group) for group in by_size]))[:-1]
         while len(self.repetitions) < search.max_repetitions:
-            self.repetitions.append(Repetition(self._items, random))
+            self.repetitions.append(Repetition(self._items, search.sampled_steps, random))
             trial, item, _, _ = self._candidates(trials, self.repetitions[-1:]).T
             found[trial[item == items[trial]]] = True
             recall = min((group.mean() for group in groups), default=1.0)
             if recall >= search.target_recall:
                 return recall
-        raise ValueError(f"the target recall is out of reach under {search}")
+        raise ValueError(f"the target recall needs fewer sampled steps than in {search}")
 
     def _trial_items(self, random: np.random.Generator) -> Iterator[np.ndarray]:
         """Random items of each size, where sizes go by powers of two."""

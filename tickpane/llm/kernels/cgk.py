@@ -20,7 +20,6 @@ from tickpane.llm.support.arrays import ranges
 from tickpane.llm.support.plain_text import PlainText
 
 MAX_STEPS = 64
-SAMPLED_STEPS = 24
 TABLES_PER_WALK = 4
 
 # Thai and most scripts after it are written without spaces, so any character may begin a word.
@@ -92,7 +91,7 @@ class _Table:
 class Repetition:
     """One embedding of some items and its hash tables. Repetitions are independent trials."""
 
-    def __init__(self, items: PlainText, random: np.random.Generator):
+    def __init__(self, items: PlainText, sampled_steps: int, random: np.random.Generator):
         self._walk = Walk.random(MAX_STEPS, random)
         places = window_starts(items)
         emitted, moved = self._walk.embed(symbols_of(items), places)
@@ -101,14 +100,15 @@ class Repetition:
         horizons = _horizons(np.diff(items.bounds)[item] - 1)
         self._tables = []
         for horizon in np.unique(horizons).repeat(TABLES_PER_WALK):
-            steps = random.permutation(horizon)[:SAMPLED_STEPS]
+            steps = random.permutation(horizon)[:sampled_steps]
             inside = (horizons == horizon) & (moved[steps.max()] < room)
             self._tables.append(_Table(steps, emitted[:, inside], places[inside]))
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Two rows: positions in a text, and the places in the items that they collide with."""
         emitted, _ = self._walk.embed(symbols, starts)
-        windows, places = np.hstack([table.collisions(emitted) for table in self._tables])
+        found = (table.collisions(emitted) for table in self._tables)
+        windows, places = np.hstack([np.zeros((2, 0), np.int64), *found])
         return np.stack([starts[windows], places])
 
 
