@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.rows import T0, at, history
+from tests.rows import T0, at, frame, history
 from tickpane.functions.trades import INSTRUMENT, PAIR
 from tickpane.operators.screening import TRADE_ORDER, priced_trades
 from tickpane.plans.market.prices import smoothed_price
 from tickpane.plans.models.anomalies import anomaly_scores
 from tickpane.plans.models.clusters import FEATURES, cluster_profiles, instrument_profiles
-from tickpane.plans.models.forecast import hourly_forecasts
+from tickpane.plans.models.forecast import hourly_forecasts, hourly_series
 from tickpane.plans.models.sides import inferred_sides
 from tickpane.sources.tables import TRADE_HISTORY
 
@@ -99,6 +99,13 @@ def test_steady_trading_is_forecast_as_such_and_brief_trading_not_at_all(spark):
     assert hourly_forecasts(history(spark, steady[:35])).isEmpty()
 
 
+def test_a_pair_that_goes_quiet_is_trained_on_all_its_idle_hours(spark):
+    traded = [("AAA", "USD", hour, 4.0) for hour in range(25)]
+    hourly = frame(spark, "fsym string, tsym string, hour bigint, qty double", traded)
+    series = hourly_series(hourly, test_hours=[200], min_hours=24).select("hour", "level", "usual")
+    assert_rows(series, [(hour, float(hour < 25), 25 / 200) for hour in range(201)])
+
+
 def test_instrument_profiles(spark):
     odd = [{"ts": None}, {"rts": 0}, {"market": None}, {"msg_type": "2"}, {"fsym": "RARE"}]
     usual = [{}] * 5 + [{"ts": T0 - 3}] * 3 + [{"flags": "12"}, {"flags": None}]
@@ -133,6 +140,18 @@ def test_planted_anomalies_score_highest(spark):
     assert_rows(worst.select("window_start", "main_signal"), expected)
 
 
+def test_an_outage_of_days_and_a_dead_market_are_scored_in_full(spark):
+    def trading(market, periods):
+        return 30 * [{"market": market, "rts": T0 + 300 * n, "ts": T0 + 300 * n} for n in periods]
+
+    back = 12 + 4800
+    rows = trading("Alpha", [*range(12), *range(back, back + 12)]) + trading("Beta", range(12))
+    scores = anomaly_scores(history(spark, rows))
+    counts = scores.groupBy("market", scores.anomaly_score > 4).count()
+    expected = [("Alpha", False, 24), ("Alpha", True, 4800)]
+    assert_rows(counts, [*expected, ("Beta", False, 12), ("Beta", True, 4812)])
+
+
 def test_odd_rows_give_finite_scores_and_probabilities(spark, odd_dir):
     archive = TRADE_HISTORY.read(spark, odd_dir)
     assert np.isfinite(to_pandas(anomaly_scores(archive)).anomaly_score).all()

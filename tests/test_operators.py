@@ -13,6 +13,7 @@ from tests.comparison import assert_rows
 from tests.rows import T0, at, frame
 from tickpane.operators.joins import as_of_join, lookup_join, with_group_total
 from tickpane.operators.medians import exact_medians
+from tickpane.operators.ranges import explode_range
 from tickpane.operators.ranking import greatest_per_key, top_per_key
 from tickpane.operators.running import running_max, running_sum, with_neighbours, with_preceding
 from tickpane.operators.sequences import missing_ranges
@@ -147,6 +148,13 @@ def test_as_of_join_takes_the_latest_quote_within_the_tolerance(spark, rows, ser
     assert_rows(as_of_join(wanted, rows, ["key"], "position", tolerance=3), expected)
 
 
+def test_a_long_range_is_expanded_by_many_tasks(spark):
+    bounds = frame(spark, "low bigint, high bigint", [(1, 200_000), (-5, -5), (3, 2)])
+    values = explode_range(bounds, "value", F.col("low"), F.col("high"), step=7)
+    assert_rows(values.select("value"), zip([-5, *range(1, 200_001, 7)]))
+    assert values.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_missing_ranges_cross_words_and_blocks(spark):
     near_edges = [edge + step for edge in (64, 128, 2**16, 2**32, 2**48) for step in (-3, -1, 0, 2)]
     numbers = sorted({0, *range(200, 400), *near_edges, 2**63 - 1})

@@ -4,13 +4,14 @@ Three signals are watched: the number of trades, their lag, and how far prices m
 normal is the median and interquartile range of each, which the anomalies themselves barely shift.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.numbers import floor_to
-from tickpane.functions.times import DAY, MICROS, MINUTE, from_seconds, is_plausible
+from tickpane.functions.times import HOUR, MICROS, MINUTE, from_seconds, is_plausible, to_seconds
 from tickpane.functions.trades import INSTRUMENT, is_sane, lag_micros
 from tickpane.operators.joins import lookup_join
+from tickpane.operators.ranges import explode_range
 from tickpane.operators.screening import instrument_trades
 from tickpane.sources.tables import TRADE_HISTORY
 from tickpane.storage import materialize
@@ -25,11 +26,12 @@ _ORDINARY_MOVE = 0.005
 def feed_windows(history: DataFrame, period_s: int = 5 * MINUTE) -> DataFrame:
     """Per market and period of receipt: trades, mean lag, and the widest log range of a price.
 
-    Silent periods between two trades are included, up to a day of them, so that outages show.
+    All periods from a market's first trade to the end of the archive are there, so that outages
+    show however long they last.
     """
     rts, price = F.col("rts"), F.when(is_sane(F.col("price")), F.col("price"))
     lag_s = lag_micros() / MICROS
-    active = (
+    active = materialize(
         instrument_trades(history)
         .where(is_plausible(rts))
         .groupBy(*INSTRUMENT, floor_to(rts, period_s).alias("start"))
@@ -46,19 +48,17 @@ def feed_windows(history: DataFrame, period_s: int = 5 * MINUTE) -> DataFrame:
             F.max("price_move").alias("price_move"),
         )
     )
-    start = F.col("start")
-    next_active = F.lead(start).over(Window.partitionBy("market").orderBy(start))
-    until = F.least(F.coalesce(next_active, start + 1), start + DAY)
-    covered = F.sequence(start, until - 1, F.lit(period_s).cast("bigint"))
-    is_active = F.col("period") == start
+    markets = active.groupBy("market").agg(F.min("start").alias("first"))
+    last = F.lit(active.agg(F.max("start")).first()[0]).cast("bigint")
     return (
-        active.withColumn("covered", covered)
-        .withColumn("period", F.explode("covered"))
+        explode_range(markets, "start", F.col("first"), last, period_s)
+        .join(active, ["market", "start"], "left")
         .select(
             "market",
-            from_seconds(F.col("period")).alias("window_start"),
-            F.when(is_active, F.col("trades")).otherwise(0).alias("trades"),
-            *(F.when(is_active, F.col(name)).alias(name) for name in ("mean_lag_s", "price_move")),
+            from_seconds(F.col("start")).alias("window_start"),
+            F.zeroifnull("trades").alias("trades"),
+            "mean_lag_s",
+            "price_move",
         )
     )
 
@@ -73,8 +73,13 @@ def _signals() -> dict[str, Column]:
 
 
 def fit_baselines(windows: DataFrame) -> DataFrame:
-    """Each market's quartiles of every signal. They can be stored to score later windows."""
-    return windows.groupBy("market").agg(
+    """Each market's quartiles of every signal. They can be stored to score later windows.
+
+    They describe the hours in which it traded, since a long outage would else become its normal.
+    """
+    hourly = windows.withColumn("hour", floor_to(to_seconds(F.col("window_start")), HOUR))
+    alive = hourly.join(hourly.where("trades > 0"), ["market", "hour"], "left_semi")
+    return alive.groupBy("market").agg(
         *(
             F.percentile_approx(signal, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles")
             for name, signal in _signals().items()

@@ -45,7 +45,7 @@ def instrument_profiles(history: DataFrame, min_trades: int = 10, slow_s: int =
 def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     """Add ``cluster_no`` by k-means on the standardized ``FEATURES``.
 
-    A start that leaves a cluster empty is retried with the next seed.
+    A start that leaves a cluster empty is retried with the next seed. If all do, that is an error.
     """
     profiles = materialize(profiles)
     possible = len(profiles.select(*FEATURES).distinct().head(clusters))
@@ -62,8 +62,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
         k_means = KMeans(k=possible, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no")
         model = k_means.fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).select(*profiles.columns, "cluster_no")
+            return model.transform(points).select(*profiles.columns, "cluster_no")
+    raise ValueError(f"the instruments do not fill {possible} clusters; ask for fewer")
 
 
 def instrument_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickpane.functions.numbers import int_div
 from tickpane.functions.times import HOUR, from_seconds
 from tickpane.functions.trades import PAIR
+from tickpane.operators.ranges import explode_range
 from tickpane.operators.screening import priced_trades
 from tickpane.sources.tables import TRADE_HISTORY
 from tickpane.storage import materialize
@@ -24,27 +25,28 @@ _RIDGE = 0.001
 _FEATURES = ["usual", "usual_at_this_time", "last_hour", "recent_hours", "all_pairs_last_hour"]
 
 
-def _hourly_series(hourly: DataFrame, test_hours: list[int], min_hours: int) -> DataFrame:
+def hourly_series(hourly: DataFrame, test_hours: list[int], min_hours: int) -> DataFrame:
     """The active pairs' training and test hours, with quantity 0 where a pair did not trade.
 
-    A pair's training hours are those in which it traded and the idle ones up to a day later.
+    A pair's training hours are all from its first trade on, and ``usual`` is their mean level.
     """
     hour, first_test = F.col("hour"), min(test_hours, default=0)
-    of_pair = Window.partitionBy(*PAIR)
-    next_traded = F.lead(hour).over(of_pair.orderBy(hour))
-    until = F.least(next_traded, hour + _HOURS_PER_DAY, F.lit(first_test))
-    all_tested = F.lit(test_hours).cast("array<bigint>")
-    tested = F.when(next_traded.isNull(), all_tested).otherwise(F.array())
-    return (
+    levels = F.sum(F.sqrt("qty")) / F.sqrt(F.avg("qty"))
+    pairs = (
         hourly.where(hour < first_test)
-        .select(
-            *PAIR,
-            F.count("*").over(of_pair).alias("traded_hours"),
-            F.avg("qty").over(of_pair).alias("mean_qty"),
-            F.concat(F.sequence(hour, until - 1), tested).alias("hours"),
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("traded_hours"),
+            F.min(hour).alias("first_hour"),
+            F.avg("qty").alias("mean_qty"),
+            (levels / (first_test - F.min(hour))).alias("usual"),
         )
         .where(F.col("traded_hours") >= min_hours)
-        .select(*PAIR, "mean_qty", F.explode("hours").alias("hour"))
+    )
+    trained = explode_range(pairs, "hour", F.col("first_hour"), F.lit(first_test - 1))
+    tested = pairs.withColumn("hour", F.explode(F.lit(test_hours).cast("array<bigint>")))
+    return (
+        trained.union(tested)
         .join(hourly, [*PAIR, "hour"], "left")
         .withColumn("qty", F.zeroifnull("qty"))
         .withColumn("level", F.sqrt(F.col("qty") / F.col("mean_qty")))
@@ -60,7 +62,6 @@ def _with_features(series: DataFrame) -> DataFrame:
     series = materialize(
         series.withColumns(
             {
-                "usual": F.avg("trained_level").over(of_pair),
                 "last_hour": F.zeroifnull(F.sum("level").over(last_hour)),
                 "recent_hours": F.zeroifnull(F.sum("level").over(recent_hours)),
                 "time_of_day": F.col("hour") % _HOURS_PER_DAY,
@@ -95,7 +96,7 @@ def hourly_forecasts(history: DataFrame, tested: int = 12, min_hours: int = 24)
         .agg(F.sum("qty").alias("qty"))
     )
     latest = hourly.select("hour").distinct().orderBy(F.desc("hour")).head(tested)
-    examples = _with_features(_hourly_series(hourly, [row.hour for row in latest], min_hours))
+    examples = _with_features(hourly_series(hourly, [row.hour for row in latest], min_hours))
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     examples = assembler.transform(materialize(examples))
     is_training = F.col("trained_level").isNotNull()
