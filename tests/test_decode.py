@@ -149,10 +149,15 @@ def test_long_payloads_are_read_to_their_end(spark):
     assert_decoded_strictly(spark, [*texts, *(text[:-1] for text in texts)])
 
 
+def test_a_deeply_nested_extra_member_does_not_spoil_a_message(spark):
+    payload = buy(P=7)[:-1] + ',"extra":' + 5000 * "[" + 5000 * "]" + "}"
+    assert_rows(screen(records(spark, [payload]), "price").select("price", "reason"), [(7.0, None)])
+
+
 def test_volume_is_the_whole_part_of_any_usable_total(spark):
     volumes = [
         (95.68158483, 95),
-        ("95.9", 95),
+        ("71.8", 71),
         (-3.9, -3),
         (2**63 - 1, 2**63 - 1),
         (2**63, 0),

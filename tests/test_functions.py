@@ -18,7 +18,7 @@ def assert_cases(spark, schema, cases, *results):
 
 
 def test_amounts_truncate_toward_zero_or_count_as_nothing(spark):
-    cases = [(95.9, 95), (-3.9, -3), (-(2.0**63), -(2**63)), (2.0**63, 0), (math.nan, 0), (None, 0)]
+    cases = [(71.8, 71), (-3.9, -3), (-(2.0**63), -(2**63)), (2.0**63, 0), (math.nan, 0), (None, 0)]
     assert_cases(spark, "x double", cases, whole_amount(F.col("x")))
 
 
@@ -28,7 +28,7 @@ def test_means_truncate_toward_zero(spark):
 
 
 def test_doubles_are_spelled_in_the_fewest_digits(spark):
-    texts = ["0.0", "13841.32", "0.001", "9.99E-4", "2.13E-5", "9999999.0", "1.0E7", "2.0E23"]
+    texts = ["0.0", "27406.75", "0.001", "9.99E-4", "2.13E-5", "9999999.0", "1.0E7", "2.0E23"]
     cases = [(float(text), text) for text in [*texts, "1.7976931348623157E308"]]
     assert_cases(spark, "x double", cases, double_text(F.col("x")))
 

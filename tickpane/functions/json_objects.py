@@ -9,6 +9,10 @@ all three yield the same tokens (see :mod:`tickpane.functions.json_tokens`):
 2. Any other *flat* object is searched for each key. Flat means no nesting, no white space between
    its parts and no JSON punctuation within its strings.
 3. The rest goes through ``from_json``, wrapped so that it becomes strict.
+
+Two limits of that parser cannot be set from Spark. Unless its object is flat, a key of over 50,000
+characters makes a text count as malformed. So does nesting over 1,000 deep in a value that has to
+be returned as text: in a member that is asked for, and anywhere for :func:`is_json`.
 """
 
 import secrets
@@ -33,6 +37,8 @@ _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'maxNumLen', '2147483647',
+    'maxStringLen', '2147483647',
+    'maxNestingDepth', '2147483647',
     'columnNameOfCorruptRecord', 'error')"""
 # Random, so that no payload can imitate the wrapper that it is parsed in.
 _FENCE = "fence_" + secrets.token_hex(8)
