@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparison import assert_rows
 from tests.rows import T0, at, buy, frame, history, records
+from tickpane.catalog import jobs
 from tickpane.operators.metrics import MetricSettings, Statistic
 from tickpane.operators.screening import BadRecordPolicy
 from tickpane.plans.archive.maintenance import TradeTable, write_deduplicated
@@ -15,6 +16,7 @@ from tickpane.plans.feed.ingest import TopicRefused, admit_records, bad_record_g
 from tickpane.plans.metrics.backfill import Backfill, DateRange
 from tickpane.plans.metrics.configured import metrics_by_spec
 from tickpane.plans.metrics.restatement import RestatedWindows
+from tickpane.sinks.log import read_last_run
 from tickpane.sources.tables import METRIC_SPECS
 
 
@@ -45,10 +47,41 @@ def test_merging_keeps_the_latest_version_and_can_be_repeated(spark, job_folder)
             table.read().select("trade_id", "price", "origin"),
             [("tied", None, "topic"), ("newer", 100.0, "history"), ("new", 3.0, "topic")],
         )
-        unidentified = table.unidentified.read().select("origin", "source_id")
+        unidentified = table.unidentified().select("origin", "source_id")
         assert_rows(unidentified, [("history", 2), ("topic", 3)])
 
 
+def test_a_small_merge_leaves_the_files_of_other_days_alone(spark, job_folder):
+    table, day = TradeTable(spark, job_folder), 86_400
+    one_a_day = [{"trade_id": str(number), "rts": T0 + number * day} for number in range(3)]
+    table.merge_history(history(spark, one_a_day))
+    first_day, *_ = before = sorted(table.read().inputFiles())
+    table.merge_records(records(spark, [buy(ID="1", RTS=T0 + 2 * day)]))
+    assert set(before) & set(table.read().inputFiles()) == {first_day}
+    origins = table.read().select("trade_id", "origin")
+    assert_rows(origins, [("0", "history"), ("1", "topic"), ("2", "history")])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "window_summary_rollup",
+        "decode_trade_messages",
+        "bad_record_quarantine",
+        "bad_record_gate",
+        "payload_validate_echo",
+        "distinct_trades_estimate",
+        "configured_metrics",
+    ],
+)
+def test_a_job_can_be_run_again_on_its_folder(spark, odd_dir, job_folder, name):
+    jobs()[name](spark, odd_dir, folder=job_folder)
+    first = read_last_run(spark, job_folder)
+    jobs()[name](spark, odd_dir, folder=job_folder)
+    second = read_last_run(spark, job_folder)
+    assert first.count() == second.count() > 0 and first.inputFiles() != second.inputFiles()
+
+
 def test_deduplicating_its_own_output_replaces_it_and_drops_nothing(spark, job_folder):
     copies = [{"trade_id": "7", "rts": rts, "ccseq": 5} for rts in (None, T0 + 1, T0, T0)]
     once = write_deduplicated(history(spark, [*copies, {}, {}]), job_folder)
@@ -73,7 +106,7 @@ def test_every_record_is_accepted_or_quarantined_by_reason(spark, job_folder):
     accepted, quarantined = admit_records(records(spark, [buy(), None, "{}", "{}"]), job_folder)
     assert_rows(accepted.select("record_id", "payload"), [(0, buy())])
     assert_rows(quarantined.select("record_id", "payload"), [(1, None), (2, "{}"), (3, "{}")])
-    folders = {folder.name for folder in Path(job_folder, "verdict=quarantined").iterdir()}
+    folders = {folder.name for folder in Path(job_folder, "run=1/verdict=quarantined").iterdir()}
     assert folders == {"reason=not_json", "reason=no_type"}
 
 

@@ -16,7 +16,7 @@ from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.streaming.metric_replays import BY_ARRIVAL, wall_clock_metrics_stream
 from tickpane.streaming.metrics import MetricsJob, TimeBasis
 
-VOLUME, PRICE = "BTC-USD-SELL", "BTC-USD-SELL-P"
+KEYS = VOLUME, PRICE = "BTC-USD-SELL", "BTC-USD-SELL-P"
 HEARTBEAT = '{"TYPE":"999"}'
 
 
@@ -39,10 +39,10 @@ def stored(job):
 
 def test_only_closed_windows_are_printed_and_stored(make_job, topic, printed):
     job = make_job(wait_s=0)
-    topic.arrive((1, buy(P=13841.32, TOTAL=95.9)), (4, buy(TOTAL=2.9)), (6, buy(P=2.5e7, TOTAL=8)))
+    topic.arrive((1, buy(P=27406.75, TOTAL=71.8)), (4, buy(TOTAL=2.9)), (6, buy(P=2.5e7, TOTAL=8)))
     job.drain(topic.stream())
-    assert printed == [f"({VOLUME},48)", f"({PRICE},13841.32)"]
-    assert_rows(stored(job), [(VOLUME, "48", at(5)), (PRICE, "13841.32", at(5))])
+    assert printed == [f"({VOLUME},36)", f"({PRICE},27406.75)"]
+    assert_rows(stored(job), [(VOLUME, "36", at(5)), (PRICE, "27406.75", at(5))])
 
     job.finish(topic.stream())
     assert len(printed) == 61 + 3
@@ -52,7 +52,7 @@ def test_only_closed_windows_are_printed_and_stored(make_job, topic, printed):
 def test_a_finished_job_can_be_run_again_but_refuses_new_input(make_job, topic, printed):
     topic.arrive((0, buy()))
     for _ in range(2):
-        make_job().finish(topic.stream(), single_batch=True)
+        make_job().finish(topic.stream())
     assert len(printed) == 60 + 2
     topic.arrive((1000, buy()))
     with pytest.raises(StreamingQueryException, match="new input needs a new folder"):
@@ -62,7 +62,7 @@ def test_a_finished_job_can_be_run_again_but_refuses_new_input(make_job, topic,
 def test_other_messages_give_zero_and_bad_records_give_nothing(make_job, topic):
     job = make_job(metrics=MetricSettings(statistics=(Statistic.PRICE,)))
     topic.arrive((0, HEARTBEAT), (100, "{cut off"), (200, buy(F=ABSENT)))
-    job.finish(topic.stream(), single_batch=True)
+    job.finish(topic.stream())
     results = job.results.read().select("window_end", "value_text")
     assert_rows(results, [(at(5), "0.0"), (at(10), "0.0")])
     assert_rows(job.quarantine().select("offset_no", "reason"), [(1, "not_json"), (2, "no_flag")])
@@ -74,7 +74,7 @@ def test_rule_amount_key_and_windows_can_be_chosen(make_job, topic):
     job = make_job(metrics=MetricSettings(window_long=7, window_short=2, rule=rule, **names))
     sell = {"FSYM": "AAA", "F": "1"}
     topic.arrive((1, buy(**sell, Q=4, P=2)), (3, buy(**sell, Q=8, P=3)), (4, buy(Q=99, P=99)))
-    job.finish(topic.stream(), single_batch=True)
+    job.finish(topic.stream())
     results = job.results.read().select("window_end", "line")
     assert_rows(results, [(at(2), "(size,4)"), (at(7), "(size,6)"), (at(2), "(top,2.0)")])
 
@@ -87,12 +87,77 @@ def test_trade_time_sets_mistimed_records_aside(make_job, topic):
     assert_rows(aside, [(2, "late"), (3, "future"), (4, "untimed")])
 
 
-def test_closed_windows_leave_the_state(make_job, topic):
-    topic.arrive(*((second, buy()) for second in range(0, 3000, 5)), (10_000, buy()))
-    running = make_job().start(topic.stream(), every_s=None)
-    running.wait()
-    operators = running.queries["metrics"].lastProgress.stateOperators
-    assert sum(operator.numRowsTotal for operator in operators) == 1
+def test_a_late_record_restates_its_windows_and_no_others(make_job, topic, printed):
+    job = make_job(metrics=MetricSettings(window_long=5, window_short=10))
+    topic.arrive((1, buy(P=1, TOTAL=10)), (6, buy(P=2, TOTAL=4)), (90_000, HEARTBEAT))
+    job.drain(topic.stream())
+    printed.clear()
+    topic.arrive((2, buy(P=999, TOTAL=30)))
+    job.drain(topic.stream())
+    assert printed == [f"({VOLUME},20)", f"({PRICE},999.0)", f"({PRICE},999.0)"]
+    prices = job.results.read().where("output = 'price'").select("window_end", "messages")
+    assert_rows(prices, [(at(5), 2), (at(10), 3), (at(15), 1)])
+    assert_rows(stored(job), [(VOLUME, "4", at(10)), (PRICE, "2.0", at(15))])
+
+    topic.arrive((7, buy(P=3, TOTAL=8)))
+    job.drain(topic.stream())
+    assert_rows(stored(job), [(VOLUME, "6", at(10)), (PRICE, "3.0", at(15))])
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_panes_of_closed_windows(make_job, topic):
+    job = make_job()
+    topic.arrive((0, buy()), (50_000, buy()))
+    job.drain(topic.stream())
+    old, recent = sorted(job.panes.table.version().folders)
+    topic.arrive((50_020, buy()))
+    job.drain(topic.stream())
+    version = job.panes.table.version()
+    assert old in version.folders and recent not in version.folders
+    assert not any(old in file for file in job.panes.due_windows(version.number).inputFiles())
+
+
+class FailsOnce:
+    """Passes calls on to a function, except for the call of a given number."""
+
+    def __init__(self, function, failing_call):
+        self._function, self._calls_left = function, failing_call
+
+    def __call__(self, *arguments):
+        self._calls_left -= 1
+        if self._calls_left == 0:
+            raise ConnectionError("a made-up interruption")
+        return self._function(*arguments)
+
+
+@pytest.mark.parametrize("step", ["log", "store", "first line", "third line"])
+def test_an_interruption_at_any_step_repeats_nothing(spark, job_folder, topic, printed, step):
+    settings = replace(BY_ARRIVAL, metrics=MetricSettings(window_long=10))
+    topic.arrive((0, buy(P=1, TOTAL=2)), (5, buy(P=3, TOTAL=6)), (100, HEARTBEAT))
+    printer = FailsOnce(printed.append, {"first line": 1, "third line": 3}.get(step, -1))
+    job = MetricsJob(spark, job_folder, settings, printer=printer)
+    job.results.append = FailsOnce(job.results.append, 1 if step == "log" else -1)
+    job.store.upsert = FailsOnce(job.store.upsert, 1 if step == "store" else -1)
+    with pytest.raises(StreamingQueryException, match="interruption"):
+        job.drain(topic.stream())
+
+    restarted = MetricsJob(spark, job_folder, settings, printer=printed.append)
+    restarted.drain(topic.stream())
+    values = [(2, 1.0), (4, 3.0), (6, 3.0)]
+    assert printed == [f"({key},{value})" for pair in values for key, value in zip(KEYS, pair)]
+    assert_rows(stored(restarted), [(VOLUME, "6", at(15)), (PRICE, "3.0", at(15))])
+
+
+def test_a_stop_waits_for_the_lines_of_the_running_batch(spark, job_folder, topic, printed):
+    def print_slowly(line):
+        printed.append(line)
+        time.sleep(0.02)
+
+    topic.arrive((0, buy()), (1000, "{cut off"))
+    job = MetricsJob(spark, job_folder, BY_ARRIVAL, printer=print_slowly)
+    job.start(topic.stream()).wait(until=lambda: bool(printed))
+    assert len(printed) == 60 + 2
+    job.drain(topic.stream())
+    assert len(printed) == 60 + 2
 
 
 def test_strict_mode_names_the_bad_record(make_job, topic):
@@ -106,22 +171,22 @@ class UnreachableStore:
         raise ConnectionError("the store is down")
 
 
-def test_all_queries_stop_if_one_fails(spark, job_folder, topic):
+def test_both_metrics_stop_if_one_fails(spark, job_folder, topic):
     topic.arrive((0, buy()), (100, buy()))
     settings = replace(BY_ARRIVAL, job_name="desk")
     running = MetricsJob(spark, job_folder, settings, UnreachableStore()).start(topic.stream())
-    assert {query.name for query in running.queries.values()} == {"desk.metrics", "desk.quarantine"}
+    assert {query.name for query in running.queries.values()} == {"desk.metrics"}
     with pytest.raises(StreamingQueryException, match="the store is down"):
         running.wait()
     assert not spark.streams.active
 
 
-def test_the_clock_closes_windows_without_input_and_across_a_restart(make_job, topic):
+def test_the_clock_closes_windows_without_input_and_across_a_restart(make_job, topic, printed):
     settings = {"time_basis": TimeBasis.CLOCK, "metrics": MetricSettings(6, 2, 2)}
     topic.arrive((0, buy(P=7, TOTAL=5)), (0, HEARTBEAT))
     job, give_up = make_job(**settings), time.monotonic() + 120
-    job.start(topic.stream()).wait(lambda: job.results.versions() or time.monotonic() > give_up)
-    assert job.results.versions()
+    job.start(topic.stream()).wait(lambda: printed or time.monotonic() > give_up)
+    assert printed
 
     make_job(**settings).finish(topic.stream())
     results = job.results.read().select("metric_key", "messages", "buys", "value_text")

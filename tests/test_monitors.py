@@ -7,11 +7,13 @@ from tests.rows import T0, Landing, at, buy, frame, record_rows
 from tickpane.sources.tables import FEED_FRAMES, GROUP_COMMITS, TOPIC_RECORDS
 from tickpane.streaming.dedup import DedupJob
 from tickpane.streaming.latency import LatencyJob, relay_events
+from tickpane.streaming.pairs import PairMetricsJob
 from tickpane.streaming.prices import LatestPriceJob
 from tickpane.streaming.resume import ResumeJob
 from tickpane.streaming.sequences import SequenceJob
 from tickpane.streaming.sessions import SessionHealthJob
 from tickpane.streaming.silence import SilenceJob
+from tickpane.streaming.surge import SurgeJob
 
 
 def test_a_resend_renews_the_memory_of_an_id_and_a_pause_ends_it(spark, job_folder, topic):
@@ -20,7 +22,7 @@ def test_a_resend_renews_the_memory_of_an_id_and_a_pause_ends_it(spark, job_fold
     job = DedupJob(spark, job_folder)
     job.drain(topic.stream())
     assert_rows(job.passed.read().select("record_id"), [(0,), (1,), (3,), (5,), (6,)])
-    assert_rows(job.remembered.read().select("trade_id"), [("a",)])
+    assert_rows(job.remembered().select("trade_id"), [("a",)])
 
 
 def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, job_folder, topic):
@@ -33,11 +35,55 @@ def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, job_folder
     assert_rows(job.alerts.read(), [("Alpha", at(0), at(150), 150.0)])
 
 
-def test_by_the_clock_an_alert_opens_although_nothing_arrives(spark, job_folder, topic):
+def test_the_clock_opens_an_alert_and_even_a_timely_trade_closes_it(spark, job_folder, topic):
     topic.arrive((0, buy()))
     job, give_up = SilenceJob(spark, job_folder, read_within_s=30), time.monotonic() + 120
     job.start(topic.stream()).wait(lambda: job.alerts.read().head() or time.monotonic() > give_up)
     assert_rows(job.alerts.read().drop("silent_s"), [("Alpha", at(0), None)])
+    topic.arrive((10, buy()))
+    job.drain(topic.stream())
+    closed = job.alerts.read().where("resumed_at IS NOT NULL")
+    assert_rows(closed, [("Alpha", at(0), at(10), 10.0)])
+
+
+def test_the_clock_raises_no_alert_while_there_is_a_backlog(spark, job_folder, topic):
+    topic.arrive((0, buy()))
+    topic.arrive((10, buy()))
+    job = SilenceJob(spark, job_folder, read_within_s=30)
+    job.drain(topic.stream())
+    assert job.alerts.read().isEmpty()
+
+
+def test_any_record_closes_pair_windows_and_so_does_the_clock(spark, job_folder, topic):
+    job = PairMetricsJob(spark, job_folder)
+    topic.arrive((0, buy()), (70, "not even JSON"))
+    job.drain(topic.stream())
+    assert_rows(job.results().select("window_end"), [(at(60),)])
+    job.start(topic.stream()).wait(until=job.panes.all_closed)
+    assert job.results().count() == 5
+
+
+def test_a_surge_just_before_an_outage_is_reported_and_can_be_withdrawn(spark, job_folder, topic):
+    job = SurgeJob(spark, job_folder)
+    topic.arrive(*5 * [(100, buy(TOTAL=10))])
+    job.drain(topic.stream())
+    job.start(topic.stream()).wait(until=job.panes.all_closed)
+    assert_rows(job.alerts(), [(at(105), 50, 50, 5), (at(110), 50, 50, 5)])
+    topic.arrive((0, buy(TOTAL=1000)))
+    job.drain(topic.stream())
+    assert job.alerts().isEmpty()
+
+
+def test_a_batch_updates_only_the_blocks_of_numbers_that_it_touches(spark, job_folder, topic):
+    job, block = SequenceJob(spark, job_folder), 2**15
+    topic.arrive(*((0, buy(CCSEQ=number)) for number in (block - 1, block + 1, 5 * block)))
+    topic.arrive((1, buy(CCSEQ=block)))
+    running = job.start(topic.stream(), every_s=None)
+    running.wait()
+    batches = running.queries["status"].recentProgress
+    assert [batch.stateOperators[0].numRowsUpdated for batch in batches] == [3, 1]
+    progress = job.status().select("complete_through", "missing", "open_gaps")
+    assert_rows(progress, [(block + 1, 4 * block - 2, 1)])
 
 
 def test_a_late_trade_fills_its_gap(spark, job_folder, topic):
@@ -83,10 +129,11 @@ def test_a_resumed_group_saves_its_positions_and_never_reads_twice(spark, job_fo
     commits = [("desk", 0, 2, at(0)), ("desk", 0, 1, at(1)), ("Desk", 0, 0, at(2))]
     topic.land(held)
     job = ResumeJob(spark, job_folder, "desk")
-    job.seek(frame(spark, GROUP_COMMITS.schema, commits), frame(spark, TOPIC_RECORDS.schema, held))
+    saved = frame(spark, GROUP_COMMITS.schema, commits)
+    job.group.seek(saved, frame(spark, TOPIC_RECORDS.schema, held))
     job.drain(topic.stream())
     job.drain(topic.stream())
     topic.arrive((2, "new"))
     job.drain(topic.stream())
     assert_rows(job.delivered.read().select("payload"), [("unread",), ("new",)])
-    assert_rows(job.positions().drop("committed_at"), [("desk", 0, 3)])
+    assert_rows(job.group.positions().drop("committed_at"), [("desk", 0, 3)])

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.rows import T0, at, frame
+from tests.rows import at, frame
 from tickpane.session import ship_by_value
+from tickpane.sinks.log import BatchLog
 from tickpane.sinks.store import RedisStore, TableStore
 from tickpane.sinks.table import KeyedTable, VersionedTable
 
@@ -45,10 +46,24 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, table):
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_a_partial_replacement_leaves_the_other_rows(spark, table):
-    table.append(frame(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]))
-    table.replace(frame(spark, SCHEMA, [("b", 2)]), where="key = 'b'")
+def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, partition_by="key")
+    table.append(frame(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]), first=1)
+    table.replace(frame(spark, SCHEMA, [("b", 2)]), partitions=["b"], second=2)
     assert_rows(table.read(), [("a", 1), ("b", 2), (None, 1)])
+    assert_rows(table.read(partitions=["a", "absent"]), [("a", 1)])
+    assert table.version().notes == {"first": 1, "second": 2}
+
+
+def test_a_log_takes_each_batch_once_and_shows_no_failed_write(spark, tmp_path):
+    log, rows = BatchLog(spark, str(tmp_path / "log"), SCHEMA), frame(spark, SCHEMA, [("a", 1)])
+    assert log.read().isEmpty()
+    with pytest.raises(PySparkException, match="disk full"):
+        log.append(rows.repartition(1).withColumn("n", F.raise_error("disk full")), 9)
+    for batch_id in (9, 9, 10):
+        log.append(rows.withColumn("n", F.lit(batch_id)), batch_id)
+    assert_rows(log.read(), [("a", 9), ("a", 10)])
+    assert_rows(BatchLog(spark, log.path, SCHEMA, key=["key"]).read(), [("a", 10)])
 
 
 def test_only_what_this_run_wrote_and_replaced_twice_is_removed(spark, tmp_path, table):
@@ -97,7 +112,27 @@ def test_redis_is_sent_only_the_newest_value_of_each_key(spark, tmp_path):
     log = tmp_path / "calls"
     store = RedisStore("store.invalid", 1, "ends", partial(RecordingClient, str(log)))
     store.upsert(frame(spark, VALUES, [("k", "9", at(-5)), ("k", "5", at(0)), ("old", "1", None)]))
-    assert sorted(map(json.loads, log.read_text().splitlines())) == [
-        ["store.invalid", 1, "k", "ends", "5", T0 * 10**6],
-        ["store.invalid", 1, "old", "ends", "1", 0],
+    calls = sorted(map(json.loads, log.read_text().splitlines()))
+    assert [call[:-1] for call in calls] == [
+        ["store.invalid", 1, "k", "ends", "5"],
+        ["store.invalid", 1, "old", "ends", "1"],
+    ]
+
+
+def test_the_ranks_sent_to_redis_sort_by_window_then_time_then_write(spark, tmp_path):
+    log = tmp_path / "calls"
+    ascending = [
+        (None, at(9), 9),
+        (at(0), None, 9),
+        (at(0), at(1), None),
+        (at(0), at(1), -(2**63)),
+        (at(0), at(1), 2**63 - 2),
+        (at(0), at(1), 2**63 - 1),
+        (at(0), at(2), 0),
+        (at(5), None, None),
     ]
+    writes = [(str(number), "1", *rank) for number, rank in enumerate(ascending)]
+    store = RedisStore("store.invalid", 1, "ends", partial(RecordingClient, str(log)))
+    store.upsert(frame(spark, f"{VALUES}, written_at timestamp_ntz, write_id bigint", writes))
+    ranks = [call[-1] for call in sorted(map(json.loads, log.read_text().splitlines()))]
+    assert ranks == sorted(set(ranks)) and len(ranks) == len(ascending)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.rows import Landing, at, frame
+from tickpane.sources import tables
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows
 
@@ -58,12 +59,14 @@ def test_one_file_of_a_folder_topic_occupies_all_cores(spark, topic, job_folder)
     assert rows_per_task(FolderTopic(str(topic.path)).read(spark), job_folder) == [cores * [3]]
 
 
-def test_a_table_of_several_files_is_replayed_as_one_batch(spark, tmp_path, job_folder):
+@pytest.mark.parametrize(("at_once", "sizes"), [(False, [1, 1]), (True, [2])])
+def test_a_replay_is_cut_into_bounded_batches(spark, tmp_path, monkeypatch, at_once, sizes):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
     table = Landing(spark, tmp_path / "topic_records.parquet")
     table.arrive((9, "later"))
     table.arrive((0, "earlier"))
-    batches = rows_per_task(TOPIC_RECORDS.replay(spark, str(tmp_path)), job_folder)
-    assert [sum(batch) for batch in batches] == [2]
+    replay = TOPIC_RECORDS.replay(spark, str(tmp_path), at_once=at_once)
+    assert [sum(batch) for batch in rows_per_task(replay, str(tmp_path / "job"))] == sizes
 
 
 def test_a_missing_table_is_not_replayed_as_an_empty_one(spark, tmp_path):
@@ -71,7 +74,7 @@ def test_a_missing_table_is_not_replayed_as_an_empty_one(spark, tmp_path):
         TOPIC_RECORDS.replay(spark, str(tmp_path))
 
 
-def test_a_single_file_is_dealt_out_only_if_that_pays(spark, data_root, small_dir):
-    assert TOPIC_RECORDS.read_spread(spark, small_dir).rdd.getNumPartitions() == 1
-    tasks = TOPIC_RECORDS.read_spread(spark, str(data_root / "sf0.1")).rdd.getNumPartitions()
-    assert tasks >= min(4, spark.sparkContext.defaultParallelism)
+def test_a_single_file_is_dealt_out_only_on_request(spark, small_dir):
+    plain, dealt = (TOPIC_RECORDS.read(spark, small_dir, rebalance) for rebalance in (False, True))
+    tasks = [plain.rdd.getNumPartitions(), dealt.rdd.getNumPartitions()]
+    assert tasks == [1, spark.sparkContext.defaultParallelism]

@@ -1,6 +1,7 @@
 """Cutting the input into batches, with a crash in between, changes no streaming job's result."""
 
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,9 +41,10 @@ def thirds(rows):
 def run_with_crash(spark, tmp_path, odd_rows):
     """Run a job on an odd table in three batches, of which the second has to be repeated."""
 
-    def run(make_job, table=TOPIC_RECORDS):
+    def run(make_job, table=TOPIC_RECORDS, in_order=True):
         landing, folder = Landing(spark, tmp_path / "landing", table), tmp_path / "job"
-        first, second, third = thirds(odd_rows[table])
+        rows = odd_rows[table]
+        first, second, third = thirds(rows if in_order else Random(0).sample(rows, len(rows)))
         landing.land(first)
         landing.land(second)
         make_job(spark, str(folder)).drain(landing.stream())
@@ -70,8 +72,16 @@ def test_metrics(run_with_crash, odd_dir, odd_rows, time_basis, name):
     assert in_two_windows_each / 2 + job.quarantine().count() == len(odd_rows[TOPIC_RECORDS])
 
 
-def test_pair_metrics(run_with_crash, odd_dir):
-    assert_matches_sql(run_with_crash(PairMetricsJob).results(), "pair_metrics_stream", odd_dir)
+def test_metrics_of_records_in_any_order(run_with_crash, odd_dir):
+    settings = JobSettings(time_basis=TimeBasis.ARRIVAL)
+    job = run_with_crash(partial(MetricsJob, settings=settings, printer=None), in_order=False)
+    results = job.results.read().select("metric_key", "window_end", "metric_value")
+    assert_matches_sql(results, "trade_metrics_job", odd_dir)
+
+
+def test_pair_metrics_of_records_in_any_order(run_with_crash, odd_dir):
+    results = run_with_crash(PairMetricsJob, in_order=False).results()
+    assert_matches_sql(results, "pair_metrics_stream", odd_dir)
 
 
 def test_relay(spark, run_with_crash, tmp_path, odd_rows):
@@ -90,7 +100,7 @@ def test_latest_price(run_with_crash, odd_dir):
 
 
 def test_sequences(run_with_crash, odd_dir):
-    status = run_with_crash(SequenceJob).status()
+    status = run_with_crash(SequenceJob, in_order=False).status()
     assert_matches_sql(status, "sequence_completeness_stream", odd_dir)
 
 
@@ -98,8 +108,9 @@ def test_silence(run_with_crash, odd_dir):
     assert_matches_sql(run_with_crash(SilenceJob).alerts.read(), "market_silence_stream", odd_dir)
 
 
-def test_surge(run_with_crash, odd_dir):
-    assert_matches_sql(run_with_crash(SurgeJob).alerts(), "volume_surge_stream", odd_dir)
+def test_surge_of_records_in_any_order(run_with_crash, odd_dir):
+    alerts = run_with_crash(SurgeJob, in_order=False).alerts()
+    assert_matches_sql(alerts, "volume_surge_stream", odd_dir)
 
 
 def test_session_health(run_with_crash, odd_dir):
@@ -117,7 +128,7 @@ def test_store_writes(spark, run_with_crash, tmp_path, odd_dir):
 def test_resume(run_with_crash, odd_dir):
     def resumed(spark, folder):
         job = ResumeJob(spark, folder)
-        job.seek(GROUP_COMMITS.read(spark, odd_dir), TOPIC_RECORDS.read(spark, odd_dir))
+        job.group.seek(GROUP_COMMITS.read(spark, odd_dir), TOPIC_RECORDS.read(spark, odd_dir))
         return job
 
     delivered = run_with_crash(resumed).delivered.read().drop("arrived_at")
@@ -139,3 +150,34 @@ def test_latency_with_either_stream_ahead(spark, tmp_path, odd_rows, odd_dir, ah
     job = LatencyJob(spark, str(folder))
     job.finish(events)
     assert_matches_sql(job.outcomes.read(), "relay_latency_stream", odd_dir)
+
+
+@pytest.fixture
+def frames_as_landed(spark, medium_dir):
+    """The sample frames in three parts. Some land again minutes after their first time."""
+    return thirds(FEED_FRAMES.read(spark, medium_dir).toArrow().to_pylist())
+
+
+def test_latency_of_frames_as_they_landed(spark, tmp_path, medium_dir, frames_as_landed):
+    landing = Landing(spark, tmp_path / "frames", FEED_FRAMES)
+    for frames in (*frames_as_landed, frames_as_landed[0]):
+        landing.land(frames)
+    job = LatencyJob(spark, str(tmp_path / "job"))
+    job.finish(relay_events(landing.stream(), TOPIC_RECORDS.replay(spark, medium_dir)))
+    assert_matches_sql(job.outcomes.read(), "relay_latency_stream", medium_dir)
+
+
+def test_relay_and_metrics_of_frames_as_they_landed(spark, tmp_path, medium_dir, frames_as_landed):
+    landing = Landing(spark, tmp_path / "frames", FEED_FRAMES)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    settings = JobSettings(time_basis=TimeBasis.ARRIVAL)
+    cut, whole = (MetricsJob(spark, f"{tmp_path}/{name}", settings, printer=None) for name in "ab")
+    for frames in frames_as_landed:
+        landing.land(frames)
+        RelayJob(spark, f"{tmp_path}/relay", topic).drain(landing.stream())
+        cut.drain(topic.read(spark))
+    for job in (cut, whole):
+        job.finish(topic.read(spark))
+    assert_rows(cut.results.read(), whole.results.read().collect())
+    assert_rows(cut.quarantine(), whole.quarantine().collect())
+    assert_rows(cut.store.read(), whole.store.read().collect())

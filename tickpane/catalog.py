@@ -32,9 +32,9 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def keeps_tables(job: Job) -> bool:
-    """Whether a job writes tables of its own, and so takes a ``folder`` for them."""
-    return "folder" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    """Whether a job has a parameter, such as the ``folder`` for tables of its own."""
+    return parameter in inspect.signature(job).parameters
 
 
 def _is_job(member: object) -> bool:

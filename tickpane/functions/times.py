@@ -36,9 +36,9 @@ def to_micros(timestamp: Column) -> Column:
     return int_div(timestamp - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
-def to_instant(timestamp: Column) -> Column:
-    """A timestamp as Spark's zoned type, which watermarks require."""
-    return F.timestamp_micros(to_micros(timestamp))
+def utc_now() -> Column:
+    """The time of the query, or on a stream that of the batch."""
+    return from_micros(F.unix_micros(F.current_timestamp()))
 
 
 def to_seconds(timestamp: Column) -> Column:

@@ -27,6 +27,7 @@ from tickpane.operators.windows import Measure, Sliding, count_of, max_of, sum_o
 LONG_WINDOWS = Sliding(size=300, slide=5)
 SHORT_WINDOWS = Sliding(size=10, slide=5)
 MINUTELY_WINDOWS = Sliding(size=300, slide=60)
+SUMMARY_SCHEMA = f"messages bigint, buys bigint, volume_sum {WIDE_INTEGER}, max_price double"
 
 
 def volume_sum(name: str, counted: Column, volume: Column) -> Measure:

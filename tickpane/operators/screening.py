@@ -60,9 +60,10 @@ def screen(
 
 
 def bad_records(records: DataFrame, rule: TradeRule = BTC_USD_BUYS) -> DataFrame:
-    """The records that :func:`screen` has a reason against. Plainly good ones are not decoded."""
+    """The records that :func:`screen` gives a ``reason``. Plainly good ones are not decoded."""
     doubtful = records.where(~payload_is_regular())
-    return screen(doubtful, rule=rule).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    bad = screen(doubtful, rule=rule).where("reason IS NOT NULL")
+    return bad.select(*records.columns, "reason")
 
 
 def is_accepted(reason: Column, policy: BadRecordPolicy) -> Column:

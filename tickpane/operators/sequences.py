@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpane.operators.running import running_sum, with_preceding
-
 _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
 
@@ -47,35 +45,25 @@ def short_runs(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     return words.select(*keys, F.inline(runs))
 
 
-def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The ranges ``first_missing..last_missing`` between a key's non-negative numbers."""
-    spans = short_runs(presence_words(rows, keys, number), keys)
-    gaps = []
+def runs_with_predecessors(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The :func:`short_runs` of non-negative numbers, with the ``previous`` number of their key.
+
+    A run that is first in its block asks again in the next larger block, on that block's behalf.
+    """
+    firsts = short_runs(presence_words(rows, keys, number), keys).withColumn("reach", F.col("high"))
+    answered = []
     for shift in BLOCK_SHIFTS:
-        spans = spans.withColumn("_block", F.shiftright("low", shift))
-        previous = F.lag("high").over(Window.partitionBy("_block", *keys).orderBy("low"))
-        between = spans.select(
-            *keys, (previous + 1).alias("first_missing"), (F.col("low") - 1).alias("last_missing")
-        )
-        gaps.append(between.where(F.col("first_missing") <= F.col("last_missing")))
-        spans = spans.groupBy("_block", *keys).agg(
-            F.min("low").alias("low"), F.max("high").alias("high")
+        firsts = firsts.withColumn("_block", F.shiftright("low", shift))
+        previous = F.lag("reach").over(Window.partitionBy("_block", *keys).orderBy("low"))
+        asked = firsts.select(*keys, "low", "high", previous.alias("previous"))
+        answered.append(asked.where("previous IS NOT NULL"))
+        firsts = firsts.groupBy("_block", *keys).agg(
+            F.min("low").alias("low"), F.min("high").alias("high"), F.max("reach").alias("reach")
         )
-    return reduce(DataFrame.union, gaps)
+    return reduce(DataFrame.union, answered).union(firsts.select(*keys, "low", "high", F.lit(None)))
 
 
-def run_edges(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each run as two edges: ``step`` 1 just below its first number and -1 at its last."""
-    opening = F.struct((F.col("low") - 1).alias("edge"), F.lit(1).alias("step"))
-    closing = F.struct(F.col("high").alias("edge"), F.lit(-1).alias("step"))
-    return runs.select(*keys, F.inline(F.array(opening, closing)))
-
-
-def merge_edges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The edges of the union of runs that may touch or overlap: two per unbroken run."""
-    step = F.col("step")
-    net = edges.groupBy(*keys, "edge").agg(F.sum(step).alias("step")).where(step != 0)
-    covered = with_preceding(net, keys, ["edge"], depth=running_sum(step))
-    return covered.where((F.col("depth") == 0) | (F.col("depth") + step == 0)).select(
-        *keys, "edge", F.signum(step).cast("int").alias("step")
-    )
+def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The ranges ``first_missing..last_missing`` between a key's non-negative numbers."""
+    runs = runs_with_predecessors(rows, keys, number).where("previous < low - 1")
+    return runs.selectExpr(*keys, "previous + 1 AS first_missing", "low - 1 AS last_missing")

@@ -37,6 +37,14 @@ class Sliding:
         return second - second % self.slide + self.size
 
 
+@dataclass(frozen=True, eq=False)
+class SlidingByKey:
+    """Like :class:`Sliding`, but with size and slide given by the keys of an aggregation."""
+
+    size: Column
+    slide: Column
+
+
 @dataclass(frozen=True, eq=False)
 class Measure:
     """An aggregate that can be computed on parts of a window and merged afterwards."""
@@ -125,7 +133,10 @@ def into_panes(
 
 
 def aggregate_panes(
-    panes: DataFrame, windows: Sliding, aggregates: Sequence[Column], keys: Sequence[str] = ()
+    panes: DataFrame,
+    windows: Sliding | SlidingByKey,
+    aggregates: Sequence[Column],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Any aggregates per key and ``window_end``, over rows that are unique by key and ``pane``.
 
@@ -142,7 +153,7 @@ def aggregate_panes(
     return _per_window(own, aggregates, ["_block", *keys]).drop("_block")
 
 
-def _into_windows(rows: DataFrame, second: Column, windows: Sliding) -> DataFrame:
+def _into_windows(rows: DataFrame, second: Column, windows: Sliding | SlidingByKey) -> DataFrame:
     ends = window_ends(second, windows.size, windows.slide)
     return rows.withColumn("window_end", F.explode(ends))
 

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpane.functions.times import is_plausible, utc_date
 from tickpane.functions.trades import TRADE_IDENTITY, all_present, is_trade
 from tickpane.operators.decode import decode
-from tickpane.operators.ranking import aggregate_ranked
-from tickpane.sinks.table import KeyedTable, VersionedTable
+from tickpane.operators.ranking import aggregate_ranked, greatest_per_key
+from tickpane.sinks.table import VersionedTable
 from tickpane.sources.tables import TOPIC_RECORDS, TRADE_HISTORY
 from tickpane.storage import materialize, scratch_folder
 
 _TRADE_COLUMNS = (*TRADE_IDENTITY, "flags", "ts", "qty", "price", "total", "rts")
 _TRADE_SCHEMA = (
     "market string, fsym string, tsym string, trade_id string, flags string, ts bigint, "
-    "qty double, price double, total double, rts bigint, origin string, source_id bigint"
+    "qty double, price double, total double, rts bigint, origin string, source_id bigint, "
+    "day string"
 )
+_UNIDENTIFIED = "unidentified-"
 
 
 class TradeTable:
@@ -22,41 +25,64 @@ class TradeTable:
 
     Among versions received in the same second, origin ``topic`` outranks ``history``, and then
     the later record or row wins. Trades that lack part of their identity cannot be matched with
-    others; they are kept in :attr:`unidentified`. Merging is atomic and can be repeated.
+    others; they are kept apart, in :meth:`unidentified`. Merging is atomic and can be repeated.
+
+    Trades are stored by day of receipt, and a merge rewrites only the days that gain a trade or
+    hold an earlier version of one. Of all other days it reads nothing but the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        source = ("origin", "source_id")
-        self.trades = KeyedTable(
-            spark, f"{path}/trades", _TRADE_SCHEMA, key=TRADE_IDENTITY, rank=("rts", *source)
-        )
-        self.unidentified = KeyedTable(
-            spark, f"{path}/unidentified", _TRADE_SCHEMA, key=source, rank=("rts",)
-        )
+        self._table = VersionedTable(spark, path, _TRADE_SCHEMA, "day")
 
     def merge_history(self, history: DataFrame) -> None:
         """Merge in the trades among archive rows."""
-        self._merge(self._versions(history, "history", "row_id"))
+        self._merge(_versions(history, "history", "row_id"))
 
     def merge_records(self, records: DataFrame) -> None:
         """Decode topic records and merge in their trades."""
-        decoded = decode(records, *_TRADE_COLUMNS)
-        self._merge(materialize(self._versions(decoded, "topic", "record_id")))
+        self._merge(_versions(decode(records, *_TRADE_COLUMNS), "topic", "record_id"))
 
     def read(self) -> DataFrame:
         """The current trades and where each came from."""
-        return self.trades.read().drop("source_id")
+        return self._read(unidentified=False).drop("source_id")
+
+    def unidentified(self) -> DataFrame:
+        """The trades without a full identity, each with the record or row that it came from."""
+        return self._read(unidentified=True)
 
-    @staticmethod
-    def _versions(messages: DataFrame, origin: str, id_column: str) -> DataFrame:
-        return messages.where(is_trade()).select(
-            *_TRADE_COLUMNS, F.lit(origin).alias("origin"), F.col(id_column).alias("source_id")
-        )
+    def _read(self, unidentified: bool) -> DataFrame:
+        days = self._table.version().partitions()
+        chosen = [day for day in days if day.startswith(_UNIDENTIFIED) == unidentified]
+        return self._table.read(partitions=chosen).drop("day")
 
     def _merge(self, versions: DataFrame) -> None:
-        is_identified = all_present(*TRADE_IDENTITY)
-        self.unidentified.upsert(versions.where(~is_identified))
-        self.trades.upsert(versions.where(is_identified))
+        merged, days = _latest(versions), []
+        if self._table.version().folders:
+            new = materialize(merged)
+            superseded = self._table.read().join(new, [*TRADE_IDENTITY], "left_semi")
+            touched = new.select("day").union(superseded.select("day")).distinct()
+            days = [row.day for row in touched.collect()]
+            merged = _latest(new.unionByName(self._table.read(partitions=days)))
+        self._table.replace(merged.hint("rebalance", "day"), partitions=days)
+
+
+def _versions(messages: DataFrame, origin: str, id_column: str) -> DataFrame:
+    rts = F.col("rts")
+    day = F.when(is_plausible(rts), utc_date(rts).cast("string")).otherwise("undated")
+    side = F.when(all_present(*TRADE_IDENTITY), "").otherwise(_UNIDENTIFIED)
+    return messages.where(is_trade()).select(
+        *_TRADE_COLUMNS,
+        F.lit(origin).alias("origin"),
+        F.col(id_column).alias("source_id"),
+        F.concat(side, day).alias("day"),
+    )
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    source = F.when(~all_present(*TRADE_IDENTITY), F.concat("origin", "source_id"))
+    keyed = versions.withColumn("_source", source)
+    rank = ["rts", "origin", "source_id"]
+    return greatest_per_key(keyed, [*TRADE_IDENTITY, "_source"], rank).drop("_source")
 
 
 def first_copies(history: DataFrame) -> DataFrame:
@@ -84,12 +110,13 @@ def write_deduplicated(history: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def trade_history_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def trade_history_merge(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = False
+) -> DataFrame:
     """Build a trade table from the archive, then bring it up to date from the topic."""
     table = TradeTable(spark, folder or scratch_folder(spark))
     table.merge_history(TRADE_HISTORY.read(spark, data_dir))
-    table.merge_records(TOPIC_RECORDS.read_spread(spark, data_dir))
-    table.trades.compact()
+    table.merge_records(TOPIC_RECORDS.read(spark, data_dir, rebalance))
     return table.read()
 
 

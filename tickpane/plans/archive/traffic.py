@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickpane.functions.times import is_plausible, utc_date
 from tickpane.functions.trades import INSTRUMENT, TRADE_IDENTITY, all_present
 from tickpane.operators.screening import instrument_trades
+from tickpane.sinks.log import write_run
 from tickpane.sources.tables import TRADE_HISTORY
-from tickpane.storage import scratch_folder, write_new
+from tickpane.storage import scratch_folder
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -77,7 +78,7 @@ def distinct_trades_estimate(
 ) -> DataFrame:
     """Store a sketch per market and day, and estimate distinct trades at every level from them."""
     sketches = identity_sketches(TRADE_HISTORY.read(spark, data_dir))
-    return distinct_trade_totals(write_new(sketches, folder or scratch_folder(spark)))
+    return distinct_trade_totals(write_run(sketches, folder or scratch_folder(spark)))
 
 
 def heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

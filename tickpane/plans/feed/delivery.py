@@ -120,6 +120,8 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_load(TOPIC_RECORDS.read(spark, data_dir))
 
 
-def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_allowance_report(
+    spark: SparkSession, data_dir: str, rebalance: bool = False
+) -> DataFrame:
     """Show what each choice of waiting time would cost in late trades."""
-    return late_shares(TOPIC_RECORDS.read_spread(spark, data_dir))
+    return late_shares(TOPIC_RECORDS.read(spark, data_dir, rebalance))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.functions.json_indent import indented, indented_flat
-from tickpane.functions.payloads import payload_is_json, payload_is_regular
 from tickpane.functions.times import from_micros, instant_micros
 from tickpane.functions.trades import BTC_USD_BUYS, INSTRUMENT, TradeRule, is_trade
 from tickpane.operators.decode import FIELDS, decode
+from tickpane.operators.echo import with_echo
 from tickpane.operators.joins import lookup_join
 from tickpane.operators.screening import (
     QUARANTINE_COLUMNS,
@@ -16,8 +15,9 @@ from tickpane.operators.screening import (
     is_accepted,
     screen,
 )
+from tickpane.sinks.log import write_run
 from tickpane.sources.tables import FEED_FRAMES, TOPIC_RECORDS
-from tickpane.storage import materialize, scratch_folder, write_new
+from tickpane.storage import materialize, scratch_folder
 
 
 class TopicRefused(ValueError):
@@ -53,7 +53,7 @@ def admit_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Sort topic records into an accepted table and a quarantine, and return both as stored.
 
-    One pass writes ``<path>/verdict=accepted`` and ``<path>/verdict=quarantined/reason=...``, so
+    One pass writes the run's ``verdict=accepted`` and ``verdict=quarantined/reason=...``, so
     a record cannot land in both or in neither. Under ``IGNORE`` bad records are not kept; under
     ``FAIL`` the first one ends the job with its address, and nothing is written.
     """
@@ -63,7 +63,7 @@ def admit_records(
         screened = screened.where(is_accepted(reason, policy))
     verdict = F.when(reason.isNull(), "accepted").otherwise("quarantined")
     judged = screened.select(*records.columns, reason, verdict.alias("verdict"))
-    stored = write_new(judged, path, "verdict", "reason")
+    stored = write_run(judged, path, "verdict", "reason")
     return (
         stored.where(F.col("verdict") == "accepted").select(*records.columns),
         stored.where(F.col("verdict") == "quarantined").select(*QUARANTINE_COLUMNS),
@@ -94,39 +94,23 @@ def gate_report(records: DataFrame, bad: DataFrame) -> DataFrame:
 
 
 def echo_log(frames: DataFrame) -> DataFrame:
-    """Each frame once for reading: valid JSON with indentation, other text as it came.
-
-    Only valid JSON that departs from the feed's usual layout is sent to Python.
-    """
-    payload, regular = F.col("payload"), F.col("is_regular")
-    echo = F.coalesce(
-        F.when(regular, indented_flat(payload)),
-        indented(F.when(F.col("is_json") & ~regular, payload)),
-        payload,
-    )
-    return (
-        frames.select("frame_id", payload)
-        .distinct()
-        .withColumn("is_regular", payload_is_regular())
-        .withColumn("is_json", regular | payload_is_json())
-        .select("frame_id", "is_json", echo.alias("echo"))
-        .withColumn("line_count", F.size(F.split("echo", "\n")).cast("bigint"))
-    )
+    """Each frame once for reading: valid JSON with indentation, other text as it came."""
+    return with_echo(frames.select("frame_id", "payload").distinct()).drop("payload")
 
 
 def decode_trade_messages(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = False
 ) -> DataFrame:
     """Write the topic's trades to a typed table with microsecond trade and receive times."""
-    trades = typed_trades(TOPIC_RECORDS.read_spread(spark, data_dir))
-    return write_new(trades, folder or scratch_folder(spark))
+    trades = typed_trades(TOPIC_RECORDS.read(spark, data_dir, rebalance))
+    return write_run(trades, folder or scratch_folder(spark))
 
 
 def bad_record_quarantine(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = False
 ) -> DataFrame:
     """Set aside the records that the metrics cannot interpret, with address and reason."""
-    records = TOPIC_RECORDS.read_spread(spark, data_dir)
+    records = TOPIC_RECORDS.read(spark, data_dir, rebalance)
     _, quarantined = admit_records(records, folder or scratch_folder(spark))
     return quarantined
 
@@ -136,6 +120,7 @@ def bad_record_gate(
     data_dir: str,
     folder: str | None = None,
     policy: BadRecordPolicy = BadRecordPolicy.QUARANTINE,
+    rebalance: bool = False,
 ) -> DataFrame:
     """Report which partitions are free of bad records, and how far the others can be read.
 
@@ -144,9 +129,9 @@ def bad_record_gate(
     and carries the report.
     """
     policy = BadRecordPolicy(policy)
-    bad = bad_records(TOPIC_RECORDS.read_spread(spark, data_dir))
+    bad = bad_records(TOPIC_RECORDS.read(spark, data_dir, rebalance))
     if policy is BadRecordPolicy.QUARANTINE:
-        bad = write_new(bad, folder or scratch_folder(spark))
+        bad = write_run(bad, folder or scratch_folder(spark))
     report = gate_report(TOPIC_RECORDS.read(spark, data_dir), bad)
     if policy is BadRecordPolicy.FAIL:
         report = materialize(report)
@@ -161,4 +146,4 @@ def payload_validate_echo(
 ) -> DataFrame:
     """Write a readable log of the landed frames, valid and invalid ones to separate folders."""
     log = echo_log(FEED_FRAMES.read(spark, data_dir))
-    return write_new(log, folder or scratch_folder(spark), "is_json")
+    return write_run(log, folder or scratch_folder(spark), "is_json")

@@ -111,20 +111,20 @@ def subscribed_volume(
     ).select("market", "window_end", "buys", avg_volume().alias("avg_volume"))
 
 
-def _frames_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return FEED_FRAMES.read_spread(spark, data_dir), FEED_REQUESTS.read(spark, data_dir)
-
-
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the landed frames that their connection had asked for."""
     return subscribed_frames(FEED_FRAMES.read(spark, data_dir), FEED_REQUESTS.read(spark, data_dir))
 
 
-def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_coverage(spark: SparkSession, data_dir: str, rebalance: bool = False) -> DataFrame:
     """Find misspelt and idle subscriptions, and channels that arrive unasked."""
-    return channel_coverage(*_frames_and_requests(spark, data_dir))
+    frames = FEED_FRAMES.read(spark, data_dir, rebalance)
+    return channel_coverage(frames, FEED_REQUESTS.read(spark, data_dir))
 
 
-def subscribed_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscribed_market_metrics(
+    spark: SparkSession, data_dir: str, rebalance: bool = False
+) -> DataFrame:
     """Compute each market's five-minute BTC-USD buy volume straight from the landed frames."""
-    return subscribed_volume(*_frames_and_requests(spark, data_dir))
+    frames = FEED_FRAMES.read(spark, data_dir, rebalance)
+    return subscribed_volume(frames, FEED_REQUESTS.read(spark, data_dir))

@@ -31,9 +31,8 @@ class DateRange:
         if self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
-    def condition(self, column: str) -> str:
-        """An SQL condition that holds where a date column lies in the range."""
-        return f"{column} BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
 
 
 class Backfill:
@@ -41,7 +40,7 @@ class Backfill:
 
     def __init__(self, spark: SparkSession, path: str, settings: MetricSettings = MetricSettings()):
         self._settings = settings
-        self.results = VersionedTable(spark, f"{path}/results", _RESULT_SCHEMA, ["window_date"])
+        self.results = VersionedTable(spark, f"{path}/results", _RESULT_SCHEMA, "window_date")
         self.skipped = KeyedTable(
             spark, f"{path}/skipped", QUARANTINE_SCHEMA, key=["record_id"], rank=["reason"]
         )
@@ -79,8 +78,12 @@ class Backfill:
             )
             for metric in settings.metrics()
         ]
-        in_range = dates.condition("window_date")
-        self.results.replace(reduce(DataFrame.union, per_metric).where(in_range), where=in_range)
+        in_range = f"window_date BETWEEN DATE '{dates.first}' AND DATE '{dates.last}'"
+        stored = self.results.version().partitions()
+        self.results.replace(
+            reduce(DataFrame.union, per_metric).where(in_range),
+            partitions=[day for day in stored if date.fromisoformat(day) in dates],
+        )
 
 
 def trade_metrics_backfill(
@@ -89,8 +92,9 @@ def trade_metrics_backfill(
     folder: str | None = None,
     settings: MetricSettings = MetricSettings(),
     dates: DateRange = DateRange(),
+    rebalance: bool = False,
 ) -> DataFrame:
     """Recompute both metrics by trade time from the stored topic, into a table by date."""
     backfill = Backfill(spark, folder or scratch_folder(spark), settings)
-    backfill.run(TOPIC_RECORDS.read_spread(spark, data_dir), dates)
+    backfill.run(TOPIC_RECORDS.read(spark, data_dir, rebalance), dates)
     return backfill.results.read().drop("window_date")

@@ -4,9 +4,6 @@ The archive is scanned twice however many metrics there are: once for the second
 feed was alive, and once for the trades that some metric counts.
 """
 
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +19,15 @@ from tickpane.functions.times import from_seconds, is_plausible
 from tickpane.functions.trades import is_trade
 from tickpane.operators.decode import AMOUNT_COLUMNS
 from tickpane.operators.metrics import LONG_WINDOWS, SHORT_WINDOWS
-from tickpane.operators.windows import window_ends
+from tickpane.operators.ranges import explode_range
+from tickpane.operators.sequences import runs_with_predecessors
+from tickpane.operators.windows import SlidingByKey, aggregate_panes
+from tickpane.sinks.log import write_run
 from tickpane.sources.tables import METRIC_SPECS, TRADE_HISTORY
-from tickpane.storage import scratch_folder, write_new
+from tickpane.storage import scratch_folder
 
 _SHAPE = ("window_s", "slide_s")
 _SELECTOR = ("fsym", "tsym", "flags")
-_SHAPES_PER_BRANCH = 256
 
 
 def resolve_specs(specs: DataFrame) -> DataFrame:
@@ -49,34 +48,35 @@ def resolve_specs(specs: DataFrame) -> DataFrame:
     return specs.withColumns(filled).withColumn("reason", reason)
 
 
+def _windows() -> SlidingByKey:
+    return SlidingByKey(*(F.col(name).cast("bigint") for name in _SHAPE))
+
+
 def _pane_start() -> Column:
     """The latest window start or end at or before ``rts``: seconds sharing it share all windows."""
-    rts, size, slide = F.col("rts"), F.col("window_s"), F.col("slide_s")
+    rts, size, slide = F.col("rts"), _windows().size, _windows().slide
     return F.greatest(floor_to(rts, slide), floor_to(rts - size, slide) + size).alias("pane")
 
 
-def _into_windows(panes: DataFrame) -> DataFrame:
-    ends = window_ends(F.col("pane"), F.col("window_s"), F.col("slide_s"))
-    return panes.withColumn("window_end", F.explode(ends))
-
-
 def _occupied_windows(received: DataFrame, specs: DataFrame) -> DataFrame:
-    """For each window shape in use, the windows that hold any message.
+    """For each spec, the windows that hold any message.
 
-    The shapes become constants of the plan, a limited number per branch; all branches share one
-    scan and shuffle of the seconds.
+    Every spec reports on every unbroken run of live seconds; the runs are dealt into lanes, each of
+    which gets a copy of the specs. A run yields only the windows that no earlier one has, so each
+    window is made once, however much longer than its slide it is.
     """
-    seconds = received.select("rts").distinct()
-    shapes = [list(shape) for shape in specs.select(*_SHAPE).distinct().toLocalIterator()]
-    branches = [
-        seconds.withColumn("shape", F.explode(F.lit(list(group)).cast("array<array<int>>")))
-        for group in list(batched(shapes, _SHAPES_PER_BRANCH)) or [()]
-    ]
-    shaped = reduce(DataFrame.union, branches).withColumns(
-        {name: F.col("shape")[index] for index, name in enumerate(_SHAPE)}
+    lanes = received.sparkSession.sparkContext.defaultParallelism
+    runs = runs_with_predecessors(received, [], "rts").withColumn("lane", F.pmod("low", lanes))
+    copies = specs.select(
+        "spec_id", "metric_key", *_SHAPE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    )
+    size, slide = _windows().size, _windows().slide
+    first = floor_to(F.greatest(F.col("low") - size, "previous"), slide) + slide + size
+    last = floor_to(F.col("high"), slide) + size
+    paired = runs.join(copies.withColumnRenamed("col", "lane"), "lane")
+    return explode_range(paired, "window_end", first, last, slide).select(
+        "spec_id", "metric_key", from_seconds(F.col("window_end")).alias("window_end")
     )
-    panes = shaped.select(*_SHAPE, _pane_start()).distinct()
-    return _into_windows(panes).select(*_SHAPE, "window_end").distinct()
 
 
 def _selector(*settings: str) -> Column:
@@ -108,12 +108,8 @@ def _matched_values(received: DataFrame, specs: DataFrame) -> DataFrame:
     )
     mean = truncated_mean(F.sum("whole_sum"), F.sum("trades")).cast("double")
     value = F.when(F.col("stat_name") == "avg", mean).otherwise(F.max("greatest"))
-    return (
-        _into_windows(panes)
-        .groupBy("spec_id", "stat_name", "window_end")
-        .agg(value.alias("metric_value"))
-        .drop("stat_name")
-    )
+    values = aggregate_panes(panes, _windows(), [value.alias("metric_value")], settings)
+    return values.select("spec_id", "window_end", "metric_value")
 
 
 def metrics_by_spec(history: DataFrame, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,14 +122,9 @@ def metrics_by_spec(history: DataFrame, specs: DataFrame) -> tuple[DataFrame, Da
     received = history.where(is_plausible(F.col("rts")))
     values = (
         _occupied_windows(received, runnable)
-        .join(runnable.select("spec_id", "metric_key", *_SHAPE), list(_SHAPE))
         .join(_matched_values(received, runnable), ["spec_id", "window_end"], "left")
-        .select(
-            "spec_id",
-            "metric_key",
-            from_seconds(F.col("window_end")).alias("window_end"),
-            F.zeroifnull("metric_value").alias("metric_value"),
-        )
+        .withColumn("metric_value", F.zeroifnull("metric_value"))
+        .select("spec_id", "metric_key", "window_end", "metric_value")
     )
     return values, resolved.where(F.col("reason").isNotNull())
 
@@ -143,5 +134,5 @@ def configured_metrics(spark: SparkSession, data_dir: str, folder: str | None =
     values, skipped = metrics_by_spec(
         TRADE_HISTORY.read(spark, data_dir), METRIC_SPECS.read(spark, data_dir)
     )
-    write_new(skipped, folder or scratch_folder(spark))
+    write_run(skipped, folder or scratch_folder(spark))
     return values

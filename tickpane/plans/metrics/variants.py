@@ -22,8 +22,9 @@ from tickpane.functions.trades import (
 )
 from tickpane.operators.metrics import LONG_WINDOWS, MINUTELY_WINDOWS, archive_summary, avg_volume
 from tickpane.operators.windows import Sliding, count_of, merge_windows, sum_of
+from tickpane.sinks.log import write_run
 from tickpane.sources.tables import TRADE_HISTORY
-from tickpane.storage import scratch_folder, write_new
+from tickpane.storage import scratch_folder
 
 CHART_GRAINS_S = (5, MINUTE, 5 * MINUTE, HOUR, DAY)
 
@@ -142,4 +143,4 @@ def window_summary_rollup(
 ) -> DataFrame:
     """Store BTC-USD buy summaries by grain, from five seconds to a day, for zoomable charts."""
     summaries = period_summaries(TRADE_HISTORY.read(spark, data_dir))
-    return write_new(summaries, folder or scratch_folder(spark), "grain_s")
+    return write_run(summaries, folder or scratch_folder(spark), "grain_s")

@@ -1,14 +1,16 @@
-"""Printing results as they close."""
+"""Printing a stream's lines, so that a restart goes on after the last line that was printed."""
 
-import math
 from collections.abc import Callable
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpane.storage import Folder
+
 Printer = Callable[[str], None]
 
-_LINES_PER_FETCH = 200_000
+_LINES_PER_MARK = 10_000
 
 
 def print_at_once(line: str) -> None:
@@ -21,13 +23,38 @@ def result_line(key: Column, value_text: Column) -> Column:
     return F.format_string("(%s,%s)", key, value_text)
 
 
-def print_results(results: DataFrame, count: int, printer: Printer) -> None:
-    """Pass the ``line`` of each of ``count`` results to the printer, oldest window first.
+class Console:
+    """Passes lines to a printer, and marks in a folder how far it has come.
 
-    There is one line per metric and slide, so the output grows with time but not with traffic.
-    After a long catch-up the lines are fetched in portions of bounded size.
+    An error or a stop repeats no line. Only if the process is killed while it prints do the lines
+    since the last mark come again, because standard output cannot be written atomically.
     """
-    portions = results.repartitionByRange(math.ceil(count / _LINES_PER_FETCH), "window_end")
-    lines = portions.sortWithinPartitions("window_end", "metric_key").select("line")
-    for row in lines.toLocalIterator():
-        printer(row.line)
+
+    def __init__(self, spark: SparkSession, path: str, printer: Printer):
+        self._marks = Folder(spark, path)
+        self._printer = printer
+        self._own_mark: str | None = None
+
+    def print_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Print the one column of a batch, which must be sorted the same way at every attempt.
+
+        Lines are fetched a partition at a time.
+        """
+        marks = (tuple(map(int, name.split("-"))) for name in self._marks.names("[0-9]*"))
+        last_batch, marked = max(marks, default=(batch_id, 0))
+        printed = marked = marked if last_batch == batch_id else 0
+        try:
+            for (line,) in islice(lines.toLocalIterator(), marked, None):
+                self._printer(line)
+                printed += 1
+                if printed - marked == _LINES_PER_MARK:
+                    self._mark(batch_id, marked := printed)
+        finally:
+            if printed > marked:
+                self._mark(batch_id, printed)
+
+    def _mark(self, batch_id: int, printed: int) -> None:
+        earlier, self._own_mark = self._own_mark, f"{batch_id}-{printed}"
+        self._marks.publish_text(self._own_mark, "")
+        if earlier:
+            self._marks.remove(earlier)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.times import to_micros
@@ -60,17 +60,23 @@ class TableStore:
         return self._table.read().drop("written_at")
 
 
-# Runs atomically in the server. KEYS: the metric, and the hash of window ends. ARGV: the value,
-# and its window end in epoch microseconds.
+# Runs atomically in the server. KEYS: the metric, and the hash of ranks. ARGV: the value, and its
+# rank as digits of a fixed length, which compare as text where Lua's numbers would round.
 _SET_UNLESS_OLDER = """
 local stored = redis.call('HGET', KEYS[2], KEYS[1])
-if not stored or tonumber(stored) <= tonumber(ARGV[2]) then
+if not stored or stored <= ARGV[2] then
     redis.call('SET', KEYS[1], ARGV[1])
     redis.call('HSET', KEYS[2], KEYS[1], ARGV[2])
 end
 """
 
 
+def _sortable_digits(number: Column) -> Column:
+    """Twenty digits that sort as 64-bit integers do, with null first."""
+    positive = number.cast("decimal(20,0)") + (2**63 - 1) + 2
+    return F.lpad(F.zeroifnull(positive).cast("string"), 20, "0")
+
+
 def _connect_to_redis(host: str, port: int) -> Any:
     try:
         import redis
@@ -85,16 +91,17 @@ class RedisStore:
 
     host: str = "127.0.0.1"
     port: int = 6379
-    window_ends_key: str = "tickpane:window-ends"
+    ranks_key: str = "tickpane:ranks"
     connect: Callable[[str, int], Any] = _connect_to_redis
 
     def upsert(self, values: DataFrame) -> None:
         """Send each key's newest value from the executors. Retried tasks do no harm."""
-        window_end = F.zeroifnull(to_micros(F.col("window_end")))
-        writes = _newest(values).select("metric_key", "metric_value", window_end)
+        times = (to_micros(F.col(name)) for name in ("window_end", "written_at"))
+        rank = F.concat(*map(_sortable_digits, (*times, F.col("write_id"))))
+        writes = _newest(values).select("metric_key", "metric_value", rank)
         writes.foreachPartition(self._send)
 
     def _send(self, rows: Iterator[Row]) -> None:
         with self.connect(self.host, self.port) as client:
-            for key, value, window_end in rows:
-                client.eval(_SET_UNLESS_OLDER, 2, key, self.window_ends_key, value, window_end)
+            for key, value, rank in rows:
+                client.eval(_SET_UNLESS_OLDER, 2, key, self.ranks_key, value, rank)

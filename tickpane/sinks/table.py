@@ -1,141 +1,123 @@
-"""Parquet tables whose writes are all-or-nothing and can be repeated safely.
+"""Parquet tables that are changed in place, by writes that are all-or-nothing and can be repeated.
 
 Overwriting a Parquet folder destroys the old rows before the new ones are complete. Here each
-write goes to a new folder and becomes visible through one small version file, written last::
+write goes to a new folder, and one small file, written last, lists the folders that are current::
 
     <table>/_versions/000000000007.json
-    <table>/000000000007-<unique>/*.parquet
+    <table>/000000000007-<unique>/[part=<value>/]*.parquet
 
 A job that stops halfway leaves the table as it was. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickpane.operators.ranking import greatest_per_key
-from tickpane.storage import Folder
+from tickpane.sinks.log import conformed
+from tickpane.storage import Folder, write_parquet
 
-_ALL_ROWS = "true"
-_NO_ROWS = "false"
 
+class Version(NamedTuple):
+    """The folders that make up a table, and small values that its job saved along with them."""
 
-class _Write(NamedTuple):
-    version: int
-    folder: str
-    replaces: str
+    number: int
+    folders: list[str]
+    notes: dict[str, Any]
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {folder.partition("=")[2] for folder in self.folders}
 
-def _version_file(version: int) -> str:
-    return f"{version:012d}.json"
+    def folders_of(self, partitions: Iterable | None) -> list[str]:
+        """The folders of some partitions, or with ``None`` all folders."""
+        wanted = self.partitions() if partitions is None else set(map(str, partitions))
+        return [folder for folder in self.folders if folder.partition("=")[2] in wanted]
 
 
 class VersionedTable:
-    """A table that is appended to or replaced, one numbered version at a time.
+    """A table that is changed one numbered version at a time, as a whole or by partition.
 
     Streaming jobs pass their batch id as the version, which makes a replayed batch a no-op.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = ""):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
+        self._partition = {"part": F.col(partition_by)} if partition_by else {}
         self._data = Folder(spark, path)
         self._log = Folder(spark, f"{path}/_versions")
-        self._own_writes: list[_Write] = []
-
-    def versions(self) -> list[int]:
-        """The numbers of the completed writes, oldest first."""
-        return [int(name.removesuffix(".json")) for name in self._log.names("*.json")]
-
-    def has_version(self, version: int) -> bool:
-        """Whether the write of this number is complete."""
-        return self._log.has(_version_file(version))
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows."""
-        self._write(rows, version, _NO_ROWS)
-
-    def replace(self, rows: DataFrame, version: int | None = None, where: str = _ALL_ROWS) -> None:
-        """Put rows in place of those that meet an SQL condition, by default all."""
-        self._write(rows, version, where)
-        self._discard_own_stale_writes()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        superseded = _NO_ROWS
-        folders = []
-        for write in self._live_writes(before):
-            folders.append((superseded, f"{self._data.path}/{write.folder}"))
-            if write.replaces != _NO_ROWS:
-                superseded = f"{superseded} OR ({write.replaces})"
-        parts = [
-            self._scan([path for _, path in group]).where(f"({condition}) IS NOT TRUE")
-            for condition, group in groupby(folders, key=lambda folder: folder[0])
-        ]
-        return reduce(DataFrame.union, parts) if parts else self._empty()
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one write brought."""
-        return self._scan([f"{self._data.path}/{self._logged_write(version).folder}"])
-
-    def append_count(self) -> int:
-        """How many appends there have been since the table was last replaced in full."""
-        return sum(write.replaces == _NO_ROWS for write in self._live_writes())
-
-    def _logged_write(self, version: int) -> _Write:
-        return _Write(**json.loads(self._log.read_text(_version_file(version))))
-
-    def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The writes back to the latest full replacement, newest first."""
-        writes = []
-        for version in reversed(self.versions()):
-            if before is None or version < before:
-                writes.append(self._logged_write(version))
-                if writes[-1].replaces == _ALL_ROWS:
-                    break
-        return writes
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        # Spark discovers partition folders below one root at a time.
-        roots = [[path] for path in paths] if self._partition_by else [paths]
-        scans = [self._spark.read.schema(self._schema).parquet(*root) for root in roots]
-        return reduce(DataFrame.union, [scan.select(*self._schema.names) for scan in scans])
-
-    def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self._spark.range(0).select(*nulls).where(_NO_ROWS)
-
-    def _write(self, rows: DataFrame, version: int | None, replaces: str) -> None:
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        elif self.has_version(version):
-            return
-        write = _Write(version, f"{version:012d}-{uuid.uuid4().hex}", replaces)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.write.partitionBy(*self._partition_by).parquet(f"{self._data.path}/{write.folder}")
-        self._log.publish_text(_version_file(version), json.dumps(write._asdict()))
-        self._own_writes.append(write)
+        self._own: set[str] = set()
+
+    def version(self, before: int | None = None) -> Version:
+        """The current version, or the one before the given number; -1 if there is none."""
+        numbers = (int(name.removesuffix(".json")) for name in self._log.names("*.json"))
+        number = max((each for each in numbers if before is None or each < before), default=-1)
+        if number < 0:
+            return Version(number, [], {})
+        return Version(*json.loads(self._log.read_text(f"{number:012d}.json")))
+
+    def read(self, before: int | None = None, partitions: Iterable | None = None) -> DataFrame:
+        """The rows, or those of some partitions: now, or as they were before a version."""
+        return self._scan(self.version(before).folders_of(partitions))
 
-    def _discard_own_stale_writes(self) -> None:
-        """Free what this object wrote and has since replaced twice.
+    def append(self, rows: DataFrame | None, version: int | None = None, **notes: Any) -> None:
+        """Add rows, notes or both."""
+        self.replace(rows, version, partitions=(), **notes)
 
-        The state before the latest replacement stays, for running readers and replayed batches.
+    def replace(
+        self,
+        rows: DataFrame | None,
+        version: int | None = None,
+        partitions: Iterable | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Put rows in place of some partitions, by default of all.
+
+        ``check`` sees the rows as they were written, and can refuse them by raising an error.
         """
-        full = [write.version for write in self._own_writes if write.replaces == _ALL_ROWS]
-        while len(full) >= 2 and self._own_writes[0].version < full[-2]:
-            stale = self._own_writes.pop(0)
-            self._log.remove(_version_file(stale.version))
-            self._data.remove(stale.folder)
+        previous = self.version()
+        number = previous.number + 1 if version is None else version
+        if number <= previous.number:
+            return
+        written = [] if rows is None else self._write(rows, f"{number:012d}-{uuid.uuid4().hex}")
+        if check:
+            check(self._scan(written))
+        kept = sorted(set(previous.folders) - set(previous.folders_of(partitions)))
+        current = Version(number, kept + written, previous.notes | notes)
+        self._log.publish_text(f"{number:012d}.json", json.dumps(current))
+        self._own |= _entries(current) - _entries(previous)
+        # The previous version stays, for running readers and replayed batches.
+        for stale in self._own - _entries(current) - _entries(previous):
+            self._data.remove(stale)
+            self._own.remove(stale)
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        path = f"{self._data.path}/{name}"
+        typed = conformed(rows, self._schema).withColumns(self._partition)
+        write_parquet(typed, path, *self._partition)
+        if not self._partition:
+            return [name]
+        return [f"{name}/{part}" for part in Folder(self._spark, path).names("part=*")]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._spark.range(0).select(*nulls).where("false")
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def _entries(version: Version) -> set[str]:
+    """The files and folders that a version needs."""
+    writes = (folder.partition("/")[0] for folder in version.folders)
+    return {f"_versions/{version.number:012d}.json", *writes, *version.folders}
 
 
 class KeyedTable:
@@ -162,17 +144,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys, and update those for which ``rows`` holds a greater rank."""
-        self._table.append(rows)
-        if self._table.append_count() >= self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table with only its winners. Until the next upsert, reads are plain scans."""
-        self._table.replace(self.read())
+        upserts = self._upserts() + 1
+        self._table.append(rows, upserts=upserts)
+        if upserts >= self._compact_after:
+            self._table.replace(self.read(), upserts=0)
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
         stored = self._table.read()
-        if self._table.append_count() == 0:
-            return stored
-        return greatest_per_key(stored, self._key, self._rank)
+        return greatest_per_key(stored, self._key, self._rank) if self._upserts() else stored
+
+    def _upserts(self) -> int:
+        return self._table.version().notes.get("upserts", 0)

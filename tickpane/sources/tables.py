@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickpane.storage import Folder
 
-# About the least that a scan gives a task of its own, and the least that is worth one.
-_SCAN_TASK_BYTES = 8 * 2**20
-_WORTHWHILE_TASK_BYTES = 256 * 2**10
+# A failure repeats at most one batch, so a batch gives each core only this much to read.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -18,49 +18,55 @@ class SourceTable:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return [column.split()[0] for column in self.schema.split(", ")]
+
     def path(self, data_dir: str) -> str:
         """The table's file or folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
-
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table, for jobs whose work per row (parsing JSON) is worth using all cores."""
-        return spread(self.read(spark, data_dir), self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str, rebalance: bool = False) -> DataFrame:
+        """The whole table; see :func:`dealt_out` for ``rebalance``."""
+        return dealt_out(spark.read.schema(self.schema).parquet(self.path(data_dir)), rebalance)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Rows of this table's schema as they land in a folder, oldest file first."""
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
-
-    def replay(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table as a stream of one batch, so the order of its files does not matter."""
+        """Rows of this table's schema as they land in a folder."""
+        return landed_files(spark, files_per_batch).schema(self.schema).parquet(path)
+
+    def replay(
+        self, spark: SparkSession, data_dir: str, rebalance: bool = False, at_once: bool = False
+    ) -> DataFrame:
+        """The whole table as a stream, in batches of bounded size and in the order of its files.
+
+        That need not be the order of its rows. A job that depends on it takes them ``at_once``.
+        """
         if not Folder(spark, data_dir).has(f"{self.name}.parquet"):
             raise FileNotFoundError(f"there is no table at {self.path(data_dir)}")
         # File streams refuse the path of a single file, but accept a pattern that matches it.
-        return self.stream(spark, f"{data_dir}/{{{self.name}.parquet}}")
+        pattern = f"{data_dir}/{{{self.name}.parquet}}"
+        return dealt_out(self.stream(spark, pattern, 2**31 - 1 if at_once else None), rebalance)
+
 
-    def replay_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Like :meth:`replay`, using all cores as :meth:`read_spread` does."""
-        return spread(self.replay(spark, data_dir), self.path(data_dir))
+def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files of any age, oldest first, in batches that are bounded by count or size."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out rows read from ``path`` if it has too few files and bytes to occupy the cluster.
+def dealt_out(rows: DataFrame, rebalance: bool) -> DataFrame:
+    """With ``rebalance``, the rows shuffled evenly over all cores.
 
-    Input that is large enough to be split by the scan is never shuffled.
+    That pays before parsing JSON if the input has fewer files or row groups than there are cores.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = Folder(rows.sparkSession, path).size()
-    scan_tasks = max(1, files, size // _SCAN_TASK_BYTES)
-    useful_tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
-    return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
+    return rows.repartition(cores) if rebalance else rows
 
 
 TRADE_HISTORY = SourceTable(
@@ -74,6 +80,7 @@ TOPIC_RECORDS = SourceTable(
     "record_id bigint, partition_no bigint, offset_no bigint, arrived_at timestamp_ntz, "
     "payload string",
 )
+QUARANTINE = SourceTable("quarantine", f"{TOPIC_RECORDS.schema}, reason string")
 FEED_FRAMES = SourceTable(
     "feed_frames", "frame_id bigint, session_id bigint, received_at timestamp_ntz, payload string"
 )

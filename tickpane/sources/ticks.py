@@ -1,41 +1,10 @@
-"""Streams of bare timestamps that move a watermark when no message does."""
+"""A stream of bare timestamps, which keeps time moving when no message does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import SourceProgress
-
-from tickpane.storage import Folder
-
-# Far beyond any message, yet early enough for its windows to end before the year 10000.
-_END_OF_TIME_S = 200_000_000_000
-_MARKER = "ended"
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:
-    """The current time in column ``at``, every second."""
-    beats = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return beats.select(F.current_timestamp().alias("at"))
-
-
-def is_heartbeat(source: SourceProgress) -> bool:
-    """Whether a source in a query's progress report is the :func:`heartbeat`."""
-    return source.description.startswith("RateStream")
-
-
-class EndOfInput:
-    """A stream that stays empty until the input is declared complete, then jumps past all time."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-
-    def ticks(self) -> DataFrame:
-        """The stream, with column ``at``."""
-        self._folder.create()
-        markers = self._spark.readStream.text(self._folder.path)
-        return markers.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("at"))
-
-    def declare(self) -> None:
-        """Emit the tick. Every window closes after the batch that reads it."""
-        if not self._folder.has(_MARKER):
-            self._folder.publish_text(_MARKER, str(_END_OF_TIME_S))
+    """One row in every batch, with the batch's time in epoch microseconds as ``clock``."""
+    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return beats.load().select(F.unix_micros(F.current_timestamp()).alias("clock"))

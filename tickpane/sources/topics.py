@@ -4,8 +4,9 @@ Both kinds are read as a stream with the columns of ``TOPIC_RECORDS``, and writt
 with those columns whose ``payload`` is binary.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickpane.functions.times import from_micros
-from tickpane.sources.tables import TOPIC_RECORDS
+from tickpane.sources.tables import TOPIC_RECORDS, dealt_out
 
 _OFFSET_BITS = 48
+_LATEST_OFFSET = -1
 
 
 class Topic(Protocol):
@@ -42,8 +44,11 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all present and future files."""
         records = TOPIC_RECORDS.stream(spark, self.path, self.files_per_batch)
-        cores = spark.sparkContext.defaultParallelism
-        return records.repartition(cores) if self.rebalance else records
+        return dealt_out(records, self.rebalance)
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The records that are there now, as a table."""
+        return spark.read.schema(TOPIC_RECORDS.schema).parquet(self.path)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that adds Parquet files."""
@@ -78,6 +83,15 @@ class KafkaTopic:
             **self.options,
         }
 
+    def starting_at(self, offsets: Mapping[int, int], partitions: int) -> "KafkaTopic":
+        """This topic, read at a job's first start from the given offsets and else from the end.
+
+        The connector wants an offset for each of the topic's ``partitions``.
+        """
+        starts = {number: offsets.get(number, _LATEST_OFFSET) for number in range(partitions)}
+        starting = {"startingOffsets": json.dumps({self.name: starts})}
+        return replace(self, options={**self.options, **starting})
+
     def write_options(self) -> dict[str, str]:
         """The connector settings for writing, with every send acknowledged."""
         return {

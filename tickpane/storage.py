@@ -45,11 +45,6 @@ class Folder:
         found = self._fs.globStatus(self._entry(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def size(self) -> tuple[int, int]:
-        """The number of files and of bytes below the folder."""
-        summary = self._fs.getContentSummary(self._hadoop_path(self.path))
-        return summary.getFileCount(), summary.getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._entry(name))
@@ -60,13 +55,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._entry(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name, which must be free."""
+        if self.has(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def remove(self, name: str) -> None:
@@ -80,7 +79,10 @@ def _local_root() -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints; a temporary one only in local mode."""
+    """The folder that the cluster names for checkpoints; a temporary one only in local mode.
+
+    It is for what a run needs only while it lasts, never for the progress of a stream.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
@@ -110,8 +112,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write rows as Parquet to a path that must not exist yet, and return them as stored."""
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows as Parquet to a path that must not exist yet."""
     with session_settings(rows.sparkSession, _UNSORTED_WRITES):
         rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_parquet`, and return the rows as stored."""
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

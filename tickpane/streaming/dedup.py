@@ -15,6 +15,7 @@ from tickpane.functions.trades import INSTRUMENT_SCHEMA, TRADE_IDENTITY
 from tickpane.operators.decode import decode
 from tickpane.operators.ranking import aggregate_ranked
 from tickpane.operators.screening import instrument_trades
+from tickpane.sinks.log import BatchLog
 from tickpane.sinks.table import VersionedTable
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import scratch_folder
@@ -29,8 +30,7 @@ _BATCHES_PER_COMPACTION = 16
 class DedupJob(StreamJob):
     """Appends each trade to :attr:`passed` unless its id came within the last ``memory_s``.
 
-    :attr:`remembered` holds the ids that can still suppress a trade, as of each batch. Batches
-    must come in arrival order.
+    Batches must come in arrival order.
     """
 
     name = "trade-dedup"
@@ -40,8 +40,8 @@ class DedupJob(StreamJob):
         if memory_s < 1:
             raise ValueError(f"memory_s must be at least 1, got {memory_s}")
         self._memory = memory_s * MICROS
-        self.passed = VersionedTable(spark, f"{folder}/passed", _PASSED_SCHEMA)
-        self.remembered = VersionedTable(spark, f"{folder}/remembered", _REMEMBERED_SCHEMA)
+        self.passed = BatchLog(spark, f"{folder}/passed", _PASSED_SCHEMA)
+        self._seen = VersionedTable(spark, f"{folder}/remembered", _REMEMBERED_SCHEMA)
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The table of passed trades."""
@@ -50,11 +50,16 @@ class DedupJob(StreamJob):
         )
         return {"passed": trades.writeStream.foreachBatch(self._pass_on)}
 
+    def remembered(self, before: int | None = None) -> DataFrame:
+        """The ids that can still suppress a trade: now, or as they were before a batch."""
+        since = self._seen.version(before).notes.get("since", 0)
+        return self._seen.read(before).where(F.col("last_seen") >= since)
+
     def _pass_on(self, trades: DataFrame, batch_id: int) -> None:
         with cached(self._sightings(trades)) as sightings:
             now = sightings.agg(F.max("last_seen")).first()[0]
             if now is not None:
-                known = self.remembered.read(before=batch_id)
+                known = self.remembered(before=batch_id)
                 self.passed.append(self._passing(sightings, known), batch_id)
                 self._remember(sightings, known, now, batch_id)
 
@@ -88,17 +93,20 @@ class DedupJob(StreamJob):
         )
 
     def _remember(self, sightings: DataFrame, known: DataFrame, now: int, batch_id: int) -> None:
-        """Write the batch's ids in place of the expired ones; now and then rewrite them all."""
-        expired = f"last_seen < {now - self._memory}"
-        ids = sightings.where(F.col("trade_id").isNotNull()).select(*known.columns)
-        if batch_id % _BATCHES_PER_COMPACTION:
-            self.remembered.replace(ids.where(f"NOT {expired}"), batch_id, where=expired)
+        """Add the batch's ids; now and then rewrite them all without the expired ones."""
+        since = now - self._memory
+        is_live = F.col("trade_id").isNotNull() & (F.col("last_seen") >= since)
+        ids = sightings.select(*known.columns)
+        if len(self._seen.version().folders) < _BATCHES_PER_COMPACTION:
+            self._seen.append(ids.where(is_live), batch_id, since=since)
         else:
-            self.remembered.replace(ids.union(known).where(f"NOT {expired}"), batch_id)
+            self._seen.replace(ids.union(known).where(is_live), batch_id, since=since)
 
 
-def dedup_trades_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def dedup_trades_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Stream the topic's trades without those resent within five minutes."""
     job = DedupJob(spark, folder or scratch_folder(spark))
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance, at_once=True))
     return job.passed.read()

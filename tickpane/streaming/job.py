@@ -1,5 +1,6 @@
 """What all streaming jobs share: named queries that start, stop and fail together."""
 
+import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -21,6 +22,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The batch id under which a job that is finishing emits what was still waiting for more input.
+FINAL_BATCH = 10**12 - 1
+
 _POLL_S = 0.25
 _STOP_POLL_S = 0.01
 _SEAL = "sealed"
@@ -51,10 +55,10 @@ class RunningJob:
         finally:
             self.stop()
 
-    def stop(self, patience_s: float = 10) -> None:
+    def stop(self, patience_s: float = math.inf) -> None:
         """Stop all queries. A later start on the same folder continues where they left off.
 
-        A running batch may end first; if it takes longer than ``patience_s`` it is abandoned.
+        A running batch ends first, unless it takes longer than ``patience_s``.
         """
         deadline = time.monotonic() + patience_s
         for query in self.queries.values():

@@ -5,20 +5,23 @@ heartbeats may all be equal. Instead both streams are merged in time order, wher
 only the next record with its payload.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickpane.functions.numbers import floor_to
 from tickpane.functions.payloads import payload_digest
 from tickpane.functions.times import MICROS, MINUTE, to_micros
-from tickpane.operators.running import running_min, with_preceding
+from tickpane.sinks.log import BatchLog
 from tickpane.sinks.table import VersionedTable
 from tickpane.sources.tables import FEED_FRAMES, TOPIC_RECORDS
 from tickpane.storage import scratch_folder
-from tickpane.streaming.job import StreamJob, cached
+from tickpane.streaming.job import FINAL_BATCH, StreamJob, cached
 
 _OUTCOME_SCHEMA = "frame_id bigint, session_id bigint, record_id bigint, delay_us bigint"
 _HELD_SCHEMA = f"digest binary, at bigint, {_OUTCOME_SCHEMA}"
+_SETTLED_SCHEMA = "period bigint, frame_id bigint"
+_SETTLED_PERIOD = 10 * MINUTE * MICROS
 _NEVER = -(2**62)
 
 
@@ -38,79 +41,94 @@ def _is_frame() -> Column:
 class LatencyJob(StreamJob):
     """Appends each frame to :attr:`outcomes` with its first record within ``deadline_s``, if any.
 
-    Each stream must come in arrival order, but either may run ahead of the other. :attr:`held`
-    keeps the frames that are not settled yet and the records that a frame could still match, with
-    digests in place of their payloads.
+    Either stream may run ahead of the other, and each may be ``grace_s`` out of order.
+    :attr:`held` keeps the frames that are not settled yet and the records that a frame could still
+    match, with digests in place of their payloads. Of a settled frame only the id is filed, under
+    its time, so that a copy is recognized however late it lands.
     """
 
     name = "relay-latency"
 
-    def __init__(self, spark: SparkSession, folder: str, deadline_s: int = MINUTE):
+    def __init__(
+        self, spark: SparkSession, folder: str, deadline_s: int = MINUTE, grace_s: int = MINUTE
+    ):
         super().__init__(spark, folder)
-        self._deadline = deadline_s * MICROS
-        self.outcomes = VersionedTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
+        self._deadline, self._grace = deadline_s * MICROS, grace_s * MICROS
+        self.outcomes = BatchLog(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
         self.held = VersionedTable(spark, f"{folder}/held", _HELD_SCHEMA)
+        self._settled = VersionedTable(spark, f"{folder}/settled", _SETTLED_SCHEMA, "period")
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The outcome table, from a stream made by :func:`relay_events`."""
-        return {"outcomes": stream.writeStream.foreachBatch(self._settle)}
+        events = stream.where(F.col("payload").isNotNull()).withColumn("digest", payload_digest())
+        return {"outcomes": events.drop("payload").writeStream.foreachBatch(self._settle)}
 
     def finish(self, stream: DataFrame) -> None:
         """Process the last of the input, and settle the frames still held, for good."""
         self.drain(stream)
-        after_last_batch = max(self.held.versions(), default=0) + 1
-        self.outcomes.append(self.held.read().where(_is_frame()), after_last_batch)
         self._seal()
+        self.outcomes.append(self.held.read().where(_is_frame()), FINAL_BATCH)
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
         at, is_frame = F.col("at"), _is_frame()
-        events = batch.withColumn("digest", payload_digest()).unionByName(
-            self.held.read(before=batch_id), allowMissingColumns=True
+        period = floor_to(at, _SETTLED_PERIOD).alias("period")
+        held = self.held.read(before=batch_id).drop("delay_us")
+        with cached(batch.unionByName(held)) as events:
+            periods, frame_clock, record_clock = events.agg(
+                F.collect_set(F.when(is_frame, period)),
+                F.coalesce(F.max(F.when(is_frame, at)) - self._grace, F.lit(_NEVER)),
+                F.coalesce(F.max(F.when(~is_frame, at)) - self._grace, F.lit(_NEVER)),
+            ).first()
+            known = self._settled.read(batch_id, periods)
+            frames = events.where(is_frame).join(known, "frame_id", "left_anti")
+            records = events.where(~is_frame)
+            within_reach = records.where(at >= min(periods, default=-_NEVER))
+            # A frame is settled once no better record can come.
+            is_settled = at + F.coalesce("delay_us", F.lit(self._deadline)) < record_clock
+            with cached(self._with_first_record(frames, within_reach)) as matched:
+                settled = matched.where(is_settled)
+                self.outcomes.append(settled, batch_id)
+                ids = known.union(settled.select(period, "frame_id")).hint("rebalance", "period")
+                self._settled.replace(ids, batch_id, periods)
+                waiting = matched.where(~is_settled).unionByName(
+                    records.where(at >= min(frame_clock, record_clock)), allowMissingColumns=True
+                )
+                self.held.replace(waiting.hint("rebalance"), batch_id)
+
+    def _with_first_record(self, frames: DataFrame, records: DataFrame) -> DataFrame:
+        """Distinct frames with their ``record_id`` and ``delay_us``.
+
+        Equal payloads are put in order within blocks of time, so no group outgrows a few minutes.
+        A record also visits the block before its own if a frame there could match it.
+        """
+        at, block = F.col("at"), 4 * (self._deadline + 1)
+        blocks = F.array(floor_to(at, block), floor_to(at - self._deadline, block))
+        asking = frames.drop("record_id").distinct().withColumn("block", floor_to(at, block))
+        offered = records.withColumn("block", F.explode(F.array_distinct(blocks)))
+        from_here_on = (
+            Window.partitionBy("digest", "block")
+            .orderBy(F.desc("at"), F.desc_nulls_last("record_id"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        frame_time, record_time = F.when(is_frame, at), F.when(~is_frame, at)
-        extremes = (F.min(frame_time), F.max(frame_time), F.max(record_time))
-        first_frame, frame_clock, record_clock = events.agg(
-            *(F.coalesce(extreme, F.lit(_NEVER)) for extreme in extremes)
-        ).first()
-        matched = self._with_first_record(events.where(at >= first_frame))
-
-        # A frame is settled once no better record and no further copy of itself can come.
-        decided_at = at + F.coalesce("delay_us", F.lit(self._deadline))
-        is_settled = is_frame & (at < frame_clock) & (decided_at < record_clock)
-        can_match = at >= min(frame_clock, record_clock)
-        with cached(matched.where(is_frame | can_match)) as live:
-            self.outcomes.append(live.where(is_settled), batch_id)
-            self.held.replace(live.where(~is_settled), batch_id)
-
-    def _with_first_record(self, events: DataFrame) -> DataFrame:
-        """Distinct events, the frames among them with their ``record_id`` and ``delay_us``."""
-        is_frame, record_id = _is_frame(), F.col("record_id")
-        distinct = (
-            events.where(F.col("payload").isNotNull() | F.col("digest").isNotNull())
-            .groupBy("digest", "at", "frame_id", "session_id")
-            .agg(F.min(F.when(~is_frame, record_id)).alias("record_id"))
+        record = F.when(~_is_frame(), F.struct("at", "record_id"))
+        delay = F.col("next.at") - at
+        in_time = delay <= self._deadline
+        outcome = {"record_id": F.col("next.record_id"), "delay_us": delay}
+        return (
+            asking.unionByName(offered, allowMissingColumns=True)
+            .withColumn("next", F.last(record, ignorenulls=True).over(from_here_on))
+            .where(_is_frame())
+            .withColumns({name: F.when(in_time, value) for name, value in outcome.items()})
+            .drop("block", "next")
         )
-        scanned = with_preceding(
-            distinct,
-            ["digest"],
-            [F.desc("at"), F.asc_nulls_first("frame_id")],
-            next=running_min(F.when(~is_frame, F.struct("at", record_id))),
-        )
-        delay = F.col("next.at") - F.col("at")
-        in_time = is_frame & (delay <= self._deadline)
-        return scanned.withColumns(
-            {
-                "record_id": F.when(in_time, F.col("next.record_id")).otherwise(record_id),
-                "delay_us": F.when(in_time, delay),
-            }
-        ).drop("next")
 
 
 def relay_latency_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Stream frames and topic together, and report each frame's delay, or that it was lost."""
-    frames, records = FEED_FRAMES.replay(spark, data_dir), TOPIC_RECORDS.replay(spark, data_dir)
+    frames = FEED_FRAMES.replay(spark, data_dir, at_once=True)
+    records = TOPIC_RECORDS.replay(spark, data_dir, at_once=True)
     job = LatencyJob(spark, folder or scratch_folder(spark))
     job.finish(relay_events(frames, records))
     return job.outcomes.read()

@@ -14,10 +14,10 @@ BY_ARRIVAL = JobSettings(time_basis=TimeBasis.ARRIVAL)
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, folder: str | None, settings: JobSettings
+    spark: SparkSession, data_dir: str, folder: str | None, settings: JobSettings, rebalance: bool
 ) -> DataFrame:
     job = MetricsJob(spark, folder or scratch_folder(spark), settings)
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir), single_batch=True)
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance))
     return job.results.read()
 
 
@@ -31,9 +31,10 @@ def trade_metrics_job(
     data_dir: str,
     folder: str | None = None,
     settings: JobSettings = BY_ARRIVAL,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Stream the topic into the sliding average volume and maximum price of BTC-USD buys."""
-    results = _replay(spark, data_dir, folder, settings)
+    results = _replay(spark, data_dir, folder, settings, rebalance)
     return results.select("metric_key", "window_end", "metric_value")
 
 
@@ -42,9 +43,10 @@ def avg_volume_stream(
     data_dir: str,
     folder: str | None = None,
     metrics: MetricSettings = MetricSettings(),
+    rebalance: bool = True,
 ) -> DataFrame:
     """Stream the average volume alone, with its counts and printed line."""
-    results = _replay(spark, data_dir, folder, _only(Statistic.VOLUME, metrics))
+    results = _replay(spark, data_dir, folder, _only(Statistic.VOLUME, metrics), rebalance)
     avg_volume = F.col("value_text").cast("bigint").alias("avg_volume")
     return results.select("window_end", "messages", "buys", avg_volume, "line")
 
@@ -54,22 +56,31 @@ def max_price_stream(
     data_dir: str,
     folder: str | None = None,
     metrics: MetricSettings = MetricSettings(),
+    rebalance: bool = True,
 ) -> DataFrame:
     """Stream the maximum price alone, with the text that is stored and printed."""
-    results = _replay(spark, data_dir, folder, _only(Statistic.PRICE, metrics))
+    results = _replay(spark, data_dir, folder, _only(Statistic.PRICE, metrics), rebalance)
     return results.select("window_end", F.col("metric_value").alias("max_price"), "value_text")
 
 
 def event_time_metrics_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None, wait_s: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    wait_s: int = 10,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Stream both metrics by trade time, setting late and future-dated messages aside."""
     settings = JobSettings(time_basis=TimeBasis.TRADE, wait_s=wait_s, job_name="by-trade-time")
-    return trade_metrics_job(spark, data_dir, folder, settings)
+    return trade_metrics_job(spark, data_dir, folder, settings, rebalance)
 
 
 def wall_clock_metrics_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None, window_long: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    window_long: int = 20,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Stream both metrics by the clock, and total their windows to account for every message.
 
@@ -78,7 +89,7 @@ def wall_clock_metrics_stream(
     metrics = MetricSettings(window_long=window_long)
     settings = JobSettings(metrics, TimeBasis.CLOCK, job_name="by-the-clock")
     return (
-        _replay(spark, data_dir, folder, settings)
+        _replay(spark, data_dir, folder, settings, rebalance)
         .groupBy("metric_key")
         .agg(
             F.count("*").alias("window_count"),

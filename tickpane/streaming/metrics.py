@@ -1,33 +1,29 @@
 """The live metrics job: from the topic to average volume and maximum price in the store."""
 
-import time
 from dataclasses import dataclass
-from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import MICROS, to_instant, to_micros
+from tickpane.functions.times import MICROS, to_micros, to_seconds, utc_now
 from tickpane.functions.trades import RULE_COLUMNS
 from tickpane.operators.decode import decode
-from tickpane.operators.metrics import Metric, MetricSettings, message_volume, summary
-from tickpane.operators.screening import (
-    QUARANTINE_COLUMNS,
-    QUARANTINE_SCHEMA,
-    BadRecordPolicy,
-    bad_records,
-    is_accepted,
-    screen,
-    syntax_defect,
+from tickpane.operators.metrics import (
+    SUMMARY_SCHEMA,
+    Metric,
+    MetricSettings,
+    message_volume,
+    summary,
 )
-from tickpane.sinks.console import Printer, print_at_once, print_results, result_line
+from tickpane.operators.screening import BadRecordPolicy, is_accepted, screen, syntax_defect
+from tickpane.sinks.console import Console, Printer, print_at_once, result_line
+from tickpane.sinks.log import BatchLog
 from tickpane.sinks.store import MetricStore, TableStore
-from tickpane.sinks.table import VersionedTable
-from tickpane.sources.ticks import heartbeat, is_heartbeat
-from tickpane.streaming.job import RunningJob, cached
-from tickpane.streaming.windows import WindowedJob, closed_windows
+from tickpane.sources.tables import QUARANTINE
+from tickpane.streaming.job import RunningJob
+from tickpane.streaming.panes import PaneStore
+from tickpane.streaming.windows import WindowedJob
 
 _RESULT_SCHEMA = (
     "output string, metric_key string, window_end timestamp_ntz, messages bigint, buys bigint, "
@@ -66,10 +62,10 @@ class JobSettings:
             raise ValueError(f"wait_s must not be negative, got {self.wait_s}")
 
     @property
-    def watermark_delay_s(self) -> int:
+    def closing_delay_s(self) -> int:
         """How far the closing of windows trails the newest message."""
         if self.time_basis == TimeBasis.TRADE:
-            # One kept trade may be dated wait_s ahead of its arrival and the next wait_s behind.
+            # A trade may be read wait_s out of order, and be dated another wait_s before that.
             return 2 * self.wait_s
         return 0 if self.time_basis == TimeBasis.CLOCK else self.wait_s
 
@@ -77,11 +73,13 @@ class JobSettings:
 class MetricsJob(WindowedJob):
     """Computes the window metrics of a topic, and prints, stores and logs each closed window.
 
-    The outputs ``volume`` and ``price`` come from one query, ``<job name>.metrics``, so they
-    decode the topic once and never drift apart. ``<job name>.quarantine`` keeps the records that
-    they leave out.
+    The outputs ``volume`` and ``price`` and the quarantine come from one query,
+    ``<job name>.metrics``, so they decode the topic once and never drift apart. :attr:`results`
+    has every window as it was published last.
     """
 
+    output = "metrics"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,110 +88,93 @@ class MetricsJob(WindowedJob):
         store: MetricStore | None = None,
         printer: Printer | None = print_at_once,
     ):
-        super().__init__(spark, folder)
+        kinds = {metric.statistic.value: metric.windows for metric in settings.metrics.metrics()}
+        measures = summary(F.col("counted"), F.col("volume"), F.col("price"))
+        panes = PaneStore(spark, f"{folder}/panes", SUMMARY_SCHEMA, kinds, measures)
+        super().__init__(spark, folder, panes, settings.closing_delay_s)
         self.name = settings.job_name
         self.settings = settings
         self.store = store or TableStore(spark, f"{folder}/store")
-        self.results = VersionedTable(spark, f"{folder}/results", _RESULT_SCHEMA)
-        self._printer = printer
-        self._quarantine_path = f"{folder}/quarantine"
-
-    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The metrics, and the quarantine if the policy or the time basis sets records aside."""
-        results = self._results(self._kept(stream))
-        outputs = {"metrics": results.writeStream.foreachBatch(self._publish)}
-        if (aside := self._set_aside(stream)) is not None:
-            writer = aside.select(*QUARANTINE_COLUMNS).writeStream.format("parquet")
-            outputs["quarantine"] = writer.option("path", self._quarantine_path)
-        return outputs
+        self.results = BatchLog(
+            spark, f"{folder}/results", _RESULT_SCHEMA, key=["metric_key", "window_end"]
+        )
+        self._quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE.schema)
+        self._console = printer and Console(spark, f"{folder}/printed", printer)
 
     def start(self, stream: DataFrame, every_s: float | None = 1) -> RunningJob:
-        """Start the queries. By the clock a batch has one time, so it must not exceed a slide."""
+        """Start the query. By the clock a batch has one time, so it must not exceed a slide."""
         slide = self.settings.metrics.slide
         if self.settings.time_basis == TimeBasis.CLOCK and (every_s or 0) > slide:
             raise ValueError(f"a batch every {every_s} s is too seldom for a slide of {slide} s")
         return super().start(stream, every_s)
 
-    def finish(self, stream: DataFrame, single_batch: bool = False) -> None:
+    def finish(self, stream: DataFrame) -> None:
         """Process the last of the input and close all windows; by the clock, wait for them."""
         if self.settings.time_basis == TimeBasis.CLOCK:
-            running = self.start(stream)
-            running.wait(until=_WindowsClosed(running, self.settings.metrics.metrics()))
+            self.drain(stream)
+            self.start(stream).wait(until=self.panes.all_closed)
         else:
-            super().finish(stream, single_batch)
+            super().finish(stream)
 
     def quarantine(self) -> DataFrame:
-        """The records that were set aside, with address and reason."""
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine_path)
+        """The records that were set aside, each with its ``reason``."""
+        return self._quarantine.read()
 
-    def _kept(self, records: DataFrame) -> DataFrame:
-        """The messages that enter the windows, decoded and with their time ``at``."""
-        settings = self.settings
+    def timed_rows(self, records: DataFrame) -> DataFrame:
+        """Each record's times, amounts and address; its ``reason`` and payload if it goes aside."""
+        settings, defect = self.settings, F.col("reason")
         volume = message_volume(settings.metrics.volume_field)
+        by_clock = settings.time_basis == TimeBasis.CLOCK
+        heard = to_seconds(utc_now() if by_clock else F.col("arrived_at"))
         if settings.time_basis == TimeBasis.TRADE:
             # Any timely object counts as a sign of life, even if it lacks a key of the rule.
-            return (
-                decode(records, *RULE_COLUMNS, "price", "ts", volume=volume)
-                .where(is_accepted(syntax_defect(), settings.bad_records))
-                .where(_timing_defect(settings.wait_s).isNull())
-                .withColumn("at", F.timestamp_seconds("ts"))
-            )
-        by_clock = settings.time_basis == TimeBasis.CLOCK
-        at = F.current_timestamp() if by_clock else to_instant(F.col("arrived_at"))
-        return (
-            screen(records, "price", rule=settings.metrics.rule, volume=volume)
-            .where(is_accepted(F.col("reason"), settings.bad_records))
-            .withColumn("at", at)
-        )
-
-    def _set_aside(self, records: DataFrame) -> DataFrame | None:
-        """The records for the quarantine, with a ``reason``; ``None`` if there can be none."""
-        settings = self.settings
+            decoded = decode(records, *RULE_COLUMNS, "price", "ts", volume=volume)
+            judged = decoded.withColumn("reason", syntax_defect())
+            second, mistimed = F.col("ts"), _timing_defect(settings.wait_s)
+        else:
+            judged = screen(records, "price", rule=settings.metrics.rule, volume=volume)
+            second, mistimed = heard, F.lit(None).cast("string")
+        is_kept = is_accepted(defect, settings.bad_records) & mistimed.isNull()
         keeps_bad = settings.bad_records == BadRecordPolicy.QUARANTINE
-        if settings.time_basis != TimeBasis.TRADE:
-            return bad_records(records, settings.metrics.rule) if keeps_bad else None
-        mistimed = _timing_defect(settings.wait_s)
-        reason = F.coalesce(syntax_defect(), mistimed) if keeps_bad else mistimed
-        return decode(records, "ts").withColumn("reason", reason).where("reason IS NOT NULL")
-
-    def _results(self, messages: DataFrame) -> DataFrame:
-        settings = self.settings
-        metrics = settings.metrics.metrics()
-        by_clock = settings.time_basis == TimeBasis.CLOCK
+        reason = F.coalesce(defect, mistimed) if keeps_bad else mistimed
         counted = settings.metrics.rule.matches()
-        amounts = [F.when(counted, F.col(name)).alias(name) for name in ("volume", "price")]
-        windows = closed_windows(
-            messages.select("at", counted.alias("counted"), *amounts),
-            heartbeat(self.spark) if by_clock else self.end_of_input.ticks(),
-            settings.watermark_delay_s,
-            {metric.statistic.value: metric.windows for metric in metrics},
-            summary(F.col("counted"), F.col("volume"), F.col("price")),
-        )
-        per_metric = F.array_compact(F.array(*(_result_of(metric) for metric in metrics)))
-        return windows.select("window_end", F.inline(per_metric)).withColumn(
-            "line", result_line(F.col("metric_key"), F.col("value_text"))
+        aside = F.struct("record_id", "arrived_at", "payload", reason.alias("reason"))
+        return judged.select(
+            F.when(is_kept, second).alias("second"),
+            heard.alias("heard"),
+            counted.alias("counted"),
+            *(F.when(counted, F.col(name)).alias(name) for name in ("volume", "price")),
+            "partition_no",
+            "offset_no",
+            F.when(reason.isNotNull(), aside).alias("aside"),
         )
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Store, print and log closed windows. The log comes last and marks the batch as done."""
-        with cached(batch) as closed:
-            # Counting runs the batch, which commits its state even if nothing is left to publish.
-            count = closed.count()
-            if count == 0 or self.results.has_version(batch_id):
-                return
-            self.store.upsert(
-                closed.select("metric_key", F.col("value_text").alias("metric_value"), "window_end")
-            )
-            if self._printer:
-                print_results(closed, count, self._printer)
-            self.results.append(closed, batch_id)
+    def after_counting(self, rows: DataFrame, batch_id: int) -> None:
+        """Quarantine the records that were left out."""
+        aside = rows.where("aside IS NOT NULL").select("partition_no", "offset_no", "aside.*")
+        if not aside.isEmpty():
+            self._quarantine.append(aside.hint("rebalance"), batch_id)
+
+    def publish(self, windows: DataFrame, batch_id: int) -> None:
+        """Log, store and print the windows. Each step can be repeated without effect."""
+        per_metric = F.array(*map(_result_of, self.settings.metrics.metrics()))
+        results = windows.select("window_end", F.inline(F.array_compact(per_metric)))
+        line = result_line(F.col("metric_key"), F.col("value_text"))
+        self.results.append(results.withColumn("line", line), batch_id)
+        logged = self.results.read_batch(batch_id)
+        # The batch id lets a restated value outrank the first one of its window.
+        values = {"metric_value": F.col("value_text"), "write_id": F.lit(batch_id).cast("bigint")}
+        self.store.upsert(logged.withColumns(values))
+        if self._console:
+            lines = logged.orderBy("window_end", "metric_key").select("line")
+            self._console.print_batch(lines, batch_id)
 
 
 def _timing_defect(wait_s: int) -> Column:
     """``late``, ``future`` or ``untimed`` for an object not dated within ``wait_s`` of its arrival.
 
-    Lateness is judged by each record's own arrival, not by the watermark, so the outcome does not
-    depend on how the stream is cut into batches.
+    Lateness is judged by each record's own arrival, so the outcome does not depend on how the
+    stream is cut into batches.
     """
     age = F.try_subtract(to_micros(F.col("arrived_at")), F.try_multiply("ts", F.lit(MICROS)))
     return (
@@ -214,34 +195,4 @@ def _result_of(metric: Metric) -> Column:
         metric.value(window).alias("metric_value"),
         metric.value_text(window).alias("value_text"),
     )
-    return F.when(window.isNotNull(), result)
-
-
-class _WindowsClosed:
-    """Tells when a job on the clock has run out of messages and emitted all their windows."""
-
-    def __init__(self, running: RunningJob, metrics: list[Metric]):
-        self._running = running
-        self._windows = [metric.windows for metric in metrics]
-        # An earlier run may have left open windows, but none with a message from after this.
-        self._last_message = time.time()
-
-    def __call__(self) -> bool:
-        query = self._running.queries["metrics"]
-        watermark = 0.0
-        for batch in query.recentProgress:
-            times = {name: _epoch_seconds(text) for name, text in batch.eventTime.items()}
-            if any(source.numInputRows for source in batch.sources if not is_heartbeat(source)):
-                self._last_message = max(self._last_message, times.get("max", 0.0))
-            if "addBatch" in batch.durationMs:
-                watermark = times.get("watermark", watermark)
-        if watermark < max(kind.last_end(int(self._last_message)) for kind in self._windows):
-            return False
-        for other in self._running.queries.values():
-            if other is not query:
-                other.processAllAvailable()
-        return True
-
-
-def _epoch_seconds(iso_time: str) -> float:
-    return datetime.fromisoformat(iso_time).timestamp()
+    return F.when(window["is_due"], result)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import to_instant
+from tickpane.functions.times import to_seconds
 from tickpane.functions.trades import (
     PAIR,
     RULE_COLUMNS,
@@ -14,17 +13,24 @@ from tickpane.functions.trades import (
     unreversed_pair,
 )
 from tickpane.operators.decode import decode
-from tickpane.operators.metrics import MINUTELY_WINDOWS, avg_volume, message_volume, summary
+from tickpane.operators.metrics import (
+    MINUTELY_WINDOWS,
+    SUMMARY_SCHEMA,
+    avg_volume,
+    message_volume,
+    summary,
+)
 from tickpane.operators.windows import Sliding
+from tickpane.sinks.log import BatchLog
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import scratch_folder
-from tickpane.streaming.job import STATE_ON_DISK
-from tickpane.streaming.windows import WindowedJob, closed_windows
+from tickpane.streaming.panes import PaneStore
+from tickpane.streaming.windows import WindowedJob
 
 _KEYS = (*PAIR, "side")
+_KEY_SCHEMA = "fsym string, tsym string, side string"
 _RESULT_SCHEMA = (
-    "fsym string, tsym string, side string, window_end timestamp_ntz, trades bigint, "
-    "avg_volume bigint, max_price double"
+    f"{_KEY_SCHEMA}, window_end timestamp_ntz, trades bigint, avg_volume bigint, max_price double"
 )
 
 
@@ -36,6 +42,7 @@ class PairMetricsJob(WindowedJob):
     """
 
     name = "pair-metrics"
+    output = "results"
 
     def __init__(
         self,
@@ -44,40 +51,37 @@ class PairMetricsJob(WindowedJob):
         windows: Sliding = MINUTELY_WINDOWS,
         wait_s: int = 10,
     ):
-        super().__init__(spark, folder)
-        self._windows = windows
-        self._wait_s = wait_s
-        self._results_path = f"{folder}/results"
-
-    def query_settings(self) -> dict[str, str]:
-        """This state grows with the number of pairs, so it keeps all shuffle partitions."""
-        return STATE_ON_DISK
-
-    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The table of closed windows."""
-        trades = (
-            decode(stream, *RULE_COLUMNS, "price", volume=message_volume())
-            .withColumns({"side": stated_side(), "at": to_instant(F.col("arrived_at"))})
-            .where(is_trade() & all_present(*_KEYS))
-            .select(*unreversed_pair(), "side", "at", "volume", "price")
-        )
+        schema = f"{_KEY_SCHEMA}, {SUMMARY_SCHEMA}"
         measures = summary(F.lit(True), F.col("volume"), F.col("price"))
-        ticks, kinds = self.end_of_input.ticks(), {"totals": self._windows}
-        results = (
-            closed_windows(trades, ticks, self._wait_s, kinds, measures, _KEYS)
-            .select(*_KEYS, "window_end", "totals.*")
-            .withColumns({"trades": F.col("messages"), "avg_volume": avg_volume()})
-            .select(*_KEYS, "window_end", "trades", "avg_volume", "max_price")
+        panes = PaneStore(spark, f"{folder}/panes", schema, {"totals": windows}, measures, _KEYS)
+        super().__init__(spark, folder, panes, wait_s)
+        self._results = BatchLog(spark, f"{folder}/results", _RESULT_SCHEMA, [*_KEYS, "window_end"])
+
+    def timed_rows(self, records: DataFrame) -> DataFrame:
+        """Trades with their pair, side and amounts. Other records only tell the time."""
+        heard = to_seconds(F.col("arrived_at"))
+        second = F.when(is_trade() & all_present(*_KEYS), heard)
+        return (
+            decode(records, *RULE_COLUMNS, "price", volume=message_volume())
+            .withColumns({"side": stated_side(), "heard": heard})
+            .select(*unreversed_pair(), "side", "volume", "price", "heard", second.alias("second"))
         )
-        return {"results": results.writeStream.format("parquet").option("path", self._results_path)}
+
+    def publish(self, windows: DataFrame, batch_id: int) -> None:
+        """Append the windows to the results."""
+        totals = windows.select(*_KEYS, "window_end", "totals.*")
+        metrics = {"trades": F.col("messages"), "avg_volume": avg_volume()}
+        self._results.append(totals.withColumns(metrics), batch_id)
 
     def results(self) -> DataFrame:
-        """All windows that have closed so far."""
-        return self.spark.read.schema(_RESULT_SCHEMA).parquet(self._results_path)
+        """All windows that have closed so far, each as it was published last."""
+        return self._results.read()
 
 
-def pair_metrics_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def pair_metrics_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Stream the topic into five-minute volume and price for every pair and side, each minute."""
     job = PairMetricsJob(spark, folder or scratch_folder(spark))
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir), single_batch=True)
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance))
     return job.results()

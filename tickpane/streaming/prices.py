@@ -53,8 +53,10 @@ class LatestPriceJob(StreamJob):
         return {"prices": updates.foreachBatch(lambda batch, _: self.prices.upsert(batch))}
 
 
-def latest_price_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def latest_price_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Stream the topic into a table of each instrument's last price."""
     job = LatestPriceJob(spark, folder or scratch_folder(spark))
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance))
     return job.prices.read()

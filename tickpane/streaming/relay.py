@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickpane.functions.payloads import payload_is_json
 from tickpane.sinks.store import TableStore
-from tickpane.sources.tables import FEED_FRAMES, spread
+from tickpane.sources.tables import FEED_FRAMES, dealt_out
 from tickpane.sources.topics import FolderTopic, Topic
 from tickpane.storage import scratch_folder
 from tickpane.streaming.job import StreamJob
@@ -45,19 +45,22 @@ def _relay_landed_frames(spark: SparkSession, data_dir: str, folder: str) -> Fol
     return topic
 
 
-def feed_relay_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def feed_relay_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = False
+) -> DataFrame:
     """Relay the landed frames, then read the topic back and say which records are valid JSON."""
     topic = _relay_landed_frames(spark, data_dir, folder or scratch_folder(spark))
-    relayed = spark.read.schema("record_id bigint, payload binary").parquet(topic.path)
-    texts = spread(relayed, topic.path).select(
+    texts = dealt_out(topic.stored(spark), rebalance).select(
         F.col("record_id").alias("frame_id"),
-        F.col("payload").cast("string"),
+        "payload",
         F.octet_length("payload").cast("bigint").alias("byte_count"),
     )
     return texts.withColumn("is_json", payload_is_json())
 
 
-def feed_to_store_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def feed_to_store_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Run relay and metrics in a chain, and return the store with a summary of what it was sent.
 
     The two jobs share nothing but the topic, so either can be stopped and restarted alone.
@@ -66,7 +69,7 @@ def feed_to_store_job(spark: SparkSession, data_dir: str, folder: str | None = N
     topic = _relay_landed_frames(spark, data_dir, folder)
     store = TableStore(spark, f"{folder}/store")
     metrics = MetricsJob(spark, f"{folder}/metrics", BY_ARRIVAL, store)
-    metrics.finish(spread(topic.read(spark), topic.path), single_batch=True)
+    metrics.finish(dealt_out(topic.read(spark), rebalance))
     emitted = (
         metrics.results.read()
         .groupBy("metric_key")

@@ -4,75 +4,132 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import from_micros
+from tickpane.functions.times import utc_now
 from tickpane.operators.ranking import greatest_per_key
+from tickpane.sinks.console import Printer, print_at_once
+from tickpane.sinks.log import BatchLog
+from tickpane.sinks.store import MetricStore
 from tickpane.sinks.table import KeyedTable, VersionedTable
 from tickpane.sources.tables import GROUP_COMMITS, TOPIC_RECORDS
 from tickpane.sources.topics import KafkaTopic
 from tickpane.storage import scratch_folder
 from tickpane.streaming.job import StreamJob
+from tickpane.streaming.metric_replays import BY_ARRIVAL
+from tickpane.streaming.metrics import JobSettings, MetricsJob
 
 _POSITION = ("group_name", "partition_no")
 
 
-class ResumeJob(StreamJob):
-    """Delivers a group's unread records to a table exactly once, and saves its new positions.
-
-    Call :meth:`seek` before the first start. From then on the job's own progress counts.
-    """
-
-    name = "topic-resume"
+class ConsumerGroup:
+    """Where a job took over a group's reading of the topic, and how far it has come since."""
 
-    def __init__(self, spark: SparkSession, folder: str, group: str = KafkaTopic.group_id):
-        super().__init__(spark, folder)
-        self.group = group
-        self.delivered = VersionedTable(spark, f"{folder}/delivered", TOPIC_RECORDS.schema)
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.name = name
         self._start = VersionedTable(spark, f"{folder}/start", GROUP_COMMITS.schema)
         self._progress = KeyedTable(
             spark, f"{folder}/positions", GROUP_COMMITS.schema, _POSITION, rank=["next_offset"]
         )
 
-    def seek(self, commits: DataFrame, held: DataFrame) -> None:
-        """Fix where to start, unless that is fixed already.
+    def seek(self, commits: DataFrame, held: DataFrame | None = None) -> None:
+        """Fix where to start, unless that is fixed already; from then on the job's progress counts.
 
         The group's latest commit in a partition counts, even if it rewinds. A partition without a
         position starts after the last of the records that it ``held`` at this moment.
         """
-        own = commits.where(F.col("group_name") == self.group)
-        saved = greatest_per_key(own, _POSITION, ["committed_at", "next_offset"])
-        ends = held.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("end"))
-        start = saved.join(ends, "partition_no", "full").select(
-            "partition_no", F.coalesce("next_offset", "end").alias("next_offset")
-        )
-        self._start.append(self._as_commits(start), version=0)
+        own = commits.where(F.col("group_name") == self.name)
+        start = greatest_per_key(own, _POSITION, ["committed_at", "next_offset"])
+        if held is not None:
+            ends = _ends(held).withColumnRenamed("next_offset", "end")
+            start = start.join(ends, "partition_no", "full")
+            start = start.withColumn("next_offset", F.coalesce("next_offset", "end"))
+        self._start.append(self._as_commits(start.where("next_offset IS NOT NULL")), version=0)
+
+    def seek_in_kafka(
+        self, commits: DataFrame, topic: KafkaTopic, partitions: int = 0
+    ) -> KafkaTopic:
+        """:meth:`seek`, and return the topic as it is read from there.
+
+        It is taken to have at least ``partitions``, and all that any group has a commit for.
+        """
+        self.seek(commits)
+        named = commits.agg(F.max("partition_no") + 1).first()[0] or 0
+        return topic.starting_at(dict(self.starting_offsets().collect()), max(partitions, named))
 
-    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The table of delivered records."""
-        if not self._start.has_version(0):
+    def starting_offsets(self) -> DataFrame:
+        """``partition_no`` and ``next_offset`` as :meth:`seek` fixed them."""
+        if self._start.version().number < 0:
             raise RuntimeError("seek() must fix the starting positions before the first run")
-        return {"delivered": stream.writeStream.foreachBatch(self._deliver)}
+        return self._start.read().select("partition_no", "next_offset")
+
+    def unread(self, records: DataFrame) -> DataFrame:
+        """The records from the starting positions on."""
+        placed = records.join(self.starting_offsets(), "partition_no", "left")
+        unread = placed.where("next_offset IS NULL OR offset_no >= next_offset")
+        return unread.select(*records.columns)
+
+    def advance(self, records: DataFrame) -> None:
+        """Save the positions after these records."""
+        self._progress.upsert(self._as_commits(_ends(records.where("offset_no IS NOT NULL"))))
 
     def positions(self) -> DataFrame:
-        """The group's current positions, as commits from which another consumer can go on."""
+        """The current positions, as commits from which another consumer can go on."""
         both = self._start.read().union(self._progress.read())
         return greatest_per_key(both, _POSITION, ["next_offset"])
 
+    def _as_commits(self, positions: DataFrame) -> DataFrame:
+        return positions.withColumns({"group_name": F.lit(self.name), "committed_at": utc_now()})
+
+
+def _ends(records: DataFrame) -> DataFrame:
+    return records.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("next_offset"))
+
+
+class ResumeJob(StreamJob):
+    """Delivers a :attr:`group`'s unread records to a table once, and saves its positions."""
+
+    name = "topic-resume"
+
+    def __init__(self, spark: SparkSession, folder: str, group: str = KafkaTopic.group_id):
+        super().__init__(spark, folder)
+        self.group = ConsumerGroup(spark, folder, group)
+        self.delivered = BatchLog(spark, f"{folder}/delivered", TOPIC_RECORDS.schema)
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The table of delivered records."""
+        return {"delivered": self.group.unread(stream).writeStream.foreachBatch(self._deliver)}
+
     def _deliver(self, records: DataFrame, batch_id: int) -> None:
-        start = self._start.read().select("partition_no", "next_offset")
-        unread = records.join(start, "partition_no", "left").where(
-            F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset"))
-        )
-        self.delivered.append(unread, batch_id)
-        reached = (
-            self.delivered.read_version(batch_id)
-            .groupBy("partition_no")
-            .agg((F.max("offset_no") + 1).alias("next_offset"))
-        )
-        self._progress.upsert(self._as_commits(reached))
+        self.delivered.append(records, batch_id)
+        self.group.advance(self.delivered.read_batch(batch_id))
 
-    def _as_commits(self, positions: DataFrame) -> DataFrame:
-        now = from_micros(F.unix_micros(F.current_timestamp()))
-        return positions.withColumns({"group_name": F.lit(self.group), "committed_at": now})
+
+class ResumedMetricsJob(MetricsJob):
+    """The metrics job over what a :attr:`group` has not read yet.
+
+    To take over, fix the group's starting positions, then :meth:`catch_up` and :meth:`start`. The
+    backlog's windows are then published once, however far one partition was behind another.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        group: str = KafkaTopic.group_id,
+        settings: JobSettings = BY_ARRIVAL,
+        store: MetricStore | None = None,
+        printer: Printer | None = print_at_once,
+    ):
+        super().__init__(spark, folder, settings, store, printer)
+        self.group = ConsumerGroup(spark, folder, group)
+
+    def timed_rows(self, records: DataFrame) -> DataFrame:
+        """The rows of the unread records. The others are not even decoded."""
+        return super().timed_rows(self.group.unread(records))
+
+    def after_counting(self, rows: DataFrame, batch_id: int) -> None:
+        """Save the positions last, so that they are never ahead of what has been counted."""
+        super().after_counting(rows, batch_id)
+        self.group.advance(rows)
 
 
 def topic_resume_stream(
@@ -80,6 +137,21 @@ def topic_resume_stream(
 ) -> DataFrame:
     """Resume a consumer group from its commits, and return the records it had not read."""
     job = ResumeJob(spark, folder or scratch_folder(spark), group)
-    job.seek(GROUP_COMMITS.read(spark, data_dir), TOPIC_RECORDS.read(spark, data_dir))
+    job.group.seek(GROUP_COMMITS.read(spark, data_dir), TOPIC_RECORDS.read(spark, data_dir))
     job.finish(TOPIC_RECORDS.replay(spark, data_dir))
     return job.delivered.read().drop("arrived_at")
+
+
+def resumed_metrics_job(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    group: str = KafkaTopic.group_id,
+    settings: JobSettings = BY_ARRIVAL,
+    rebalance: bool = True,
+) -> DataFrame:
+    """Start both metrics at a stopped group's saved positions, and work off its backlog."""
+    job = ResumedMetricsJob(spark, folder or scratch_folder(spark), group, settings)
+    job.group.seek(GROUP_COMMITS.read(spark, data_dir), TOPIC_RECORDS.read(spark, data_dir))
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance))
+    return job.results.read().select("metric_key", "window_end", "messages", "metric_value")

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.numbers import WIDE_INTEGER
+from tickpane.functions.bitmaps import BITMAP_BITS, bitmap_shape
+from tickpane.functions.numbers import floor_to
 from tickpane.functions.trades import INSTRUMENT, INSTRUMENT_SCHEMA
 from tickpane.operators.decode import decode
 from tickpane.operators.screening import instrument_trades
-from tickpane.operators.sequences import merge_edges, presence_words, run_edges, short_runs
-from tickpane.sinks.table import VersionedTable
+from tickpane.sinks.table import KeyedTable
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import scratch_folder
-from tickpane.streaming.job import StreamJob, cached
+from tickpane.streaming.job import STATE_ON_DISK, StreamJob, cached
 
-_EDGE_SCHEMA = f"{INSTRUMENT_SCHEMA}, edge bigint, step int"
+_BLOCK_SCHEMA = (
+    f"{INSTRUMENT_SCHEMA}, base bigint, trades bigint, numbers bigint, runs bigint, "
+    "low bigint, high bigint, first_run_end bigint"
+)
 _STATUS_SCHEMA = (
     f"{INSTRUMENT_SCHEMA}, first_seq bigint, last_seq bigint, complete_through bigint, "
     "missing bigint, open_gaps bigint, repeats bigint, trades bigint"
@@ -24,63 +27,77 @@ _STATUS_SCHEMA = (
 class SequenceJob(StreamJob):
     """Tracks which sequence numbers each instrument still lacks.
 
-    The job remembers only the edges of the unbroken runs seen so far. Its memory grows with the
-    open gaps, not with the trades, and shrinks again when a late trade fills one.
+    Spark's state store holds a bitmap per instrument and block of 32,768 numbers, and a batch
+    updates only those that it touches. The status is derived from one summary row per block, so
+    old gaps cost a batch nothing, and yet a trade fills its gap however late it comes.
     """
 
     name = "sequence-completeness"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges = VersionedTable(spark, f"{folder}/edges", _EDGE_SCHEMA)
-        self._status = VersionedTable(spark, f"{folder}/status", _STATUS_SCHEMA)
+        # A count of trades only ever rises, so it tells the newest row of a key.
+        block, rank = [*INSTRUMENT, "base"], ["trades"]
+        self.blocks = KeyedTable(spark, f"{folder}/blocks", _BLOCK_SCHEMA, block, rank)
+        self._status = KeyedTable(spark, f"{folder}/status", _STATUS_SCHEMA, INSTRUMENT, rank)
+
+    def query_settings(self) -> dict[str, str]:
+        """The state has a bit per sequence number."""
+        return STATE_ON_DISK
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The status table."""
-        trades = instrument_trades(decode(stream, *INSTRUMENT, "ccseq"))
-        numbered = trades.where(F.col("ccseq") >= 0).select(*INSTRUMENT, "ccseq")
-        return {"status": numbered.writeStream.foreachBatch(self._update)}
+        number, base, shape = F.col("ccseq"), F.col("base"), bitmap_shape(F.col("bitmap"))
+        bitmap = F.bitmap_construct_agg(number % BITMAP_BITS).alias("bitmap")
+        touched = (
+            instrument_trades(decode(stream, *INSTRUMENT, "ccseq"))
+            .where(number >= 0)
+            .groupBy(floor_to(number, BITMAP_BITS).alias("base"), *INSTRUMENT)
+            .agg(bitmap, F.count("*").alias("trades"))
+            .select(
+                *INSTRUMENT,
+                base,
+                "trades",
+                *(shape[name].alias(name) for name in ("numbers", "runs")),
+                *((base + shape[name]).alias(name) for name in ("low", "high", "first_run_end")),
+            )
+        )
+        return {"status": touched.writeStream.outputMode("update").foreachBatch(self._update)}
 
     def status(self) -> DataFrame:
         """Per instrument: its range of numbers, how far it is unbroken, gaps and repeats."""
         return self._status.read().drop("trades")
 
-    def _update(self, trades: DataFrame, batch_id: int) -> None:
-        with cached(presence_words(trades, INSTRUMENT, "ccseq")) as words:
-            new_edges = run_edges(short_runs(words, INSTRUMENT), INSTRUMENT)
-            edges = self.edges.read(before=batch_id).union(new_edges)
-            self.edges.replace(merge_edges(edges, INSTRUMENT), batch_id)
-            counts = (
-                self._status.read(before=batch_id)
-                .select(*INSTRUMENT, "trades")
-                .union(words.select(*INSTRUMENT, "rows"))
-            )
-            self._status.replace(_sequence_status(self.edges.read(), counts), batch_id)
+    def _update(self, batch: DataFrame, _: int) -> None:
+        with cached(batch.hint("rebalance")) as touched:
+            self.blocks.upsert(touched)
+            blocks = self.blocks.read().join(touched, [*INSTRUMENT], "left_semi")
+            self._status.upsert(_sequence_status(blocks))
 
 
-def _sequence_status(edges: DataFrame, counts: DataFrame) -> DataFrame:
-    edge, step = F.col("edge"), F.col("step")
-    numbers = -F.sum(edge.cast(WIDE_INTEGER) * step)
-    span = F.max(edge).cast(WIDE_INTEGER) - F.min(edge)
+def _sequence_status(blocks: DataFrame) -> DataFrame:
+    """A run goes on into the next block if that begins right after this one's highest number."""
+    follows = blocks.select(*INSTRUMENT, (F.col("low") - 1).alias("high"), F.lit(1).alias("joins"))
+    first_run_ends = (F.col("runs") > 1) | F.col("joins").isNull()
     return (
-        edges.unionByName(counts, allowMissingColumns=True)
+        blocks.join(follows, [*INSTRUMENT, "high"], "left")
         .groupBy(*INSTRUMENT)
         .agg(
-            (F.min(edge) + 1).alias("first_seq"),
-            F.max(edge).alias("last_seq"),
-            F.min(F.when(step < 0, edge)).alias("complete_through"),
-            (span - numbers).alias("missing"),
-            (F.count_if(step < 0) - 1).alias("open_gaps"),
-            (F.sum("trades") - numbers).alias("repeats"),
+            F.min("low").alias("first_seq"),
+            F.max("high").alias("last_seq"),
+            F.min(F.when(first_run_ends, F.col("first_run_end"))).alias("complete_through"),
+            (F.max("high") - F.min("low") - F.sum("numbers") + 1).alias("missing"),
+            (F.sum("runs") - F.count("joins") - 1).alias("open_gaps"),
+            (F.sum("trades") - F.sum("numbers")).alias("repeats"),
             F.sum("trades").alias("trades"),
         )
     )
 
 
 def sequence_completeness_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
 ) -> DataFrame:
     """Stream the topic into a table of each instrument's missing sequence numbers."""
     job = SequenceJob(spark, folder or scratch_folder(spark))
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance))
     return job.status()

@@ -92,8 +92,10 @@ class SessionHealthJob(StreamJob):
             self._table.upsert(pending.withColumn("batch_id", F.lit(batch_id)))
 
 
-def feed_session_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def feed_session_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Stream the landed frames into a health record per connection."""
     job = SessionHealthJob(spark, folder or scratch_folder(spark))
-    job.finish(FEED_FRAMES.replay_spread(spark, data_dir))
+    job.finish(FEED_FRAMES.replay(spark, data_dir, rebalance))
     return job.sessions()

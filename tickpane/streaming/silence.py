@@ -25,7 +25,9 @@ class SilenceJob(StreamJob):
     Time is told by the newest record of any kind, so an alert opens while the market is still
     silent, grows with every batch and closes on its next trade. Batches must come in arrival
     order. To notice that the whole feed is dead, set ``read_within_s`` to the longest that a
-    record may take from its arrival to this job; time then also follows the clock, that far behind.
+    record should take from its arrival to this job: whenever there is nothing to read, time then
+    follows the clock, that far behind. If a trade takes longer and causes a false alarm, it closes
+    that alert too, with a length below the limit.
     """
 
     name = "market-silence"
@@ -56,11 +58,12 @@ class SilenceJob(StreamJob):
         heard = decode(stream, "market").select(
             F.when(is_trade(), F.col("market")).alias("market"),
             to_micros(F.col("arrived_at")).alias("at"),
+            F.lit("record").alias("origin"),
         )
         if self._read_within_s is not None:
-            read_until = F.unix_micros("at") - self._read_within_s * MICROS
-            ticks = heartbeat(self.spark).select(read_until.alias("at"))
-            heard = heard.unionByName(ticks, allowMissingColumns=True)
+            read_until = F.col("clock") - self._read_within_s * MICROS
+            ticks = heartbeat(self.spark).select(F.lit(None), read_until, F.lit("clock"))
+            heard = heard.union(ticks)
         return {"alerts": heard.writeStream.foreachBatch(self._update)}
 
     def _update(self, heard: DataFrame, batch_id: int) -> None:
@@ -68,27 +71,35 @@ class SilenceJob(StreamJob):
 
         A market therefore has one row per period to put in order, whatever its traffic.
         """
+        remembered = self._last_heard.read(before=batch_id).withColumn("origin", F.lit("memory"))
         periods = (
-            heard.union(self._last_heard.read(before=batch_id))
-            .groupBy("market", floor_to(F.col("at"), self._limit).alias("period"))
+            heard.union(remembered)
+            .groupBy("market", "origin", floor_to(F.col("at"), self._limit))
             .agg(F.min("at").alias("first"), F.max("at").alias("last"))
         )
         with cached(periods):
-            self.alerts.upsert(self._silences(periods))
-            last_heard = periods.groupBy("market").agg(F.max("last").alias("at"))
-            self._last_heard.replace(last_heard, batch_id)
+            latest = dict(periods.groupBy("origin").max("last").collect())
+            if "record" in latest:
+                latest.pop("clock", None)
+            if latest:
+                told = periods.where(F.col("origin").isin(*latest))
+                self.alerts.upsert(self._silences(told, latest.get("memory"), max(latest.values())))
+                last_heard = told.groupBy("market").agg(F.max("last").alias("at"))
+                self._last_heard.replace(last_heard, batch_id)
 
-    def _silences(self, periods: DataFrame) -> DataFrame:
-        resumed = F.lead("first").over(Window.partitionBy("market").orderBy("period"))
-        now = periods.select(F.max("last")).scalar()
+    def _silences(self, periods: DataFrame, before: int | None, now: int) -> DataFrame:
+        """The long gaps up to ``now``, and those that were alerts at the time ``before``."""
+        in_order = Window.partitionBy("market").orderBy("first", "last")
+        was_open = (F.col("origin") == "memory") & (F.lit(before) - F.col("last") > self._limit)
         return (
             periods.where(F.col("market").isNotNull())
-            .withColumn("resumed", resumed)
-            .withColumn("length", F.coalesce("resumed", now) - F.col("last"))
-            .where(F.col("length") > self._limit)
+            .withColumn("since", F.max("last").over(in_order))
+            .withColumn("resumed", F.lead("first").over(in_order))
+            .withColumn("length", F.coalesce("resumed", F.lit(now)) - F.col("since"))
+            .where((F.col("length") > self._limit) | was_open)
             .select(
                 "market",
-                from_micros(F.col("last")).alias("silent_from"),
+                from_micros(F.col("since")).alias("silent_from"),
                 from_micros(F.col("resumed")).alias("resumed_at"),
                 (F.col("length") / MICROS).alias("silent_s"),
             )
@@ -96,9 +107,9 @@ class SilenceJob(StreamJob):
 
 
 def market_silence_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
 ) -> DataFrame:
     """Stream the topic and list every time a market fell silent for over two minutes."""
     job = SilenceJob(spark, folder or scratch_folder(spark))
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir))
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance, at_once=True))
     return job.alerts.read()

@@ -4,19 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import to_instant
+from tickpane.functions.numbers import WIDE_INTEGER
+from tickpane.functions.times import to_seconds
 from tickpane.functions.trades import BTC_USD_BUYS, RULE_COLUMNS, TradeRule
 from tickpane.operators.decode import decode
 from tickpane.operators.metrics import LONG_WINDOWS, SHORT_WINDOWS, volume_sum
 from tickpane.operators.windows import Sliding, count_of
+from tickpane.sinks.log import BatchLog
 from tickpane.sources.tables import TOPIC_RECORDS
 from tickpane.storage import scratch_folder
-from tickpane.streaming.windows import WindowedJob, closed_windows
+from tickpane.streaming.panes import PaneStore
+from tickpane.streaming.windows import WindowedJob
 
 _ALERT_SCHEMA = (
-    "window_end timestamp_ntz, short_volume bigint, long_volume bigint, long_buys bigint"
+    "window_end timestamp_ntz, short_volume bigint, long_volume bigint, long_buys bigint, "
+    "is_surge boolean"
 )
 
 
@@ -38,49 +41,64 @@ class SurgeSettings:
 
 
 class SurgeJob(WindowedJob):
-    """Appends one alert per surge, by arrival time, once both of its windows have closed."""
+    """Appends one alert per surge, by arrival time, once both of its windows have closed.
+
+    A late record corrects the alerts of its windows, and can raise or withdraw one.
+    """
 
     name = "volume-surge"
+    output = "alerts"
 
     def __init__(self, spark: SparkSession, folder: str, settings: SurgeSettings = SurgeSettings()):
-        super().__init__(spark, folder)
-        self.settings = settings
-        self._alerts_path = f"{folder}/alerts"
-
-    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The alerts. All records move the watermark, so they do not wait for the next buy."""
-        settings, total, counted = self.settings, F.col("total"), F.col("counted")
-        has_volume = settings.rule.matches() & total.between(0, settings.max_total)
-        messages = decode(stream, *RULE_COLUMNS, "total").select(
-            to_instant(F.col("arrived_at")).alias("at"),
-            settings.rule.matches().alias("counted"),
-            F.when(has_volume, total.cast("bigint")).otherwise(0).alias("volume"),
-        )
-        windows = closed_windows(
-            messages,
-            self.end_of_input.ticks(),
-            settings.wait_s,
+        counted = F.col("counted")
+        panes = PaneStore(
+            spark,
+            f"{folder}/panes",
+            f"buys bigint, volume {WIDE_INTEGER}",
             {"short": settings.short, "long": settings.long},
             [count_of("buys", counted), volume_sum("volume", counted, F.col("volume"))],
         )
+        super().__init__(spark, folder, panes, settings.wait_s)
+        self.settings = settings
+        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERT_SCHEMA, key=["window_end"])
+
+    def timed_rows(self, records: DataFrame) -> DataFrame:
+        """Buys with their volume. Other records tell the time, so alerts do not wait for a buy."""
+        counted, total = self.settings.rule.matches(), F.col("total")
+        has_volume = counted & total.between(0, self.settings.max_total)
+        heard = to_seconds(F.col("arrived_at"))
+        return decode(records, *RULE_COLUMNS, "total").select(
+            F.when(counted, heard).alias("second"),
+            heard.alias("heard"),
+            counted.alias("counted"),
+            F.when(has_volume, total.cast("bigint")).otherwise(0).alias("volume"),
+        )
+
+    def publish(self, windows: DataFrame, batch_id: int) -> None:
+        """Append the surges, and the new verdict on each window that was restated."""
+        settings = self.settings
         short_volume, long_volume = F.col("short.volume"), F.col("long.volume")
         short_s, long_s = settings.short.size, settings.long.size
         is_faster = short_volume * long_s > settings.factor * long_volume * short_s
-        alerts = windows.where(is_faster & (F.col("long.buys") >= settings.min_buys)).select(
+        is_surge = is_faster & (F.col("long.buys") >= settings.min_buys)
+        verdicts = windows.where(is_surge | F.col("restated")).select(
             "window_end",
-            short_volume.cast("bigint").alias("short_volume"),
-            long_volume.cast("bigint").alias("long_volume"),
+            short_volume.alias("short_volume"),
+            long_volume.alias("long_volume"),
             F.col("long.buys").alias("long_buys"),
+            is_surge.alias("is_surge"),
         )
-        return {"alerts": alerts.writeStream.format("parquet").option("path", self._alerts_path)}
+        self._alerts.append(verdicts, batch_id)
 
     def alerts(self) -> DataFrame:
-        """All alerts so far."""
-        return self.spark.read.schema(_ALERT_SCHEMA).parquet(self._alerts_path)
+        """All alerts so far that still stand."""
+        return self._alerts.read().where("is_surge").drop("is_surge")
 
 
-def volume_surge_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def volume_surge_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Stream the topic and alert when ten seconds of BTC-USD buying triple the five-minute pace."""
     job = SurgeJob(spark, folder or scratch_folder(spark))
-    job.finish(TOPIC_RECORDS.replay_spread(spark, data_dir), single_batch=True)
+    job.finish(TOPIC_RECORDS.replay(spark, data_dir, rebalance))
     return job.alerts()

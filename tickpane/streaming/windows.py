@@ -1,92 +1,101 @@
-"""Sliding windows over a stream, each emitted once, when the watermark has passed its end."""
+"""Jobs that publish sliding windows over the topic as they close."""
 
-import math
-from collections.abc import Mapping, Sequence
+from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from enum import Enum, auto
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tickpane.functions.times import from_seconds
-from tickpane.operators.windows import Measure, Sliding, window_ends
-from tickpane.sources.ticks import EndOfInput
-from tickpane.streaming.job import StreamJob
+from tickpane.functions.times import MICROS
+from tickpane.sources.ticks import heartbeat
+from tickpane.streaming.job import FINAL_BATCH, StreamJob, cached
+from tickpane.streaming.panes import FOREVER, NEVER, PaneStore
 
-# Tasks reduce their rows to a few panes before the shuffle, so the state is a few rows per slide
-# at any traffic. A partition per core would only add state files to every batch.
-_CORES_PER_STATE_PARTITION = 32
 
+class _Closing(Enum):
+    NOT_YET = auto()
+    BY_RECORDS = auto()
+    BY_RECORDS_OR_CLOCK = auto()
 
-def closed_windows(
-    rows: DataFrame,
-    ticks: DataFrame,
-    delay_s: int,
-    windows: Mapping[str, Sliding],
-    measures: Sequence[Measure],
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Measures over several kinds of window at once, timed by column ``at`` of both streams.
 
-    There is one row per key and ``window_end``, with a struct of measures per entry of ``windows``.
-    The struct is null if no such window ends there or it holds no row. ``ticks`` only move the
-    watermark, which trails the newest time by ``delay_s``.
+class WindowedJob(StreamJob):
+    """Reads the topic once, counts every record, and publishes each window when it has closed.
 
-    A first aggregation sums the rows into panes, and a second one the panes into windows.
+    A window closes when the newest record is ``wait_s`` past its end. While the job is live and
+    has nothing to read, the clock stands in for that record, so windows close on a quiet feed but
+    not ahead of a backlog. A record that comes later still has its windows published again.
     """
-    timed = (
-        rows.withColumn("is_row", F.lit(True))
-        .unionByName(ticks.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
-        .withWatermark("at", f"{delay_s} seconds")
-    )
-    pane_s = math.gcd(*(kind.pane for kind in windows.values()))
-    panes = (
-        timed.groupBy(F.window("at", f"{pane_s} seconds").alias("pane"), "is_row", *keys)
-        .agg(F.bool_or("is_row").alias("has_rows"), *(measure.partial() for measure in measures))
-        # A filter on is_row itself would be pushed down and remove the ticks before the watermark.
-        .where("has_rows")
-    )
-
-    # A sliding F.window would add size / slide projections to the plan of every batch. The ends
-    # are listed as data instead, and inherit the watermark from the time column's metadata.
-    kinds = [F.struct(*map(F.lit, (name, kind.size, kind.slide))) for name, kind in windows.items()]
-    ends = window_ends(F.unix_seconds("pane.start"), F.col("size"), F.col("slide"))
-    return (
-        panes.select("*", F.inline(F.array(*kinds)).alias("kind", "size", "slide"))
-        .withColumn("end", F.explode(ends))
-        .select("*", F.timestamp_seconds("end").alias("at", metadata=timed.schema["at"].metadata))
-        .groupBy("at", *keys)
-        .agg(*(_totals_of_kind(name, measures) for name in windows))
-        .select(*keys, from_seconds(F.unix_seconds("at")).alias("window_end"), *windows)
-    )
-
-
-def _totals_of_kind(name: str, measures: Sequence[Measure]) -> Column:
-    of_kind = F.col("kind") == name
-    merged = [
-        measure.merge(F.when(of_kind, F.col(measure.name))).alias(measure.name)
-        for measure in measures
-    ]
-    return F.when(F.bool_or(of_kind), F.struct(*merged)).alias(name)
-
 
-class WindowedJob(StreamJob):
-    """A job built on :func:`closed_windows`, whose last windows close when the input ends."""
+    output: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, panes: PaneStore, wait_s: int):
         super().__init__(spark, folder)
-        self.end_of_input = EndOfInput(spark, f"{folder}/end_of_input")
+        self.panes = panes
+        self._wait_s = wait_s
+        self._closing = _Closing.BY_RECORDS_OR_CLOCK
 
-    def query_settings(self) -> dict[str, str]:
-        """Few state partitions; reading and decoding keep the parallelism of the source."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return {"spark.sql.shuffle.partitions": str(max(2, cores // _CORES_PER_STATE_PARTITION))}
+    @abstractmethod
+    def timed_rows(self, records: DataFrame) -> DataFrame:
+        """One row per record, with what the measures need and two epoch seconds.
 
-    def finish(self, stream: DataFrame, single_batch: bool = False) -> None:
-        """Process the last of the input and close all windows, for good.
-
-        If the stream hands over all it has in a ``single_batch``, the end can travel with it.
+        ``second`` places it in its windows, or is null if it has none. ``heard`` is when it came.
         """
-        if not single_batch:
-            self.drain(stream)
-        self.end_of_input.declare()
-        self.drain(stream)
+
+    @abstractmethod
+    def publish(self, windows: DataFrame, batch_id: int) -> None:
+        """Hand on the result of :meth:`PaneStore.due_windows`. A batch may come again."""
+
+    def after_counting(self, rows: DataFrame, batch_id: int) -> None:
+        """Do any further work on the timed rows of a batch. A batch may come again."""
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's one query."""
+        rows = self.timed_rows(stream).unionByName(heartbeat(self.spark), allowMissingColumns=True)
+        return {self.output: rows.writeStream.foreachBatch(partial(self._count, self._closing))}
+
+    def drain(self, stream: DataFrame) -> None:
+        """Process what is there now and stop. Only records close windows; the clock does not."""
+        with self._closing_windows(_Closing.BY_RECORDS):
+            super().drain(stream)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Count what is there now but close no window, so that its order does not matter."""
+        with self._closing_windows(_Closing.NOT_YET):
+            super().drain(stream)
+
+    def finish(self, stream: DataFrame) -> None:
+        """Process the last of the input and close all windows, for good."""
+        self.catch_up(stream)
         self._seal()
+        self.panes.close(FOREVER, FINAL_BATCH)
+        self._publish_due(FINAL_BATCH)
+
+    @contextmanager
+    def _closing_windows(self, closing: _Closing) -> Iterator[None]:
+        usual, self._closing = self._closing, closing
+        try:
+            yield
+        finally:
+            self._closing = usual
+
+    def _count(self, closing: _Closing, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            now, clock, coverage = rows.agg(
+                F.max("heard"), F.max("clock"), self.panes.coverage()
+            ).first()
+            has_records = now is not None
+            if not has_records and closing is _Closing.BY_RECORDS_OR_CLOCK:
+                now = clock // MICROS
+            waits = now is None or closing is _Closing.NOT_YET
+            self.panes.add(rows, coverage, NEVER if waits else now - self._wait_s, batch_id)
+            if has_records:
+                self.after_counting(rows, batch_id)
+            self._publish_due(batch_id, rows)
+
+    def _publish_due(self, batch_id: int, rows: DataFrame | None = None) -> None:
+        if (windows := self.panes.due_windows(batch_id, rows)) is not None:
+            self.publish(windows, batch_id)
