@@ -4,20 +4,27 @@ A commit's backlog is the records at or above its offset that had arrived by its
 have holes and need not be in arrival order, so this is a count over two ranges at once, and a
 join would pair every commit with most of its partition. Instead:
 
-1. Offsets and times are replaced by their ranks among the partition's commits. Records that no
+1. Records that are close in offset and time are counted as a bundle. Only a bundle that a commit
+   may cut, by its offset or its time, is taken apart again.
+2. Offsets and times are replaced by their ranks among the partition's commits. Records that no
    commit can tell apart collapse into one weighted cell.
-2. The offset ranks at or above a commit's are covered by a few aligned blocks, at most seven per
+3. The offset ranks at or above a commit's are covered by a few aligned blocks, at most seven per
    octal digit. Each cell enters one block per digit.
-3. Within a block, a running sum in time order gives every commit its share of the backlog.
+4. Within a block, a running sum in time order gives every commit its share of the backlog.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpane.functions.numbers import floor_to
+from tickpane.functions.times import to_micros
 from tickpane.operators.running import running_min, running_sum, with_preceding
 from tickpane.sources.tables import GROUP_COMMITS, TOPIC_RECORDS
+from tickpane.storage import materialize
 
 _COMMIT = ("group_name", "partition_no", "committed_at", "next_offset")
+_BUNDLE_OFFSETS = 256
+_BUNDLE_MICROS = 100_000
 _DIGIT_BITS = 3
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 
@@ -30,7 +37,8 @@ def backlog_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.max("next_offset").alias("next_offset"))
     )
     most_commits = positions.groupBy("partition_no").count().agg(F.max("count")).first()[0] or 1
-    blocks = _into_blocks(_cells_and_commits(positions, records), most_commits)
+    bundles = materialize(bundle_records(positions, records))
+    blocks = _into_blocks(_cells_and_commits(positions, bundles), most_commits)
     counted = with_preceding(
         blocks,
         ["partition_no", "shift", "block"],
@@ -45,15 +53,40 @@ def backlog_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _cells_and_commits(positions: DataFrame, records: DataFrame) -> DataFrame:
+def bundle_records(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """Rows that each stand for so many ``records``, which no saved position can tell apart."""
+
+    def located(rows: DataFrame, offset: str, time: str) -> DataFrame:
+        stretch = floor_to(F.col(offset), _BUNDLE_OFFSETS)
+        moment = floor_to(to_micros(F.col(time)), _BUNDLE_MICROS)
+        return rows.select("partition_no", offset, time).withColumns(
+            {"stretch": stretch, "moment": moment}
+        )
+
+    place = ["partition_no", "stretch", "moment"]
+    singles = located(records, "offset_no", "arrived_at").withColumn("records", F.lit(1))
+    bundles = singles.groupBy(*place).agg(
+        F.count("*").alias("records"),
+        *(F.min(name).alias(name) for name in ("offset_no", "arrived_at")),
+    )
+    cuts = located(positions, "next_offset", "committed_at")
+    for axis in ("stretch", "moment"):
+        marks = cuts.select("partition_no", axis, F.lit(True).alias(f"cut_{axis}")).distinct()
+        bundles = bundles.join(marks, ["partition_no", axis], "left")
+    is_cut = F.coalesce("cut_stretch", "cut_moment", F.lit(False)) & (F.col("records") > 1)
+    columns = ["partition_no", "offset_no", "arrived_at", "records"]
+    taken_apart = singles.join(bundles.where(is_cut), place, "left_semi")
+    return bundles.where(~is_cut).select(*columns).union(taken_apart.select(*columns))
+
+
+def _cells_and_commits(positions: DataFrame, bundles: DataFrame) -> DataFrame:
     """Commits and cells of records, ranked so that a cell is unread if neither rank is greater.
 
     A rank is the number of commits that come earlier: by falling offset, and by rising time.
     """
-    arrivals = records.select("partition_no", "offset_no", "arrived_at")
     events = (
         positions.withColumn("is_commit", F.lit(True))
-        .unionByName(arrivals.withColumn("is_commit", F.lit(False)), allowMissingColumns=True)
+        .unionByName(bundles.withColumn("is_commit", F.lit(False)), allowMissingColumns=True)
         .withColumn("offset_no", F.coalesce("offset_no", "next_offset"))
         .withColumn("at", F.coalesce("arrived_at", "committed_at"))
     )
@@ -65,7 +98,7 @@ def _cells_and_commits(positions: DataFrame, records: DataFrame) -> DataFrame:
         by_offset, ["partition_no"], ["at", "is_commit"], time_rank=earlier_commits
     )
     return ranked.groupBy(*_COMMIT, "is_commit", "offset_rank", "time_rank").agg(
-        F.count("arrived_at").alias("records"), F.min("arrived_at").alias("arrived_at")
+        F.sum("records").alias("records"), F.min("arrived_at").alias("arrived_at")
     )
 
 
