@@ -1,16 +1,17 @@
 """The command line, from options to tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.rows import T0, Landing, at, buy
+from tests.rows import T0, Landing, at, buy, write_table
 from tickpane.cli import commands, options
 from tickpane.plans.metrics.backfill import Backfill
 from tickpane.sinks.store import RedisStore, TableStore
-from tickpane.sources.tables import FEED_FRAMES
-from tickpane.sources.topics import KafkaTopic
+from tickpane.sources.tables import FEED_FRAMES, GROUP_COMMITS
+from tickpane.sources.topics import FolderTopic, KafkaTopic
 from tickpane.streaming.prices import LatestPriceJob
 
 
@@ -31,15 +32,44 @@ def test_the_metrics_job_needs_no_options(spark):
 
 def test_frames_reach_the_store_through_relay_and_metrics(spark, tickpane, tmp_path, capsys):
     landing = Landing(spark, tmp_path / "landing", FEED_FRAMES)
-    landing.land([(1, 1, at(0), buy(P=12.5, TOTAL=95.9))])
+    landing.land([(1, 1, at(0), buy(P=12.5, TOTAL=71.8))])
     once = ["--topic_folder", tmp_path / "topic", "--until", "finished"]
     tickpane("relay", landing.path, "--folder", tmp_path / "relay", *once)
     outputs = ["--folder", tmp_path / "metrics", "--store_folder", tmp_path / "store"]
     metric = ["--only", "volume", "--window_long", 5, "--time_basis", "arrival"]
     tickpane("metrics", *metric, *outputs, *once)
-    assert capsys.readouterr().out == "(BTC-USD-SELL,95)\n"
+    assert capsys.readouterr().out == "(BTC-USD-SELL,71)\n"
     store = TableStore(spark, str(tmp_path / "store"))
-    assert_rows(store.read(), [("BTC-USD-SELL", "95", at(5), None)])
+    assert_rows(store.read().drop("write_id"), [("BTC-USD-SELL", "71", at(5))])
+
+
+def test_the_metrics_resume_at_a_groups_position(tickpane, topic, tmp_path, capsys):
+    topic.arrive((0, buy(TOTAL=100)), (1, buy(TOTAL=7)))
+    write_table(GROUP_COMMITS, [("desk", 0, 1, at(0))], tmp_path / "commits.parquet")
+    group = [tmp_path / "commits.parquet", "--kafka_group_id", "desk", "--topic_folder", topic.path]
+    outputs = ["--folder", tmp_path / "job", "--store_folder", tmp_path / "store"]
+    metric = ["--only", "volume", "--window_long", 5]
+    tickpane("resume", *group, *metric, *outputs, "--until", "finished")
+    assert capsys.readouterr().out == "(BTC-USD-SELL,7)\n"
+
+
+def test_landed_text_is_relayed_quarantined_and_repaired(spark, tickpane, tmp_path, capsys):
+    landing, topic, repaired = (tmp_path / name for name in ("landing", "topic", "repaired"))
+    landing.mkdir()
+    (landing / "lines.txt").write_text('{"type":9}\n')
+    once = ["--until", "drained", "--topic_folder"]
+    tickpane("relay", landing, "--text", "--folder", tmp_path / "relay", *once, topic)
+    assert capsys.readouterr().out == '{\n    "type": 9\n}\n'
+    job = tmp_path / "job"
+    tickpane("metrics", "--folder", job, "--store_folder", tmp_path / "store", *once, topic)
+    tickpane("repair", job / "quarantine", "--folder", tmp_path / "repair", *once, repaired)
+    assert_rows(FolderTopic(str(repaired)).stored(spark).select("payload"), [('{"TYPE":9}',)])
+
+
+def test_a_stream_is_refused_a_folder_that_would_not_last(monkeypatch):
+    monkeypatch.setattr(commands, "build_session", lambda name: SimpleNamespace(conf={}))
+    with pytest.raises(SystemExit, match="lasting folder"):
+        commands.main(["relay", "landing"])
 
 
 def test_a_monitor_watches_the_topic(spark, tickpane, topic, job_folder):

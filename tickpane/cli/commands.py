@@ -1,9 +1,8 @@
 """The commands of the ``tickpane`` program."""
 
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +10,10 @@ from tickpane import catalog
 from tickpane.cli import options as cli
 from tickpane.plans.metrics.backfill import DateRange, trade_metrics_backfill
 from tickpane.session import build_session
-from tickpane.sources.tables import FEED_FRAMES
-from tickpane.storage import shared_root
+from tickpane.sources.tables import FEED_FRAMES, GROUP_COMMITS
+from tickpane.sources.topics import FolderTopic
+from tickpane.storage import CHECKPOINT_SETTING
+from tickpane.streaming.archive import ArchiveJob
 from tickpane.streaming.dedup import DedupJob
 from tickpane.streaming.job import StreamJob
 from tickpane.streaming.latency import LatencyJob, relay_events
@@ -20,10 +21,13 @@ from tickpane.streaming.metrics import MetricsJob
 from tickpane.streaming.pairs import PairMetricsJob
 from tickpane.streaming.prices import LatestPriceJob
 from tickpane.streaming.relay import RelayJob
+from tickpane.streaming.repair import QuarantineJob, ReplayJob, quarantined_records
+from tickpane.streaming.resume import ResumedMetricsJob
 from tickpane.streaming.sequences import SequenceJob
 from tickpane.streaming.sessions import SessionHealthJob
 from tickpane.streaming.silence import SilenceJob
 from tickpane.streaming.surge import SurgeJob
+from tickpane.streaming.text_relay import TextRelayJob, landed_lines
 
 
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -42,11 +46,13 @@ def _frames_and_records(spark: SparkSession, options: Namespace) -> DataFrame:
 
 # Each monitor with the stream that it watches.
 _MONITORS = {
+    ArchiveJob.name: (ArchiveJob, _records),
+    QuarantineJob.name: (QuarantineJob, _records),
     DedupJob.name: (DedupJob, _records),
     LatestPriceJob.name: (LatestPriceJob, _records),
     PairMetricsJob.name: (PairMetricsJob, _records),
     SequenceJob.name: (SequenceJob, _records),
-    SilenceJob.name: (partial(SilenceJob, read_within_s=30), _records),
+    SilenceJob.name: (SilenceJob, _records),
     SurgeJob.name: (SurgeJob, _records),
     SessionHealthJob.name: (SessionHealthJob, _frames),
     LatencyJob.name: (LatencyJob, _frames_and_records),
@@ -54,7 +60,12 @@ _MONITORS = {
 
 
 def _folder(spark: SparkSession, options: Namespace, job_name: str) -> str:
-    return options.folder or f"{shared_root(spark)}/{job_name}"
+    """A job that started afresh each time would skip batches that its sinks take for repeats."""
+    if options.folder:
+        return options.folder
+    if root := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{root}/{job_name}"
+    raise SystemExit(f"a stream needs a lasting folder; pass --folder or set {CHECKPOINT_SETTING}")
 
 
 def _run_stream(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
@@ -75,28 +86,71 @@ def metrics(options: Namespace) -> None:
     _run_stream(job, _records(spark, options), options)
 
 
+def resume(options: Namespace) -> None:
+    """Compute the metrics from a consumer group's saved positions: first its backlog, then live."""
+    settings = cli.job_settings(options)
+    spark = build_session(settings.job_name)
+    folder, store = _folder(spark, options, settings.job_name), cli.store(spark, options)
+    job = ResumedMetricsJob(spark, folder, options.kafka_group_id, settings, store)
+    commits = spark.read.schema(GROUP_COMMITS.schema).parquet(options.commits)
+    topic = cli.topic(options)
+    if isinstance(topic, FolderTopic):
+        job.group.seek(commits, topic.stored(spark))
+    else:
+        topic = job.group.seek_in_kafka(commits, topic, options.kafka_partitions)
+    records = topic.read(spark)
+    job.catch_up(records)
+    _run_stream(job, records, options)
+
+
+def _add_resume_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("commits", help="Parquet table of saved positions; --kafka_group_id names the group")
+    add("--kafka_partitions", type=int, default=0, help="needed if some are in no group's commits")
+    parser.set_defaults(time_basis="arrival")
+
+
 def relay(options: Namespace) -> None:
-    """Relay the frames that land in a folder to the topic, unchanged."""
-    spark = build_session(RelayJob.name)
-    job = RelayJob(spark, _folder(spark, options, RelayJob.name), cli.topic(options))
-    _run_stream(job, _frames(spark, options), options)
+    """Relay the frames or the lines of text that land in a folder to the topic, unchanged."""
+    make_job = TextRelayJob if options.text else RelayJob
+    spark = build_session(make_job.name)
+    job = make_job(spark, _folder(spark, options, make_job.name), cli.topic(options))
+    read = landed_lines if options.text else FEED_FRAMES.stream
+    _run_stream(job, read(spark, options.landing_folder), options)
 
 
 def _add_relay_options(parser: ArgumentParser) -> None:
-    parser.add_argument("landing_folder", help="where the feeders put Parquet files of frames")
+    add = parser.add_argument
+    add("landing_folder", help="where the feeders put Parquet files of frames")
+    add("--text", action="store_true", help="take files with a message per line, and echo each")
+
+
+def repair(options: Namespace) -> None:
+    """Replay the quarantined records that can be repaired to the topic, and park the rest."""
+    spark = build_session(ReplayJob.name)
+    job = ReplayJob(spark, _folder(spark, options, ReplayJob.name), cli.topic(options))
+    _run_stream(job, quarantined_records(spark, options.quarantine), options)
+
+
+def _add_repair_options(parser: ArgumentParser) -> None:
+    parser.add_argument("quarantine", help="the folder of that name in a job's folder")
 
 
 def watch(options: Namespace) -> None:
     """Run one of the live monitors on the topic or the landed frames."""
     make_job, read = _MONITORS[options.monitor]
     spark = build_session(options.monitor)
-    job = make_job(spark, _folder(spark, options, options.monitor))
+    settings = {"read_within_s": options.read_within} if make_job is SilenceJob else {}
+    job = make_job(spark, _folder(spark, options, options.monitor), **settings)
     _run_stream(job, read(spark, options), options)
 
 
 def _add_watch_options(parser: ArgumentParser) -> None:
     parser.add_argument("monitor", choices=list(_MONITORS))
     parser.add_argument("--landing_folder", help="where frames land, for monitors that read them")
+    parser.add_argument(
+        "--read_within", type=int, default=30, help="how far market-silence trails the clock, in s"
+    )
 
 
 def backfill(options: Namespace) -> None:
@@ -118,10 +172,12 @@ def _add_backfill_options(parser: ArgumentParser) -> None:
 def run(options: Namespace) -> None:
     """Run any job once over a folder of tables, and show or store its result."""
     job = catalog.jobs()[options.job]
-    if options.folder and not catalog.keeps_tables(job):
+    if options.folder and not catalog.takes(job, "folder"):
         raise SystemExit(f"{options.job} keeps no tables; use --output to store its result")
-    own_tables = {"folder": options.folder} if options.folder else {}
-    result = job(build_session(options.job), options.data_dir, **own_tables)
+    settings = {"folder": options.folder} if options.folder else {}
+    if options.rebalance is not None and catalog.takes(job, "rebalance"):
+        settings["rebalance"] = options.rebalance
+    result = job(build_session(options.job), options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -134,6 +190,7 @@ def _add_run_options(parser: ArgumentParser) -> None:
     add("data_dir", help="folder that holds the tables")
     add("--output", help="new folder for the result as Parquet; if unset, its first rows are shown")
     add("--folder", help="where the job keeps its own tables; if unset, they last for the run")
+    add("--rebalance", action=BooleanOptionalAction, help="deal messages out before parsing them")
 
 
 def jobs(_: Namespace) -> None:
@@ -142,9 +199,12 @@ def jobs(_: Namespace) -> None:
 
 
 _STREAM_OPTIONS = (cli.add_topic_options, cli.add_stream_options)
+_METRICS_OPTIONS = (cli.add_metric_options, cli.add_job_options, cli.add_store_options)
 _COMMANDS = {
-    metrics: (cli.add_metric_options, cli.add_job_options, cli.add_store_options, *_STREAM_OPTIONS),
+    metrics: (*_METRICS_OPTIONS, *_STREAM_OPTIONS),
+    resume: (*_METRICS_OPTIONS, *_STREAM_OPTIONS, _add_resume_options),
     relay: (_add_relay_options, *_STREAM_OPTIONS),
+    repair: (_add_repair_options, *_STREAM_OPTIONS),
     watch: (_add_watch_options, *_STREAM_OPTIONS),
     backfill: (_add_backfill_options, cli.add_metric_options),
     run: (_add_run_options,),
