@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.rows import Landing, write_table
+from tests.rows import Landing, history_rows, write_table
+from tickpane.catalog import jobs
 from tickpane.session import build_session, session_settings
+from tickpane.sources.tables import TRADE_HISTORY
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +54,29 @@ def topic(spark, tmp_path):
     return Landing(spark, tmp_path / "records")
 
 
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Run a job, by its name, over the given rows of some tables."""
+
+    def run(name, tables):
+        for table, rows in tables.items():
+            write_table(table, rows, Path(table.path(str(tmp_path))))
+        return jobs()[name](spark, str(tmp_path))
+
+    return run
+
+
+@pytest.fixture
+def run_on_archive(run_job):
+    """Run a job over an archive of buys at ``T0`` that differ by the given columns."""
+    return lambda name, *rows: run_job(name, {TRADE_HISTORY: history_rows(rows)})
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -70,10 +70,14 @@ def write_table(table: SourceTable, rows: Iterable[dict | Sequence], path: Path)
     pq.write_table(_arrow(table.schema, rows), path)
 
 
+def history_rows(rows: Iterable[dict]) -> list[dict]:
+    """Archived BTC-USD buys, numbered from 0, that differ by the given columns."""
+    return [_ARCHIVED | {"row_id": number} | row for number, row in enumerate(rows)]
+
+
 def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
-    """An archive of BTC-USD buys, numbered from 0, that differ by the given columns."""
-    complete = [_ARCHIVED | {"row_id": number} | row for number, row in enumerate(rows)]
-    return frame(spark, TRADE_HISTORY.schema, complete)
+    """An archive of :func:`history_rows`."""
+    return frame(spark, TRADE_HISTORY.schema, history_rows(rows))
 
 
 def record_rows(arrivals: Iterable[tuple[float, str | None]], first_id: int = 0) -> list[tuple]:
