@@ -31,7 +31,7 @@ from tickpane.llm.support.arrays import (
     window_minima,
 )
 from tickpane.llm.support.batches import map_portions, text_function
-from tickpane.llm.support.staging import Staging, keep, same_document, variant
+from tickpane.llm.support.staging import Staging, hashed_in_tasks, keep, same_document, variant
 from tickpane.llm.support.words import Words
 
 # A passage is the text of a document from its word number ``origin`` on.
@@ -82,7 +82,7 @@ def _trim(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     spans = repeated_spans(docs, window, shard_words).groupBy("doc_id", "variant")
     spans = keep(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     trimmed = text_function(_cut_out, _TRIMMED)(docs["text"], spans["spans"])
-    joined = docs.join(spans, same_document(docs, spans), "left")
+    joined = docs.join(hashed_in_tasks(spans), same_document(docs, spans), "left")
     rows = joined.select(F.struct(docs["*"]).alias("doc"), trimmed.alias("trimmed"))
     kept_text = F.coalesce("trimmed.kept_text", "doc.text").alias("kept_text")
     return rows.select("doc", "trimmed.n_words", "trimmed.n_removed", kept_text)
@@ -102,7 +102,8 @@ def _search(
         runs = F.sort_array(F.collect_set(F.struct("first", "last", "owner"))).alias("runs")
         shared = staging.table(seeds.join(owners, "seed").groupBy(*_PASSAGE).agg(runs))
         schema = f"{_PASSAGE_TYPES}, owner long, n_words long, text string"
-        pieces = map_portions(passages.join(shared, _PASSAGE), partial(_pieces, window), schema)
+        wanted = passages.join(hashed_in_tasks(shared), _PASSAGE)
+        pieces = map_portions(wanted, partial(_pieces, window), schema)
         shards = _deal(staging.table(pieces), shard_words, staging).groupBy("shard")
 
         def run(shard: pa.Table) -> pa.Table:

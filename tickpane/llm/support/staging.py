@@ -57,3 +57,11 @@ def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     """The join condition between documents and stored rows with their id and :func:`variant`."""
     same_id = docs["doc_id"].eqNullSafe(findings["doc_id"])
     return same_id & (F.hash(docs["text"]) == findings["variant"])
+
+
+def hashed_in_tasks(findings: DataFrame) -> DataFrame:
+    """Rows about a large share of all documents, as the side of a join with the corpus.
+
+    They are never gathered for a broadcast, and texts stream past them instead of being sorted.
+    """
+    return findings.hint("shuffle_hash")
