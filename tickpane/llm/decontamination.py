@@ -25,6 +25,7 @@ from tickpane.llm.support.plain_text import PlainText, Reduction
 from tickpane.llm.support.staging import keep, same_document, variant
 
 _PORTION_BYTES = 2**17
+_WINDOWS_AT_ONCE = 2**15
 _TRIALS_PER_SIZE = 400
 _TRIAL_CHARS_PER_SIZE = 400_000
 _LEAKS = "doc_id long, variant int, item_id long, edits long, start long, end long"
@@ -75,7 +76,10 @@ class ItemIndex:
     def _candidates(self, plain: PlainText, repetitions: list[Repetition]) -> np.ndarray:
         """Rows of text, item, start and end: item-sized windows around collisions, merged."""
         symbols, starts = symbols_of(plain), window_starts(plain)
-        position, place = np.hstack([each.collisions(symbols, starts) for each in repetitions])
+        batches = np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1)
+        position, place = np.hstack(
+            [each.collisions(symbols, batch) for batch in batches for each in repetitions]
+        )
         text, item = plain.text_at(position), self._items.text_at(place)
         begin = position - (place - self._items.bounds[item])
         order = np.lexsort((begin, item, text))
