@@ -18,7 +18,8 @@ def template(byte_vocabulary):
 
 
 def turn_rows(spark, rows):
-    return frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return frame(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def turns_of(spark, conversations):
@@ -27,7 +28,8 @@ def turns_of(spark, conversations):
 
 
 def restored(trees, template):
-    return {row.conv_id: list(map(tuple, row.turns)) for row in read_back(trees, template).collect()}
+    rows = read_back(trees, template).collect()
+    return {row.conv_id: list(map(tuple, row.turns)) for row in rows}
 
 
 @settings(deadline=None, database=None)
@@ -49,14 +51,15 @@ def test_every_token_sees_what_it_would_in_its_own_conversation(spark, template)
         for key in range(40)
     }
     (tree,) = prefix_trees(turns_of(spark, conversations), template).collect()
-    prefixes = {tuple(turns[: n + 1]) for turns in conversations.values() for n in range(len(turns))}
+    prefixes = {tuple(each[: n + 1]) for each in conversations.values() for n in range(len(each))}
     assert len(tree.nodes) == len(prefixes)
     assert [node.start for node in tree.nodes] == [0] + [node.end for node in tree.nodes[:-1]]
     learners = [0] * len(tree.token_ids)
     for key, last_node in tree.conversations:
         last = tree.nodes[last_node]
         seen = [at for span in [*last.ancestors, last] for at in range(span.start, span.end)]
-        alone = [pair for turn in conversations.pop(key) for pair in zip(*template.encode_turn(*turn))]
+        encoded = [template.encode_turn(*turn) for turn in conversations.pop(key)]
+        alone = [pair for turn in encoded for pair in zip(*turn)]
         assert [tree.token_ids[at] for at in seen] == [token for token, _ in alone]
         assert [tree.position_ids[at] for at in seen] == list(range(len(alone)))
         for at, (_, learned) in zip(seen, alone):
@@ -71,7 +74,8 @@ def test_a_very_common_beginning_is_split_into_bounded_trees(spark, many_tasks,
     conversations[300] = [("system", "Be brief."), ("user", prose(20_000, seed=0))]
     trees = prefix_trees(turns_of(spark, conversations), template, tree_tokens=200)
     assert restored(trees, template) == conversations
-    sizes = trees.selectExpr("size(token_ids)", "size(conversations)", "spark_partition_id()").collect()
+    measures = "size(token_ids)", "size(conversations)", "spark_partition_id()"
+    sizes = trees.selectExpr(*measures).collect()
     assert all(tokens <= 200 or members == 1 for tokens, members, _ in sizes)
     assert len(sizes) < 40 and len({task for *_, task in sizes}) > 4
 

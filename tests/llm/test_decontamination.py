@@ -58,7 +58,8 @@ def test_case_and_layout_are_ignored_but_half_an_item_is_no_leak(spark, block_by
     items = benchmark(spark, enumerate([*ITEMS, "吾輩は猫である名前はまだ無い"]))
     leaks = tuples(find_leaks(frame(spark, rows), items, LeakSearch(block_bytes=block_bytes)))
     passages = [(doc, item, dict(rows)[doc][start:end]) for doc, item, _, start, end in leaks]
-    assert passages == [(1, 3, dressed), (2, 0, ITEMS[0]), (2, 19, ITEMS[19]), (4, 20, rows[3][1][3:])]
+    whole = [(2, 0, ITEMS[0]), (2, 19, ITEMS[19]), (4, 20, rows[3][1][3:])]
+    assert passages == [(1, 3, dressed), *whole]
 
 
 def test_only_leaked_rows_go_from_odd_documents_under_an_odd_benchmark(spark):
@@ -74,4 +75,5 @@ def test_only_leaked_rows_go_from_odd_documents_under_an_odd_benchmark(spark):
 
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(frame(spark, []), benchmark(spark, enumerate(ITEMS))).collect() == []
-    assert find_leaks(frame(spark, [(1, ITEMS[0]), (2, None)]), benchmark(spark, [])).collect() == []
+    docs = frame(spark, [(1, ITEMS[0]), (2, None)])
+    assert find_leaks(docs, benchmark(spark, [])).collect() == []

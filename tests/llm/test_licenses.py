@@ -16,7 +16,10 @@ def matches(*texts, notices=NOTICES):
 
 def test_a_match_has_its_span_in_the_original_text():
     text = "Déjà vu 🙂 -- UNDER the  M.I.T licence; under the\nMIT Lisence. (CC-BY-NC)"
-    found = [(m["label"], text[m["start"] : m["end"]], m["word"], m["edits"]) for m in matches(text)[0]]
+    found = [
+        (match["label"], text[match["start"] : match["end"]], match["word"], match["edits"])
+        for match in matches(text)[0]
+    ]
     assert found == [("mit", "under the\nMIT Lisence", 9, 2), ("cc-by-nc", "CC-BY-NC", 13, 0)]
 
 

@@ -43,7 +43,8 @@ def labelled_corpus(spark, groups):
         (n, f"{n:06}".ljust(100 - share, "x") + "#" * share, stratum, good)
         for n, (stratum, good, share) in enumerate(kinds)
     ]
-    docs = frame(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string(), quality=pa.int64())
+    number, text = pa.int64(), pa.string()
+    docs = frame(spark, rows, doc_id=number, text=text, lang=text, quality=number)
     return measure_documents(docs, F.col("lang")), docs.select("doc_id", "quality")
 
 
@@ -80,8 +81,8 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_can_certify(spark):
     passing = [n for n in range(70, 80) if exact_cdf(30 * (79 - n), 2400, Fraction(1, 20)) <= level]
     expected = [("apart", "symbols", 0.39), (None, "symbols", min(passing) / 100)]
     assert tuples(cutoffs.select("stratum", "rule", "cutoff")) == expected
-    rejected = apply_cutoffs(measured, cutoffs).where("size(failed_rules) > 0").join(labels, "doc_id")
-    counts = tuples(rejected.groupBy("stratum", "quality").count())
+    rejected = apply_cutoffs(measured, cutoffs).where("size(failed_rules) > 0")
+    counts = tuples(rejected.join(labels, "doc_id").groupBy("stratum", "quality").count())
     shares_above = 79 - min(passing)
     assert counts == [("apart", 0, 20), (None, 0, 50 * shares_above), (None, 1, 30 * shares_above)]
 

@@ -58,7 +58,8 @@ def test_components_of_a_long_path_a_clique_and_a_loop(spark):
     path = np.random.default_rng(0).permutation(40).tolist()
     edges = [*zip(path, path[1:]), *((a, b) for a in (50, 51, 52) for b in (50, 51, 52)), (60, 60)]
     with Staging(spark) as staging:
-        found = connected_components(frame(spark, edges, node=pa.int64(), other=pa.int64()), staging)
+        graph = frame(spark, edges, node=pa.int64(), other=pa.int64())
+        found = connected_components(graph, staging)
         assert tuples(found) == tuples([*((node, 0) for node in range(1, 40)), (51, 50), (52, 50)])
 
 
@@ -77,7 +78,8 @@ def test_staged_tables_go_when_replaced_or_when_their_block_ends(spark):
 def test_batches_are_encoded_as_the_tokenizer_encodes_each_text(name):
     texts = [text and text[:3000] for _, text in odd_documents()]
     texts += ["Stop.! É?, don't... 'Re, 3.5; ×. .,", "<|startoftext|>Word.<|endoftext|>."]
-    encode, tokenizer = BatchEncoder(vocabulary_path(name)), Tokenizer.from_file(vocabulary_path(name))
+    path = vocabulary_path(name)
+    encode, tokenizer = BatchEncoder(path), Tokenizer.from_file(path)
     for batch in (texts[:3], texts, texts[::-1]):
         ids, bounds = encode(pa.array(batch, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
@@ -85,7 +87,8 @@ def test_batches_are_encoded_as_the_tokenizer_encodes_each_text(name):
 
 
 def test_byte_pairs_agree_with_another_implementation_and_take_long_white_space(byte_vocabulary):
-    pairs, other = BytePairs(byte_vocabulary), Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    pairs = BytePairs(byte_vocabulary)
+    other = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     for gap in (1, 2, 256, 257, 258, 700):
         text = f"It's{' ' * gap}café{chr(10) * gap}42{' ' * gap}"
         assert pairs.encode(text).tolist() == other.encode(text).ids

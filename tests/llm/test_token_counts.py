@@ -25,7 +25,7 @@ def sections(*lengths):
         (Crossing.PROPORTIONAL, [1 + 1 / 6, 0, 3 / 6, 2 / 6]),
     ],
 )
-def test_the_rule_decides_about_a_token_in_three_sections(spark, byte_vocabulary, crossing, expected):
+def test_the_rule_places_a_token_in_three_sections(spark, byte_vocabulary, crossing, expected):
     # The tokens are "hello" and " world".
     docs = frame(spark, [(1, "hello world")])
     row = count_tokens(docs, byte_vocabulary, docs.text, sections(6, 0, 3, 2), crossing).first()
@@ -62,7 +62,8 @@ def test_odd_documents_agree_with_the_offsets_of_another_implementation(spark, b
         expected.append((doc_id, len(spans), [float(homes[part]) for part in parts]))
     count = F.expr(f"int(length(coalesce(text, '')) div {width}) + 1")
     docs = with_clashing_columns(frame(spark, rows))
-    found = count_tokens(docs, byte_vocabulary, docs.text, F.array_repeat(sections(width)[0], count))
+    even = F.array_repeat(sections(width)[0], count)
+    found = count_tokens(docs, byte_vocabulary, docs.text, even)
     assert tuples(found.select("doc_id", "n_tokens", "sections.tokens")) == tuples(expected)
 
 

@@ -94,7 +94,8 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
             F.min(order).alias("first"),
         )
         distinct = staging.table(distinct.withColumn("node", F.monotonically_increasing_id()))
-        links = _links(_matrix_rows(distinct, similarity, staging), similarity, count_links, staging)
+        rows = _matrix_rows(distinct, similarity, staging)
+        links = _links(rows, similarity, count_links, staging)
 
         degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
         nodes = (
@@ -122,7 +123,8 @@ def _matrix_rows(sets: DataFrame, similarity: Similarity, staging: Staging) -> D
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "column")))["column"]
     rows = entries.join(heights, "column").groupBy("node").agg(by_rarity.alias("columns"))
     numerator, denominator = similarity.threshold.as_integer_ratio()
-    spare = F.size("columns") - F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
+    least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
+    spare = F.size("columns") - least_overlap
     rows = rows.join(sets.select("node", "size", "copies"), "node").where(spare >= 0)
     # The columns that were dropped are the rarest of all, so they shorten the prefix.
     return staging.table(rows.withColumn("prefix", F.slice("columns", 1, spare + 1)))
@@ -206,7 +208,8 @@ def _multiply_block(block: pa.Table, similarity: Similarity) -> pa.Table:
     roots, degree = np.arange(len(block)), np.zeros(len(block), np.int64)
     factors = lower["columns"].combine_chunks(), right["columns"].combine_chunks()
     for strip, overlaps in overlap_strips(*factors):
-        ones, others = np.nonzero(similarity.links(overlaps, size[strip, None] + size[first_right:]))
+        linked = similarity.links(overlaps, size[strip, None] + size[first_right:])
+        ones, others = np.nonzero(linked)
         ones, others = ones + strip.start, others + first_right
         ones, others = ones[ones < others], others[ones < others]
         np.add.at(degree, ones, copies[others])

@@ -57,7 +57,7 @@ class WaveletTree:
             inner = high - low > 1
             children = np.where(inner, np.cumsum(inner) - 1, -1).reshape(2, -1).T.ravel()
             self._levels.append(_Level(bits, starts, bits.rank(starts), splits, children))
-            sequence = np.concatenate([sequence.compress(~goes_right), sequence.compress(goes_right)])
+            sequence = np.hstack([sequence.compress(~goes_right), sequence.compress(goes_right)])
             sequence = sequence[np.repeat(inner, self.smaller[high] - self.smaller[low])]
             low, high = low[inner], high[inner]
 

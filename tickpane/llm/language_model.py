@@ -189,7 +189,8 @@ def _padded(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens with a context of padding before each text, and where they now are."""
     starts = bounds[:-1] + (order - 1) * np.arange(1, len(bounds))
-    return np.insert(tokens, bounds[:-1].repeat(order - 1), padding), ranges(starts, np.diff(bounds))
+    padded = np.insert(tokens, bounds[:-1].repeat(order - 1), padding)
+    return padded, ranges(starts, np.diff(bounds))
 
 
 def _summed(words: Columns, values: Columns) -> tuple[np.ndarray, Columns, Columns]:

@@ -123,7 +123,7 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to earlier ones in passages of 50 words, and a digest of the rest."""
+    """The words that each document loses in repeated passages of 50, and a digest of the rest."""
     kept = F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256)
     trimmed = trim_repeats(DOCUMENTS.read(spark, data_dir))
     return trimmed.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))

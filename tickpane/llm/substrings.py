@@ -72,7 +72,7 @@ def trim_repeats(docs: DataFrame, window: int = 50, shard_words: int = 750_000)
 
 
 def drop_repeats(docs: DataFrame, window: int = 50, shard_words: int = 750_000) -> DataFrame:
-    """The rows with the ``text`` that :func:`trim_repeats` keeps, but not those that lose it all."""
+    """The rows with the ``text`` that :func:`trim_repeats` keeps, unless they lose all of it."""
     remains = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))
     shortened = F.col("doc").withField("text", F.col("kept_text")).alias("doc")
     return _trim(docs, window, shard_words).where(remains).select(shortened).select("doc.*")
@@ -196,7 +196,8 @@ def _match_shard(shard: pa.Table, window: int) -> pa.Table:
     start, end = start[runs[:-1]], start[runs[1:] - 1] + window
     keys = _keys(streamed, row, start - words.bounds[row])
     text = pc.if_else(repeated, None, words.passages(start, end - 1))
-    return pa.table(keys | {"end": keys["origin"] + end - start, "repeated": repeated, "text": text})
+    columns = {"end": keys["origin"] + end - start, "repeated": repeated, "text": text}
+    return pa.table(keys | columns)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.StructArray:

@@ -134,7 +134,9 @@ def _units(words: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data)
 
 
-def _gather(ids: np.ndarray, bounds: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gather(
+    ids: np.ndarray, bounds: np.ndarray, parts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Chosen parts of a ragged array, end to end, and their bounds."""
     sizes = np.diff(bounds)[parts]
     return ids[ranges(bounds[parts], sizes)], bounds_of(sizes)
