@@ -88,7 +88,7 @@ class WindowedJob(StreamJob):
                 F.max("heard"), F.max("clock"), self.panes.coverage()
             ).first()
             has_records = now is not None
-            if not has_records and closing is _Closing.BY_RECORDS_OR_CLOCK:
+            if clock and not has_records and closing is _Closing.BY_RECORDS_OR_CLOCK:
                 now = clock // MICROS
             waits = now is None or closing is _Closing.NOT_YET
             self.panes.add(rows, coverage, NEVER if waits else now - self._wait_s, batch_id)
