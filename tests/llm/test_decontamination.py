@@ -38,14 +38,22 @@ def test_leaks_with_all_the_edits_allowed_reach_the_target_recall_and_are_exact(
         assert edits >= edit_distance(ITEMS[item], texts[text][start:end])
 
 
-def test_a_harder_target_takes_more_repetitions_or_is_refused():
+def test_a_harder_target_takes_more_repetitions_or_is_reported_as_missed():
     searches = (LeakSearch(share, sampled_steps=14) for share in (0.02, 0.2))
     easy, hard = (ItemIndex(pa.array(ITEMS), search) for search in searches)
     assert len(easy.repetitions) < len(hard.repetitions)
-    with pytest.raises(ValueError, match="recall"):
+    with pytest.warns(UserWarning, match="recall"):
         ItemIndex(pa.array(ITEMS), LeakSearch(0.4, max_repetitions=1))
 
 
+@pytest.mark.filterwarnings("ignore:edited items")
+def test_items_of_any_size_and_without_spaces_are_found():
+    items = ["9", "x7", "rhododendron", prose(20, seed=0).replace(" ", ""), prose(9000, seed=1)]
+    texts = [f"1 {item} 2" for item in items] + [f"1 {items[3][3:]} 2"]
+    found = ItemIndex(pa.array(items), LeakSearch(max_repetitions=4)).matches(pa.array(texts))
+    assert found[:, :3].tolist() == [*([number, number, 0] for number in range(5)), [5, 3, 3]]
+
+
 @pytest.mark.parametrize("block_bytes", [1500, 2**21])
 def test_case_and_layout_are_ignored_but_half_an_item_is_no_leak(spark, block_bytes):
     dressed = ITEMS[3].replace(" ", ",\n ").replace("é", "É").replace("a", "A")

@@ -8,6 +8,7 @@ is repeated until a simulation on the benchmark itself shows the target recall.
 The corpus is scanned and never shuffled. Tasks hold the benchmark one bounded block at a time.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -36,15 +37,16 @@ class LeakSearch:
     """What counts as a leak, and how hard to look.
 
     ``target_recall`` is for passages with all the edits allowed, at random places; those with
-    fewer are found more often, and unedited ones always. With fewer ``sampled_steps`` in a key,
-    fewer repetitions reach it, but more collisions are false. ``block_bytes`` is about the most
-    benchmark text that one scan of the corpus looks for.
+    fewer are found more often, and unedited ones always. If ``max_repetitions`` do not reach it,
+    as for items of one short word, a warning says what they do reach. With fewer ``sampled_steps``
+    in a key, fewer repetitions are needed, but more collisions are false. ``block_bytes`` is about
+    the most benchmark text that one scan of the corpus looks for.
     """
 
     max_edit_share: float = 0.1
     target_recall: float = 0.95
     sampled_steps: int = 24
-    max_repetitions: int = 64
+    max_repetitions: int = 32
     block_bytes: int = 2**21
     seed: int = 0
 
@@ -103,10 +105,11 @@ class ItemIndex:
             self.repetitions.append(Repetition(self._items, search.sampled_steps, random))
             trial, item, _, _ = self._candidates(trials, self.repetitions[-1:]).T
             found[trial[item == items[trial]]] = True
-            recall = min((group.mean() for group in groups), default=1.0)
+            recall = min(map(_cautious_share, groups), default=1.0)
             if recall >= search.target_recall:
                 return recall
-        raise ValueError(f"the target recall needs fewer sampled steps than in {search}")
+        warnings.warn(f"edited items of some size reach only a recall of {recall:.2f}: {search}")
+        return recall
 
     def _trial_items(self, random: np.random.Generator) -> Iterator[np.ndarray]:
         """Random items of each size, where sizes go by powers of two."""
@@ -116,6 +119,11 @@ class ItemIndex:
             yield random.choice(np.flatnonzero(sizes == size), count)
 
 
+def _cautious_share(successes: np.ndarray) -> float:
+    """The share of successes, less two standard errors."""
+    return successes.mean() - 2 * successes.std() / len(successes) ** 0.5
+
+
 def _edited(pattern: str, edits: int, random: np.random.Generator) -> str:
     """A pattern after deletions, substitutions and insertions of its own characters."""
     characters = list(pattern)

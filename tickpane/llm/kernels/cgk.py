@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tickpane.llm.support.arrays import ranges
+from tickpane.llm.support.arrays import ranges, window_minima
 from tickpane.llm.support.plain_text import PlainText
 
 MAX_STEPS = 64
@@ -24,11 +24,14 @@ TABLES_PER_WALK = 4
 
 # Thai and most scripts after it are written without spaces, so any character may begin a word.
 _FIRST_UNSPACED = 0x0E00
+_LONG_WORD = 16
 
 
 def window_starts(texts: PlainText) -> np.ndarray:
-    """The positions at which windows begin."""
-    return np.flatnonzero(texts.begins_word() | (texts.codes >= _FIRST_UNSPACED))
+    """Where windows begin: at every word, and everywhere that words are too long to rely on."""
+    begins_word = texts.begins_word()
+    far_inside = window_minima(np.pad(~begins_word, (_LONG_WORD - 1, 0)), _LONG_WORD)
+    return np.flatnonzero(begins_word | far_inside | (texts.codes >= _FIRST_UNSPACED))
 
 
 def symbols_of(texts: PlainText) -> np.ndarray:
