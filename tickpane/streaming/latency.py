@@ -17,11 +17,10 @@ from tickpane.sinks.table import VersionedTable
 from tickpane.sources.tables import FEED_FRAMES, TOPIC_RECORDS
 from tickpane.storage import scratch_folder
 from tickpane.streaming.job import FINAL_BATCH, StreamJob, cached
+from tickpane.streaming.ledger import FrameLedger, ledger_period
 
 _OUTCOME_SCHEMA = "frame_id bigint, session_id bigint, record_id bigint, delay_us bigint"
 _HELD_SCHEMA = f"digest binary, at bigint, {_OUTCOME_SCHEMA}"
-_SETTLED_SCHEMA = "period bigint, frame_id bigint"
-_SETTLED_PERIOD = 10 * MINUTE * MICROS
 _NEVER = -(2**62)
 
 
@@ -56,7 +55,7 @@ class LatencyJob(StreamJob):
         self._deadline, self._grace = deadline_s * MICROS, grace_s * MICROS
         self.outcomes = BatchLog(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
         self.held = VersionedTable(spark, f"{folder}/held", _HELD_SCHEMA)
-        self._settled = VersionedTable(spark, f"{folder}/settled", _SETTLED_SCHEMA, "period")
+        self._settled = FrameLedger(spark, f"{folder}/settled")
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The outcome table, from a stream made by :func:`relay_events`."""
@@ -71,25 +70,22 @@ class LatencyJob(StreamJob):
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
         at, is_frame = F.col("at"), _is_frame()
-        period = floor_to(at, _SETTLED_PERIOD).alias("period")
         held = self.held.read(before=batch_id).drop("delay_us")
         with cached(batch.unionByName(held)) as events:
             periods, frame_clock, record_clock = events.agg(
-                F.collect_set(F.when(is_frame, period)),
+                F.collect_set(F.when(is_frame, ledger_period())),
                 F.coalesce(F.max(F.when(is_frame, at)) - self._grace, F.lit(_NEVER)),
                 F.coalesce(F.max(F.when(~is_frame, at)) - self._grace, F.lit(_NEVER)),
             ).first()
-            known = self._settled.read(batch_id, periods)
-            frames = events.where(is_frame).join(known, "frame_id", "left_anti")
-            records = events.where(~is_frame)
+            landed, records = events.where(is_frame).drop("record_id"), events.where(~is_frame)
+            frames = self._settled.unseen(landed, periods, batch_id)
             within_reach = records.where(at >= min(periods, default=-_NEVER))
             # A frame is settled once no better record can come.
             is_settled = at + F.coalesce("delay_us", F.lit(self._deadline)) < record_clock
             with cached(self._with_first_record(frames, within_reach)) as matched:
                 settled = matched.where(is_settled)
                 self.outcomes.append(settled, batch_id)
-                ids = known.union(settled.select(period, "frame_id")).hint("rebalance", "period")
-                self._settled.replace(ids, batch_id, periods)
+                self._settled.file(settled, periods, batch_id)
                 waiting = matched.where(~is_settled).unionByName(
                     records.where(at >= min(frame_clock, record_clock)), allowMissingColumns=True
                 )
@@ -103,7 +99,7 @@ class LatencyJob(StreamJob):
         """
         at, block = F.col("at"), 4 * (self._deadline + 1)
         blocks = F.array(floor_to(at, block), floor_to(at - self._deadline, block))
-        asking = frames.drop("record_id").distinct().withColumn("block", floor_to(at, block))
+        asking = frames.withColumn("block", floor_to(at, block))
         offered = records.withColumn("block", F.explode(F.array_distinct(blocks)))
         from_here_on = (
             Window.partitionBy("digest", "block")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickpane.functions.payloads import payload_bytes, payload_is_json
+from tickpane.functions.times import to_micros
 from tickpane.functions.trades import is_trade
 from tickpane.operators.decode import decode
 from tickpane.operators.windows import Measure, count_of, max_of, min_of, sum_of
 from tickpane.sinks.table import KeyedTable
 from tickpane.sources.tables import FEED_FRAMES
 from tickpane.storage import scratch_folder
-from tickpane.streaming.job import STATE_ON_DISK, StreamJob, cached
+from tickpane.streaming.job import StreamJob, cached
+from tickpane.streaming.ledger import FrameLedger, ledger_period
 
 _SESSION_SCHEMA = (
     "session_id bigint, first_frame_at timestamp_ntz, last_frame_at timestamp_ntz, "
@@ -36,7 +38,7 @@ def _session_measures() -> list[Measure]:
 class SessionHealthJob(StreamJob):
     """Keeps the span, traffic, trades and unreadable frames of every feed connection.
 
-    A frame counts once however late it lands again, so a few bytes per frame stay in the state.
+    A frame counts once however late it lands again, so its id is kept in a ledger.
     """
 
     name = "session-health"
@@ -46,50 +48,44 @@ class SessionHealthJob(StreamJob):
         self._table = KeyedTable(
             spark, f"{folder}/sessions", _SESSION_SCHEMA, key=["session_id"], rank=["batch_id"]
         )
-
-    def query_settings(self) -> dict[str, str]:
-        """The state has a row per frame."""
-        return STATE_ON_DISK
+        self._counted = FrameLedger(spark, f"{folder}/counted")
 
     def outputs(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The session table, to which each batch adds the frames it sees for the first time.
-
-        Repeats are found by an aggregation because, unlike ``dropDuplicates`` on a stream, it
-        merges the copies of a frame before the shuffle.
-        """
+        """The session table, to which each batch adds the frames it sees for the first time."""
         frames = decode(stream).select(
             "frame_id",
             "session_id",
             "received_at",
+            to_micros(F.col("received_at")).alias("at"),
             payload_bytes().alias("bytes"),
             (F.col("is_object") | payload_is_json()).alias("is_json"),
             is_trade().alias("is_trade"),
         )
-        new_frames = (
-            frames.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*frames.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
-        return {"sessions": new_frames.writeStream.outputMode("update").foreachBatch(self._add)}
+        return {"sessions": frames.writeStream.foreachBatch(self._count)}
 
     def sessions(self) -> DataFrame:
         """The current record of every session."""
         return self._table.read().drop("batch_id")
 
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as frames:
+            (periods,) = frames.agg(F.collect_set(ledger_period())).first()
+            with cached(self._counted.unseen(frames, periods, batch_id)) as new:
+                self._add(new, batch_id)
+                self._counted.file(new, periods, batch_id)
+
     def _add(self, frames: DataFrame, batch_id: int) -> None:
         """A session's row names the last batch in it, so a replayed batch is not added again."""
         measures = _session_measures()
         added = frames.groupBy("session_id").agg(*(measure.partial() for measure in measures))
-        with cached(added):
-            stored = self._table.read().join(added, "session_id", "left_semi")
-            totals = (
-                added.unionByName(stored, allowMissingColumns=True)
-                .groupBy("session_id")
-                .agg(*(measure.merged() for measure in measures), F.max("batch_id").alias("last"))
-            )
-            pending = totals.where(~F.col("last").eqNullSafe(batch_id))
-            self._table.upsert(pending.withColumn("batch_id", F.lit(batch_id)))
+        stored = self._table.read().join(added, "session_id", "left_semi")
+        totals = (
+            added.unionByName(stored, allowMissingColumns=True)
+            .groupBy("session_id")
+            .agg(*(measure.merged() for measure in measures), F.max("batch_id").alias("last"))
+        )
+        pending = totals.where(~F.col("last").eqNullSafe(batch_id))
+        self._table.upsert(pending.withColumn("batch_id", F.lit(batch_id)))
 
 
 def feed_session_stream(
