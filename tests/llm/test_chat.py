@@ -88,6 +88,7 @@ def test_odd_turns(spark, template):
         (1, 5, "assistant", "z"),
         (1, -1, None, None),
         (None, 0, "</s>", ""),
+        (None, 1, "</s>", ""),
     ]
     trees = prefix_trees(with_clashing_columns(turn_rows(spark, rows)), template)
     assert restored(trees, template) == {

@@ -83,8 +83,8 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_can_certify(spark):
     assert tuples(cutoffs.select("stratum", "rule", "cutoff")) == expected
     rejected = apply_cutoffs(measured, cutoffs).where("size(failed_rules) > 0")
     counts = tuples(rejected.join(labels, "doc_id").groupBy("stratum", "quality").count())
-    shares_above = 79 - min(passing)
-    assert counts == [("apart", 0, 20), (None, 0, 50 * shares_above), (None, 1, 30 * shares_above)]
+    bad, good = 50 * (89 - min(passing)), 30 * (79 - min(passing))
+    assert counts == [("apart", 0, 20), (None, 0, bad), (None, 1, good)]
 
 
 def test_copies_and_odd_labels_are_no_evidence(spark):

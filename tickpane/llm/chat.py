@@ -59,14 +59,17 @@ def prefix_trees(turns: DataFrame, template: ChatTemplate, tree_tokens: int = 16
 
     A tree has at most ``tree_tokens`` tokens and as many conversations, except that a longer
     conversation stays whole in a tree of its own. Null roles and texts are empty. Every row is a
-    turn, also a repeated one; turns without a number come last, and ties go by role and text. Rows
-    without a ``conv_id`` form one conversation. An empty table gives no rows, and other columns
-    are ignored.
+    turn, also a repeated one; turns without a number come last, and ties go by role and text. A row
+    without a ``conv_id`` is a conversation by itself. An empty table gives no rows, and other
+    columns are ignored.
     """
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *content)))
-    conversations = turns.groupBy(F.col("conv_id").cast("long")).agg(ordered.alias("turns"))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    turn = F.struct(F.isnull("turn"), "turn", *content)
+    ordered = F.sort_array(F.collect_list(turn))
+    conv_id = F.col("conv_id").cast("long")
+    grouped = turns.where(conv_id.isNotNull()).groupBy(conv_id).agg(ordered.alias("turns"))
+    conversations = grouped.union(turns.where(conv_id.isNull()).select(conv_id, F.array(turn)))
+    path = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"]))
     depth_first = (
         conversations.select("conv_id", "turns.role", "turns.text", path.alias("path"))
         .repartitionByRange("path", "conv_id")
