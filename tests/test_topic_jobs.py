@@ -6,6 +6,7 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
@@ -44,10 +45,21 @@ def test_lines_are_relayed_byte_for_byte_and_once(spark, landing, tmp_path, job_
 
     lines = [b"\xef\xbb\xbfmarked", b"", b"[1]\r", b" a\rb ", b"\xff", b"unfinished"]
     assert_rows(spark.read.parquet(topic.path).select("payload"), zip(lines))
-    assert printed == ["﻿marked", "", "[\n    1\n]", " a\rb ", "�", "unfinished"]
+    assert printed == ["\ufeffmarked", "", "[\n    1\n]", " a\rb ", "\ufffd", "unfinished"]
     assert_rows(job.echoes.read().select("echo"), zip(printed))
 
 
+def test_the_relay_stops_if_its_echo_fails(spark, landing, tmp_path, job_folder):
+    def closed_terminal(line):
+        raise BrokenPipeError("a made-up broken pipe")
+
+    (landing / "lines").write_text("pong\n")
+    job = TextRelayJob(spark, job_folder, FolderTopic(str(tmp_path / "topic")), closed_terminal)
+    with pytest.raises(StreamingQueryException, match="broken pipe"):
+        job.start(landed_lines(spark, str(landing))).wait()
+    assert not spark.streams.active
+
+
 def test_each_message_is_relayed_and_echoed_as_often_as_it_landed(spark, landing, job_folder):
     message = '{"a":1,"é":{},"a":[2]}'
     (landing / "lines").write_text(f"{message}\n{{cut\n{message}\n", "utf-8")
