@@ -63,13 +63,14 @@ def test_components_of_a_long_path_a_clique_and_a_loop(spark):
         assert tuples(found) == tuples([*((node, 0) for node in range(1, 40)), (51, 50), (52, 50)])
 
 
-def test_staged_tables_go_when_replaced_or_when_their_block_ends(spark):
+def test_staged_tables_go_when_discarded_or_when_their_block_ends(spark):
     def file_of(table):
         return Path(urlparse(table.inputFiles()[0]).path)
 
     with Staging(spark) as staging:
         first = staging.table(spark.range(3))
-        second = staging.replace(first, first.where("id > 0"))
+        second = staging.table(first.where("id > 0"))
+        staging.discard(first)
         assert second.count() == 2 and not file_of(first).exists()
     assert not file_of(second).exists()
 

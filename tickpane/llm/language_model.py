@@ -9,9 +9,8 @@ into memory: scoring shuffles nothing, and the workers of a machine share one co
 """
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ _END_HASH = 0
 _UNSEEN, _BEGIN, _FIRST_WORD = range(3)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SCORED_TEXT_BYTES = 2 * 2**20
+# Stored parcels are shuffled a part at a time, so that they are never on disk twice in full.
+_WAVES = 2
 _DESCRIPTION = "model.json"
 
 # An n-gram's values are its count (below the top order: of distinct words before it) and then, as
@@ -129,15 +130,17 @@ def train_model(
     with Staging(spark) as staging:
         parcels = map_portions(docs, partial(_send_words, exchange), PARCELS, SENT_TEXT_BYTES)
         store = partial(_store_words, vocabulary)
-        counted = staging.table(receive(exchange, parcels, store, _COUNTED))
-        tallies = [_add_tallies(counted)]
+        counted = [staging.table(receive(exchange, parcels, store, _COUNTED))]
+        tallies = [_add_tallies(counted[0])]
         send = partial(_send_grams, exchange, vocabulary, order)
-        parcels = map_portions(docs, send, PARCELS, SENT_TEXT_BYTES)
+        waves = [map_portions(docs, send, PARCELS, SENT_TEXT_BYTES)]
         for length in range(order, 0, -1):
-            store = partial(_store_grams, exchange, tables[length - 1], length)
-            counted = staging.replace(counted, receive(exchange, parcels, store, _COUNTED))
-            tallies.insert(1, _add_tallies(counted))
-            parcels = counted.where(F.col("bucket").isNotNull()).drop("tally")
+            store, spent = partial(_store_grams, exchange, tables[length - 1], length), counted
+            counted = [staging.table(receive(exchange, wave, store, _COUNTED)) for wave in waves]
+            staging.discard(*spent)
+            rows = reduce(DataFrame.union, counted)
+            tallies.insert(1, _add_tallies(rows))
+            waves = [rows.where(F.col("bucket") % _WAVES == wave) for wave in range(_WAVES)]
     description = {"shard_bits": exchange.bits, "tallies": tallies}
     stored.publish_text(_DESCRIPTION, json.dumps(description))
     return NgramModel(stored.uri(), **description)
@@ -203,6 +206,13 @@ def _summed(words: Columns, values: Columns) -> tuple[np.ndarray, Columns, Colum
     return hashes[first], [column[first] for column in words], sums
 
 
+def _send_sums(exchange: Exchange, words: Columns, values: Columns) -> pa.RecordBatch:
+    """Send each distinct n-gram once, in an order that leaves runs for the compression."""
+    hashes, words, sums = _summed(words, values)
+    order = np.argsort(np.int64(sums[0] > 0) << 62 | np.int64(words[0]))
+    return exchange.send(hashes[order], [column[order] for column in (*words, *sums)])
+
+
 def _send_words(exchange: Exchange, docs: pa.RecordBatch) -> pa.RecordBatch:
     hashes, counts = np.unique(_tokens(docs["text"])[0], return_counts=True)
     return exchange.send(hashes, [hashes, counts])
@@ -225,8 +235,7 @@ def _send_grams(
     (_, ids), token = _look_up_words(vocabulary, hashes)
     stream, at = _padded(narrowed(ids)[token], bounds, order, _BEGIN)
     words = [stream[at - back] for back in reversed(range(order))]
-    hashes, words, counts = _summed(words, [np.ones(len(at), np.uint8)])
-    return exchange.send(hashes, [*words, *counts])
+    return _send_sums(exchange, words, [np.ones(len(at), np.uint8)])
 
 
 def _store_grams(
@@ -244,11 +253,11 @@ def _store_grams(
     # N-grams that end in padding are only contexts, and have no count of their own.
     seen = np.tile(count > 0, 2)
 
-    def joined(suffixes: Columns, contexts: Columns) -> Sequence[np.ndarray]:
+    def joined(suffixes: Columns, contexts: Columns) -> Columns:
         return [np.concatenate(pair)[seen] for pair in zip(suffixes, contexts)]
 
-    hashes, words, values = _summed(joined(words[1:], words[:-1]), joined(to_suffix, to_context))
-    return _with_tally(count, exchange.send(hashes, [*words, *values]))
+    parcels = _send_sums(exchange, joined(words[1:], words[:-1]), joined(to_suffix, to_context))
+    return _with_tally(count, parcels)
 
 
 def _with_tally(counts: np.ndarray, parcels: pa.RecordBatch | None = None) -> pa.RecordBatch:

@@ -36,11 +36,11 @@ class Staging:
         self._tables[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
         return self._tables[name]
 
-    def replace(self, spent: DataFrame, rows: DataFrame) -> DataFrame:
-        """Like :meth:`table`, and then remove an earlier table that is of no further use."""
-        stored = self.table(rows)
-        self._folder.remove(next(name for name, table in self._tables.items() if table is spent))
-        return stored
+    def discard(self, *spent: DataFrame) -> None:
+        """Remove some of these tables early, because they are of no further use."""
+        for name, table in self._tables.items():
+            if any(table is each for each in spent):
+                self._folder.remove(name)
 
 
 def keep(rows: DataFrame) -> DataFrame:
