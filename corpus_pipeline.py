@@ -58,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, sf_dir)
     with Staging(spark) as staging:
         for _, stage in filters:
-            docs = staging.table(stage(spark, docs, sf_dir))
+            spent, docs = docs, staging.table(stage(spark, docs, sf_dir))
+            staging.discard(spent)
         return keep(final(spark, docs, sf_dir))
