@@ -1,6 +1,6 @@
 """Groups of command-line options, each with the function that turns it into settings."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 
 from pyspark.sql import SparkSession
 
@@ -99,12 +99,13 @@ def add_topic_options(parser: ArgumentParser) -> None:
         help="further setting of the connector; may be repeated",
     )
     add("--topic_folder", help="use a folder of Parquet files instead of Kafka")
+    add("--rebalance", action=BooleanOptionalAction, default=True, help="deal that folder out")
 
 
 def topic(options: Namespace) -> Topic:
     """The topic named by :func:`add_topic_options`."""
     if options.topic_folder:
-        return FolderTopic(options.topic_folder)
+        return FolderTopic(options.topic_folder, rebalance=options.rebalance)
     return KafkaTopic(
         bootstrap_servers=options.kafka_bootstrap_servers,
         name=options.kafka_topic,

@@ -121,7 +121,7 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_allowance_report(
-    spark: SparkSession, data_dir: str, rebalance: bool = False
+    spark: SparkSession, data_dir: str, rebalance: bool = True
 ) -> DataFrame:
     """Show what each choice of waiting time would cost in late trades."""
     return late_shares(TOPIC_RECORDS.read(spark, data_dir, rebalance))

@@ -149,16 +149,16 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
-def message_type_mix(spark: SparkSession, data_dir: str, rebalance: bool = False) -> DataFrame:
+def message_type_mix(spark: SparkSession, data_dir: str, rebalance: bool = True) -> DataFrame:
     """Break the topic down by minute into trades, control messages and unreadable text."""
     return type_mix(TOPIC_RECORDS.read(spark, data_dir, rebalance))
 
 
-def amount_coercion_audit(spark: SparkSession, data_dir: str, rebalance: bool = False) -> DataFrame:
+def amount_coercion_audit(spark: SparkSession, data_dir: str, rebalance: bool = True) -> DataFrame:
     """Count how each market writes quantities, prices and totals."""
     return amount_forms(TOPIC_RECORDS.read(spark, data_dir, rebalance))
 
 
-def message_field_census(spark: SparkSession, data_dir: str, rebalance: bool = False) -> DataFrame:
+def message_field_census(spark: SparkSession, data_dir: str, rebalance: bool = True) -> DataFrame:
     """List the fields that each market really sends, documented or not."""
     return field_census(TOPIC_RECORDS.read(spark, data_dir, rebalance))

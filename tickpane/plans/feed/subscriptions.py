@@ -116,14 +116,14 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribed_frames(FEED_FRAMES.read(spark, data_dir), FEED_REQUESTS.read(spark, data_dir))
 
 
-def subscription_coverage(spark: SparkSession, data_dir: str, rebalance: bool = False) -> DataFrame:
+def subscription_coverage(spark: SparkSession, data_dir: str, rebalance: bool = True) -> DataFrame:
     """Find misspelt and idle subscriptions, and channels that arrive unasked."""
     frames = FEED_FRAMES.read(spark, data_dir, rebalance)
     return channel_coverage(frames, FEED_REQUESTS.read(spark, data_dir))
 
 
 def subscribed_market_metrics(
-    spark: SparkSession, data_dir: str, rebalance: bool = False
+    spark: SparkSession, data_dir: str, rebalance: bool = True
 ) -> DataFrame:
     """Compute each market's five-minute BTC-USD buy volume straight from the landed frames."""
     frames = FEED_FRAMES.read(spark, data_dir, rebalance)
