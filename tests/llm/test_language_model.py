@@ -6,7 +6,8 @@ import pytest
 
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import frame, odd_documents, tuples, with_clashing_columns, words
-from tickpane.llm.language_model import load_model, score_documents, train_model
+from tickpane.llm.language_model import load_model, train_model
+from tickpane.llm.perplexity import score_documents
 
 
 def chain_text(seed: int) -> str:
@@ -29,6 +30,15 @@ def test_scores_equal_those_of_the_recursion_over_many_shards(spark, order):
     assert scores == pytest.approx({doc_id: expected.score(text) for doc_id, text in rows})
 
 
+def test_a_model_too_large_for_one_machine_gives_the_same_scores(spark):
+    rows = [(number, chain_text(number)) for number in range(100)]
+    model = train_model(frame(spark, rows[:60]), bucket_grams=300)
+    docs = frame(spark, rows + odd_documents())
+    asked = score_documents(docs, model, max_mapped_bytes=1000, block_words=1000)
+    assert "CoGroups" in asked._jdf.queryExecution().executedPlan().toString()
+    assert tuples(asked) == [pytest.approx(row) for row in tuples(score_documents(docs, model))]
+
+
 def test_the_recursion_is_a_distribution_after_any_context():
     model = KneserNey([chain_text(number) for number in range(100)], 3)
     vocabulary = [word for (word,) in model.counts[1]] + ["unseen"]

@@ -4,11 +4,12 @@ Tokens are words with A to Z in lower case, and one end mark per text. Nothing i
 
 Spark counts the longest n-grams in one shuffle and derives each shorter order from the one above
 in another. Shuffles go by the hash of the whole n-gram, after counting within each batch, so no
-word or context is a hot key. Each bucket is stored as sorted hash arrays, which scoring tasks map
-into memory: scoring shuffles nothing, and the workers of a machine share one copy of the model.
+word or context is a hot key. Each bucket is stored as sorted hash arrays, which the tasks of
+``perplexity`` map into memory, so that the workers of a machine share one copy.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -30,18 +31,20 @@ _END_HASH = 0
 # Word ids of the padding before a text and of unseen words; those of the vocabulary follow.
 _UNSEEN, _BEGIN, _FIRST_WORD = range(3)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_SCORED_TEXT_BYTES = 2 * 2**20
+_BYTES_PER_GRAM = 7
 # Stored parcels are shuffled a part at a time, so that they are never on disk twice in full.
 _WAVES = 2
 _DESCRIPTION = "model.json"
 
 # An n-gram's values are its count (below the top order: of distinct words before it) and then, as
 # a context, the sum of its followers' counts and how many of these are 1, 2, and more.
-_VALUES = 5
+GRAM_VALUES = 5
 # A bucket's tally is the sum of its counts, how many it has, and how many are 1, 2, 3 and 4.
 _TALLY = 6
 _COUNTED = f"{PARCELS}, tally array<long>"
-_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+
+Lookup = Callable[[int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,11 @@ class NgramModel:
         """The number of tokens that the model has learned from."""
         return self.tallies[0][0]
 
+    @property
+    def gram_bytes(self) -> int:
+        """About how much room the n-grams of two and more words take."""
+        return _BYTES_PER_GRAM * sum(tally[1] for tally in self.tallies[2:])
+
     def discounts(self, length: int) -> np.ndarray:
         """What n-grams of a length lose of a count of 0, 1, 2, and more."""
         ones, twos, threes, fours = self.tallies[length][2:]
@@ -76,8 +84,19 @@ class NgramModel:
     def _tables(self) -> list[HashArrays]:
         return _tables(self.folder, self.shard_bits, self.order)
 
-    def score_batch(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """The scores of some documents."""
+    def lookup(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """A column of values for each of some n-grams, from the shards that hold them."""
+        return self._tables[length].lookup(hashes)
+
+    def needed_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The lengths and hashes of the distinct n-grams of two and more words in some texts."""
+        stream, _ = _word_ids(self._tables[0], texts, self.order)
+        lengths = range(2, self.order + 1)
+        hashes = [pc.unique(_gram_hashes(stream, length)).to_numpy() for length in lengths]
+        return np.repeat(lengths, [len(each) for each in hashes]), np.concatenate(hashes)
+
+    def score_batch(self, docs: pa.RecordBatch, lookup: Lookup | None = None) -> pa.RecordBatch:
+        """The scores of some documents. Another ``lookup`` can supply :meth:`needed_grams`."""
         hashes, bounds = _tokens(docs["text"])
         (counts, ids), token = _look_up_words(self._tables[0], hashes)
         tokens, types = self.tallies[0][:2]
@@ -85,12 +104,14 @@ class NgramModel:
         per_token = {
             "n_known": np.int64(counts > 0)[token],
             "unigram_score": unigram[token],
-            "score": np.log10(self._probabilities(ids, token, bounds)),
+            "score": np.log10(self._probabilities(ids, token, bounds, lookup or self.lookup)),
         }
         sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
         return pa.record_batch({"doc_id": docs["doc_id"], "n_tokens": np.diff(bounds), **sums})
 
-    def _probabilities(self, ids: np.ndarray, token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _probabilities(
+        self, ids: np.ndarray, token: np.ndarray, bounds: np.ndarray, lookup: Lookup
+    ) -> np.ndarray:
         """The probability of each token, ``ids[token]``, interpolated from the uniform one up."""
         ids = np.append(ids, _BEGIN)
         token, at = _padded(token, bounds, self.order, len(ids) - 1)
@@ -100,10 +121,9 @@ class NgramModel:
         context = np.array([total, ones, twos, types - ones - twos])
         for length in range(1, self.order + 1):
             if length == 1:
-                values = self._tables[1].lookup(hash_rows([ids])).take(token, axis=1)
+                values = self.lookup(1, hash_rows([ids])).take(token, axis=1)
             else:
-                grams = (np.roll(stream, back) for back in reversed(range(length)))
-                values = self._tables[length].lookup(hash_rows(grams))
+                values = lookup(length, _gram_hashes(stream, length))
             discounts, count = self.discounts(length), values[0, at]
             mass = count - discounts.take(count, mode="clip")
             mass += discounts[1:] @ context[1:] * probability
@@ -152,23 +172,10 @@ def load_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(stored.uri(), **json.loads(stored.read_text(_DESCRIPTION)))
 
 
-def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """For every row, the log10 probability of its whole text (``score``) and its ``perplexity``.
-
-    Further columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and as a
-    baseline ``unigram_score``, under word counts smoothed by one half. A null or empty text is the
-    end mark alone. All unseen words count as one word. Rows are independent of each other and of
-    their ids, an empty table gives no rows, and other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    scores = map_portions(docs, model.score_batch, _SCORES, _SCORED_TEXT_BYTES)
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-
-
 def _tables(folder: str, shard_bits: int, order: int) -> list[HashArrays]:
     """The vocabulary, with each word's count and id, and then the n-grams of each length."""
     grams = [
-        HashArrays(f"{folder}/{length}-grams", shard_bits, _VALUES if length < order else 1)
+        HashArrays(f"{folder}/{length}-grams", shard_bits, GRAM_VALUES if length < order else 1)
         for length in range(1, order + 1)
     ]
     return [HashArrays(f"{folder}/words", shard_bits, 2, whole_hashes=True), *grams]
@@ -196,6 +203,17 @@ def _padded(
     return padded, ranges(starts, np.diff(bounds))
 
 
+def _word_ids(vocabulary: HashArrays, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = _tokens(texts)
+    (_, ids), token = _look_up_words(vocabulary, hashes)
+    return _padded(narrowed(ids)[token], bounds, order, _BEGIN)
+
+
+def _gram_hashes(ids: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each position."""
+    return hash_rows(np.roll(ids, back) for back in reversed(range(length)))
+
+
 def _summed(words: Columns, values: Columns) -> tuple[np.ndarray, Columns, Columns]:
     """The sorted hashes of the distinct n-grams, their words, and the sums of their values."""
     hashes = hash_rows(words)
@@ -231,9 +249,7 @@ def _store_words(vocabulary: HashArrays, bucket: int, columns: Columns) -> pa.Re
 def _send_grams(
     exchange: Exchange, vocabulary: HashArrays, order: int, docs: pa.RecordBatch
 ) -> pa.RecordBatch:
-    hashes, bounds = _tokens(docs["text"])
-    (_, ids), token = _look_up_words(vocabulary, hashes)
-    stream, at = _padded(narrowed(ids)[token], bounds, order, _BEGIN)
+    stream, at = _word_ids(vocabulary, docs["text"], order)
     words = [stream[at - back] for back in reversed(range(order))]
     return _send_sums(exchange, words, [np.ones(len(at), np.uint8)])
 

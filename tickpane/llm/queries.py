@@ -10,9 +10,10 @@ from tickpane.llm.chat_template import ChatTemplate
 from tickpane.llm.decontamination import find_leaks
 from tickpane.llm.jaccard import Similarity, jaccard_join
 from tickpane.llm.language import fit_identifier, identify_languages
-from tickpane.llm.language_model import score_documents, train_model
+from tickpane.llm.language_model import train_model
 from tickpane.llm.licenses import scan_licenses
 from tickpane.llm.packing import pack_pieces
+from tickpane.llm.perplexity import score_documents
 from tickpane.llm.quality import apply_cutoffs, calibrate, measure_documents
 from tickpane.llm.substrings import trim_repeats
 from tickpane.llm.support.staging import keep

@@ -55,22 +55,31 @@ def receive(
     schema: str,
 ) -> DataFrame:
     """Call ``reduce`` with the number and all the records of each bucket that has any."""
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(reduce(group["bucket"][0].as_py(), unpack(group["parcel"])))
+
+    return delivered(exchange, parcels).groupBy("bucket").applyInArrow(run, schema)
+
+
+def delivered(exchange: Exchange, parcels: DataFrame) -> DataFrame:
+    """The same records, in parcels that are addressed to their final buckets."""
     hop = exchange.bits_per_hop
     for pending in range(exchange.bits - hop, 0, -hop):
         parcels = _relay(parcels, pending, max(pending - hop, 0))
+    return parcels
 
-    def run(group: pa.Table) -> pa.Table:
-        _, *columns = _unpack(group["parcel"])
-        return pa.table(reduce(group["bucket"][0].as_py(), columns))
 
-    return parcels.groupBy("bucket").applyInArrow(run, schema)
+def unpack(parcels: pa.ChunkedArray) -> Columns:
+    """The columns of :func:`delivered` parcels, in the narrow types that they travelled in."""
+    return _contents(parcels)[1:]
 
 
 def _relay(parcels: DataFrame, pending: int, still_pending: int) -> DataFrame:
     """Merge parcels, a bucket's worth at a time, and split them by further bits."""
 
     def run(group: pa.Table) -> pa.Table:
-        low_bits, *columns = _unpack(group["parcel"])
+        low_bits, *columns = _contents(group["parcel"])
         buckets = low_bits.astype(np.int64) | (group["bucket"][0].as_py() << pending)
         return pa.table(_split(buckets, columns, still_pending))
 
@@ -108,8 +117,8 @@ def _byte_planes(column: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T.copy()
 
 
-def _unpack(parcels: pa.ChunkedArray) -> list[np.ndarray]:
-    """The columns of some parcels, end to end, in the narrow types that they travelled in."""
+def _contents(parcels: pa.ChunkedArray) -> Columns:
+    """The pending bits and the columns of some parcels, end to end."""
     decompressor = zstandard.ZstdDecompressor()
     unpacked = []
     for parcel in parcels:
