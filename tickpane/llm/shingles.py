@@ -24,7 +24,7 @@ from tickpane.llm.support.arrays import (
 )
 from tickpane.llm.support.batches import MAX_PORTION_ROWS, map_portions
 from tickpane.llm.support.exchange import PARCELS, SENT_TEXT_BYTES, Columns, Exchange, receive
-from tickpane.llm.support.staging import Staging, variant
+from tickpane.llm.support.staging import Staging, hashed_in_tasks, variant
 from tickpane.llm.support.words import Words, estimate_words
 
 _BUCKET_SHINGLES = 2**21
@@ -44,7 +44,7 @@ def shingle_sets(
     # Counts go by id, so they say nothing about rows that share one.
     sole_rows = docs.groupBy(F.coalesce("doc_id", F.lit(0)).alias("doc_id")).count()
     own = _count_own(docs, width).join(sole_rows.where("count = 1"), "doc_id", "left_semi")
-    counted = docs.join(staging.table(own), "doc_id", "left")
+    counted = docs.join(hashed_in_tasks(staging.table(own)), "doc_id", "left")
     return staging.table(map_portions(counted, partial(_sets, width, least_shared), _SETS))
 
 
