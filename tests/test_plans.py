@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tickpane.catalog import jobs
+from tickpane.catalog import jobs, takes
 
 JOBS = jobs()
 
@@ -12,7 +12,9 @@ JOBS = jobs()
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
     def explain(name):
-        JOBS[name](spark, odd_dir).explain("formatted")
+        # A large table has enough files of its own to occupy the cluster.
+        settings = {"rebalance": False} if takes(JOBS[name], "rebalance") else {}
+        JOBS[name](spark, odd_dir, **settings).explain("formatted")
         return capsys.readouterr().out
 
     return explain
