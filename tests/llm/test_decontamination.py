@@ -74,7 +74,7 @@ def test_only_leaked_rows_go_from_odd_documents_under_an_odd_benchmark(spark):
     rows, leaked = odd_documents(), prose(20, seed=1)
     items = benchmark(spark, [(1, None), (2, ""), (3, "?!"), (None, leaked), (None, leaked)])
     docs = with_clashing_columns(frame(spark, rows))
-    kept = drop_contaminated(docs, with_clashing_columns(items))
+    kept = drop_contaminated(docs, with_clashing_columns(items), LeakSearch(block_bytes=100))
     assert kept.columns == docs.columns
     clean = [row for row in rows if leaked not in (row[1] or "")]
     assert len(clean) == len(rows) - 4

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from tickpane.llm.kernels.cgk import Repetition, symbols_of, window_starts
 from tickpane.llm.kernels.edit_distance import nearest_substring
 from tickpane.llm.support.arrays import run_bounds
-from tickpane.llm.support.batches import map_portions
+from tickpane.llm.support.batches import map_portions, text_function
 from tickpane.llm.support.plain_text import PlainText, Reduction
-from tickpane.llm.support.staging import keep, same_document, variant
+from tickpane.llm.support.staging import Staging, keep
 
 _PORTION_BYTES = 2**17
 _WINDOWS_AT_ONCE = 2**15
 _TRIALS_PER_SIZE = 400
 _TRIAL_CHARS_PER_SIZE = 400_000
-_LEAKS = "doc_id long, variant int, item_id long, edits long, start long, end long"
+_LEAKS = "doc_id long, item_id long, edits long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,10 @@ class ItemIndex:
                 best[text, item] = min(found, best.get((text, item), found))
         return np.array([pair + found for pair, found in best.items()], np.int64).reshape(-1, 5)
 
+    def are_clean(self, texts: pa.Array) -> pa.Array:
+        """Whether each text has no match."""
+        return pa.array(np.bincount(self.matches(texts)[:, 0], minlength=len(texts)) == 0)
+
     def _candidates(self, plain: PlainText, repetitions: list[Repetition]) -> np.ndarray:
         """Rows of text, item, start and end: item-sized windows around collisions, merged."""
         symbols, starts = symbols_of(plain), window_starts(plain)
@@ -145,35 +149,39 @@ def find_leaks(
     repeated results, null ids are carried along, empty tables give no rows, and other columns are
     ignored.
     """
-    return _leaks(docs, benchmark, search).drop("variant")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    scans = (
+        keep(map_portions(docs, partial(_report, *block), _LEAKS, _PORTION_BYTES))
+        for block in _blocks(benchmark, search)
+    )
+    return reduce(DataFrame.union, scans)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    leaked = keep(_leaks(docs, benchmark, search).select("doc_id", "variant").distinct())
-    return docs.join(leaked, same_document(docs, leaked), "left_anti")
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    docs = docs.select(F.col("doc_id").cast("long"), variant(), "text")
+    staging, clean = Staging(docs.sparkSession), None
+    for index, _ in _blocks(benchmark, search):
+        if clean is not None:
+            # Stored between blocks, so that no task holds the index of more than one.
+            spent, docs = docs, staging.table(clean)
+            staging.discard(spent)
+        clean = docs.where(text_function(index.are_clean, pa.bool_(), _PORTION_BYTES)("text"))
+    return clean
+
+
+def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[tuple[ItemIndex, pa.Array]]:
+    """The index and the item ids of each block of the benchmark. There is at least one."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.block_bytes + 1
-
-    def scan(block: int) -> DataFrame:
+    for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
         ids, texts = chosen.toArrow().sort_by("text").columns
-        index = ItemIndex(texts.combine_chunks(), search)
-        report = partial(_report, index, ids.combine_chunks())
-        return keep(map_portions(docs, report, _LEAKS, _PORTION_BYTES))
-
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+        yield ItemIndex(texts.combine_chunks(), search), ids.combine_chunks()
 
 
 def _report(index: ItemIndex, item_ids: pa.Array, docs: pa.RecordBatch) -> pa.RecordBatch:
     doc, item, edits, start, end = index.matches(docs["text"]).T
-    keys = {name: docs[name].take(doc) for name in ("doc_id", "variant")}
-    return pa.record_batch(
-        {**keys, "item_id": item_ids.take(item), "edits": edits, "start": start, "end": end}
-    )
+    ids = {"doc_id": docs["doc_id"].take(doc), "item_id": item_ids.take(item)}
+    return pa.record_batch(ids | {"edits": edits, "start": start, "end": end})
