@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     with_words_changed,
 )
+from tickpane.llm import jaccard
 from tickpane.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 
 
@@ -36,6 +37,20 @@ def test_components_and_links_equal_those_of_all_pairs(spark, similarity):
     assert tuples(jaccard_join(frame(spark, rows), similarity)) == tuples(expected)
 
 
+def test_close_copies_are_all_linked_without_comparing_their_tiles(spark, monkeypatch):
+    routed, multiply = [], jaccard._multiply
+
+    def count_routes(rows, routes, similarity):
+        routed.append(routes.count())
+        return multiply(rows, routes, similarity)
+
+    monkeypatch.setattr(jaccard, "_multiply", count_routes)
+    texts = [with_words_changed(prose(400, seed=0), 1, seed % 150) for seed in range(200)]
+    classes = jaccard_join(frame(spark, list(enumerate(texts))), Similarity(tile_entries=4000))
+    assert tuples(classes) == tuples([(number, 396, 0, 199) for number in range(200)])
+    assert sum(routed) < 3 * 150
+
+
 def test_odd_documents_and_a_tie_with_the_threshold(spark):
     twenty = prose(24, seed=20).split()
     ties = [(20, " ".join(twenty)), (21, " ".join(twenty[4:])), (22, " ".join(twenty[:-5]))]
@@ -59,6 +74,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(frame(spark, [])).collect() == []
 
 
+def test_a_float_threshold_is_taken_as_written():
+    assert Similarity(threshold=0.8).least_overlap(20) == 16
+
+
 def test_a_threshold_that_links_everything_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=Fraction(0))

@@ -11,10 +11,11 @@ that product before it is computed:
   with the tiles in which one of its prefix columns occurs.
 
 A task multiplies two tiles and returns a spanning forest of the links and a count per row, never
-the pairs. Copies are one row with a weight, and a large group of near copies fills many tiles.
+the pairs. Copies are one row with a weight. A large group of near copies fills many tiles, and is
+first multiplied with one *pivot* row: those that are close to it need not meet each other.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -29,6 +30,7 @@ from tickpane.llm.support.components import connected_components
 from tickpane.llm.support.staging import Staging, keep, same_document
 
 _MAX_TILE_ROWS = 1024
+_NONE = -1
 
 
 @dataclass(frozen=True)
@@ -39,13 +41,19 @@ class Similarity:
     """
 
     shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = Fraction(4, 5)
     tile_entries: int = 2**18
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
+        # A float stands for the decimal that it is written as, so that ties are exact.
+        object.__setattr__(self, "threshold", Fraction(str(self.threshold)))
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {self.threshold}")
 
+    def halfway(self) -> "Similarity":
+        """Sets that are this similar to a third one link, by the triangle inequality."""
+        return replace(self, threshold=(1 + self.threshold) / 2)
+
     def least_overlap(self, size: int) -> int:
         """How many shingles a set of this size has in common with any set that it links to."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
@@ -65,16 +73,16 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     links like any other, but names no component. Texts may have any length, an empty table gives
     no rows, and other columns are ignored.
     """
-    classes = _classes(docs, similarity, count_links=True)
+    classes = _classes(docs, similarity, to_pivot=similarity.halfway())
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each component of :func:`jaccard_join`: that with the least id.
 
-    No links are counted here, so a group of near copies takes time in proportion to its size.
+    No links are counted here, so any link to a pivot spares a row the comparison with its group.
     """
-    grouped = _classes(docs, similarity, count_links=False).where(F.col("is_first").isNotNull())
+    grouped = _classes(docs, similarity, to_pivot=similarity).where(F.col("is_first").isNotNull())
     grouped = keep(grouped.select("doc_id", "variant", "is_first").distinct())
     joined = docs.join(grouped, same_document(docs, grouped), "left").select(
         F.struct(docs["*"]).alias("doc"), grouped["*"]
@@ -83,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return joined.where(F.col("is_first").isNull()).union(firsts).select("doc.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, to_pivot: Similarity) -> DataFrame:
     with Staging(docs.sparkSession) as staging:
         sets = shingle_sets(docs, similarity.shingle_words, similarity.least_overlap, staging)
         linkable = sets.where(F.col("digest").isNotNull())
@@ -95,7 +103,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
         )
         distinct = staging.table(distinct.withColumn("node", F.monotonically_increasing_id()))
         rows = _matrix_rows(distinct, similarity, staging)
-        links = _links(rows, similarity, count_links, staging)
+        links = _links(rows, similarity, to_pivot, staging)
 
         degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
         nodes = (
@@ -131,31 +139,36 @@ def _matrix_rows(sets: DataFrame, similarity: Similarity, staging: Staging) -> D
 
 
 def _links(
-    rows: DataFrame, similarity: Similarity, count_links: bool, staging: Staging
+    rows: DataFrame, similarity: Similarity, to_pivot: Similarity, staging: Staging
 ) -> DataFrame:
     """Edges from ``node`` to ``other`` that connect what links do, and shares of its ``degree``."""
     prefixes = rows.select("node", F.explode("prefix").alias("column"))
     placed = _place(rows, prefixes, similarity, staging)
 
-    def multiply(routes: DataFrame) -> DataFrame:
-        def run(block: pa.Table) -> pa.Table:
-            return _multiply_block(block, similarity)
+    none = F.lit(_NONE).cast("long")
+    crowded = placed.where("crowded AND node != pivot")
+    members = crowded.select("node", none.alias("anchor"), "tile", none.alias("target"))
+    visits = crowded.select("pivot", none, none, "tile").distinct()
+    close = _multiply(rows, members.union(visits), to_pivot).where("node != other")
+    anchors = close.select("node", F.col("other").alias("anchor"))
+    anchors = staging.table(anchors.join(rows.select("node", "copies"), "node"))
+    totals = staging.table(anchors.groupBy("anchor").agg(F.sum("copies").alias("total")))
+    implied = anchors.join(totals, "anchor").selectExpr("node", "anchor", "total - copies")
 
-        block = F.least("tile", "target").alias("low"), F.greatest("tile", "target").alias("high")
-        blocks = routes.select("node", "tile", *block).join(rows.drop("prefix"), "node")
-        schema = "node long, other long, degree long"
-        return staging.table(blocks.groupBy("low", "high").applyInArrow(run, schema))
+    anchored = placed.join(anchors, "node", "left").fillna({"anchor": _NONE})
+    computed = _multiply(rows, _routes(prefixes, anchored, staging), similarity)
+    return staging.table(computed.union(implied))
 
-    if count_links:
-        return multiply(_routes(prefixes, placed.withColumn("anchor", F.lit(-1)), staging))
-    # Rows that link to the pivot of their crowded group need not be compared with each other.
-    crowded = placed.where("crowded AND node != pivot")
-    aside = F.lit(-1).cast("long")
-    visits = crowded.select("pivot", aside, "tile").distinct()
-    spokes = multiply(crowded.select("node", "tile", aside.alias("target")).union(visits))
-    anchors = spokes.select("node", F.col("other").alias("anchor")).distinct()
-    anchored = placed.join(anchors, "node", "left").fillna({"anchor": -1})
-    return spokes.union(multiply(_routes(prefixes, anchored, staging)))
+
+def _multiply(rows: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring the routed rows of each pair of tiles together, and find their links."""
+
+    def run(block: pa.Table) -> pa.Table:
+        return _multiply_block(block, similarity)
+
+    pair = {"low": F.least("tile", "target"), "high": F.greatest("tile", "target")}
+    blocks = routes.withColumns(pair).join(rows.drop("prefix"), "node").groupBy(*pair)
+    return blocks.applyInArrow(run, "node long, other long, degree long")
 
 
 def _place(
@@ -193,25 +206,28 @@ def _routes(prefixes: DataFrame, placed: DataFrame, staging: Staging) -> DataFra
     targets = entries.select("column", F.col("anchor").alias("camp"), F.col("tile").alias("target"))
     targets = staging.table(targets.distinct())
     camps = staging.table(targets.select("column", "camp").distinct())
-    open_camps = entries.join(camps, "column").where("anchor = -1 OR anchor != camp")
-    return open_camps.join(targets, ["column", "camp"]).select("node", "tile", "target").distinct()
+    open_camps = entries.join(camps, "column").where(f"anchor = {_NONE} OR anchor != camp")
+    routes = open_camps.join(targets, ["column", "camp"])
+    return routes.select("node", "anchor", "tile", "target").distinct()
 
 
 def _multiply_block(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """The links between the rows of two tiles, or within one."""
+    """The links between the rows of two tiles, or within one, except under one ``anchor``."""
     is_low = pc.equal(block["tile"], block["low"])
     lower, upper = block.filter(is_low), block.filter(pc.invert(is_low))
     block = pa.concat_tables([lower, upper]).combine_chunks()
     on_diagonal = block["low"][0] == block["high"][0]
     first_right, right = (0, lower) if on_diagonal else (len(lower), upper)
-    node, size, copies = (block[name].to_numpy() for name in ("node", "size", "copies"))
+    names = "node", "size", "copies", "anchor"
+    node, size, copies, anchor = (block[name].to_numpy() for name in names)
     roots, degree = np.arange(len(block)), np.zeros(len(block), np.int64)
     factors = lower["columns"].combine_chunks(), right["columns"].combine_chunks()
     for strip, overlaps in overlap_strips(*factors):
         linked = similarity.links(overlaps, size[strip, None] + size[first_right:])
         ones, others = np.nonzero(linked)
         ones, others = ones + strip.start, others + first_right
-        ones, others = ones[ones < others], others[ones < others]
+        is_new = (ones < others) & ((anchor[ones] == _NONE) | (anchor[ones] != anchor[others]))
+        ones, others = ones[is_new], others[is_new]
         np.add.at(degree, ones, copies[others])
         np.add.at(degree, others, copies[ones])
         unite(roots, ones, others)

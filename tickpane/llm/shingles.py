@@ -100,7 +100,8 @@ def _sets(width: int, least_shared: Callable[[int], int], docs: pa.RecordBatch)
         part.sort()
         distinct = np.concatenate([part[:1], part[1:][part[1:] != part[:-1]]])
         sizes.append(len(distinct))
-        sets.append(distinct if len(distinct) - own >= max(least_shared(len(distinct)), 1) else None)
+        may_link = len(distinct) - own >= max(least_shared(len(distinct)), 1)
+        sets.append(distinct if may_link else None)
     digests = [None if each is None else xxhash.xxh3_128_digest(each) for each in sets]
     columns = {
         "doc_id": docs["doc_id"],
