@@ -77,7 +77,8 @@ def prefix_trees(turns: DataFrame, template: ChatTemplate, tree_tokens: int = 16
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_grow_trees(_rows(batches), template, tree_tokens), _TREE)
+        rows = (row.as_py() for row in _rows(batches))
+        return _batches(_grow_trees(rows, template, tree_tokens), _TREE)
 
     return depth_first.drop("path").mapInArrow(run, from_arrow_schema(_TREE))
 
@@ -89,10 +90,10 @@ def read_back(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     ``formatted`` string and its ``n_tokens``.
     """
 
-    def conversations(tree: dict) -> Iterator[dict]:
-        ids, weights = np.array(tree["token_ids"]), np.array(tree["loss_weights"])
-        for conversation in tree["conversations"]:
-            last = tree["nodes"][conversation["last_node"]]
+    def conversations(tree: pa.StructScalar) -> Iterator[dict]:
+        ids, weights = (tree[name].values.to_numpy() for name in ("token_ids", "loss_weights"))
+        for conversation in tree["conversations"].as_py():
+            last = tree["nodes"][conversation["last_node"]].as_py()
             spans = [*last["ancestors"], last]
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
             yield {
@@ -187,10 +188,9 @@ def _grow_trees(rows: Iterable[dict], template: ChatTemplate, budget: int) -> It
         yield tree.as_row()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+        yield from batch.to_struct_array()
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
