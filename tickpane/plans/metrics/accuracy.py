@@ -20,6 +20,7 @@ from tickpane.operators.windows import Sliding, count_of, merge_windows
 from tickpane.sources.tables import STORE_WRITES, TRADE_HISTORY
 
 _TIME_BASES = {"event": "ts", "arrival": "rts"}
+_POLLS_PER_BLOCK = 1440
 
 
 def time_basis_differences(
@@ -71,7 +72,7 @@ def polled_values(writes: DataFrame, poll_s: int = MINUTE, fresh_s: int = 30 * M
 
     A value is listed while it is younger than ``fresh_s``. ``is_regressed`` marks polls at which
     a late write was hiding a newer window. Writes are first reduced to one row per key and poll,
-    so the ordered part of the work depends on the time span, not on a key's traffic.
+    and those are ordered in blocks of time, so no task sorts a key's traffic or its whole history.
     """
     poll, fresh = poll_s * MICROS, fresh_s * MICROS
     timed = writes.withColumn("written", to_micros(F.col("written_at"))).withColumn(
@@ -83,11 +84,8 @@ def polled_values(writes: DataFrame, poll_s: int = MINUTE, fresh_s: int = 30 * M
         F.max(F.struct("written", "write_id", "metric_value", "window_end")).alias("shown"),
         F.max("window_end").alias("newest_window"),
     )
-    in_order = Window.partitionBy("metric_key").orderBy("first_poll")
-    visible_until = F.least(F.lead("first_poll").over(in_order), F.col("shown.written") + fresh)
-    spans = changes.withColumns(
-        {"until": visible_until, "newest_window": F.max("newest_window").over(in_order)}
-    )
+    visible_until = F.least("next_change", F.col("shown.written") + fresh)
+    spans = _in_sequence(changes, _POLLS_PER_BLOCK * poll).withColumn("until", visible_until)
     first_poll, until, step = F.col("first_poll"), F.col("until"), F.lit(poll).cast("bigint")
     polls = F.when(first_poll < until, F.sequence(first_poll, until - 1, step))
     is_regressed = F.coalesce(F.col("newest_window") > F.col("shown.window_end"), F.lit(False))
@@ -100,6 +98,30 @@ def polled_values(writes: DataFrame, poll_s: int = MINUTE, fresh_s: int = 30 * M
     )
 
 
+def _in_sequence(changes: DataFrame, block_micros: int) -> DataFrame:
+    """Add the poll of each key's ``next_change``, and make ``newest_window`` the newest so far."""
+    start = floor_to(F.col("first_poll"), block_micros).alias("start")
+    changes = changes.withColumn("block", F.struct("metric_key", start))
+    across = Window.partitionBy("block.metric_key").orderBy("block.start")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    surroundings = (
+        changes.groupBy("block")
+        .agg(F.min("first_poll").alias("first"), F.max("newest_window").alias("newest"))
+        .select(
+            "block",
+            F.lead("first").over(across).alias("first_after"),
+            F.max("newest").over(earlier).alias("newest_before"),
+        )
+    )
+    within = Window.partitionBy("block").orderBy("first_poll")
+    return changes.join(surroundings, "block").withColumns(
+        {
+            "next_change": F.coalesce(F.lead("first_poll").over(within), "first_after"),
+            "newest_window": F.greatest(F.max("newest_window").over(within), "newest_before"),
+        }
+    )
+
+
 def time_basis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five-minute windows in which the choice of clock changes the BTC-USD average."""
     return time_basis_differences(TRADE_HISTORY.read(spark, data_dir))
