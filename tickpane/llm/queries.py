@@ -19,7 +19,7 @@ from tickpane.llm.substrings import trim_repeats
 from tickpane.llm.support.staging import keep
 from tickpane.llm.support.vocabularies import vocabulary_path
 from tickpane.llm.support.words import words_of
-from tickpane.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tickpane.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS
 from tickpane.llm.token_counts import count_tokens, delimited_sections
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -130,6 +130,14 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def conversation_trees(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
+    """All conversations as training examples, in which the turns that they share occur once."""
+    template = ChatTemplate(vocabulary_path(BYTE_VOCABULARY, tokenizers))
+    return prefix_trees(CONVERSATIONS.read(spark, data_dir), template)
+
+
 def chat_digests(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Format conversations, and digest what is read back of each, to audit the formatting."""
     template = ChatTemplate(vocabulary_path(BYTE_VOCABULARY, tokenizers))
