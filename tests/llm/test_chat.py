@@ -1,14 +1,16 @@
 """Prefix trees by worked examples and round trips. All conversations are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import frame, prose, with_clashing_columns
+from tests.llm.corpora import frame, prose, tuples, with_clashing_columns
 from tickpane.llm.chat import prefix_trees, read_back
+from tickpane.llm.chat_audit import digest_conversations
 from tickpane.llm.chat_template import FOREIGN_CONTROLS, MARKS, ChatTemplate
 
 
@@ -80,6 +82,36 @@ def test_a_very_common_beginning_is_split_into_bounded_trees(spark, many_tasks,
     assert len(sizes) < 40 and len({task for *_, task in sizes}) > 4
 
 
+def test_a_huge_conversation_becomes_a_chain_of_bounded_trees(spark, many_tasks, template):
+    huge = [(("user", "assistant")[n % 2], f"{prose(3, n)} </s>") for n in range(600)]
+    conversations = {1: huge, 2: huge[:2], 3: huge[:100]}
+    trees = prefix_trees(turns_of(spark, conversations), template, 200, whole_bytes=2000)
+    chains = {key: [] for key in conversations}
+    for tree in trees.orderBy("context_tokens").collect():
+        ((key, _),) = tree.conversations
+        assert (tree.context_tokens, tree.is_cut) == (len(chains[key]), key != 2)
+        assert tree.position_ids == list(range(len(tree.token_ids))) and len(tree.token_ids) <= 200
+        chains[key] += zip(tree.token_ids, tree.loss_weights)
+    digests = {row.conv_id: row for row in digest_conversations(trees, template).collect()}
+    for key, turns in conversations.items():
+        assert chains[key] == [pair for turn in turns for pair in zip(*template.encode_turn(*turn))]
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        of_lines, of_learned = (sha256(text.encode()).hexdigest() for text in (lines, learned))
+        assert digests[key][1:5] == (len(turns), of_lines, len(learned), of_learned)
+
+
+def test_cutting_changes_no_digest_of_odd_conversations(spark, many_tasks, template):
+    rows = [(1, turn, "assistant", text) for turn in (None, 5, 5, -1) for text in (None, "é", "z")]
+    rows += [(2, 0, None, prose(2000, seed=0)), (None, 0, "user", "a"), (None, 0, "user", "a")]
+    turns = with_clashing_columns(turn_rows(spark, rows))
+    whole, cut = (
+        tuples(digest_conversations(prefix_trees(turns, template, 10, whole_bytes), template))
+        for whole_bytes in (2**20, 0)
+    )
+    assert cut == whole and len(cut) == 4
+
+
 def test_odd_turns(spark, template):
     rows = [
         (1, None, "user", "last"),

@@ -7,21 +7,31 @@ attention intervals let every token see exactly what it would see in its convers
 Sorting conversations by their turns yields that depth-first order, so each task builds its trees
 in one pass. A range shuffle deals a very common beginning out to many tasks, and a token budget
 bounds each tree; the shared turns are then repeated once per tree.
+
+A conversation that is too large for one row is never gathered. Its turns are dealt out by range and
+become a chain of trees without branches, which prefix sums over the tasks' totals put in order.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickpane.llm.chat_template import ChatTemplate
+from tickpane.llm.support.rows import batches_of, map_rows, rows_of
+from tickpane.llm.support.staging import keep
 
-_ROWS_PER_BATCH = 64
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# About what a turn takes in a row besides its role and text.
+_TURN_BYTES = 64
 _INTERVAL = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _NODE = pa.struct(
     {"parent": pa.int32(), "start": pa.int32(), "end": pa.int32(), "ancestors": pa.list_(_INTERVAL)}
@@ -35,9 +45,11 @@ _TREE = pa.schema(
         "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_node": pa.int32()})),
     }
 )
+_LINK = pa.schema([*_TREE, *((name, pa.int64()) for name in ("conv_id", "part", "before", "size"))])
 _READ_BACK = pa.schema(
     {
         "conv_id": pa.int64(),
+        "context_tokens": pa.int64(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "learned_text": pa.string(),
         "formatted": pa.string(),
@@ -48,7 +60,9 @@ _READ_BACK = pa.schema(
 Turn = tuple[str, str]
 
 
-def prefix_trees(turns: DataFrame, template: ChatTemplate, tree_tokens: int = 16_384) -> DataFrame:
+def prefix_trees(
+    turns: DataFrame, template: ChatTemplate, tree_tokens: int = 16_384, whole_bytes: int = 2**20
+) -> DataFrame:
     """One row per tree, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``token_ids``, ``position_ids`` and ``loss_weights`` run in parallel. A weight is the number of
@@ -58,15 +72,31 @@ def prefix_trees(turns: DataFrame, template: ChatTemplate, tree_tokens: int = 16
     ``conversations`` says at which node each one ends.
 
     A tree has at most ``tree_tokens`` tokens and as many conversations, except that a longer
-    conversation stays whole in a tree of its own. Null roles and texts are empty. Every row is a
-    turn, also a repeated one; turns without a number come last, and ties go by role and text. A row
-    without a ``conv_id`` is a conversation by itself. An empty table gives no rows, and other
-    columns are ignored.
+    conversation stays whole in a tree of its own. One of over ``whole_bytes`` ``is_cut`` between
+    turns into several trees. Each follows ``context_tokens`` tokens in the earlier ones, which are
+    its ancestors too and from whose end its positions count; for all other trees that number is 0.
+
+    Null roles and texts are empty. Every row is a turn, also a repeated one; turns without a number
+    come last, and ties go by role and text. A row without a ``conv_id`` is a conversation by
+    itself. An empty table gives no rows, and other columns are ignored.
     """
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    turn = F.struct(F.isnull("turn"), "turn", *content)
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    turns = turns.select(F.col("conv_id").cast("long"), unnumbered, "turn", *content)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES).alias("size")
+    sizes = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(size)
+    # Stored, so that Spark knows its size, and broadcasts it or splits a hot key accordingly.
+    large = keep(sizes.where(F.col("size") > whole_bytes).select("conv_id"))
+    merged = _merge(turns.join(large, "conv_id", "left_anti"), template, tree_tokens)
+    chained = _chain(turns.join(large, "conv_id", "left_semi"), template, tree_tokens)
+    merged = merged.withColumns({"context_tokens": F.lit(0).cast("long"), "is_cut": F.lit(False)})
+    return merged.unionByName(chained.withColumn("is_cut", F.lit(True)))
+
+
+def _merge(turns: DataFrame, template: ChatTemplate, budget: int) -> DataFrame:
+    """The trees of conversations that fit into a row."""
+    turn, conv_id = F.struct(*_TURN_ORDER), F.col("conv_id")
     ordered = F.sort_array(F.collect_list(turn))
-    conv_id = F.col("conv_id").cast("long")
     grouped = turns.where(conv_id.isNotNull()).groupBy(conv_id).agg(ordered.alias("turns"))
     conversations = grouped.union(turns.where(conv_id.isNull()).select(conv_id, F.array(turn)))
     path = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"]))
@@ -75,19 +105,27 @@ def prefix_trees(turns: DataFrame, template: ChatTemplate, tree_tokens: int = 16
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
     )
+    return map_rows(depth_first.drop("path"), partial(_grow_trees, template, budget), _TREE)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for row in _rows(batches))
-        return _batches(_grow_trees(rows, template, tree_tokens), _TREE)
 
-    return depth_first.drop("path").mapInArrow(run, from_arrow_schema(_TREE))
+def _chain(turns: DataFrame, template: ChatTemplate, budget: int) -> DataFrame:
+    """The trees of conversations of any size, each with its ``context_tokens``."""
+    dealt = turns.repartitionByRange("conv_id", "unnumbered", "turn")
+    ordered = dealt.sortWithinPartitions("conv_id", *_TURN_ORDER)
+    links = keep(map_rows(ordered, partial(_grow_chains, template, budget), _LINK))
+    # A conversation has at most one total per partition.
+    totals = links.groupBy("conv_id", "part").agg(F.sum("size").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("total")
+    placed = links.join(keep(totals.withColumn("earlier", earlier)), ["conv_id", "part"])
+    return placed.select(*_TREE.names, F.expr("earlier + before AS context_tokens"))
 
 
 def read_back(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     """What a model sees of each conversation, decoded from tokens, intervals and weights alone.
 
     Columns: ``conv_id``, its ``turns``, the ``learned_text`` under the loss mask, the whole
-    ``formatted`` string and its ``n_tokens``.
+    ``formatted`` string and its ``n_tokens``. A conversation that was cut has a row for each of its
+    trees, which ``context_tokens`` puts in order.
     """
 
     def conversations(tree: pa.StructScalar) -> Iterator[dict]:
@@ -98,6 +136,7 @@ def read_back(trees: DataFrame, template: ChatTemplate) -> DataFrame:
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
             yield {
                 "conv_id": conversation["conv_id"],
+                "context_tokens": tree["context_tokens"].as_py(),
                 "turns": list(template.decode_turns(ids[seen])),
                 "learned_text": template.content(ids[seen[weights[seen] > 0]]),
                 "formatted": template.render(ids[seen]),
@@ -105,7 +144,8 @@ def read_back(trees: DataFrame, template: ChatTemplate) -> DataFrame:
             }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((row for tree in _rows(batches) for row in conversations(tree)), _READ_BACK)
+        rows = (row for tree in rows_of(batches) for row in conversations(tree))
+        return batches_of(rows, _READ_BACK)
 
     return trees.drop("position_ids").mapInArrow(run, from_arrow_schema(_READ_BACK))
 
@@ -172,7 +212,7 @@ class _Tree:
         }
 
 
-def _grow_trees(rows: Iterable[dict], template: ChatTemplate, budget: int) -> Iterator[dict]:
+def _grow_trees(template: ChatTemplate, budget: int, rows: Iterable[dict]) -> Iterator[dict]:
     tree = _Tree()
     for row in rows:
         turns = list(zip(row["role"], row["text"]))
@@ -188,11 +228,26 @@ def _grow_trees(rows: Iterable[dict], template: ChatTemplate, budget: int) -> It
         yield tree.as_row()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    for batch in batches:
-        yield from batch.to_struct_array()
-
-
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), schema)
+def _grow_chains(template: ChatTemplate, budget: int, rows: Iterable[dict]) -> Iterator[dict]:
+    part = TaskContext.get().partitionId()
+    for conv_id, turns in groupby(rows, itemgetter("conv_id")):
+        before = 0
+        for encoded in _stretches(map(itemgetter("role", "text"), turns), template, budget):
+            tree = _Tree()
+            tree.add(conv_id, [], encoded)
+            place = {"conv_id": conv_id, "part": part, "before": before, "size": tree.n_tokens}
+            yield tree.as_row() | place
+            before += tree.n_tokens
+
+
+def _stretches(turns: Iterable[Turn], template: ChatTemplate, budget: int) -> Iterator[list[tuple]]:
+    """Encoded turns in runs of at most ``budget`` tokens; a longer turn is a run by itself."""
+    encoded, size = [], 0
+    for turn in turns:
+        ids, learned = template.encode_turn(*turn)
+        if encoded and size + len(ids) > budget:
+            yield encoded
+            encoded, size = [], 0
+        encoded.append((turn, ids, learned))
+        size += len(ids)
+    yield encoded

@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.llm.chat import prefix_trees, read_back
+from tickpane.llm.chat import prefix_trees
+from tickpane.llm.chat_audit import digest_conversations
 from tickpane.llm.chat_template import ChatTemplate
 from tickpane.llm.decontamination import find_leaks
 from tickpane.llm.jaccard import Similarity, jaccard_join
@@ -141,16 +142,7 @@ def conversation_trees(
 def chat_digests(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Format conversations, and digest what is read back of each, to audit the formatting."""
     template = ChatTemplate(vocabulary_path(BYTE_VOCABULARY, tokenizers))
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return read_back(prefix_trees(turns, template), template).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned_text").cast("long").alias("loss_chars"),
-        F.sha2("learned_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "n_tokens",
-    )
+    return digest_conversations(prefix_trees(turns, template), template)
 
 
 def _held_out(folds: int) -> Column:
