@@ -1,16 +1,24 @@
 """Printing a stream's lines, so that a restart goes on after the last line that was printed."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tickpane.session import ship_by_value
 from tickpane.storage import Folder
 
+ship_by_value(__name__)
+
 Printer = Callable[[str], None]
 
 _LINES_PER_MARK = 10_000
+_PART_BYTES = 16 * 2**20
+
+_log = logging.getLogger(__name__)
 
 
 def print_at_once(line: str) -> None:
@@ -26,8 +34,14 @@ def result_line(key: Column, value_text: Column) -> Column:
 class Console:
     """Passes lines to a printer, and marks in a folder how far it has come.
 
-    An error or a stop repeats no line. Only if the process is killed while it prints do the lines
-    since the last mark come again, because standard output cannot be written atomically.
+    A batch is printed in order, in parts of about 16 MiB. If it has several, :func:`print_at_once`
+    runs in the tasks that hold them, so that a backlog does not pass through this process. Spark
+    sends a task's output to its executor's standard error. Any other printer may rely on the state
+    of this process, and so is always called here.
+
+    An error of the printer or an orderly stop repeats no line. Only if a process or task is killed
+    while it prints do the lines since the last mark come again, because standard output cannot be
+    written atomically.
     """
 
     def __init__(self, spark: SparkSession, path: str, printer: Printer):
@@ -35,14 +49,33 @@ class Console:
         self._printer = printer
         self._own_mark: str | None = None
 
-    def print_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Print the one column of a batch, which must be sorted the same way at every attempt.
-
-        Lines are fetched a partition at a time.
-        """
+    def print_batch(self, rows: DataFrame, text: str, order: Sequence[str], batch_id: int) -> None:
+        """Print the column ``text`` of a batch, in the ``order`` of columns that identify a row."""
         marks = (tuple(map(int, name.split("-"))) for name in self._marks.names("[0-9]*"))
         last_batch, marked = max(marks, default=(batch_id, 0))
-        printed = marked = marked if last_batch == batch_id else 0
+        marked = marked if last_batch == batch_id else 0
+        (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length(text) + 1))).first()
+        parts = size // _PART_BYTES + 1
+        lines = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(text)
+        if parts > 1 and self._printer is print_at_once:
+            _log.warning("batch %d has %d bytes of text, so the executors print it", batch_id, size)
+            self._print_in_tasks(lines, batch_id, marked)
+        else:
+            self._print_here(lines, batch_id, marked)
+
+    def _print_in_tasks(self, lines: DataFrame, batch_id: int, marked: int) -> None:
+        parts, position = lines.rdd, 0
+        # One task at a time keeps the order, and tasks that share an output from mixing their text.
+        for part in range(parts.getNumPartitions()):
+            task = partial(_print_part, self._printer, position, marked)
+            position, error = parts.context.runJob(parts, task, [part])
+            if position > marked:
+                self._mark(batch_id, marked := position)
+            if error:
+                raise error
+
+    def _print_here(self, lines: DataFrame, batch_id: int, marked: int) -> None:
+        printed = marked
         try:
             for (line,) in islice(lines.toLocalIterator(), marked, None):
                 self._printer(line)
@@ -58,3 +91,20 @@ class Console:
         self._marks.publish_text(self._own_mark, "")
         if earlier:
             self._marks.remove(earlier)
+
+
+def _print_part(
+    printer: Printer, position: int, marked: int, lines: Iterable[Row]
+) -> tuple[int, Exception | None]:
+    """Print what lies past the mark of a part that starts at ``position``, and say how far it came.
+
+    The printer's error is returned, because Spark would retry a failed task from its first line.
+    """
+    for (line,) in lines:
+        if position >= marked:
+            try:
+                printer(line)
+            except Exception as error:
+                return position, error
+        position += 1
+    return position, None

@@ -166,8 +166,7 @@ class MetricsJob(WindowedJob):
         values = {"metric_value": F.col("value_text"), "write_id": F.lit(batch_id).cast("bigint")}
         self.store.upsert(logged.withColumns(values))
         if self._console:
-            lines = logged.orderBy("window_end", "metric_key").select("line")
-            self._console.print_batch(lines, batch_id)
+            self._console.print_batch(logged, "line", ["window_end", "metric_key"], batch_id)
 
 
 def _timing_defect(wait_s: int) -> Column:

@@ -73,8 +73,8 @@ class TextRelayJob(StreamJob):
     def _echo(self, echoes: DataFrame, batch_id: int) -> None:
         self.echoes.append(echoes, batch_id)
         if self._console:
-            in_order = self.echoes.read_batch(batch_id).orderBy("partition_no", "offset_no")
-            self._console.print_batch(in_order.select("echo"), batch_id)
+            logged = self.echoes.read_batch(batch_id)
+            self._console.print_batch(logged, "echo", ["partition_no", "offset_no"], batch_id)
 
 
 def relay_text(spark: SparkSession, landing: str, folder: str) -> DataFrame:
